@@ -3,11 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators.hot_keys import split_hot_keys
+from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
 from salesloom.session import shuffle_partitions
 
@@ -62,27 +62,53 @@ def bought_together(
 def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: float = 0.005) -> DataFrame:
     """All product sets that at least `min_orders` baskets and `min_share` of all baskets contain.
 
-    Products that are too rare by themselves are dropped before baskets are assembled. At most
-    (mean basket size / `min_share`) products remain, which bounds even the largest basket.
+    Sets grow by one product per pass over the baskets, and only frequent ones grow further. A pass
+    shuffles nothing but counts, whereas FP-growth would gather a product's baskets in one task.
+
+    Products that are too rare by themselves never enter a basket. At most (mean basket size /
+    `min_share`) products remain, which bounds even the largest basket.
     """
     items = materialize(_items(lines).distinct())
     basket_count = items.select("sales_order_id").distinct().count()
-    threshold = max(1, min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
-    common = items.groupBy("product_id").count().filter(F.col("count") >= threshold)
+    threshold = max(min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
+
+    def frequent(occurrences: DataFrame, members: list[str]) -> DataFrame:
+        counts = occurrences.groupBy(members).agg(F.count("*").alias("order_count"))
+        return materialize(counts.filter(F.col("order_count") >= threshold))
+
+    members = ["product_1"]
+    singles = items.withColumnRenamed("product_id", "product_1")
+    levels = [frequent(singles, members)]
+    # With the rarest products first, the sets that occur most have the fewest ways to grow.
     baskets = materialize(
-        items.join(materialize(common), "product_id", "left_semi")
+        singles.join(levels[0], members)
         .groupBy("sales_order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .select("items")
+        .agg(F.expr("sort_array(collect_list(struct(order_count, product_1))) AS by_rarity"))
+        .selectExpr("by_rarity.product_1 AS rest")
+    )
+    occurrences = _grow(baskets, members)
+    while not levels[-1].isEmpty():
+        growing = occurrences.join(levels[-1], members, "left_semi")
+        members = [*members, f"product_{len(members) + 1}"]
+        occurrences = _grow(growing, members)
+        levels.append(frequent(occurrences, members))
+
+    sets = union_all(
+        level.select(F.sort_array(F.array(level.columns[:-1])).alias("products"), "order_count")
+        for level in levels
     )
-    # FPGrowth takes the ceiling of support times baskets; aiming half a basket low is exact.
-    support = min(1.0, (threshold - 0.5) / max(1, baskets.count()))
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(lines.sparkSession))
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / basket_count).alias("support"),
+    return sets.select(
+        F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
+        F.size("products").alias("set_size"),
+        "order_count",
+        (F.col("order_count") / basket_count).alias("support"),
+    )
+
+
+def _grow(occurrences: DataFrame, members: list[str]) -> DataFrame:
+    """Fill the last of `members` with each product that is left in the basket's `rest`."""
+    return occurrences.selectExpr("*", f"posexplode(rest) AS (place, {members[-1]})").selectExpr(
+        *members, "slice(rest, place + 2, size(rest)) AS rest"
     )
 
 

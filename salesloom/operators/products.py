@@ -1,4 +1,4 @@
-"""How products sell: rankings, performance, margins, stocking classes and drill-down totals."""
+"""How products sell: rankings, performance, margins and stocking classes."""
 
 from fractions import Fraction
 
@@ -10,18 +10,10 @@ from salesloom.functions.periods import order_year
 from salesloom.operators import line_sums
 from salesloom.operators.lines import in_named_category, order_lines, with_catalogue, with_order
 from salesloom.operators.sequences import SequenceColumns, in_sequence
-from salesloom.operators.sets import union_all
 from salesloom.schemas import LINE_AMOUNT
 from salesloom.scratch import materialize
 from salesloom.sources.tables import SalesTables
 
-# The catalogue table behind each level of the product hierarchy.
-HIERARCHY = {
-    "product": "product",
-    "subcategory": "product_subcategory",
-    "category": "product_category",
-}
-
 
 def best_seller_order() -> list[Column]:
     """The ranking of `best_sellers`. Names break ties, so the cut-off is always the same."""
@@ -71,9 +63,13 @@ def units_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def performance(tables: SalesTables) -> DataFrame:
-    """Revenue, units, distinct orders, mean price and share of its category, per sold product."""
+    """Revenue, units, distinct orders, mean price and share of its category, per sold product.
+
+    Lines are first reduced to one row per order and product, so counting rows counts orders.
+    """
+    per_order = line_sums.summarize(tables["order_detail"], "sales_order_id", "product_id")
     totals = (
-        _per_order_and_product(tables)
+        with_order(per_order, tables)
         .groupBy("product_id")
         .agg(
             F.sum("revenue").alias("total_revenue"),
@@ -162,59 +158,5 @@ def abc_classes(tables: SalesTables, a_limit: float = 0.80, b_limit: float = 0.9
     )
 
 
-def hierarchy_totals(tables: SalesTables) -> DataFrame:
-    """Totals with exact order and customer counts for every node of the product hierarchy.
-
-    Each line counts once at the levels 'product', 'subcategory', 'category' and 'all'; where its
-    chain of links breaks, it counts under a null node. Rows are reduced per order and then per
-    customer, so that not even the 'all' node gathers its orders or customers in one task.
-    """
-    nodes = F.stack(
-        F.lit(len(HIERARCHY) + 1),
-        *[part for level in HIERARCHY for part in (F.lit(level), F.col(f"{level}_node"))],
-        F.lit("all"),
-    ).alias("level", "node_id")
-    amounts = [F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
-    totals = (
-        _with_hierarchy_nodes(_per_order_and_product(tables), tables)
-        .select("sales_order_id", "customer_id", "revenue", "quantity", nodes)
-        .groupBy("level", "node_id", "customer_id", "sales_order_id")
-        .agg(*amounts)
-        .groupBy("level", "node_id", "customer_id")
-        .agg(*amounts, F.count("*").alias("orders"))
-        .groupBy("level", "node_id")
-        .agg(*amounts, F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"))
-    )
-    names = union_all(
-        tables[table].selectExpr(f"'{level}' AS level", f"{table}_id AS node_id", "name")
-        for level, table in HIERARCHY.items()
-    )
-    return totals.join(names, ["level", "node_id"], "left").selectExpr(
-        "level",
-        "node_id",
-        "name AS node_name",
-        "revenue AS total_revenue",
-        "quantity AS total_quantity",
-        "orders AS order_count",
-        "customers AS unique_customers",
-    )
-
-
-def _per_order_and_product(tables: SalesTables) -> DataFrame:
-    """One summary per known order and product, so that counting rows counts distinct orders."""
-    sums = line_sums.summarize(tables["order_detail"], "sales_order_id", "product_id")
-    return with_order(sums, tables)
-
-
-def _with_hierarchy_nodes(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add `<level>_node`: the id of the record reached at each level, if that record exists."""
-    for level, table in HIERARCHY.items():
-        key = f"{table}_id"
-        links = [column for column in tables[table].columns if column.endswith("_id")]
-        records = tables[table].select(*links, F.col(key).alias(f"{level}_node"))
-        rows = rows.join(records, key, "left")
-    return rows
-
-
 def _mean_unit_price() -> Column:
     return mean_from(F.sum("unit_prices"), F.sum("lines_with_price")).alias("avg_unit_price")

@@ -1,11 +1,13 @@
 """Data-quality checks. Findings are returned as data, with a row for clean results too."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType
 
 from salesloom.functions.amounts import sum_or_zero
 from salesloom.functions.sql_text import identifier, literal
@@ -66,8 +68,44 @@ BUSINESS_KEYS = {
 
 
 def profile(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, from one scan per table."""
-    return union_all(_labelled(_profile(frame), name) for name, frame in frames.items())
+    """Rows, nulls and exact distinct values of every column. Each column is read once.
+
+    Cells become rows of (column number, value), with one aggregation for all columns of a type.
+    One distinct count per column would instead copy every row, at full width, once per column.
+    """
+    columns = [(table, field) for table, frame in frames.items() for field in frame.schema]
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (table, field) in enumerate(columns):
+        kind = LongType() if isinstance(field.dataType, IntegralType) else field.dataType
+        value = f"CAST({identifier(field.name)} AS {kind.simpleString()})"
+        cells[kind][table].append(f"{number}, {value}")
+
+    tallies = union_all(
+        union_all(
+            frames[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
+            for table, pairs in of_one_type.items()
+        )
+        .groupBy("number", "value")
+        .count()
+        .selectExpr("number", "count", "value IS NULL AS is_null")
+        for of_one_type in cells.values()
+    )
+    counts = tallies.groupBy("number").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
+    )
+    listed = ", ".join(
+        f"struct({number}, {literal(table)}, {literal(field.name)})"
+        for number, (table, field) in enumerate(columns)
+    )
+    names = counts.sparkSession.tvf.inline(F.expr(f"array({listed})"))
+    return (
+        names.toDF("number", "table_name", "column_name")
+        .join(counts, "number", "left")
+        .drop("number")
+        .fillna(0)
+    )
 
 
 def completeness(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,21 +121,27 @@ def completeness(frames: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows less its distinct rows, exactly, without shuffling whole tables.
 
-    Only an 8-byte hash of each row is shuffled at first. The few rows whose hash occurs more
-    than once are then compared in full.
+    Tables begin with an id and end with a time stamp, and rows can only be equal if those are.
+    So only a hash of these two columns is shuffled at first. The rows whose hash occurs more than
+    once are then compared in full; a table that has none is not read again.
     """
-    hashed = {name: frame.withColumn("_hash", F.xxhash64("*")) for name, frame in frames.items()}
+    hashed = {
+        name: frame.withColumn("_hash", F.xxhash64(frame[0], frame[len(frame.columns) - 1]))
+        for name, frame in frames.items()
+    }
     suspects = materialize(
-        union_all(frame.select("_hash") for frame in hashed.values())
-        .groupBy("_hash")
-        .count()
-        .filter(F.col("count") > 1)
-        .select("_hash")
+        union_all(
+            _labelled(frame.groupBy("_hash").count().filter("count > 1").select("_hash"), name)
+            for name, frame in hashed.items()
+        )
     )
-    return union_all(
-        _labelled(_surplus(frame.join(suspects, "_hash", "left_semi"), frame.columns), name)
-        for name, frame in hashed.items()
-    ).selectExpr("table_name", "surplus AS duplicate_rows")
+
+    def surplus(name: str) -> DataFrame:
+        own_suspects = suspects.filter(F.col("table_name") == name)
+        rows = hashed[name].join(own_suspects, "_hash", "left_semi")
+        return _labelled(_surplus(rows, frames[name].columns), name)
+
+    return union_all(map(surplus, frames)).selectExpr("table_name", "surplus AS duplicate_rows")
 
 
 def duplicates(
@@ -188,45 +232,6 @@ def _as_findings(result: DataFrame, check: str, count: str, column: str | None =
     )
 
 
-def _profile(frame: DataFrame) -> DataFrame:
-    """Turn each cell into a row and count per distinct cell, then per column.
-
-    Columns of one type share a slot. The shuffled rows thus stay narrow, where one distinct
-    count per column would copy every row, at full width, once per column.
-    """
-    types = list(dict.fromkeys(field.dataType for field in frame.schema))
-    slots = [f"slot_{number}" for number in range(len(types))]
-    cells = ", ".join(
-        part
-        for number, field in enumerate(frame.schema)
-        for part in (
-            str(number),
-            *[identifier(field.name) if field.dataType == kind else "NULL" for kind in types],
-        )
-    )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    counted = (
-        frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (id, {', '.join(slots)})")
-        .groupBy("id", *slots)
-        .count()
-        .selectExpr("id", "count", f"{is_null} AS is_null")
-    )
-    # A null cell that occurs zero times keeps each column of an empty table in the result.
-    every_column = frame.sparkSession.range(0, len(frame.columns), numPartitions=1).selectExpr(
-        "int(id) AS id", "0L AS count", "true AS is_null"
-    )
-    names = ", ".join(map(literal, frame.columns))
-    return (
-        counted.unionByName(every_column)
-        .groupBy(F.expr(f"array({names})[id] AS column_name"))
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-        )
-    )
-
-
 def _completeness(frame: DataFrame) -> DataFrame:
     checks = [("empty", WHOLE_TABLE, "bigint(count(*) = 0)")]
     for column in frame.columns:

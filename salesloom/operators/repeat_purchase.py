@@ -3,8 +3,8 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import sum_or_zero
@@ -33,23 +33,31 @@ def predict(orders: DataFrame, cut: datetime, horizon_days: int = 180) -> DataFr
     simply falls as recency grows.
     """
     horizon = timedelta(days=horizon_days)
-    current = _histories(orders, cut, horizon)
-    past = materialize(_histories(orders, cut - horizon, horizon))
-    outcomes = past.agg(F.count_if("ordered_again"), F.count_if(~F.col("ordered_again"))).first()
-
-    if min(outcomes) >= MIN_EXAMPLES_PER_OUTCOME:
-        examples = _with_features(past).withColumn("label", F.col("ordered_again").cast("double"))
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-        current = model.transform(_with_features(current))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        base_rate = (outcomes[0] + 1) / (sum(outcomes) + 2)
-        probability = base_rate * horizon_days / (horizon_days + F.col("recency"))
-    return current.select(
+    probability = _learn(materialize(_histories(orders, cut - horizon, horizon)), horizon_days)
+    return _histories(orders, cut, horizon).select(
         "customer_id", "recency", "frequency", "ordered_again", probability.alias("probability")
     )
 
 
+def _learn(examples: DataFrame, horizon_days: int) -> Column:
+    """The fitted model as a plain expression on a history, which scores without any UDF."""
+    returned, total = examples.agg(F.count_if("ordered_again"), F.count("*")).first()
+    if min(returned, total - returned) < MIN_EXAMPLES_PER_OUTCOME:
+        base_rate = (returned + 1) / (total + 2)
+        return base_rate * horizon_days / (horizon_days + F.col("recency"))
+
+    features = [F.expr(feature) for feature in FEATURES]
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(
+        examples.select(
+            array_to_vector(F.array(features)).alias("features"),
+            F.col("ordered_again").cast("double").alias("label"),
+        )
+    )
+    terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    log_odds = model.intercept + sum(weight * feature for weight, feature in terms)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _histories(orders: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
     """What was known of each customer at `cut`, and whether an order followed within `horizon`."""
     moment = wall_clock(cut)
@@ -68,7 +76,3 @@ def _histories(orders: DataFrame, cut: datetime, horizon: timedelta) -> DataFram
         )
         .filter(F.col("frequency") > 0)
     )
-
-
-def _with_features(histories: DataFrame) -> DataFrame:
-    return histories.withColumn("features", array_to_vector(F.array(*map(F.expr, FEATURES))))

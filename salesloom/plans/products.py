@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.jobs import marts
-from salesloom.operators import inventory, line_sums, products
+from salesloom.operators import hierarchy, inventory, line_sums, products
 from salesloom.plans.lines import ORDER_LINES_SQL, SALES_VIEW_SQL
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
@@ -116,7 +116,7 @@ FROM ranked
 
 def product_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down totals for products, subcategories, categories and the whole business."""
-    return products.hierarchy_totals(SalesTables.in_folder(spark, data_dir))
+    return hierarchy.totals(SalesTables.in_folder(spark, data_dir))
 
 
 PRODUCT_HIERARCHY_TOTALS_SQL = f"""

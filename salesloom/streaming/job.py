@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ class Landing:
     folder: str
     files_per_batch: int = 1000
 
+    @classmethod
+    def of_table(cls, data_dir: str, name: str) -> Self:
+        """The files of a stored table, for backfilling a job. They are read where they lie."""
+        return cls(f"{data_dir}/{{{name},{name}.parquet}}")
+
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return self._reader(spark).schema(schema).parquet(self.folder)
 
