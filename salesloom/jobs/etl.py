@@ -55,7 +55,7 @@ def publish_analytics(tables: SalesTables, lake: Lake) -> dict[str, DataFrame]:
     The one large join, of lines with orders, runs once. What is kept of it for both of its
     readers is a summary per product and month rather than the joined rows.
     """
-    product_months = materialize(line_sums.per_product_month(tables))
+    product_months = materialize(line_sums.per_product(tables, "year", "month"))
     results = {
         YEAR_TABLE: revenue.yearly_overview(tables["order_header"]),
         PRODUCT_TABLE: products.best_sellers(product_months, tables),

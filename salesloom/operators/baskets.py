@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators.hot_keys import split_hot_keys
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
 from salesloom.session import shuffle_partitions
@@ -81,14 +82,14 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: float = 0.00
     levels = [frequent(singles, members)]
     # With the rarest products first, the sets that occur most have the fewest ways to grow.
     baskets = materialize(
-        singles.join(levels[0], members)
+        singles.join(broadcast_if_small(levels[0]), members)
         .groupBy("sales_order_id")
         .agg(F.expr("sort_array(collect_list(struct(order_count, product_1))) AS by_rarity"))
         .selectExpr("by_rarity.product_1 AS rest")
     )
     occurrences = _grow(baskets, members)
     while not levels[-1].isEmpty():
-        growing = occurrences.join(levels[-1], members, "left_semi")
+        growing = occurrences.join(broadcast_if_small(levels[-1]), members, "left_semi")
         members = [*members, f"product_{len(members) + 1}"]
         occurrences = _grow(growing, members)
         levels.append(frequent(occurrences, members))

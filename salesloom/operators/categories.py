@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import mean_from, ratio, sum_or_zero
-from salesloom.functions.periods import order_year
 from salesloom.operators import line_sums
 from salesloom.operators.lines import in_named_category, with_catalogue, with_order
 from salesloom.operators.revenue import with_monthly_growth
@@ -19,7 +18,7 @@ def monthly_sums(product_months: DataFrame, tables: SalesTables) -> DataFrame:
 
 
 def monthly_report(category_months: DataFrame) -> DataFrame:
-    """Present `monthly_sums` as the main analytics table, whose year is text."""
+    """Present line summaries per month and category as the main analytics table; year is text."""
     return category_months.select(
         F.col("year").cast("string"),
         "month",
@@ -33,14 +32,16 @@ def monthly_report(category_months: DataFrame) -> DataFrame:
 
 def by_month(tables: SalesTables) -> DataFrame:
     """Revenue, lines and units per month and named category; undated orders form a null month."""
-    return monthly_report(monthly_sums(line_sums.per_product_month(tables), tables))
+    return monthly_report(line_sums.per_category(tables, "year", "month"))
 
 
 def with_months_recomputed(report: DataFrame, months: DataFrame, tables: SalesTables) -> DataFrame:
     """A `by_month` report with the rows of some months computed anew from `tables`.
 
-    `months` has one column with the first day of each, or null for undated orders.
+    `months` has one column with the first day of each, or null for undated orders. It lists no
+    month twice, so the calendar bounds its size.
     """
+    months = F.broadcast(months)
     listed = F.col(months.columns[0])
     report_month = F.make_date(F.col("year").cast("int"), "month", F.lit(1))
     kept = report.join(months, listed.eqNullSafe(report_month), "left_anti")
@@ -52,17 +53,18 @@ def with_months_recomputed(report: DataFrame, months: DataFrame, tables: SalesTa
 
 def by_year(tables: SalesTables) -> DataFrame:
     """Revenue, lines and mean line total per year and named category."""
-    sums = in_named_category(line_sums.per_product(tables, order_year()), tables)
-    return sums.groupBy("year", "category_name").agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("lines").alias("order_line_count"),
-        mean_from(F.sum("revenue"), F.sum("lines_with_revenue")).alias("avg_line_total"),
+    return line_sums.per_category(tables, "year").select(
+        "year",
+        "category_name",
+        F.col("revenue").alias("total_revenue"),
+        F.col("lines").alias("order_line_count"),
+        mean_from(F.col("revenue"), F.col("lines_with_revenue")).alias("avg_line_total"),
     )
 
 
 def by_year_with_unknown(tables: SalesTables) -> DataFrame:
     """Yearly revenue of all known products; those without a category name form a null group."""
-    sums = with_catalogue(line_sums.per_product(tables, order_year()), tables, product_join="inner")
+    sums = with_catalogue(line_sums.per_product(tables, "year"), tables, product_join="inner")
     return sums.groupBy("category_name", "year").agg(F.sum("revenue").alias("total_revenue"))
 
 
@@ -77,7 +79,7 @@ def by_year_and_customer(tables: SalesTables) -> DataFrame:
     )
     return (
         with_order(per_order, tables)
-        .groupBy(order_year(), "category_name", "customer_id")
+        .groupBy("year", "category_name", "customer_id")
         .agg(
             F.sum("revenue").alias("total_revenue"),
             F.sum("quantity").alias("total_quantity"),
@@ -114,15 +116,14 @@ def revenue_trend(tables: SalesTables) -> DataFrame:
     x = 0..n-1 the fit follows from n, sum(y) and sum(x*y), all of which stay exact decimals.
     """
     month = F.col("year") * 12 + F.col("month")
+    weighted = sum_or_zero(month * F.col("revenue")) - F.min(month) * sum_or_zero("revenue")
     series = (
         _dated_months(tables)
         .groupBy("category_name")
         .agg(
             (F.max(month) - F.min(month) + 1).alias("months"),
             sum_or_zero("revenue").alias("sum_y"),
-            (sum_or_zero(month * F.col("revenue")) - F.min(month) * sum_or_zero("revenue")).alias(
-                "sum_xy"
-            ),
+            weighted.alias("sum_xy"),
         )
     )
     n, sum_y, sum_xy = F.col("months").cast("long"), F.col("sum_y"), F.col("sum_xy")
@@ -138,4 +139,4 @@ def revenue_trend(tables: SalesTables) -> DataFrame:
 
 
 def _dated_months(tables: SalesTables) -> DataFrame:
-    return monthly_sums(line_sums.per_product_month(tables), tables).filter(F.isnotnull("year"))
+    return line_sums.per_category(tables, "year", "month").filter(F.isnotnull("year"))

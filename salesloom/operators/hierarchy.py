@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from salesloom.operators import line_sums
 from salesloom.operators.lines import with_order
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sets import union_all
+from salesloom.schemas import CATALOGUE_TABLES
 from salesloom.sources.tables import SalesTables
 
+# One level per catalogue table, from the bottom up, and one for the whole business.
 LEVELS = ("product", "subcategory", "category", "all")
 
-# The catalogue table behind each level but the last.
-_LEVEL_TABLES = ("product", "product_subcategory", "product_category")
-
 
 def totals(tables: SalesTables) -> DataFrame:
     """Revenue, units, and exact order and customer counts for every node with sales.
@@ -34,7 +34,7 @@ def totals(tables: SalesTables) -> DataFrame:
     )
     names = union_all(
         tables[table].selectExpr(f"{depth} AS depth", f"{table}_id AS node_id", "name AS node_name")
-        for depth, table in enumerate(_LEVEL_TABLES)
+        for depth, table in enumerate(CATALOGUE_TABLES)
     )
     level = F.lit(list(LEVELS))[F.col("depth")].alias("level")
     return figures.join(names, ["depth", "node_id"], "left").select(
@@ -62,10 +62,12 @@ def _orders_and_customers(tables: SalesTables) -> DataFrame:
 
 def _at_every_level(rows: DataFrame, tables: SalesTables, *columns: str) -> DataFrame:
     """Each row once per level, with the id of the record that it reaches there, if that exists."""
-    keys = [f"{table}_id" for table in _LEVEL_TABLES]
-    for depth, table in enumerate(_LEVEL_TABLES):
+    keys = [f"{table}_id" for table in CATALOGUE_TABLES]
+    for depth, table in enumerate(CATALOGUE_TABLES):
         own_and_parent = keys[depth : depth + 2]
-        records = tables[table].selectExpr(*own_and_parent, f"{keys[depth]} AS node_{depth}")
+        records = broadcast_if_small(tables[table]).selectExpr(
+            *own_and_parent, f"{keys[depth]} AS node_{depth}"
+        )
         rows = rows.join(records, keys[depth], "left")
     nodes = "stack(4, 0, node_0, 1, node_1, 2, node_2, 3, NULL) AS (depth, node_id)"
     return rows.selectExpr(nodes, *columns)

@@ -5,17 +5,27 @@ from pyspark.sql import functions as F
 
 from salesloom.scratch import materialize
 
+MAX_LISTED_KEYS = 1_000
 
-def split_hot_keys(frame: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Divide `frame` into the rows of keys with at most `max_rows` rows, and all other rows.
 
-    The second part is None when no key is hot, so that callers can skip their costlier path.
-    Null counts as a key. The hot keys are kept in a table, so there may be any number of them.
+def split_hot_keys(
+    frame: DataFrame, key: str, max_rows: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Divide `frame` into the rows of ids with at most `max_rows` rows, and all other rows.
+
+    The second part is None when no id is hot, so that callers can skip their costlier path. The
+    column `key` must have no nulls. Rows are counted in `counted` if only that part of `frame` can
+    make an id hot.
+
+    A few hot ids become a plain filter. Any more than `MAX_LISTED_KEYS` are stored and joined.
     """
-    sizes = frame.groupBy(F.col(key).alias("_hot_key")).count()
-    hot_keys = sizes.filter(F.col("count") > max_rows).select("_hot_key")
-    if hot_keys.isEmpty():
+    sizes = (frame if counted is None else counted).groupBy(key).count()
+    hot_keys = sizes.filter(F.col("count") > max_rows).select(key)
+    listed = [row[key] for row in hot_keys.orderBy(key).take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return frame, None
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_hot = F.col(key).isin(listed)
+        return frame.filter(~is_hot), frame.filter(is_hot)
     hot_keys = materialize(hot_keys)
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    return frame.join(hot_keys, is_hot, "left_anti"), frame.join(hot_keys, is_hot, "left_semi")
+    return frame.join(hot_keys, key, "left_anti"), frame.join(hot_keys, key, "left_semi")

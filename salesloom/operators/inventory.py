@@ -37,8 +37,7 @@ def cover(tables: SalesTables, period_days: int = 365) -> DataFrame:
 
 def value(tables: SalesTables) -> DataFrame:
     """Units and standard cost of stock per location and category; unclassified stock is null."""
-    costs = tables["product"].select("product_id", "standard_cost")
-    stock = with_catalogue(tables["product_inventory"].join(costs, "product_id", "left"), tables)
+    stock = with_catalogue(tables["product_inventory"], tables)
     worth = F.col("quantity") * F.col("standard_cost")
     return stock.groupBy("location_id", "category_name").agg(
         F.count("*").alias("products"),

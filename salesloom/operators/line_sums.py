@@ -1,15 +1,13 @@
 """Additive summaries of order lines, from which the category and product reports are derived.
 
 Summaries hold sums and counts but no means, so they can be added across products, months or
-stream batches. Lines are summarized per product before they meet the catalogue: a best seller
-then reaches that join as a few rows, and the catalogue's size never touches the lines.
+stream batches. Each task sums its own lines first: a best seller is shuffled as a few rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.periods import order_month, order_year
-from salesloom.operators.lines import order_lines
+from salesloom.operators.lines import in_named_category, order_lines, with_order
 from salesloom.sources.tables import SalesTables
 
 MEASURES = {
@@ -22,21 +20,22 @@ MEASURES = {
 }
 
 
-def summarize(lines: DataFrame, *keys: Column | str) -> DataFrame:
+def summarize(lines: DataFrame, *keys: str) -> DataFrame:
     """One summary per key. Spark computes only the measures that are used downstream."""
     return lines.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in MEASURES.items()])
 
 
-def combine(summaries: DataFrame, *keys: Column | str) -> DataFrame:
+def combine(summaries: DataFrame, *keys: str) -> DataFrame:
     """Add summaries up to one per key."""
     return summaries.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES])
 
 
-def per_product(tables: SalesTables, *periods: Column) -> DataFrame:
-    """Summaries of the lines of known orders, per product id and any given periods."""
+def per_product(tables: SalesTables, *periods: str) -> DataFrame:
+    """Summaries of the lines of known orders, per product id and optionally year or month."""
     return summarize(order_lines(tables), "product_id", *periods)
 
 
-def per_product_month(tables: SalesTables) -> DataFrame:
-    """Summaries per product id, year and month: fine enough for every analytics table."""
-    return per_product(tables, order_year(), order_month())
+def per_category(tables: SalesTables, *periods: str) -> DataFrame:
+    """The same per named category. Lines that have none are dropped before the shuffle."""
+    lines = with_order(in_named_category(tables["order_detail"], tables), tables)
+    return summarize(lines, *periods, "category_name")

@@ -1,49 +1,57 @@
 """Joining order lines with their orders and with the product catalogue.
 
-No join carries a broadcast hint. Each catalogue table is joined as a plain scan, whose size Spark
-knows: it is broadcast while it is under `spark.sql.autoBroadcastJoinThreshold`, and shuffled
-beyond that, with adaptive execution splitting the partitions of hot keys.
+Lines and orders both grow with sales and meet in a shuffle. Nothing after that join relies on its
+partitioning, which leaves adaptive execution free to split the lines of a huge order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.periods import order_month, order_year
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.sources.tables import SalesTables
 
 CATALOGUE_NAMES = ("product_name", "subcategory_name", "category_name")
 
 
 def with_order(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add the order's date and customer, leaving out rows whose order is null or unknown."""
-    orders = tables["order_header"].select("sales_order_id", "order_date", "customer_id")
+    """Add the order's customer, date, year and month, leaving out rows without a known order."""
+    orders = tables["order_header"].select(
+        "sales_order_id", "customer_id", "order_date", order_year(), order_month()
+    )
     return rows.join(orders, "sales_order_id")
 
 
 def with_catalogue(
     rows: DataFrame, tables: SalesTables, product_join: str = "left", category_join: str = "left"
 ) -> DataFrame:
-    """Add the names of the row's product, its subcategory and that one's category.
+    """Add the names of the row's product, subcategory and category, and the standard cost.
 
-    With left joins, a null or unknown link makes the names from there on null. An inner
+    With left joins, a null or unknown link makes the values from there on null. An inner
     `product_join` drops rows without a product, an inner `category_join` those without a category.
     """
-    products = tables["product"].selectExpr(
-        "product_id", "name AS product_name", "product_subcategory_id"
+    products = broadcast_if_small(tables["product"]).selectExpr(
+        "product_id", "name AS product_name", "standard_cost", "product_subcategory_id"
     )
-    subcategories = tables["product_subcategory"].selectExpr(
+    subcategories = broadcast_if_small(tables["product_subcategory"]).selectExpr(
         "product_subcategory_id", "name AS subcategory_name", "product_category_id"
     )
-    categories = tables["product_category"].selectExpr(
+    categories = broadcast_if_small(tables["product_category"]).selectExpr(
         "product_category_id", "name AS category_name"
     )
     return (
         rows.join(products, "product_id", product_join)
         .join(subcategories, "product_subcategory_id", category_join)
         .join(categories, "product_category_id", category_join)
-        .select(*rows.columns, *CATALOGUE_NAMES)
+        .select(*rows.columns, *CATALOGUE_NAMES, "standard_cost")
     )
 
 
+def of_known_products(rows: DataFrame, tables: SalesTables) -> DataFrame:
+    """The rows whose product is in the catalogue."""
+    return rows.join(broadcast_if_small(tables["product"]), "product_id", "left_semi")
+
+
 def classified(rows: DataFrame, tables: SalesTables) -> DataFrame:
     """Rows whose product, subcategory and category all exist, with the three names."""
     return with_catalogue(rows, tables, product_join="inner", category_join="inner")
@@ -55,7 +63,7 @@ def in_named_category(rows: DataFrame, tables: SalesTables) -> DataFrame:
 
 
 def order_lines(tables: SalesTables) -> DataFrame:
-    """Every line of a known order, with that order's date and customer."""
+    """Every line of a known order, with that order's customer, date, year and month."""
     return with_order(tables["order_detail"], tables)
 
 

@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import mean_from, ratio
-from salesloom.functions.periods import order_year
 from salesloom.operators import line_sums
-from salesloom.operators.lines import in_named_category, order_lines, with_catalogue, with_order
+from salesloom.operators.lines import (
+    in_named_category,
+    of_known_products,
+    order_lines,
+    with_catalogue,
+    with_order,
+)
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.schemas import LINE_AMOUNT
 from salesloom.scratch import materialize
@@ -44,7 +50,7 @@ def best_sellers_per_category(tables: SalesTables, count: int = 10) -> DataFrame
     """The leading products of each year and named category. Ties share a rank and all stay."""
     rivals = Window.partitionBy("year", "category_name").orderBy(F.desc_nulls_last("total_revenue"))
     return (
-        in_named_category(line_sums.per_product(tables, order_year()), tables)
+        in_named_category(line_sums.per_product(tables, "year"), tables)
         .withColumnRenamed("revenue", "total_revenue")
         .select("year", "category_name", "product_id", "product_name", "total_revenue")
         .withColumn("rank", F.rank().over(rivals))
@@ -65,7 +71,8 @@ def units_by_name(lines: DataFrame, products: DataFrame) -> DataFrame:
 def performance(tables: SalesTables) -> DataFrame:
     """Revenue, units, distinct orders, mean price and share of its category, per sold product.
 
-    Lines are first reduced to one row per order and product, so counting rows counts orders.
+    Lines are first reduced to one row per order and product, so counting rows counts orders. The
+    window for the share sees one row per product, however much is sold.
     """
     per_order = line_sums.summarize(tables["order_detail"], "sales_order_id", "product_id")
     totals = (
@@ -78,17 +85,11 @@ def performance(tables: SalesTables) -> DataFrame:
             _mean_unit_price(),
         )
     )
-    category_revenue = F.sum("total_revenue").over(Window.partitionBy("category_name"))
-    return with_catalogue(totals, tables, product_join="inner").select(
-        "product_id",
-        "product_name",
-        "category_name",
-        "total_revenue",
-        "total_quantity",
-        "order_count",
-        "avg_unit_price",
-        ratio(F.col("total_revenue"), category_revenue).alias("category_share"),
+    sold = with_catalogue(totals, tables, product_join="inner").select(
+        "product_id", "product_name", "category_name", *totals.columns[1:]
     )
+    category_revenue = F.sum("total_revenue").over(Window.partitionBy("category_name"))
+    return sold.withColumn("category_share", ratio(F.col("total_revenue"), category_revenue))
 
 
 def margin_by_year(tables: SalesTables) -> DataFrame:
@@ -100,7 +101,7 @@ def margin_by_year(tables: SalesTables) -> DataFrame:
     complete = F.isnotnull("line_total") & F.isnotnull("order_qty")
     sold = (
         order_lines(tables)
-        .groupBy("product_id", order_year())
+        .groupBy("product_id", "year")
         .agg(
             F.sum(F.when(complete, F.col("line_total"))).alias("revenue"),
             F.sum(F.when(complete, F.col("order_qty"))).alias("units"),
@@ -112,7 +113,7 @@ def margin_by_year(tables: SalesTables) -> DataFrame:
     revenue = F.when(has_cost, F.col("revenue"))
     cost = (F.col("units") * F.col("standard_cost")).cast(LINE_AMOUNT)
     costed_lines = F.when(has_cost, F.col("complete_lines")).otherwise(0)
-    return sold.join(tables["product"], "product_id").select(
+    return sold.join(broadcast_if_small(tables["product"]), "product_id").select(
         "product_id",
         "year",
         revenue.alias("total_revenue"),
@@ -132,8 +133,7 @@ def abc_classes(tables: SalesTables, a_limit: float = 0.80, b_limit: float = 0.9
     if not 0 < a_limit <= b_limit <= 1:
         raise ValueError("Class limits must satisfy 0 < a_limit <= b_limit <= 1")
     earning = materialize(
-        line_sums.per_product(tables)
-        .join(tables["product"], "product_id", "left_semi")
+        of_known_products(line_sums.per_product(tables), tables)
         .filter(F.col("revenue") > 0)
         .selectExpr("product_id", "revenue AS total_revenue")
     )

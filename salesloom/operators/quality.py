@@ -135,9 +135,10 @@ def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
             for name, frame in hashed.items()
         )
     )
+    suspected = {row.table_name for row in suspects.select("table_name").distinct().collect()}
 
     def surplus(name: str) -> DataFrame:
-        own_suspects = suspects.filter(F.col("table_name") == name)
+        own_suspects = suspects.filter((F.col("table_name") == name) & F.lit(name in suspected))
         rows = hashed[name].join(own_suspects, "_hash", "left_semi")
         return _labelled(_surplus(rows, frames[name].columns), name)
 

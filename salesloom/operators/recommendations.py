@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import ratio, sum_or_zero
 from salesloom.operators.baskets import bought_together
-from salesloom.operators.lines import order_lines
+from salesloom.operators.lines import of_known_products, order_lines
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.orders import placed_before, placed_since
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.operators.sets import union_all
@@ -25,9 +26,8 @@ def purchases(tables: SalesTables) -> DataFrame:
     Credits count too: a customer who returned a product has no use for its suggestion.
     """
     return (
-        order_lines(tables)
+        of_known_products(order_lines(tables), tables)
         .filter(F.isnotnull("customer_id"))
-        .join(tables["product"], "product_id", "left_semi")
         .select("sales_order_id", "order_date", "customer_id", "product_id")
     )
 
@@ -45,7 +45,7 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 10) -> DataF
     """
     bought = materialize(bought.select("sales_order_id", "customer_id", "product_id"))
     owned = materialize(bought.select("customer_id", "product_id").distinct())
-    popularity = _popularity(owned)
+    popularity = broadcast_if_small(_popularity(owned))
 
     popular = (
         owned.groupBy("customer_id")
@@ -60,7 +60,7 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 10) -> DataF
     if neighbours:
         evidence.append(
             owned.repartition(shuffle_partitions(bought.sparkSession), "customer_id")
-            .join(_links(bought, neighbours), "product_id")
+            .join(broadcast_if_small(_links(bought, neighbours)), "product_id")
             .selectExpr("customer_id", "neighbour AS product_id", "affinity", "false AS owned")
         )
 

@@ -1,8 +1,8 @@
-"""Row numbers, running sums and previous values over groups too large for one task.
+"""Row numbers, running sums and neighbouring values over groups too large for one task.
 
 A window puts each group into a single task. Here the rows are range-partitioned into slices
 instead, every slice is worked on by itself, and a small table of per-slice totals tells each
-slice what came before it.
+slice what lies before and after it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesloom.operators.hot_keys import split_hot_keys
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import materialize
 
 MAX_WINDOW_ROWS = 100_000
@@ -21,13 +22,14 @@ MAX_WINDOW_ROWS = 100_000
 class SequenceColumns:
     """The columns to add to each row.
 
-    `position` counts from 1. `running_sums` and `previous` map new column names to existing ones.
-    Running sums include the row itself and count null as 0.
+    `position` counts from 1. The mappings lead from new column names to existing ones. Running sums
+    include the row itself and count null as 0.
     """
 
     position: str
     running_sums: Mapping[str, str] = field(default_factory=dict)
     previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
 
 
 def in_sequence(
@@ -50,16 +52,26 @@ def in_sequence(
     ).withColumn("_piece", F.struct("_slice", *group_by))
 
     in_piece = _window_columns(Window.partitionBy("_piece").orderBy("_row"), add)
-    rows_before_in_piece = F.col("_row") - F.col("_carried.first_row")
-    added = {add.position: F.col("_carried.rows") + rows_before_in_piece + 1}
+    row, around = F.col("_row"), F.col("_around")
+    added = {add.position: around["rows"] + row - around["first_row"] + 1}
     for name in add.running_sums:
-        added[name] = F.col("_carried")[name] + in_piece[name]
-    for name in add.previous:
-        from_earlier_piece = F.when(rows_before_in_piece == 0, F.col("_carried")[name])
-        added[name] = from_earlier_piece.otherwise(in_piece[name])
+        added[name] = around[name] + in_piece[name]
+    for edge, names in (("first_row", add.previous), ("last_row", add.following)):
+        for name in names:
+            added[name] = F.when(row == around[edge], around[name]).otherwise(in_piece[name])
 
-    carried = materialize(_carried_into_pieces(rows, group_by, add))
-    return rows.join(carried, "_piece").withColumns(added).select(*frame.columns, *added)
+    surroundings = broadcast_if_small(materialize(_around_pieces(rows, group_by, add)))
+    return rows.join(surroundings, "_piece").withColumns(added).select(*frame.columns, *added)
+
+
+def in_windows(
+    frame: DataFrame, key: str, order_by: Sequence[Column | str], add: SequenceColumns
+) -> DataFrame:
+    """Add sequence columns within groups that are known to be small, with a plain window."""
+    window = Window.partitionBy(key).orderBy(*order_by)
+    return frame.withColumns(
+        {add.position: F.row_number().over(window).cast("long"), **_window_columns(window, add)}
+    )
 
 
 def in_sequence_per_key(
@@ -74,10 +86,7 @@ def in_sequence_per_key(
     Ordinary keys take one plain window. Only keys with more than `max_window_rows` are sliced.
     """
     ordinary, hot = split_hot_keys(frame, key, max_window_rows)
-    window = Window.partitionBy(key).orderBy(*order_by)
-    numbered = ordinary.withColumns(
-        {add.position: F.row_number().over(window).cast("long"), **_window_columns(window, add)}
-    )
+    numbered = in_windows(ordinary, key, order_by, add)
     if hot is None:
         return numbered
     return numbered.unionByName(in_sequence(hot, order_by, add, group_by=[key]))
@@ -85,29 +94,34 @@ def in_sequence_per_key(
 
 def _window_columns(window: WindowSpec, add: SequenceColumns) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: _sum_over(source, so_far) for name, source in add.running_sums.items()}
-    return sums | {name: F.lag(source).over(window) for name, source in add.previous.items()}
+    return {
+        **{name: _sum_over(source, so_far) for name, source in add.running_sums.items()},
+        **{name: F.lag(source).over(window) for name, source in add.previous.items()},
+        **{name: F.lead(source).over(window) for name, source in add.following.items()},
+    }
 
 
-def _carried_into_pieces(
-    rows: DataFrame, group_by: Sequence[str], add: SequenceColumns
-) -> DataFrame:
-    """For each piece (one group's rows in one slice), what the group's earlier pieces held."""
+def _around_pieces(rows: DataFrame, group_by: Sequence[str], add: SequenceColumns) -> DataFrame:
+    """For each piece (one group's rows in one slice), what it must know of the other pieces."""
     pieces = rows.groupBy("_piece", *group_by).agg(
         F.min("_row").alias("first_row"),
+        F.max("_row").alias("last_row"),
         F.count("*").alias("rows"),
         *[F.sum(source).alias(name) for name, source in add.running_sums.items()],
         *[F.max_by(source, "_row").alias(name) for name, source in add.previous.items()],
+        *[F.min_by(source, "_row").alias(name) for name, source in add.following.items()],
     )
     # This window sees at most one row per slice, however large the group is.
     window = Window.partitionBy(*group_by).orderBy("_piece._slice")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
+    around = F.struct(
         "first_row",
+        "last_row",
         *[_sum_over(name, earlier).alias(name) for name in ("rows", *add.running_sums)],
         *[F.lag(name).over(window).alias(name) for name in add.previous],
+        *[F.lead(name).over(window).alias(name) for name in add.following],
     )
-    return pieces.select("_piece", carried.alias("_carried"))
+    return pieces.select("_piece", around.alias("_around"))
 
 
 def _sum_over(column: str, window: WindowSpec) -> Column:

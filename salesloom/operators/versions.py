@@ -7,10 +7,12 @@ The outcome therefore never depends on the order or number of times that rows ar
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import wall_clock
+from salesloom.operators.hot_keys import split_hot_keys
+from salesloom.operators.sequences import MAX_WINDOW_ROWS, SequenceColumns, in_sequence, in_windows
 from salesloom.schemas import MONEY_SUM, TIME
 
 KEY = "sales_order_id"
@@ -45,10 +47,9 @@ def latest(versions: DataFrame, *aggregates: Column, per: tuple[str, ...] = (KEY
 def winning_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that add an order or beat its stored row, at most one per order.
 
-    The struct `replaced` holds the beaten row's date and total; it is null for new orders. The
-    stored table is first narrowed to the changed orders, so a small delta does not shuffle it.
+    The struct `replaced` holds the beaten row's date and total; it is null for new orders.
     """
-    held = stored.join(changes, KEY, "left_semi").select(
+    held = _touched(stored, changes).select(
         KEY, F.struct(*VERSION).alias("held"), F.struct(*REPLACED_COLUMNS).alias("replaced")
     )
     wins = F.isnull("held") | (F.struct(*VERSION) > F.col("held"))
@@ -92,7 +93,7 @@ def load_audit(stored: DataFrame, changes: DataFrame, last_load: datetime) -> Da
         F.max("modified_date").alias("change_modified"),
         F.count_distinct("modified_date").alias("versions"),
     )
-    held = stored.join(changes, KEY, "left_semi").selectExpr(
+    held = _touched(stored, changes).selectExpr(
         KEY, "modified_date AS stored_modified", "true AS is_stored"
     )
     outcome = (
@@ -106,19 +107,27 @@ def load_audit(stored: DataFrame, changes: DataFrame, last_load: datetime) -> Da
     )
 
 
-def revision_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def revision_history(
+    orders: DataFrame, changes: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """One numbered row per order and edit time, valid until the next edit.
 
-    Repeats collapse first. An extract holds one version of an order, so the window of an order
-    has at most one row per extract, plus that of the full load.
+    One shuffle by order serves both to drop repeats and to number what is left. An order with more
+    than `max_window_rows` rows in the extracts is spread over many tasks instead.
     """
-    edits = Window.partitionBy(KEY).orderBy("modified_date")
-    return latest(_pooled(orders, changes), per=(KEY, "modified_date")).select(
+    edit = (KEY, "modified_date")
+    add = SequenceColumns(position="version_no", following={"valid_to": "modified_date"})
+    ordinary, hot = split_hot_keys(_pooled(orders, changes), KEY, max_window_rows, counted=changes)
+    history = in_windows(latest(ordinary.repartition(KEY), per=edit), KEY, ["modified_date"], add)
+    if hot is not None:
+        sliced = in_sequence(latest(hot, per=edit), ["modified_date"], add, group_by=[KEY])
+        history = history.unionByName(sliced)
+    return history.select(
         KEY,
-        F.row_number().over(edits).alias("version_no"),
+        F.col("version_no").cast("int"),
         F.col("modified_date").alias("valid_from"),
-        F.lead("modified_date").over(edits).alias("valid_to"),
-        *orders.drop(KEY, "modified_date").columns,
+        "valid_to",
+        *orders.drop(*edit).columns,
     )
 
 
@@ -128,6 +137,11 @@ def as_of(orders: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     return latest(_pooled(orders, changes).filter(existed)).select(orders.columns)
 
 
+def _touched(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows of changed orders. For a small delta, Spark finds them without a shuffle."""
+    return stored.join(changes.select(KEY).distinct(), KEY, "left_semi")
+
+
 def _pooled(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return as_full_load(orders).unionByName(changes.select(*orders.columns, "extracted_at"))
 

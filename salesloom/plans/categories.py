@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.jobs import marts
 from salesloom.operators import categories
+from salesloom.operators.lookups import fits_broadcast
 from salesloom.plans.lines import SALES_VIEW_SQL
-from salesloom.schemas import SALES_VIEW_TABLES
+from salesloom.schemas import CATALOGUE_TABLES, SALES_VIEW_TABLES
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
 
@@ -28,10 +29,13 @@ def sql_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The five tables stay registered as temporary views for further questions.
     """
-    SalesTables.in_folder(spark, data_dir).register_views(SALES_VIEW_TABLES)
-    return spark.sql("""
+    tables = SalesTables.in_folder(spark, data_dir)
+    tables.register_views(SALES_VIEW_TABLES)
+    small = ", ".join(name for name in CATALOGUE_TABLES if fits_broadcast(tables[name]))
+    hint = f"/*+ BROADCAST({small}) */" if small else ""
+    return spark.sql(f"""
         WITH order_categories AS (
-            SELECT sales_order_id, product_category.name AS category_name,
+            SELECT {hint} sales_order_id, product_category.name AS category_name,
                    sum(line_total) AS revenue, count(line_total) AS lines_with_revenue
             FROM order_detail
             JOIN product USING (product_id)

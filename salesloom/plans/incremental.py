@@ -1,5 +1,6 @@
 """Queries on order versions and incremental loads."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from salesloom.jobs import incremental
 from salesloom.jobs.etl import CATEGORY_TABLE
 from salesloom.operators import categories, versions
+from salesloom.operators.sets import union_all
 from salesloom.plans.categories import SALES_BY_CATEGORY_YEAR_SQL
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables, read_table
@@ -68,6 +70,57 @@ FROM ({ALL_VERSIONS_SQL}) WHERE extracted_at IS NULL OR modified_date > TIMESTAM
 """
 
 
+def incremental_load_restart(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = (datetime(2015, 1, 15), datetime(2015, 2, 1)),
+    stopped_run: int = 2,
+) -> DataFrame:
+    """A recovery drill for the periodic load; returns a row on the stored table after each run.
+
+    Each run applies the extracts taken before its time, and a last one the rest. One run is
+    abandoned with its files written but not published, and is then started anew.
+    """
+    tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
+    orders, extracts = tables["order_header"], tables["order_header_changes"]
+    runs = []
+    for run_no, before in enumerate([*run_times, None], start=1):
+        run_id = f"run-{run_no}"
+        if run_no == stopped_run:
+            abandoned = incremental.open_store(spark, lake, orders)
+            incremental.stage_extracts(abandoned, extracts, run_id, before)
+        store = incremental.open_store(spark, lake, orders)
+        version = incremental.load_extracts(store, extracts, run_id, before)
+        described = incremental.describe_version(store, version)
+        runs.append(described.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(runs)
+
+
+LOAD_RUNS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH kept AS (
+        SELECT *, extracted_at >= TIMESTAMP '{start}' AS from_this_run,
+               sales_order_id IN (
+                   SELECT sales_order_id FROM ({ALL_VERSIONS_SQL})
+                   WHERE extracted_at IS NULL OR extracted_at < TIMESTAMP '{start}'
+               ) AS was_present
+        FROM ({ALL_VERSIONS_SQL}) WHERE extracted_at IS NULL OR extracted_at < TIMESTAMP '{end}'
+        {KEEP_LATEST_SQL}
+    )
+    SELECT {run_no} AS run_no, count(*) AS order_count,
+           count(*) FILTER (NOT was_present) AS inserted,
+           count(*) FILTER (was_present AND from_this_run) AS updated,
+           sum(total_due)::DECIMAL(29, 4) AS total_revenue, max(modified_date) AS latest_modified
+    FROM kept
+    )"""
+    for run_no, start, end in [
+        (1, "-infinity", "2015-01-15"),
+        (2, "2015-01-15", "2015-02-01"),
+        (3, "2015-02-01", "infinity"),
+    ]
+)
+
+
 def incremental_load_audit(
     spark: SparkSession, data_dir: str, last_load: datetime = FULL_LOAD_TIME
 ) -> DataFrame:

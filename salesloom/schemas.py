@@ -102,13 +102,8 @@ BY_TABLE = {
     "product_csv": TEXT_LINES,
 }
 
-SALES_VIEW_TABLES = (
-    "order_header",
-    "order_detail",
-    "product",
-    "product_subcategory",
-    "product_category",
-)
+CATALOGUE_TABLES = ("product", "product_subcategory", "product_category")
+SALES_VIEW_TABLES = ("order_header", "order_detail", *CATALOGUE_TABLES)
 CORE_TABLES = (*SALES_VIEW_TABLES, "sales_customer")
 
 

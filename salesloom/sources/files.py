@@ -24,12 +24,6 @@ class FilePath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

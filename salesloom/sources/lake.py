@@ -45,7 +45,8 @@ class Zone:
         """Write `frame` in place of the table's earlier content and return a scan of it."""
         path = self.path(name)
         _refuse_own_input(frame, path)
-        frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
         return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
     def publish_verified(

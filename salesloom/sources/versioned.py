@@ -1,8 +1,8 @@
 """Parquet tables that change while they are being read, and survive a writer that stops."""
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -41,10 +41,8 @@ class VersionedTable:
 
     def history(self) -> Iterator[Version]:
         """All published versions, newest first. Records are read as they are asked for."""
-        names = FilePath(self._spark, f"{self.path}/_versions").child_names()
-        for name in sorted(names, reverse=True):
-            if re.fullmatch(r"\d+\.json", name):
-                yield Version(**json.loads(self._record(name).read_text()))
+        for number in reversed(range(self._version_count())):
+            yield Version(**json.loads(self._record(number).read_text()))
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.require_latest()
@@ -68,14 +66,23 @@ class VersionedTable:
     def scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
-    def commit(self, folder: str, schema: StructType, after: Version | None, **notes: Any) -> Version:
+    def commit(
+        self, folder: str, schema: StructType, after: Version | None, **notes: Any
+    ) -> Version:
         """Publish staged rows. Fails if another version has followed `after` in the meantime."""
         version = Version(after.number + 1 if after else 0, folder, schema.jsonValue(), notes)
-        self._record(f"{version.number:010}.json").create_atomically(json.dumps(asdict(version)))
+        self._record(version.number).create_atomically(json.dumps(asdict(version)))
         return version
 
-    def _record(self, name: str) -> FilePath:
-        return FilePath(self._spark, f"{self.path}/_versions/{name}")
+    def _version_count(self) -> int:
+        """Numbers have no gaps, so a few probes replace a listing that grows with every batch."""
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda n: not self._record(n).exists())
+
+    def _record(self, number: int) -> FilePath:
+        return FilePath(self._spark, f"{self.path}/_versions/{number:010}.json")
 
 
 class BatchTable:

@@ -49,7 +49,7 @@ class CategorySales(StreamJob):
 
     def _summarize(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         tables = self._tables.replacing(order_detail=lines, order_header=orders)
-        return categories.monthly_sums(line_sums.per_product_month(tables), tables)
+        return line_sums.per_category(tables, "year", "month")
 
 
 class OrderLineMatching(StreamJob):
@@ -71,8 +71,8 @@ class OrderLineMatching(StreamJob):
         self._order_files = orders
         self._line_files = lines
         self._orders = BatchTable(spark, f"{folder}/orders_seen", self._ORDER)
-        self._early_lines = BatchTable(spark, f"{folder}/early_lines", self._LINE)
-        self._matches = BatchTable(spark, f"{folder}/order_lines", self._MATCH)
+        self._early_lines = BatchTable(spark, f"{folder}/lines/state=early", self._LINE)
+        self._matches = BatchTable(spark, f"{folder}/lines/state=matched", self._MATCH)
 
     def stream(self) -> DataFrame:
         orders = self._order_files.parquet(self.spark, self._ORDER)
@@ -89,9 +89,16 @@ class OrderLineMatching(StreamJob):
         orders = near_keys_of(self._orders.read(before_batch=batch_id + 1), new_lines, _KEY)
         waiting = near_keys_of(self._early_lines.read(before_batch=batch_id), new_orders, _KEY)
 
-        self._early_lines.append(new_lines.join(orders, _KEY, "left_anti"), batch_id)
-        matches = new_lines.join(orders, _KEY).unionByName(waiting.join(new_orders, _KEY))
-        self._matches.append(matches, batch_id)
+        # One join and one write fill both tables: `state` picks the folder that a line goes to.
+        matched = F.lit("matched").alias("state")
+        lines = (
+            new_lines.join(orders.select("*", matched), _KEY, "left")
+            .unionByName(waiting.join(new_orders.select("*", matched), _KEY))
+            .fillna({"state": "early"})
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        writer = lines.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/lines", "overwrite", partitionBy=["state", "batch_id"])
 
     def result(self) -> DataFrame:
         return self._matches.read()
