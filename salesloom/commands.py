@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesloom import plans, schemas
 from salesloom.jobs import etl, extract, full_run, incremental, layout, marts, reports, validation
+from salesloom.operators import csv_exports
 from salesloom.settings import Settings
 from salesloom.sources.order_store import OrderStore
 from salesloom.sources.tables import SalesTables
@@ -163,6 +164,45 @@ def _ingest_csv(spark: SparkSession, settings: Settings, folder: str) -> DataFra
     return extract.ingest_order_lines(lines, settings.lake).groupBy("outcome").count()
 
 
+@_command(
+    "csv-revenue",
+    {
+        "folder": {"help": "CSV files of orders"},
+        "--year": {"type": int, "help": "set this year against the overall total instead"},
+    },
+)
+def _csv_revenue(spark: SparkSession, _: Settings, folder: str, year: int | None) -> DataFrame:
+    """Total the revenue per year straight from a CSV export of orders."""
+    lines = read_lines(spark.read, folder)
+    if year is None:
+        return csv_exports.revenue_by_year(lines).orderBy("year")
+    return csv_exports.year_against_total(lines, year)
+
+
+@_command(
+    "csv-units",
+    {"lines": {"help": "CSV files of order lines"}, "products": {"help": "CSV files of products"}},
+)
+def _csv_units(spark: SparkSession, _: Settings, lines: str, products: str) -> DataFrame:
+    """Total the units per product name straight from CSV exports."""
+    exports = read_lines(spark.read, lines), read_lines(spark.read, products)
+    return csv_exports.product_units(*exports).orderBy(F.desc("total_quantity"), "product_name")
+
+
+@_command("bucket-orders", {"--buckets": {"type": int, "default": 10}})
+def _bucket_orders(spark: SparkSession, settings: Settings, buckets: int) -> DataFrame:
+    """Save the orders as a catalog table that is bucketed by customer."""
+    orders = _raw_tables(spark, settings)["order_header"]
+    return layout.bucket_by_customer(orders, settings.lake, buckets)
+
+
+@_command("group-orders", {"--files": {"type": int, "default": 10}})
+def _group_orders(spark: SparkSession, settings: Settings, files: int) -> DataFrame:
+    """Rewrite the orders into a set number of files, each customer's in one."""
+    orders = _raw_tables(spark, settings)["order_header"]
+    return layout.group_files_by_customer(orders, settings.lake, files)
+
+
 @_command("export-orders")
 def _export_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     """Export all orders as CSV files."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salesloom import schemas
 
+# Spark's options for RFC 4180 quoting. Without the second, a NUL beside a quote would be lost.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas. Possessive
 # quantifiers keep matching linear and off the stack, however long the field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -26,7 +29,7 @@ def fields(line: Column, columns: Sequence[str]) -> Column:
     """
     well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     as_text = schemas.table_of(**dict.fromkeys(columns, schemas.TEXT)).simpleString()
-    return F.when(well_shaped, F.from_csv(line, as_text, {"escape": '"'}))
+    return F.when(well_shaped, F.from_csv(line, as_text, QUOTING))
 
 
 def whole_number(text: Column, max_digits: int = 18) -> Column:

@@ -11,7 +11,13 @@ from salesloom.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-MAX_ROWS_PER_BUCKET_TASK = 5_000_000
+ORDERS_BY_CUSTOMER = "order_header_by_customer"
+
+# One task reads a whole bucket. It lags behind the others if the bucket is beyond the absolute
+# limit, or of some size and several times as large as the mean.
+MAX_BUCKET_ROWS = 5_000_000
+NEGLIGIBLE_BUCKET_ROWS = 10_000
+MAX_BUCKET_SKEW = 2.5
 
 
 @step("Bucketed table")
@@ -28,23 +34,35 @@ def save_bucketed(
 
 
 def read_bucketed(
-    spark: SparkSession, lake: Lake, name: str, max_bucket_rows: int = MAX_ROWS_PER_BUCKET_TASK
+    spark: SparkSession, lake: Lake, name: str, max_bucket_rows: int = MAX_BUCKET_ROWS
 ) -> DataFrame:
     """Read a table from `save_bucketed`, so that joins and groups on its key need no shuffle.
 
-    That takes one task per bucket. If a bucket has outgrown `max_bucket_rows`, the files are read
-    as plain Parquet instead, which any number of tasks can share.
+    That takes one task per bucket. If a bucket has outgrown `max_bucket_rows` or holds a hot key,
+    the files are read as plain Parquet instead, which any number of tasks can share.
     """
     table = spark.table(name)
-    bucket = F.regexp_extract("file", r"_(\d+)\.[^_]*$", 1)
-    file_rows = table.groupBy(F.col("_metadata.file_name").alias("file")).count()
-    oversized = file_rows.groupBy(bucket).agg(F.sum("count").alias("rows"))
-    if oversized.filter(F.col("rows") > max_bucket_rows).isEmpty():
+    largest, mean = (
+        table.groupBy(F.col("_metadata.file_name").alias("file"))
+        .count()
+        .groupBy(F.regexp_extract("file", r"_(\d+)\.[^_]*$", 1).alias("bucket"))
+        .agg(F.sum("count").alias("rows"))
+        .agg(F.max("rows"), F.avg("rows"))
+        .fillna(0)
+        .first()
+    )
+    if largest <= min(max_bucket_rows, max(MAX_BUCKET_SKEW * mean, NEGLIGIBLE_BUCKET_ROWS)):
         return table
-    log.warning("%s has a bucket of over %d rows and is read unbucketed", name, max_bucket_rows)
+    log.warning("%s has a bucket of %d rows and is read unbucketed", name, largest)
     return lake.processed.read(spark, name)
 
 
+def bucket_by_customer(orders: DataFrame, lake: Lake, buckets: int = 10) -> DataFrame:
+    """Save the orders bucketed by customer and sorted by date, and read that table back."""
+    save_bucketed(orders, lake, ORDERS_BY_CUSTOMER, "customer_id", "order_date", buckets)
+    return read_bucketed(orders.sparkSession, lake, ORDERS_BY_CUSTOMER)
+
+
 @step("Files by customer")
 def group_files_by_customer(orders: DataFrame, lake: Lake, files: int = 10) -> DataFrame:
     """Rewrite the orders into at most `files` files, with all of a customer's orders in one.

@@ -65,24 +65,29 @@ def compare_cluster_counts(
 def _points(measures: DataFrame) -> DataFrame:
     """Add the axes, each standardized to mean 0 and variance 1, or 0 throughout if constant."""
     raw = measures.withColumns({axis: F.expr(sql) for axis, sql in AXES.items()})
-    moments = raw.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in AXES]).first()
+    statistics = (F.avg, F.stddev_pop, F.min, F.max)
+    found = raw.agg(*[F.array(*[of(axis) for of in statistics]) for axis in AXES]).first()
+    # Rounding can leave a constant with a tiny spread, so its extremes decide.
     return raw.withColumns(
         {
-            axis: (F.col(axis) - centre) / spread if spread else F.lit(0.0)
-            for axis, (centre, spread) in zip(AXES, moments, strict=True)
+            axis: (F.col(axis) - centre) / spread if low != high else F.lit(0.0)
+            for axis, (centre, spread, low, high) in zip(AXES, found, strict=True)
         }
     )
 
 
 def _label(points: DataFrame, counts: Sequence[int], seed: int, restarts: int) -> DataFrame:
     """Add a column `cluster_of_<k>` for each k in `counts`."""
-    cells = _cells(points)
-    if cells is None:
+    cells, occupied = _cells(points)
+    if occupied < 2:
         return points.withColumns({f"cluster_of_{k}": F.lit(0) for k in counts})
 
     def fit(attempt: tuple[int, int]) -> KMeansModel:
         k, restart = attempt
         kmeans = KMeans(k=k, seed=seed + restart, weightCol="customers", maxIter=60, tol=0.01)
+        if occupied <= k:
+            # Every step of the seeding takes at least one more cell, so each gets its own centre.
+            kmeans.setInitSteps(k)
         return kmeans.setPredictionCol(f"cluster_of_{k}").fit(cells)
 
     models = map_concurrently(points.sparkSession, fit, product(counts, range(restarts)))
@@ -93,21 +98,25 @@ def _label(points: DataFrame, counts: Sequence[int], seed: int, restarts: int) -
     return labelled
 
 
-def _cells(points: DataFrame, width: float = CELL_WIDTH) -> DataFrame | None:
-    """The mean point and head count of each occupied grid cell; None if there are no customers.
+def _cells(points: DataFrame, width: float = CELL_WIDTH) -> tuple[DataFrame, int]:
+    """The mean point and head count of each occupied grid cell, and the number of such cells.
 
-    Where customers crowd into too few cells to tell clusters apart, the grid is made finer.
+    Where different customers crowd into too few cells to tell clusters apart, the grid is refined.
     """
     cells = materialize(
         points.groupBy([F.floor(F.col(axis) / width) for axis in AXES])
-        .agg(*[F.avg(axis).alias(axis) for axis in AXES], F.count("*").alias("customers"))
-        .select(*AXES, "customers")
+        .agg(
+            *[F.avg(axis).alias(axis) for axis in AXES],
+            F.count("*").alias("customers"),
+            F.greatest(*[F.max(axis) - F.min(axis) for axis in AXES]).alias("extent"),
+        )
+        .select(*AXES, "customers", "extent")
         .orderBy(*AXES)
     )
-    occupied = cells.count()
-    if 0 < occupied < MIN_CELLS and width > _FINEST_CELL_WIDTH:
+    occupied, extent = cells.agg(F.count("*"), F.max("extent")).first()
+    if extent and occupied < MIN_CELLS and width > _FINEST_CELL_WIDTH:
         return _cells(points, width / 20)
-    return _with_features(cells) if occupied else None
+    return _with_features(cells), occupied
 
 
 def _with_features(points: DataFrame) -> DataFrame:

@@ -46,6 +46,8 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 10) -> DataF
     bought = materialize(bought.select("sales_order_id", "customer_id", "product_id"))
     owned = materialize(bought.select("customer_id", "product_id").distinct())
     popularity = broadcast_if_small(_popularity(owned))
+    # All evidence on a customer grows from these rows, so it stays in their partition.
+    owned = owned.repartition(shuffle_partitions(bought.sparkSession), "customer_id")
 
     popular = (
         owned.groupBy("customer_id")
@@ -58,10 +60,9 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 10) -> DataF
         popular.selectExpr("customer_id", "product_id", "0D AS affinity", "false AS owned"),
     ]
     if neighbours:
+        near = owned.join(broadcast_if_small(_links(bought, neighbours)), "product_id")
         evidence.append(
-            owned.repartition(shuffle_partitions(bought.sparkSession), "customer_id")
-            .join(broadcast_if_small(_links(bought, neighbours)), "product_id")
-            .selectExpr("customer_id", "neighbour AS product_id", "affinity", "false AS owned")
+            near.selectExpr("customer_id", "neighbour AS product_id", "affinity", "false AS owned")
         )
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -19,6 +19,9 @@ FEATURES = (
     "log1p(orders_last_year)",
     "log1p(tenure)",
     "log1p(greatest(spent, 0) / frequency)",
+    "double(frequency = 1)",
+    # The current silence, in multiples of the customer's usual gap between orders.
+    "log1p(recency * (frequency - 1) / (tenure - recency + 30))",
 )
 
 MIN_EXAMPLES_PER_OUTCOME = 20
@@ -47,7 +50,7 @@ def _learn(examples: DataFrame, horizon_days: int) -> Column:
         return base_rate * horizon_days / (horizon_days + F.col("recency"))
 
     features = [F.expr(feature) for feature in FEATURES]
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
         examples.select(
             array_to_vector(F.array(features)).alias("features"),
             F.col("ordered_again").cast("double").alias("label"),

@@ -90,10 +90,8 @@ UNION ALL BY NAME SELECT line_id, outcome FROM judged WHERE outcome <> 'loaded'
 
 def bucketed_customer_orders(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
     """Store the orders bucketed by customer, and total each customer's history from that table."""
-    tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
-    name = "order_header_by_customer"
-    layout.save_bucketed(tables["order_header"], lake, name, "customer_id", "order_date", buckets)
-    orders = layout.read_bucketed(spark, lake, name)
+    tables = SalesTables.in_folder(spark, data_dir)
+    orders = layout.bucket_by_customer(tables["order_header"], Lake.scratch(spark), buckets)
     return customers.buyer_histories(tables["sales_customer"], orders)
 
 

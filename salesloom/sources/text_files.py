@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from salesloom.functions.csv_fields import QUOTING
+
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # RFC 4180 quoting and no trimming. Null is an empty field, and empty text is a pair of quotes.
 _CSV = {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    **QUOTING,
     **_TIMES,
 }
 

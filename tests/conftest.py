@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Two different zones with daylight saving: no result may depend on either.
@@ -36,6 +38,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Enough customers to tell a model's small lead over its baseline from chance."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -48,6 +56,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of tables in turn. The odd ones are planned as if they were large."""
+    if request.param == "odd":
+        request.getfixturevalue("like_large_tables")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -72,6 +83,6 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def like_large_tables(set_conf: Callable[[str, str], None]) -> None:
-    """Plan as for large tables: nothing is broadcast, and small partitions are not merged."""
+    """Plan as for large tables: no broadcast without a hint, and no merging of partitions."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -29,8 +29,11 @@ def tables(spark: SparkSession, **rows: Rows) -> SalesTables:
 
 
 def write_file(path: Path, table: str, rows: Rows) -> None:
+    """Make the file appear whole, since a stream may be watching its folder."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow(table, rows), hidden)
+    hidden.replace(path)
 
 
 def write_folder(folder: Path, **rows: Rows) -> str:
@@ -51,6 +54,17 @@ def change(order_id: int, modified: str, extracted: str, **more: Any) -> dict[st
     return order(order_id, modified_date=modified, extracted_at=extracted, **more)
 
 
+def csv_order(**fields: str) -> str:
+    """A well-formed line of the order export, but for the given fields."""
+    good = {
+        "sales_order_id": "1",
+        "order_date": "2013-05-01 00:00:00.000",
+        "customer_id": "7",
+        "total_due": "10",
+    }
+    return ",".join((good | fields).get(name, "") for name in BY_TABLE["order_header"].names)
+
+
 def lines(*entries: tuple) -> list[dict[str, Any]]:
     """Numbered order lines from (order, product[, line total[, quantity]]) tuples."""
     columns = ("sales_order_id", "product_id", "line_total", "order_qty")
