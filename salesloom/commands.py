@@ -1,6 +1,7 @@
 """The commands of the command line. Each runs a job and returns a DataFrame to print.
 
-Commands that do not read the source work on the tables in the lake's raw zone.
+Commands that do not read the source work on the tables in the lake's raw zone, with the orders
+as incremental loads have left them. Only `query` sees the snapshot alone.
 """
 
 import importlib
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from salesloom import plans, schemas
 from salesloom.jobs import etl, extract, full_run, incremental, layout, marts, reports, validation
+from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.operators import csv_exports
-from salesloom.settings import Settings
+from salesloom.settings import Settings, SettingsError
+from salesloom.sources.database import Database
 from salesloom.sources.order_store import OrderStore
-from salesloom.sources.tables import SalesTables
+from salesloom.sources.tables import SalesTables, read_table
 from salesloom.sources.text_files import read_lines
 from salesloom.streaming.first_sightings import CsvOrderIngest, HighValueAlerts
 from salesloom.streaming.job import Landing
@@ -36,7 +39,7 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 
 MARTS = {
-    "sales-view": marts.publish_sales_view,
+    "sales-view": publish_sales_view,
     "dashboard-sales": marts.publish_dashboard_sales,
     "product-performance": marts.publish_product_performance,
     "customer-segments": marts.publish_customer_segments,
@@ -91,6 +94,22 @@ def _snapshot(spark: SparkSession, settings: Settings) -> DataFrame:
     return extract.describe_tables(extract.snapshot(spark, settings).pick(settings.tables))
 
 
+@_command(
+    "extract",
+    {
+        "table": {"help": "its name in the database"},
+        "--since": {**_TIME, "help": "take only the rows modified after this time"},
+    },
+)
+def _extract(
+    spark: SparkSession, settings: Settings, table: str, since: datetime | None
+) -> DataFrame:
+    """Copy any one table of the source database to the raw zone, with its own columns."""
+    if not isinstance(settings.source, Database):
+        raise SettingsError("This command needs a url in [source]")
+    return extract.extract_table(spark, settings.source, table, settings.lake, since)
+
+
 @_command("validate")
 def _validate(spark: SparkSession, settings: Settings) -> DataFrame:
     """Check the source tables in full; fail if one is empty."""
@@ -120,7 +139,7 @@ def _reports(spark: SparkSession, settings: Settings) -> DataFrame:
 @_command("publish", {"mart": {"choices": MARTS}})
 def _publish(spark: SparkSession, settings: Settings, mart: str) -> DataFrame:
     """Publish one of the further tables."""
-    return MARTS[mart](_raw_tables(spark, settings), settings.lake)
+    return MARTS[mart](_current_tables(spark, settings), settings.lake)
 
 
 @_command("load-modified", {"last_load": {**_TIME, "help": "time of the last load"}})
@@ -153,7 +172,7 @@ def _load_extracts(
 @_command("refresh-categories")
 def _refresh_categories(spark: SparkSession, settings: Settings) -> DataFrame:
     """Bring the monthly category table up to date with the loaded orders."""
-    store, tables = _order_store(spark, settings), _raw_tables(spark, settings)
+    store, tables = _order_store(spark, settings), _current_tables(spark, settings)
     return incremental.refresh_category_table(store, tables, settings.lake)
 
 
@@ -192,21 +211,22 @@ def _csv_units(spark: SparkSession, _: Settings, lines: str, products: str) -> D
 @_command("bucket-orders", {"--buckets": {"type": int, "default": 10}})
 def _bucket_orders(spark: SparkSession, settings: Settings, buckets: int) -> DataFrame:
     """Save the orders as a catalog table that is bucketed by customer."""
-    orders = _raw_tables(spark, settings)["order_header"]
+    orders = _current_tables(spark, settings)["order_header"]
     return layout.bucket_by_customer(orders, settings.lake, buckets)
 
 
 @_command("group-orders", {"--files": {"type": int, "default": 10}})
 def _group_orders(spark: SparkSession, settings: Settings, files: int) -> DataFrame:
     """Rewrite the orders into a set number of files, each customer's in one."""
-    orders = _raw_tables(spark, settings)["order_header"]
+    orders = _current_tables(spark, settings)["order_header"]
     return layout.group_files_by_customer(orders, settings.lake, files)
 
 
 @_command("export-orders")
 def _export_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     """Export all orders as CSV files."""
-    return layout.export_orders_csv(_raw_tables(spark, settings)["order_header"], settings.lake)
+    orders = _current_tables(spark, settings)["order_header"]
+    return layout.export_orders_csv(orders, settings.lake)
 
 
 @_command(
@@ -225,31 +245,37 @@ def _stream(
     if STREAMS[job] is OrderUpsert:
         inputs.append(_order_store(spark, settings))
     elif STREAMS[job] is MonthlyRevenue:
-        inputs.append(_raw_tables(spark, settings)["order_header"])
+        inputs.append(_current_tables(spark, settings)["order_header"])
     elif STREAMS[job] is CategorySales:
-        inputs.append(_raw_tables(spark, settings))
+        inputs.append(_current_tables(spark, settings))
     stream = STREAMS[job](spark, settings.lake.streams.path(job), *inputs)
     stream.start(interval).awaitTermination()
     return stream.result()
 
 
-@_command("query", {"name": {"choices": sorted(named_queries()), "metavar": "NAME"}})
-def _query(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
+@_command(
+    "query",
+    {
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "--folder": {"help": "Parquet tables to read instead of the raw zone"},
+    },
+)
+def _query(spark: SparkSession, settings: Settings, name: str, folder: str | None) -> DataFrame:
     """Run one of the ready-made queries."""
-    return named_queries()[name](spark, settings.lake.raw.root)
+    return named_queries()[name](spark, folder or settings.lake.raw.root)
 
 
 @_command("sql", {"text": {"help": "Spark SQL over the configured tables"}})
 def _sql(spark: SparkSession, settings: Settings, text: str) -> DataFrame:
     """Answer a question in SQL."""
-    _raw_tables(spark, settings).register_views(settings.tables)
+    _current_tables(spark, settings).register_views(settings.tables)
     return spark.sql(text)
 
 
-def _raw_tables(spark: SparkSession, settings: Settings) -> SalesTables:
-    return SalesTables.in_folder(spark, settings.lake.raw.root)
+def _current_tables(spark: SparkSession, settings: Settings) -> SalesTables:
+    return incremental.current_tables(spark, settings.lake)
 
 
 def _order_store(spark: SparkSession, settings: Settings) -> OrderStore:
-    full_load = _raw_tables(spark, settings)["order_header"]
+    full_load = read_table(spark, settings.lake.raw.root, "order_header")
     return incremental.open_store(spark, settings.lake, full_load)

@@ -61,11 +61,11 @@ def publish_analytics(tables: SalesTables, lake: Lake) -> dict[str, DataFrame]:
         PRODUCT_TABLE: products.best_sellers(product_months, tables),
         CATEGORY_TABLE: categories.monthly_report(categories.monthly_sums(product_months, tables)),
     }
-
-    def publish(name: str) -> tuple[str, DataFrame]:
-        return name, lake.analytics.publish_verified(results[name], name)
-
-    return dict(map_concurrently(product_months.sparkSession, publish, results))
+    return map_concurrently(
+        product_months.sparkSession,
+        lambda name: lake.analytics.publish_verified(results[name], name),
+        results,
+    )
 
 
 def describe_analytics(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Incremental loads of the stored order table, and the refresh of what is derived from it.
 
-Extracts show new and edited orders only. An order deleted in the source stays in the store.
+Extracts show new and edited orders only. An order deleted in the source stays in the store until
+the next full load.
 """
 
 import logging
@@ -26,12 +27,25 @@ ORDER_STORE = "current_orders"
 
 
 def open_store(spark: SparkSession, lake: Lake, full_load: DataFrame) -> OrderStore:
-    """The lake's stored order table, which starts as `full_load` if there is none yet."""
+    """The lake's stored order table. Unless it grew from this `full_load`, it starts over from it.
+
+    Starting over also forgets which extracts were applied. Applying them again is harmless.
+    """
     store = OrderStore(spark, lake.raw.path(ORDER_STORE))
-    store.initialize(full_load)
+    if not _grew_from(store, full_load):
+        store.load_in_full(full_load, origin=_origin(full_load))
     return store
 
 
+def current_tables(spark: SparkSession, lake: Lake) -> SalesTables:
+    """The raw zone's tables, with the orders as the loads since the snapshot have left them."""
+    snapshot = SalesTables.in_folder(spark, lake.raw.root)
+    store = OrderStore(spark, lake.raw.path(ORDER_STORE))
+    if not _grew_from(store, snapshot["order_header"]):
+        return snapshot
+    return snapshot.replacing(order_header=store.read().drop("extracted_at"))
+
+
 @step("Incremental load")
 def load_modified(store: OrderStore, extracts: DataFrame, last_load: datetime) -> int:
     """Upsert the rows modified strictly after `last_load`, and return the table's row count.
@@ -91,27 +105,35 @@ def refresh_category_table(store: OrderStore, tables: SalesTables, lake: Lake) -
     """Bring the published monthly category table up to date with the stored orders.
 
     Only months that gained or lost an order since the last refresh are recomputed; edits that
-    leave an order in its month do not affect the table. If the published table is missing, or its
-    last write was cut short, all months are.
+    leave an order in its month do not affect the table. If the published table is missing, cut
+    short or older than the last full load, all months are.
     """
     current = store.require_latest()
-    orders = store.read(current)
-    spark = orders.sparkSession
+    tables = tables.replacing(order_header=store.read(current))
+    spark = tables["order_header"].sparkSession
     marker = FilePath(spark, f"{lake.analytics.path(CATEGORY_TABLE)}/_order_version")
 
-    if lake.analytics.has(spark, CATEGORY_TABLE):
+    # A table without a marker comes from the ETL job, and so from the full load.
+    reflected = int(marker.read_text()) if marker.exists() else current.notes["full_load"]
+    if not lake.analytics.has(spark, CATEGORY_TABLE) or reflected < current.notes["full_load"]:
+        refreshed = categories.by_month(tables)
+    else:
         published = lake.analytics.read(spark, CATEGORY_TABLE)
-        # A table without a marker comes from the ETL job, and so from the full load.
-        reflected = int(marker.read_text()) if marker.exists() else 0
         if reflected == current.number:
             return published
         months = materialize(versions.moved_months(store.changes_between(reflected, current)))
-        refreshed = categories.with_months_recomputed(
-            published, months, tables.replacing(order_header=orders)
-        )
-    else:
-        refreshed = categories.by_month(tables.replacing(order_header=orders))
+        refreshed = categories.with_months_recomputed(published, months, tables)
 
     stored = lake.analytics.publish(materialize(refreshed), CATEGORY_TABLE)
     marker.create_atomically(str(current.number))
     return stored
+
+
+def _grew_from(store: OrderStore, full_load: DataFrame) -> bool:
+    latest = store.latest()
+    return latest is not None and latest.notes.get("origin") == _origin(full_load)
+
+
+def _origin(full_load: DataFrame) -> str | None:
+    """Spark never gives two writes the same file names, so one file tells a snapshot apart."""
+    return min(full_load.inputFiles(), default=None)

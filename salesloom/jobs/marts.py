@@ -1,13 +1,10 @@
 """Jobs that each publish one further table, for dashboards and analysts, and return its scan."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salesloom.functions.periods import order_year
 from salesloom.jobs.steps import step
-from salesloom.operators import categories, clustering, estimates, lines, products, rfm
-from salesloom.scratch import materialize
-from salesloom.sources.lake import Lake, VerificationError
+from salesloom.operators import categories, clustering, estimates, products, rfm
+from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
 
 
@@ -44,34 +41,3 @@ def publish_customer_sketches(tables: SalesTables, lake: Lake) -> DataFrame:
     """A small summary of each month's customers, to count any span of months without the orders."""
     sketches = estimates.monthly_customer_sketches(tables["order_header"])
     return lake.analytics.publish(sketches, "monthly_customer_sketches")
-
-
-@step("Sales view")
-def publish_sales_view(tables: SalesTables, lake: Lake) -> DataFrame:
-    """Store the whole sales view by year, and return the yearly proof that it arrived intact.
-
-    Fails if the lines or revenue of any year differ between the view and the written files.
-    """
-    view = lines.sales_view(tables).select("*", order_year())
-    stored = lake.processed.publish(view, "sales_view", partition_by=["year"])
-    comparison = materialize(compare_by_year(view, stored))
-    if mismatches := comparison.filter(~F.col("verified")).collect():
-        raise VerificationError(f"The stored sales view differs from its input: {mismatches}")
-    return comparison
-
-
-def compare_by_year(computed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Lines and revenue per year on both sides, and whether they agree. Null is a year."""
-    sides = computed.selectExpr("year", "line_total", "true AS is_input").unionByName(
-        stored.selectExpr("year", "line_total", "false AS is_input")
-    )
-    return (
-        sides.groupBy("year")
-        .agg(
-            F.expr("count_if(is_input) AS rows_in"),
-            F.expr("count_if(NOT is_input) AS rows_out"),
-            F.expr("sum(line_total) FILTER (WHERE is_input) AS revenue_in"),
-            F.expr("sum(line_total) FILTER (WHERE NOT is_input) AS revenue_out"),
-        )
-        .withColumn("verified", F.expr("rows_in = rows_out AND revenue_in <=> revenue_out"))
-    )

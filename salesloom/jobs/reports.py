@@ -19,7 +19,7 @@ from salesloom.jobs.etl import CATEGORY_TABLE, PRODUCT_TABLE, YEAR_TABLE
 from salesloom.jobs.steps import step
 from salesloom.operators import products, revenue
 from salesloom.operators.sets import union_all
-from salesloom.session import map_concurrently
+from salesloom.session import map_concurrently, run_concurrently
 from salesloom.sources import text_files
 from salesloom.sources.files import FilePath
 from salesloom.sources.lake import Lake
@@ -75,13 +75,13 @@ class Reports:
 def run_reports(spark: SparkSession, lake: Lake, run_time: datetime | None = None) -> Reports:
     """Export the analytics tables and write the summary page, all named with the run's time."""
     run_time = run_time or datetime.now()
-    stored = dict(map_concurrently(spark, lambda n: (n, lake.analytics.read(spark, n)), SECTIONS))
+    stored = map_concurrently(spark, lambda name: lake.analytics.read(spark, name), SECTIONS)
 
-    def export_one(target: tuple[str, str]) -> tuple[tuple[str, str], DataFrame]:
+    def export_one(target: tuple[str, str]) -> DataFrame:
         name, file_format = target
-        return target, export(stored[name], name, file_format, lake, run_time)
+        return export(stored[name], name, file_format, lake, run_time)
 
-    exports = dict(map_concurrently(spark, export_one, product(SECTIONS, FORMATS)))
+    exports = map_concurrently(spark, export_one, product(SECTIONS, FORMATS))
 
     figures = revenue.headline_figures(stored[YEAR_TABLE])
     excerpts = {name: excerpt(stored[name], section) for name, section in SECTIONS.items()}
@@ -118,8 +118,8 @@ def _page(figures: DataFrame, excerpts: dict[str, DataFrame], run_time: datetime
         {column.name: display_text(column) for column in figures.schema}
         | {"avg_order_value": amount_text(F.col("avg_order_value"), currency=True)}
     )
-    (headline,), *tables = map_concurrently(
-        figures.sparkSession, lambda frame: frame.collect(), [shown, *excerpts.values()]
+    (headline,), *tables = run_concurrently(
+        figures.sparkSession, shown.collect, *[frame.collect for frame in excerpts.values()]
     )
     log.info("Headline figures: %s", headline.asDict())
     sections = [

@@ -10,7 +10,7 @@ from salesloom.operators.hot_keys import split_hot_keys
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
-from salesloom.session import shuffle_partitions
+from salesloom.session import run_concurrently, shuffle_partitions
 
 MAX_PAIRED_LINES = 300
 _SALTS = 32
@@ -21,17 +21,12 @@ def bought_together(
 ) -> DataFrame:
     """For each product, those most often in a basket with it, with confidence and lift.
 
-    Only orders of up to `max_paired_lines` lines are expanded into product pairs, which keeps the
-    pairs per line bounded. Bulk orders count in full too, but through `_with_bulk_orders`, which
-    does not pair up their products. The result is the same for any limit.
+    Only orders of up to about `max_paired_lines` lines are expanded into product pairs, which keeps
+    the pairs per line bounded. Bulk orders count in full too, but through `_with_bulk_orders`,
+    which does not pair up their products. The result is the same for any limit.
     """
-    items = _items(lines)
-    ordinary, bulk = split_hot_keys(items, "sales_order_id", max_paired_lines)
-    baskets = materialize(
-        ordinary.groupBy("sales_order_id").agg(
-            F.sort_array(F.collect_set("product_id")).alias("products")
-        )
-    )
+    ordinary, bulk = split_hot_keys(_items(lines), "sales_order_id", max_paired_lines)
+    baskets = _baskets(ordinary)
     members = baskets.select(F.explode("products").alias("product_id"))
     orders = baskets.select("sales_order_id")
     pairs = _pair_counts(baskets)
@@ -66,33 +61,27 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: float = 0.00
     Sets grow by one product per pass over the baskets, and only frequent ones grow further. A pass
     shuffles nothing but counts, whereas FP-growth would gather a product's baskets in one task.
 
-    Products that are too rare by themselves never enter a basket. At most (mean basket size /
+    Products that are on too few lines never enter a basket. At most (mean lines per order /
     `min_share`) products remain, which bounds even the largest basket.
     """
-    items = materialize(_items(lines).distinct())
-    basket_count = items.select("sales_order_id").distinct().count()
+    items = _items(lines)
+    basket_count, line_counts = run_concurrently(
+        lines.sparkSession,
+        items.select("sales_order_id").distinct().count,
+        lambda: materialize(items.groupBy("product_id").count()),
+    )
     threshold = max(min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
+    contenders = broadcast_if_small(line_counts).filter(F.col("count") >= threshold)
+    baskets = _baskets(items.join(contenders, "product_id", "left_semi"))
 
-    def frequent(occurrences: DataFrame, members: list[str]) -> DataFrame:
-        counts = occurrences.groupBy(members).agg(F.count("*").alias("order_count"))
-        return materialize(counts.filter(F.col("order_count") >= threshold))
-
-    members = ["product_1"]
-    singles = items.withColumnRenamed("product_id", "product_1")
-    levels = [frequent(singles, members)]
-    # With the rarest products first, the sets that occur most have the fewest ways to grow.
-    baskets = materialize(
-        singles.join(broadcast_if_small(levels[0]), members)
-        .groupBy("sales_order_id")
-        .agg(F.expr("sort_array(collect_list(struct(order_count, product_1))) AS by_rarity"))
-        .selectExpr("by_rarity.product_1 AS rest")
-    )
-    occurrences = _grow(baskets, members)
-    while not levels[-1].isEmpty():
-        growing = occurrences.join(broadcast_if_small(levels[-1]), members, "left_semi")
+    members, levels = [], []
+    occurrences = baskets.selectExpr("products AS rest")
+    while not levels or not levels[-1].isEmpty():
         members = [*members, f"product_{len(members) + 1}"]
-        occurrences = _grow(growing, members)
-        levels.append(frequent(occurrences, members))
+        occurrences = _grow(occurrences, members)
+        counts = occurrences.groupBy(members).agg(F.count("*").alias("order_count"))
+        levels.append(materialize(counts.filter(F.col("order_count") >= threshold)))
+        occurrences = occurrences.join(broadcast_if_small(levels[-1]), members, "left_semi")
 
     sets = union_all(
         level.select(F.sort_array(F.array(level.columns[:-1])).alias("products"), "order_count")
@@ -119,11 +108,17 @@ def _items(lines: DataFrame) -> DataFrame:
     )
 
 
+def _baskets(items: DataFrame) -> DataFrame:
+    products = F.sort_array(F.collect_set("product_id")).alias("products")
+    return materialize(items.groupBy("sales_order_id").agg(products))
+
+
 def _pair_counts(baskets: DataFrame) -> DataFrame:
     """Shared baskets per ordered product pair. Each pair is counted once and then mirrored."""
     return (
+        baskets.filter(F.size("products") > 1)
         # Baskets grow when expanded, so their size in bytes would give them too few tasks.
-        baskets.repartition(shuffle_partitions(baskets.sparkSession), "sales_order_id")
+        .repartition(shuffle_partitions(baskets.sparkSession), "sales_order_id")
         .selectExpr("products", "posexplode(products) AS (place, smaller)")
         .selectExpr("smaller", "explode(slice(products, place + 2, size(products))) AS larger")
         .groupBy("smaller", "larger")

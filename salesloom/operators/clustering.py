@@ -93,7 +93,7 @@ def _label(points: DataFrame, counts: Sequence[int], seed: int, restarts: int) -
     models = map_concurrently(points.sparkSession, fit, product(counts, range(restarts)))
     labelled = _with_features(points)
     for k in counts:
-        attempts = [model for model in models if model.getK() == k]
+        attempts = [models[k, restart] for restart in range(restarts)]
         labelled = min(attempts, key=lambda model: model.summary.trainingCost).transform(labelled)
     return labelled
 

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import mean, ratio, sum_or_zero
 from salesloom.functions.periods import month_number, order_year
+from salesloom.operators.hot_keys import HOT_ROWS
 from salesloom.operators.orders import attributable
-from salesloom.operators.sequences import (
-    MAX_WINDOW_ROWS,
-    SequenceColumns,
-    in_sequence,
-    in_sequence_per_key,
-)
+from salesloom.operators.sequences import SequenceColumns, in_sequence, in_sequence_per_key
 from salesloom.schemas import MONEY_SUM
 from salesloom.scratch import materialize
 
@@ -94,7 +90,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_gaps(orders: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def order_gaps(orders: DataFrame, max_window_rows: int = HOT_ROWS) -> DataFrame:
     """Each order's number in its customer's history, days since the last one and spend so far.
 
     The history of a customer with more than `max_window_rows` orders is spread over many tasks.

@@ -1,31 +1,67 @@
-"""Setting apart the keys that have too many rows for the ordinary treatment."""
+"""Setting apart the ids that have too many rows for one task.
+
+Hot ids are recognized in a sample. That only decides which way their rows take: every row is
+processed on either way, so results never depend on the sample.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.operators.lookups import is_broadcast_anyway
 from salesloom.scratch import materialize
 
+HOT_ROWS = 10_000
 MAX_LISTED_KEYS = 1_000
 
+# An id at the limit leaves this many rows in the sample; one of twice the size cannot slip by.
+_SAMPLED_ROWS_AT_LIMIT = 100
+
 
 def split_hot_keys(
     frame: DataFrame, key: str, max_rows: int, counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Divide `frame` into the rows of ids with at most `max_rows` rows, and all other rows.
+    """Divide `frame` into the rows of ids with up to about `max_rows` rows, and all other rows.
 
     The second part is None when no id is hot, so that callers can skip their costlier path. The
-    column `key` must have no nulls. Rows are counted in `counted` if only that part of `frame` can
-    make an id hot.
+    column `key` must have no nulls. Rows are counted in `counted` if that is cheaper to scan.
 
     A few hot ids become a plain filter. Any more than `MAX_LISTED_KEYS` are stored and joined.
     """
-    sizes = (frame if counted is None else counted).groupBy(key).count()
-    hot_keys = sizes.filter(F.col("count") > max_rows).select(key)
-    listed = [row[key] for row in hot_keys.orderBy(key).take(MAX_LISTED_KEYS + 1)]
-    if not listed:
+    sizes = _hot_sizes(frame if counted is None else counted, key, max_rows)
+    hottest = _hottest(sizes)
+    if not hottest:
         return frame, None
-    if len(listed) <= MAX_LISTED_KEYS:
-        is_hot = F.col(key).isin(listed)
+    if len(hottest) <= MAX_LISTED_KEYS:
+        is_hot = F.col(key).isin(hottest)
         return frame.filter(~is_hot), frame.filter(is_hot)
-    hot_keys = materialize(hot_keys)
+    hot_keys = materialize(sizes.select(key))
     return frame.join(hot_keys, key, "left_anti"), frame.join(hot_keys, key, "left_semi")
+
+
+def join_many_to_one(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join with a table that has one row per id, however `many` is skewed.
+
+    The rows of the hottest ids are not shuffled at all: their few partners are broadcast. Rows are
+    counted in `counted` if that is cheaper to scan than `many`.
+    """
+    if is_broadcast_anyway(one):
+        return many.join(one, key, how)
+    hottest = _hottest(_hot_sizes(many if counted is None else counted, key, HOT_ROWS))
+    if not hottest:
+        return many.join(one, key, how)
+    is_hot = F.col(key).isin(hottest)
+    shuffled = many.filter(~is_hot | F.isnull(key)).join(one, key, how)
+    return shuffled.unionByName(many.filter(is_hot).join(F.broadcast(one.filter(is_hot)), key, how))
+
+
+def _hot_sizes(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
+    fraction = _SAMPLED_ROWS_AT_LIMIT / max(max_rows, _SAMPLED_ROWS_AT_LIMIT)
+    sample = frame.select(key).dropna().sample(fraction, seed=1)
+    return sample.groupBy(key).count().filter(F.col("count") > fraction * max_rows)
+
+
+def _hottest(sizes: DataFrame) -> list[int]:
+    """The hot ids, or one more than `MAX_LISTED_KEYS` of the largest."""
+    return [key for key, _ in sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)]

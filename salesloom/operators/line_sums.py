@@ -7,7 +7,7 @@ stream batches. Each task sums its own lines first: a best seller is shuffled as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.lines import in_named_category, order_lines, with_order
+from salesloom.operators.lines import in_named_category, order_lines
 from salesloom.sources.tables import SalesTables
 
 MEASURES = {
@@ -37,5 +37,5 @@ def per_product(tables: SalesTables, *periods: str) -> DataFrame:
 
 def per_category(tables: SalesTables, *periods: str) -> DataFrame:
     """The same per named category. Lines that have none are dropped before the shuffle."""
-    lines = with_order(in_named_category(tables["order_detail"], tables), tables)
+    lines = order_lines(tables, in_named_category(tables["order_detail"], tables))
     return summarize(lines, *periods, "category_name")

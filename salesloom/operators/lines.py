@@ -1,25 +1,29 @@
-"""Joining order lines with their orders and with the product catalogue.
-
-Lines and orders both grow with sales and meet in a shuffle. Nothing after that join relies on its
-partitioning, which leaves adaptive execution free to split the lines of a huge order.
-"""
+"""Joining order lines with their orders and with the product catalogue."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import order_month, order_year
+from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.sources.tables import SalesTables
 
 CATALOGUE_NAMES = ("product_name", "subcategory_name", "category_name")
 
 
-def with_order(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add the order's customer, date, year and month, leaving out rows without a known order."""
-    orders = tables["order_header"].select(
-        "sales_order_id", "customer_id", "order_date", order_year(), order_month()
-    )
-    return rows.join(orders, "sales_order_id")
+def order_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
+    """Every line of a known order, with that order's customer, date, year and month.
+
+    `lines` may be a filtered or labelled form of the line table, to be joined in its place.
+    """
+    all_lines = tables["order_detail"]
+    lines = all_lines if lines is None else lines
+    return join_many_to_one(lines, _order_facts(tables), "sales_order_id", counted=all_lines)
+
+
+def with_order(per_order: DataFrame, tables: SalesTables) -> DataFrame:
+    """Like `order_lines`, for summaries of which no order has more than one per product."""
+    return per_order.join(_order_facts(tables), "sales_order_id")
 
 
 def with_catalogue(
@@ -62,11 +66,6 @@ def in_named_category(rows: DataFrame, tables: SalesTables) -> DataFrame:
     return classified(rows, tables).filter(F.isnotnull("category_name"))
 
 
-def order_lines(tables: SalesTables) -> DataFrame:
-    """Every line of a known order, with that order's customer, date, year and month."""
-    return with_order(tables["order_detail"], tables)
-
-
 def sales_view(tables: SalesTables) -> DataFrame:
     """Every line of a known order with its order and catalogue names, classified or not."""
     return with_catalogue(order_lines(tables), tables).select(
@@ -80,3 +79,9 @@ def sales_view(tables: SalesTables) -> DataFrame:
         "unit_price",
         "line_total",
     )
+
+
+def _order_facts(tables: SalesTables) -> DataFrame:
+    return tables["order_header"].select(
+        "sales_order_id", "customer_id", "order_date", order_year(), order_month()
+    )

@@ -9,8 +9,12 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small. One of unknown size, as in a database, never is."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= MAX_BROADCAST_BYTES
+    return _estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
+def is_broadcast_anyway(frame: DataFrame) -> bool:
+    """Whether `frame` is under the size up to which the session broadcasts without a hint."""
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -19,3 +23,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle, in which adaptive execution splits any hot key.
     """
     return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

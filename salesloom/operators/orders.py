@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import order_month, order_year, wall_clock
+from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 
 HIGH_VALUE = Decimal(10_000)
@@ -44,7 +45,8 @@ def preview(orders: DataFrame, rows: int = 10) -> DataFrame:
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's person and store ids, leaving out orders without a known customer."""
-    return orders.join(customers.select("customer_id", "person_id", "store_id"), "customer_id")
+    known = customers.select("customer_id", "person_id", "store_id")
+    return join_many_to_one(orders, known, "customer_id")
 
 
 def ranked_in_year(orders: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Cut points that divide numeric columns into equal shares, found without sorting the rows."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -23,8 +25,11 @@ class _Bracket(NamedTuple):
 
 
 def approximate_cut_points(frame: DataFrame, columns: Sequence[str], shares: int) -> CutPoints:
-    """For each column, `shares - 1` ascending values near the share boundaries, in one pass."""
-    return _estimate(frame, columns, [cut / shares for cut in range(1, shares)])
+    """For each column, values near those of `exact_cut_points`, from a sketch alone."""
+    rows = frame.count()
+    if rows < 2:
+        return {column: [] for column in columns}
+    return _estimate(frame, columns, [(at - 0.5) / rows for at in _positions(rows, shares)])
 
 
 def exact_cut_points(
@@ -42,7 +47,7 @@ def exact_cut_points(
     rows = frame.count()
     if rows < 2:
         return {column: [] for column in columns}
-    positions = [-(-cut * (rows - 1) // shares) for cut in range(1, shares)]
+    positions = _positions(rows, shares)
     reach = margin * rows + 1
     edges = [min(max((at + side) / rows, 0), 1) for at in positions for side in (-reach, reach)]
     brackets = [
@@ -61,6 +66,10 @@ def exact_cut_points(
     return cuts
 
 
+def _positions(rows: int, shares: int) -> list[int]:
+    return [math.ceil(Fraction(cut * (rows - 1), shares)) for cut in range(1, shares)]
+
+
 def _estimate(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> CutPoints:
     wanted = F.lit([float(fraction) for fraction in fractions])
     sketches = [

@@ -1,5 +1,6 @@
 """Product suggestions by item-to-item collaborative filtering, and a way to judge them."""
 
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -13,94 +14,102 @@ from salesloom.operators.orders import placed_before, placed_since
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
-from salesloom.session import shuffle_partitions
+from salesloom.session import run_concurrently, shuffle_partitions
 from salesloom.sources.tables import SalesTables
 
 # A link between products that rests on this many shared orders counts half; on many, in full.
 HALF_TRUST_ORDERS = 3
 
+_PURCHASE = ["customer_id", "product_id"]
+
+
+@dataclass(frozen=True)
+class Tastes:
+    """What was learned from purchases, as three stored tables.
+
+    `owned` has each customer's products, `popularity` each product's `share` of all customers and
+    its `place` by that share, and `links` the `affinity` of each product to its nearest neighbours.
+    """
+
+    owned: DataFrame
+    popularity: DataFrame
+    links: DataFrame
+
 
 def purchases(tables: SalesTables) -> DataFrame:
-    """The lines that tie a customer to a catalogue product.
+    """A stored table of the lines that tie a customer to a catalogue product.
 
     Credits count too: a customer who returned a product has no use for its suggestion.
     """
-    return (
+    return materialize(
         of_known_products(order_lines(tables), tables)
         .filter(F.isnotnull("customer_id"))
-        .select("sales_order_id", "order_date", "customer_id", "product_id")
+        .select("sales_order_id", "order_date", *_PURCHASE)
     )
 
 
-def recommend(bought: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
-    """For each customer in `purchases`, the best `count` products that they have not bought.
+def learn(bought: DataFrame, neighbours: int = 10) -> Tastes:
+    """Learn from `purchases` what sells widely, and what is most often ordered with what."""
+    (owned, popularity), links = run_concurrently(
+        bought.sparkSession, lambda: _ownership(bought), lambda: _links(bought, neighbours)
+    )
+    return Tastes(owned, popularity, links)
+
 
-    The model learns for each product the `neighbours` most often ordered with it, and how likely
-    they are given that product. A customer's score for a product adds up those likelihoods over
-    everything they own, plus the product's share of all customers. With no neighbours, that
-    leaves a plain best-seller list.
+def suggest(tastes: Tastes, count: int = 10) -> DataFrame:
+    """For each customer, the best `count` products that they have not bought, with score and rank.
 
-    Not every product needs scoring to get the exact best ones: a product that is nobody's
-    neighbour can only get in among the (`count` + number owned) most popular.
+    A product's score is its affinity to everything the customer owns, plus its share of all
+    customers. Not every product needs scoring to get the exact best ones: a product without any
+    affinity can only get in among the (`count` + number owned) most popular.
     """
-    bought = materialize(bought.select("sales_order_id", "customer_id", "product_id"))
-    owned = materialize(bought.select("customer_id", "product_id").distinct())
-    popularity = broadcast_if_small(_popularity(owned))
     # All evidence on a customer grows from these rows, so it stays in their partition.
-    owned = owned.repartition(shuffle_partitions(bought.sparkSession), "customer_id")
-
+    owned = tastes.owned.repartition(shuffle_partitions(tastes.owned.sparkSession), "customer_id")
+    popularity = broadcast_if_small(tastes.popularity)
     popular = (
         owned.groupBy("customer_id")
         .agg(F.sequence(F.lit(1), F.count("*") + count).alias("places"))
         .select("customer_id", F.explode("places").alias("place"))
         .join(popularity, "place")
     )
+    linked = owned.join(broadcast_if_small(tastes.links), "product_id")
     evidence = [
-        owned.selectExpr("customer_id", "product_id", "0D AS affinity", "true AS owned"),
-        popular.selectExpr("customer_id", "product_id", "0D AS affinity", "false AS owned"),
+        owned.selectExpr(*_PURCHASE, "0D AS affinity", "true AS owned"),
+        popular.selectExpr(*_PURCHASE, "0D AS affinity", "false AS owned"),
+        linked.selectExpr("customer_id", "neighbour AS product_id", "affinity", "false AS owned"),
     ]
-    if neighbours:
-        near = owned.join(broadcast_if_small(_links(bought, neighbours)), "product_id")
-        evidence.append(
-            near.selectExpr("customer_id", "neighbour AS product_id", "affinity", "false AS owned")
-        )
-
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         union_all(evidence)
-        .groupBy("customer_id", "product_id")
+        .groupBy(_PURCHASE)
         .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
         .filter("NOT owned")
         .join(popularity, "product_id")
-        .selectExpr("customer_id", "product_id", "affinity + share AS score")
+        .selectExpr(*_PURCHASE, "affinity + share AS score")
         .withColumn("rank", F.row_number().over(best_first))
         .filter(F.col("rank") <= count)
     )
 
 
 def holdout_accuracy(bought: DataFrame, cut: datetime, count: int = 10) -> DataFrame:
-    """Suggest from orders before `cut`, and check against what customers first bought later.
+    """Suggest from `purchases` before `cut`, and check against what customers first bought later.
 
     One row each for the model and for plain best sellers, over customers active on both sides.
     `hit_rate` is the share of them with a right suggestion, `recall` the share of their new
     products that were suggested.
     """
-    pair = ["customer_id", "product_id"]
-    past = placed_before(bought, cut)
-    owned = past.select(pair).distinct()
+    tastes = learn(placed_before(bought, cut))
     new = materialize(
         placed_since(bought, cut)
-        .select(pair)
+        .select(_PURCHASE)
         .distinct()
-        .join(owned, pair, "left_anti")
-        .join(owned.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(tastes.owned, _PURCHASE, "left_anti")
+        .join(tastes.owned, "customer_id", "left_semi")
     )
-    methods = {
-        "item_to_item": recommend(past, count),
-        "best_sellers": recommend(past, count, neighbours=0),
-    }
+    judged = replace(tastes, owned=tastes.owned.join(new, "customer_id", "left_semi"))
+    methods = {"item_to_item": judged, "best_sellers": replace(judged, links=judged.links.limit(0))}
     return union_all(
-        new.join(suggested, pair, "left")
+        new.join(suggest(model, count), _PURCHASE, "left")
         .groupBy("customer_id")
         .agg(F.count("rank").alias("hits"), F.count("*").alias("new_products"))
         .agg(
@@ -110,16 +119,16 @@ def holdout_accuracy(bought: DataFrame, cut: datetime, count: int = 10) -> DataF
             ratio(F.count_if(F.col("hits") > 0), F.count("*")).alias("hit_rate"),
             ratio(F.sum("hits"), F.sum("new_products")).alias("recall"),
         )
-        for method, suggested in methods.items()
+        for method, model in methods.items()
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's `share` of all customers, and its `place` by that share."""
+def _ownership(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    owned = materialize(bought.select(_PURCHASE).distinct())
     owners = owned.groupBy("product_id").agg(F.count("*").alias("owners"))
     placed = in_sequence(owners, [F.desc("owners"), "product_id"], SequenceColumns("place"))
     share = F.col("owners") / owned.agg(F.count_distinct("customer_id")).scalar()
-    return materialize(placed.select("product_id", "place", share.alias("share")))
+    return owned, materialize(placed.select("product_id", "place", share.alias("share")))
 
 
 def _links(bought: DataFrame, neighbours: int) -> DataFrame:

@@ -12,7 +12,7 @@ from salesloom.operators.orders import attributable, placed_before
 from salesloom.operators.quantiles import CutPoints, exact_cut_points
 from salesloom.schemas import MONEY_SUM
 from salesloom.scratch import materialize
-from salesloom.session import map_concurrently
+from salesloom.session import run_concurrently
 
 TOP_SCORE = 5
 RECENT_FROM_SCORE = 3
@@ -72,8 +72,10 @@ def segment_migration(orders: DataFrame, start: datetime, end: datetime) -> Data
 
     Customers whose first order lies between the two come from the segment 'new'.
     """
-    earlier, later = map_concurrently(
-        orders.sparkSession, lambda moment: segments(placed_before(orders, moment)), [start, end]
+    earlier, later = run_concurrently(
+        orders.sparkSession,
+        lambda: segments(placed_before(orders, start)),
+        lambda: segments(placed_before(orders, end)),
     )
     return (
         later.selectExpr("customer_id", "segment AS to_segment")

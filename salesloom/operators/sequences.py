@@ -11,12 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salesloom.operators.hot_keys import split_hot_keys
+from salesloom.operators.hot_keys import HOT_ROWS, split_hot_keys
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import materialize
 
-MAX_WINDOW_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class SequenceColumns:
@@ -79,7 +77,7 @@ def in_sequence_per_key(
     key: str,
     order_by: Sequence[Column | str],
     add: SequenceColumns,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    max_window_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add sequence columns within each of many groups, of which some may be huge.
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import wall_clock
-from salesloom.operators.hot_keys import split_hot_keys
-from salesloom.operators.sequences import MAX_WINDOW_ROWS, SequenceColumns, in_sequence, in_windows
+from salesloom.operators.hot_keys import HOT_ROWS, split_hot_keys
+from salesloom.operators.sequences import SequenceColumns, in_sequence, in_windows
 from salesloom.schemas import MONEY_SUM, TIME
 
 KEY = "sales_order_id"
@@ -108,7 +108,7 @@ def load_audit(stored: DataFrame, changes: DataFrame, last_load: datetime) -> Da
 
 
 def revision_history(
-    orders: DataFrame, changes: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
+    orders: DataFrame, changes: DataFrame, max_window_rows: int = HOT_ROWS
 ) -> DataFrame:
     """One numbered row per order and edit time, valid until the next edit.
 

@@ -67,7 +67,7 @@ FROM holders WHERE len(products) > 0 GROUP BY products
 def product_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each customer, the catalogue products they have not bought that best fit their taste."""
     bought = recommendations.purchases(SalesTables.in_folder(spark, data_dir))
-    return recommendations.recommend(bought, count)
+    return recommendations.suggest(recommendations.learn(bought), count)
 
 
 def recommendation_accuracy(

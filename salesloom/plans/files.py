@@ -107,12 +107,12 @@ def bucketed_order_lines(spark: SparkSession, data_dir: str, buckets: int = 10)
     """Store orders and lines bucketed by order id, and join them without a shuffle."""
     tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
 
-    def bucketed(table: str) -> tuple[str, DataFrame]:
+    def bucketed(table: str) -> DataFrame:
         name = f"{table}_by_order"
         layout.save_bucketed(tables[table], lake, name, "sales_order_id", "sales_order_id", buckets)
-        return table, layout.read_bucketed(spark, lake, name)
+        return layout.read_bucketed(spark, lake, name)
 
-    stored = dict(map_concurrently(spark, bucketed, ["order_header", "order_detail"]))
+    stored = map_concurrently(spark, bucketed, ["order_header", "order_detail"])
     return lines.order_lines(SalesTables.of(stored)).select(*ORDER_LINE_COLUMNS)
 
 

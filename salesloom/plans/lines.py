@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.jobs import marts
+from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.operators import lines
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
@@ -72,7 +72,7 @@ JOIN product_category c USING (product_category_id)
 
 def verified_sales_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales view; per year, its lines and revenue before and after writing."""
-    return marts.publish_sales_view(SalesTables.in_folder(spark, data_dir), Lake.scratch(spark))
+    return publish_sales_view(SalesTables.in_folder(spark, data_dir), Lake.scratch(spark))
 
 
 VERIFIED_SALES_WRITE_SQL = f"""

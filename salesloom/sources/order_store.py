@@ -33,7 +33,8 @@ class OrderStore(VersionedTable):
     Once patches exceed `max_patch_share` of the table they are folded into a new base, and once
     there are more than `max_patches` they are folded into one.
 
-    Each version notes its `rows`, and the orders that it `inserted` and `updated`.
+    Each version notes its `rows`, the orders that it `inserted` and `updated`, and the number of
+    the last `full_load`.
     """
 
     def __init__(
@@ -43,15 +44,15 @@ class OrderStore(VersionedTable):
         self._max_patch_share = max_patch_share
         self._max_patches = max_patches
 
-    def initialize(self, orders: DataFrame) -> Version:
-        """Store a full load as the first version. A store that has one already is left alone."""
-        if existing := self.latest():
-            return existing
+    def load_in_full(self, orders: DataFrame, **notes: Any) -> Version:
+        """Make `orders` the whole table. Orders that were stored before and are missing now go."""
+        after = self.latest()
         full_load = versions.as_full_load(orders)
         folder = self.stage(full_load)
         rows = self.scan(full_load.schema, folder).count()
         counts = {"rows": rows, "inserted": rows, "updated": 0}
-        return self.commit(folder, full_load.schema, None, patches=[], patch_rows=0, **counts)
+        layout = {"full_load": after.number + 1 if after else 0, "patches": [], "patch_rows": 0}
+        return self.commit(folder, full_load.schema, after, **counts, **layout, **notes)
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.require_latest()
@@ -89,6 +90,8 @@ class OrderStore(VersionedTable):
 
     def changes_between(self, after: int, until: Version) -> DataFrame:
         """The `versions.winning_changes` of the merges from version number `after` to `until`."""
+        if after < until.notes["full_load"]:
+            raise ValueError(f"{self.path} was loaded in full after version {after}")
         later = takewhile(lambda version: version.number > after, self.history())
         folders = [version.notes["change"] for version in later if version.number <= until.number]
         schema = _schema(until)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from salesloom import schemas
 from salesloom.operators import categories, line_sums
+from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.sources.tables import SalesTables
 from salesloom.sources.versioned import BatchTable, VersionedTable
 from salesloom.streaming.job import Landing, StreamJob, near_keys_of
@@ -92,8 +93,8 @@ class OrderLineMatching(StreamJob):
         # One join and one write fill both tables: `state` picks the folder that a line goes to.
         matched = F.lit("matched").alias("state")
         lines = (
-            new_lines.join(orders.select("*", matched), _KEY, "left")
-            .unionByName(waiting.join(new_orders.select("*", matched), _KEY))
+            join_many_to_one(new_lines, orders.select("*", matched), _KEY, "left")
+            .unionByName(join_many_to_one(waiting, new_orders.select("*", matched), _KEY))
             .fillna({"state": "early"})
             .withColumn("batch_id", F.lit(batch_id))
         )

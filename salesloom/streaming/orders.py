@@ -48,7 +48,7 @@ class MonthlyRevenue(StreamJob):
         self._orders = OrderStore(spark, f"{folder}/order_amounts")
         self._totals = VersionedTable(spark, f"{folder}/monthly_revenue")
         if not self._totals.latest():
-            start = self._orders.initialize(
+            start = self._orders.load_in_full(
                 full_load.select(versions.KEY, "modified_date", *versions.REPLACED_COLUMNS)
             )
             totals = versions.monthly_totals(self._orders.read(start))

@@ -61,6 +61,7 @@ def test_incremental_commands(run, tmp_path):
     moved = change(1, "2015-01-03", "2015-01-04", date="2014-06-01", total=11)
     write_file(landing / "0.parquet", "order_header_changes", [moved])
     assert "|2|0|1|16.0000|" in run("load-extracts", landing, "night-1")
+    assert "|16.0000|" in run("sql", "SELECT sum(total_due) FROM order_header")
     assert "|2014|6|Boats|" in run("refresh-categories")
     assert "|2014|6|1|11.0000|" in run("stream", "monthly-revenue", landing)
     assert "|11.0000|" in run("stream", "order-upsert", landing)

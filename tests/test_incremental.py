@@ -39,7 +39,7 @@ def test_any_order_of_arrival_gives_the_same_table(
     spark, odd_dir, tmp_path, max_patch_share, max_patches, patches_left
 ):
     store = OrderStore(spark, str(tmp_path), max_patch_share, max_patches)
-    store.initialize(read_table(spark, odd_dir, "order_header"))
+    store.load_in_full(read_table(spark, odd_dir, "order_header"))
     changes = odd_tables()["order_header_changes"]
     random.Random(patches_left).shuffle(changes)
     for start in range(3):
@@ -99,6 +99,27 @@ def test_runs_resume_from_their_recorded_progress(spark, store):
     assert (idle.notes["updated"], idle.notes["last_extract"]) == (0, "2015-01-20 00:00:00")
 
 
+def test_a_new_snapshot_supersedes_the_stored_orders(spark, lake):
+    def snapshot(*order_ids):
+        rows = frame(spark, "order_header", [order(n, f"2013-0{n}-01") for n in order_ids])
+        return lake.raw.publish(rows, "order_header")
+
+    def current_ids():
+        return {row[0] for row in incremental.current_tables(spark, lake)["order_header"].collect()}
+
+    def reported_months(store):
+        sales = tables(spark, order_detail=lines((1, 7), (2, 7), (3, 7)), **catalogue(Boats=[7]))
+        return {row.month for row in incremental.refresh_category_table(store, sales, lake).collect()}
+
+    store = incremental.open_store(spark, lake, snapshot(1, 2))
+    store.merge(extracts(spark, change(3, "2015-01-02", "2015-01-03", date="2013-03-01")))
+    assert current_ids() == reported_months(store) == {1, 2, 3}
+
+    without_first = snapshot(2, 3)
+    assert current_ids() == {2, 3}
+    assert reported_months(incremental.open_store(spark, lake, without_first)) == {2, 3}
+
+
 def test_versions_follow_each_other_and_a_stale_writer_is_refused(spark, tmp_path):
     table, schema = VersionedTable(spark, str(tmp_path)), spark.range(0).schema
     with pytest.raises(FileNotFoundError):

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.jobs import layout, marts
+from salesloom.jobs import layout
+from salesloom.jobs.sales_view import MAX_OBSERVED_YEARS, publish_sales_view
 from salesloom.plans.files import order_files_by_customer
 from salesloom.scratch import materialize, scratch_folder
 from salesloom.sources.lake import VerificationError, Zone
 from salesloom.sources.tables import SalesTables, read_table
+from tests import rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -53,7 +55,17 @@ def test_verification_notices_altered_values(spark, lake, odd_dir, damaged_stora
     with pytest.raises(VerificationError):
         lake.raw.publish_verified(tables["order_detail"], "order_detail")
     with pytest.raises(VerificationError):
-        marts.publish_sales_view(tables, lake)
+        publish_sales_view(tables, lake)
+
+
+def test_the_sales_view_is_verified_over_any_number_of_years(spark, lake):
+    years = range(1900, 1901 + MAX_OBSERVED_YEARS)
+    sales = rows.tables(
+        spark,
+        order_header=[rows.order(year, f"{year}-01-01") for year in years],
+        order_detail=rows.lines(*[(year, 1, 5) for year in years]),
+    )
+    assert_same_rows(publish_sales_view(sales, lake), [(year, 1, 1, 5, 5, True) for year in years])
 
 
 def test_a_bucketed_table_holds_all_orders_sorted_and_can_be_replaced(spark, lake, odd_dir):

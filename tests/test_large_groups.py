@@ -41,6 +41,21 @@ def test_hot_keys_are_set_apart_whether_listed_or_stored(spark, monkeypatch, max
     assert hot_keys.split_hot_keys(frame, "id", max_rows=3)[1] is None
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_listed", [0, 1_000])
+def test_a_join_that_sets_hot_keys_apart_equals_a_plain_one(
+    spark, odd_dir, monkeypatch, how, max_listed
+):
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 2)
+    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", max_listed)
+    lines = read_table(spark, odd_dir, "order_detail")
+    orders = read_table(spark, odd_dir, "order_header").select("sales_order_id", "customer_id")
+    assert_same_rows(
+        hot_keys.join_many_to_one(lines, orders, "sales_order_id", how),
+        lines.join(orders, "sales_order_id", how),
+    )
+
+
 @pytest.mark.parametrize("max_window_rows", [0, 10])
 def test_order_gaps_of_hot_customers(spark, odd_dir, max_window_rows):
     gaps = customers.order_gaps(read_table(spark, odd_dir, "order_header"), max_window_rows)

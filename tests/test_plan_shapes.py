@@ -5,7 +5,7 @@ import re
 import pytest
 
 from salesloom.jobs import layout
-from salesloom.operators import lookups
+from salesloom.operators import hot_keys, lookups
 from salesloom.plans import categories, customers, estimates, files, lines, orders, products
 from salesloom.sources.tables import read_table
 from tests import rows
@@ -89,14 +89,25 @@ def test_no_task_ranks_a_whole_year_of_orders(spark, odd_dir):
         orders.orders_with_customer,
     ],
 )
-def test_the_hot_key_of_a_join_is_split_without_being_forced(spark, hot_dir, set_conf, query):
+def test_the_rows_of_a_hot_key_bypass_the_shuffle(spark, hot_dir, monkeypatch, query):
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 1_000)
+    plan = plan_of(query(spark, hot_dir))
+    assert re.search(r"BroadcastHashJoin \[(sales_order_id|customer_id)", plan)
+    assert re.search(r"NOT \((sales_order_id|customer_id)#\w+ = 0\)", plan)
+
+
+@pytest.mark.parametrize("query", [lines.sales_view, categories.sales_by_category_year])
+def test_adaptive_execution_can_split_a_key_that_is_not_set_apart(
+    spark, hot_dir, set_conf, monkeypatch, query
+):
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 1_000_000)
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     result = query(spark, hot_dir)
     result.collect()
-    assert "SortMergeJoin(skew=true)" in plan_of(result)
+    assert "Join(skew=true)" in plan_of(result)
 
 
 def test_bucketed_tables_join_without_a_shuffle(spark, odd_dir):
