@@ -222,11 +222,10 @@ def _group_orders(spark: SparkSession, settings: Settings, files: int) -> DataFr
     return layout.group_files_by_customer(orders, settings.lake, files)
 
 
-@_command("export-orders")
-def _export_orders(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Export all orders as CSV files."""
-    orders = _current_tables(spark, settings)["order_header"]
-    return layout.export_orders_csv(orders, settings.lake)
+@_command("export-csv", {"table": {"choices": schemas.CORE_TABLES}})
+def _export_csv(spark: SparkSession, settings: Settings, table: str) -> DataFrame:
+    """Export a whole table as CSV files that read back without loss."""
+    return layout.export_csv(_current_tables(spark, settings)[table], table, settings.lake)
 
 
 @_command(

@@ -1,4 +1,4 @@
-"""Rewriting the orders into other physical layouts and formats."""
+"""Rewriting tables into other physical layouts and formats."""
 
 import logging
 
@@ -29,8 +29,9 @@ def save_bucketed(
     Nothing is shuffled. Each task writes its own share of every bucket, so the bucket of a hot
     key is written by many tasks.
     """
+    path = lake.processed.target(frame, name)
     writer = frame.write.bucketBy(buckets, bucket_by).sortBy(sort_by)
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=lake.processed.path(name))
+    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
 
 
 def read_bucketed(
@@ -83,9 +84,9 @@ def group_files_by_customer(orders: DataFrame, lake: Lake, files: int = 10) -> D
     )
 
 
-@step("Order CSV export")
-def export_orders_csv(orders: DataFrame, lake: Lake) -> DataFrame:
-    """Export all orders to the raw zone as CSV files, in parallel, and return a scan of those."""
-    path = lake.raw.path("order_header_export")
-    text_files.write_csv(orders, path)
-    return text_files.read_csv(orders.sparkSession, path, orders.schema)
+@step("CSV export")
+def export_csv(table: DataFrame, name: str, lake: Lake) -> DataFrame:
+    """Export a whole table to `<name>_export` in the raw zone, in parallel, and scan the files."""
+    path = lake.raw.target(table, f"{name}_export")
+    text_files.write_csv(table, path)
+    return text_files.read_csv(table.sparkSession, path, table.schema)

@@ -96,7 +96,8 @@ def export(
 ) -> DataFrame:
     """Write the analytics table `name` as one sorted file, and return a scan of that file."""
     write, read = FORMATS[file_format]
-    path = lake.reports.path(f"{_stamped(name, run_time) if run_time else name}.{file_format}")
+    stem = _stamped(name, run_time) if run_time else name
+    path = lake.reports.target(table, f"{stem}.{file_format}")
     write(text_files.as_one_file(table, SECTIONS[name].order_by()), path)
     log.info("Exported %s", path)
     return read(table.sparkSession, path, table.schema)

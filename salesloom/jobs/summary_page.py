@@ -26,7 +26,8 @@ def render(figures: Mapping[str, str], tables: Iterable[Table], run_time: dateti
         [
             "<!doctype html>",
             '<html lang="en">',
-            f'<head><meta charset="utf-8"><title>Sales summary</title><style>{_STYLE}</style></head>',
+            '<head><meta charset="utf-8"><title>Sales summary</title>',
+            f"<style>{_STYLE}</style></head>",
             "<body>",
             "<h1>Sales summary</h1>",
             f"<p>Run of {run_time:%Y-%m-%d %H:%M:%S}</p>",

@@ -90,7 +90,10 @@ def by_year_and_customer(tables: SalesTables) -> DataFrame:
 
 
 def shares(tables: SalesTables) -> DataFrame:
-    """Each category's share of all line revenue. Unclassified revenue is a null row."""
+    """Each category's share of all line revenue. Unclassified revenue is a null row.
+
+    The window for the whole sees one row per category.
+    """
     totals = (
         with_catalogue(line_sums.per_product(tables), tables)
         .groupBy("category_name")

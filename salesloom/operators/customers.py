@@ -38,7 +38,7 @@ def top_spenders_by_year(orders: DataFrame, count: int = 10) -> DataFrame:
 
 def spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and spend of every known customer, with zeros for those who never bought."""
-    totals = _with_customer_id(orders).groupBy("customer_id").agg(
+    totals = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
         F.sum("total_due").alias("total_spent"),
         mean("total_due").alias("avg_order_value"),
@@ -119,7 +119,7 @@ def order_gaps(orders: DataFrame, max_window_rows: int = HOT_ROWS) -> DataFrame:
 def revenue_deciles(orders: DataFrame) -> DataFrame:
     """Split customers into ten equal groups by spend, biggest spenders first, and total each."""
     spenders = materialize(
-        _with_customer_id(orders)
+        orders.filter(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(sum_or_zero("total_due").alias("spent"))
     )
@@ -138,7 +138,3 @@ def revenue_deciles(orders: DataFrame) -> DataFrame:
     )
     all_deciles = F.sum("total_revenue").over(Window.partitionBy())
     return deciles.withColumn("revenue_share", ratio(F.col("total_revenue"), all_deciles))
-
-
-def _with_customer_id(orders: DataFrame) -> DataFrame:
-    return orders.filter(F.isnotnull("customer_id"))

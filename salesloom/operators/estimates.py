@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.periods import order_month, order_year
 from salesloom.operators.lines import order_lines
 from salesloom.operators.orders import attributable
-from salesloom.operators.quantiles import SKETCH_ACCURACY
+from salesloom.operators.quantiles import SKETCH_ACCURACY, in_few_partitions
 from salesloom.sources.tables import SalesTables
 
 # HyperLogLog sizes as powers of two. The standard error is 1.04 / sqrt(2 ** bits).
@@ -66,7 +66,7 @@ def order_value_quantiles(
     """
     fractions = [percent / 100 for percent in percents]
     years = (
-        orders.filter(F.isnotnull("total_due"))
+        in_few_partitions(orders.filter(F.isnotnull("total_due")))
         .groupBy(order_year())
         .agg(
             F.lit(list(percents)).alias("percent"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, LongType
 
 from salesloom.functions.amounts import sum_or_zero
 from salesloom.functions.sql_text import identifier, literal
+from salesloom.operators.lookups import fits_broadcast
 from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
 from salesloom.sources.tables import SalesTables
@@ -122,8 +123,9 @@ def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows less its distinct rows, exactly, without shuffling whole tables.
 
     Tables begin with an id and end with a time stamp, and rows can only be equal if those are.
-    So only a hash of these two columns is shuffled at first. The rows whose hash occurs more than
-    once are then compared in full; a table that has none is not read again.
+    So only a hash of these two columns is shuffled at first. A table in which no hash repeats is
+    not read again. Otherwise the rows with a repeated hash are compared in full, or all rows if
+    those hashes are too many to broadcast.
     """
     hashed = {
         name: frame.withColumn("_hash", F.xxhash64(frame[0], frame[len(frame.columns) - 1]))
@@ -137,12 +139,18 @@ def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
     suspected = {row.table_name for row in suspects.select("table_name").distinct().collect()}
 
-    def surplus(name: str) -> DataFrame:
-        own_suspects = suspects.filter((F.col("table_name") == name) & F.lit(name in suspected))
-        rows = hashed[name].join(own_suspects, "_hash", "left_semi")
-        return _labelled(_surplus(rows, frames[name].columns), name)
+    def rows_to_compare(name: str) -> DataFrame:
+        if name not in suspected:
+            return frames[name].limit(0)
+        if not fits_broadcast(suspects):
+            return frames[name]
+        own_suspects = F.broadcast(suspects).filter(F.col("table_name") == name)
+        return hashed[name].join(own_suspects, "_hash", "left_semi")
 
-    return union_all(map(surplus, frames)).selectExpr("table_name", "surplus AS duplicate_rows")
+    return union_all(
+        _labelled(_surplus(rows_to_compare(name), frame.columns), name)
+        for name, frame in frames.items()
+    ).selectExpr("table_name", "surplus AS duplicate_rows")
 
 
 def duplicates(
@@ -270,9 +278,9 @@ def _range_violations(frame: DataFrame, rules: Sequence[RangeRule]) -> DataFrame
 
 def _orphans(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
     """Tally both tables by key in one aggregation; unlike a join, it has no hot key to fear."""
-    keys = child.selectExpr(f"{link.key} AS key", "1 AS children", "false AS in_parent").unionByName(
-        parent.selectExpr(f"{link.key} AS key", "0 AS children", "true AS in_parent")
-    )
+    child_keys = child.selectExpr(f"{link.key} AS key", "1 AS children", "false AS in_parent")
+    parent_keys = parent.selectExpr(f"{link.key} AS key", "0 AS children", "true AS in_parent")
+    keys = child_keys.unionByName(parent_keys)
     tallies = keys.groupBy("key").agg(
         F.expr("sum(children) AS children"),
         F.expr("key IS NOT NULL AND NOT bool_or(in_parent) AS orphaned"),

@@ -9,6 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.sql_text import identifier
+from salesloom.session import shuffle_partitions
+
 # A sketch of this accuracy misplaces a value by at most one 10,000th of all rows.
 SKETCH_ACCURACY = 10_000
 
@@ -24,6 +27,11 @@ class _Bracket(NamedTuple):
     high: float
 
 
+def in_few_partitions(frame: DataFrame) -> DataFrame:
+    """Bound the partitions without a shuffle: one task must merge the sketches of them all."""
+    return frame.coalesce(shuffle_partitions(frame.sparkSession))
+
+
 def approximate_cut_points(frame: DataFrame, columns: Sequence[str], shares: int) -> CutPoints:
     """For each column, values near those of `exact_cut_points`, from a sketch alone."""
     rows = frame.count()
@@ -76,14 +84,14 @@ def _estimate(frame: DataFrame, columns: Sequence[str], fractions: Sequence[floa
         F.percentile_approx(F.col(column).cast("double"), wanted, SKETCH_ACCURACY).alias(column)
         for column in columns
     ]
-    estimates = frame.agg(*sketches).first()
+    estimates = in_few_partitions(frame).agg(*sketches).first()
     return {column: estimates[column] or [] for column in columns}
 
 
 def _search(frame: DataFrame, brackets: Sequence[_Bracket]) -> list[Decimal | float | None]:
     """The value at each bracket's position, or None where it lies outside the bracket."""
     probes = ", ".join(
-        f"{number}, {b.position}L, {b.low!r}D, {b.high!r}D, `{b.column}`"
+        f"{number}, {b.position}L, {b.low!r}D, {b.high!r}D, {identifier(b.column)}"
         for number, b in enumerate(brackets)
     )
     common_type = frame.select(F.coalesce(*[b.column for b in brackets])).schema[0].dataType

@@ -1,4 +1,4 @@
-"""Product suggestions by item-to-item collaborative filtering, and a way to judge them."""
+"""Product suggestions by item-to-item collaborative filtering, and a measure of their accuracy."""
 
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -106,8 +106,8 @@ def holdout_accuracy(bought: DataFrame, cut: datetime, count: int = 10) -> DataF
         .join(tastes.owned, _PURCHASE, "left_anti")
         .join(tastes.owned, "customer_id", "left_semi")
     )
-    judged = replace(tastes, owned=tastes.owned.join(new, "customer_id", "left_semi"))
-    methods = {"item_to_item": judged, "best_sellers": replace(judged, links=judged.links.limit(0))}
+    active = replace(tastes, owned=tastes.owned.join(new, "customer_id", "left_semi"))
+    methods = {"item_to_item": active, "best_sellers": replace(active, links=active.links.limit(0))}
     return union_all(
         new.join(suggest(model, count), _PURCHASE, "left")
         .groupBy("customer_id")

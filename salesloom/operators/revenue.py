@@ -64,7 +64,8 @@ def with_monthly_growth(months: DataFrame, *series: str) -> DataFrame:
 def salesperson_years(orders: DataFrame) -> DataFrame:
     """Each salesperson's yearly revenue, rank among colleagues and growth over the year before.
 
-    A year without orders breaks the comparison: the year after it has no growth figure.
+    A year without orders breaks the comparison: the year after it has no growth figure. Orders are
+    totalled first, so the windows see one row per member of staff and year.
     """
     totals = (
         orders.filter(F.isnotnull("sales_person_id") & F.isnotnull("order_date"))

@@ -27,7 +27,7 @@ def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders as CSV; return from the files the columns that are hardest to preserve."""
     orders = read_table(spark, data_dir, "order_header")
-    return layout.export_orders_csv(orders, Lake.scratch(spark)).select(
+    return layout.export_csv(orders, "order_header", Lake.scratch(spark)).select(
         "sales_order_id",
         "order_date",
         "purchase_order_number",
@@ -59,7 +59,8 @@ CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)*') THEN
 
 CSV_ORDER_VALUES_SQL = rf"""
 SELECT line_id, coalesce(len(f) = 23, false) AS well_shaped, f[11] AS customer_text,
-       if(regexp_full_match(f[1], '-?\d{{1,18}}'), try_cast(f[1] AS BIGINT), NULL) AS sales_order_id,
+       if(regexp_full_match(f[1], '-?\d{{1,18}}'), try_cast(f[1] AS BIGINT), NULL)
+           AS sales_order_id,
        if(strftime(try_strptime(f[3], '%Y-%m-%d %H:%M:%S.%g'), '%Y-%m-%d %H:%M:%S.%g') = f[3]
           AND f[3] >= '0001', try_cast(f[3] AS TIMESTAMP), NULL) AS order_date,
        f[9] AS purchase_order_number,

@@ -21,7 +21,7 @@ SOURCE_VIOLATIONS_SQL = " UNION ALL ".join(
     for table in _VALIDATED_TABLES
     for check, column, count in [
         ("empty", "*", "count(*) = 0"),
-        ("duplicate_rows", "*", f"count(*) - (SELECT count(*) FROM (FROM {table} SELECT DISTINCT *))"),
+        ("duplicate_rows", "*", f"count(*) - count(DISTINCT {table})"),
         ("negative", "total_due", "count(*) FILTER (total_due < 0)"),
         *[("nulls", name, f"count(*) FILTER ({name} IS NULL)") for name in BY_TABLE[table].names],
     ]

@@ -18,7 +18,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RFM_SCORES_SQL = f"""
 WITH measures AS (
-    SELECT customer_id, (max(max(order_date)::DATE) OVER () - max(order_date)::DATE)::INT AS recency,
+    SELECT customer_id,
+           (max(max(order_date)::DATE) OVER () - max(order_date)::DATE)::INT AS recency,
            count(*) AS frequency, coalesce(sum(total_due), 0)::DECIMAL(29, 4) AS monetary,
            greatest(count(*) OVER () - 1, 1) AS others
     FROM ({ATTRIBUTABLE_ORDERS_SQL}) GROUP BY 1

@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach (HDFS, object stores, local)."""
+"""Folders and small text files wherever Spark can reach: HDFS, object stores or local disks."""
 
 import uuid
 
@@ -24,6 +24,12 @@ class FilePath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether the name of every entry matches a glob pattern."""
+        glob = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        matching = self._system.listStatus(self._path, glob)
+        return len(matching) == len(self._system.listStatus(self._path))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -16,6 +16,8 @@ from salesloom.sources.files import FilePath
 log = logging.getLogger(__name__)
 
 _OUTPUT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+# Data files, markers, checksums and partition folders: all that a write by Spark leaves behind.
+_SPARK_OUTPUT = "{part-*,_*,.*.crc,*=*}"
 
 
 class VerificationError(RuntimeError):
@@ -34,6 +36,21 @@ class Zone:
             raise ValueError(f"Not a valid output name: {name!r}")
         return f"{self.root.rstrip('/')}/{name}"
 
+    def target(self, frame: DataFrame, name: str) -> str:
+        """Where to write `frame`, after checking that only an earlier output will be replaced.
+
+        Spark clears the target before it computes any row, so it must not be an input either.
+        """
+        path = self.path(name)
+        folder = FilePath(frame.sparkSession, path)
+        if not folder.exists():
+            return path
+        if not folder.holds_only(_SPARK_OUTPUT):
+            raise FileExistsError(f"Cannot replace {path}: it holds files that no job wrote")
+        if _reads_from(frame, folder):
+            raise ValueError(f"Cannot replace {path} with rows that are read from it")
+        return path
+
     def has(self, spark: SparkSession, name: str) -> bool:
         """Whether the last write of the table ran to its end."""
         return FilePath(spark, f"{self.path(name)}/_SUCCESS").exists()
@@ -43,8 +60,7 @@ class Zone:
 
     def publish(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `frame` in place of the table's earlier content and return a scan of it."""
-        path = self.path(name)
-        _refuse_own_input(frame, path)
+        path = self.target(frame, name)
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
         return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
@@ -101,9 +117,9 @@ def _checksum(columns: Sequence[str]) -> Column:
     return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
 
 
-def _refuse_own_input(frame: DataFrame, path: str) -> None:
-    """Spark clears the target before it computes the rows, which would destroy such an input."""
-    target = urlsplit(FilePath(frame.sparkSession, path).uri)
-    for file in map(urlsplit, frame.inputFiles()):
-        if file.netloc == target.netloc and file.path.startswith(f"{target.path}/"):
-            raise ValueError(f"Cannot replace {path} with rows that are read from it")
+def _reads_from(frame: DataFrame, folder: FilePath) -> bool:
+    location = urlsplit(folder.uri)
+    return any(
+        file.netloc == location.netloc and file.path.startswith(f"{location.path}/")
+        for file in map(urlsplit, frame.inputFiles())
+    )

@@ -12,6 +12,12 @@ from tests.rows import write_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Plan as for large tables: no broadcast without a hint, and no merging of partitions.
+LIKE_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
@@ -83,6 +90,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def like_large_tables(set_conf: Callable[[str, str], None]) -> None:
-    """Plan as for large tables: no broadcast without a hint, and no merging of partitions."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in LIKE_LARGE_TABLES.items():
+        set_conf(key, value)

@@ -152,8 +152,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
             for n, name in enumerate(["Boats", "Boats", "boats ", None, "", *TEXTS[8:12]])
         ],
         "product_inventory": [
-            {"product_id": product, "location_id": place, "quantity": pick([None, 0, -2, 2**31 - 1])}
-            for place in (1, 2, BIG)
+            {"product_id": product, "location_id": site, "quantity": pick([None, 0, -2, 2**31 - 1])}
+            for site in (1, 2, BIG)
             for product in rng.sample([*products, 404], 40)
         ],
         "order_header_csv": _csv_export(

@@ -90,7 +90,7 @@ def test_a_snapshot_takes_only_the_configured_tables_and_replaces_them(spark, la
 def test_the_gate_lets_warnings_pass_and_stops_at_errors(spark):
     sales = tables(spark, order_header=[order(1, total=-5)] * 3 + [order(1, total=5)])
     findings = validation.validate(sales.pick(["order_header"]))
-    notable = findings.filter("check_name != 'nulls'").select("check_name", "violations", "severity")
+    notable = findings.filter("check_name != 'nulls'").drop("table_name", "column_name")
     assert_same_rows(
         notable, [("empty", 0, "ok"), ("duplicate_rows", 2, "warning"), ("negative", 3, "warning")]
     )

@@ -41,7 +41,8 @@ def test_batch_commands(run):
     assert "|10.0000|1|1|10.0|" in run("reports")
     assert "|Boats|10.000000|1.0|" in run("query", "category_share")
     assert "|Product3|" in run("sql", "SELECT name FROM product")
-    for command in ("export-orders", "bucket-orders", "group-orders"):
+    assert "|Product3|" in run("export-csv", "product")
+    for command in ("bucket-orders", "group-orders"):
         assert "|7|" in run(command)
     for mart in MARTS:
         assert "|1|" in run("publish", mart)

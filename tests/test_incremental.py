@@ -13,7 +13,7 @@ from salesloom.plans.incremental import ALL_VERSIONS_SQL, KEEP_LATEST_SQL
 from salesloom.sources.order_store import OrderStore
 from salesloom.sources.tables import read_table
 from salesloom.sources.versioned import VersionedTable
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.rows import catalogue, change, frame, lines, order, tables
 
@@ -109,7 +109,8 @@ def test_a_new_snapshot_supersedes_the_stored_orders(spark, lake):
 
     def reported_months(store):
         sales = tables(spark, order_detail=lines((1, 7), (2, 7), (3, 7)), **catalogue(Boats=[7]))
-        return {row.month for row in incremental.refresh_category_table(store, sales, lake).collect()}
+        table = incremental.refresh_category_table(store, sales, lake)
+        return {row.month for row in table.collect()}
 
     store = incremental.open_store(spark, lake, snapshot(1, 2))
     store.merge(extracts(spark, change(3, "2015-01-02", "2015-01-03", date="2013-03-01")))

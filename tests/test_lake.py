@@ -44,6 +44,15 @@ def test_a_table_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
     assert zone.read(spark, "sales").count() == 3
 
 
+def test_a_folder_of_foreign_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "sales" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        Zone(str(tmp_path)).publish(spark.range(3), "sales")
+    assert notes.read_text() == "keep"
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "/", "a/b", "*"])
 def test_an_output_name_cannot_leave_its_zone(lake, name):
     with pytest.raises(ValueError, match="output name"):

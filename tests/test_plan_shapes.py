@@ -23,7 +23,7 @@ def shuffle_keys(frame):
 
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
-    """Tables in several files, with a third of the lines on one order and orders on one customer."""
+    """Tables in several files, in which one order and one customer hold a third of the rows."""
     ids = range(30_000)
     whole = rows.write_folder(
         tmp_path_factory.mktemp("whole"),

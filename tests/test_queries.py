@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL returns: on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salesloom.commands import named_queries
@@ -20,6 +22,7 @@ from salesloom.plans import (
     streams,
 )
 from tests.comparing import assert_matches_sql
+from tests.conftest import LIKE_LARGE_TABLES
 
 STATEMENTS = {
     baskets.products_bought_together: baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
@@ -115,9 +118,30 @@ TESTED_BY_PROPERTY = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query on one set of tables.
+
+    Such small queries spend most of their time being planned, so they run side by side.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    settings = LIKE_LARGE_TABLES if request.param == "odd" else {}
+
+    def compare(query):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    queries = {test.callspec.params["query"] for test in selected}
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(
@@ -127,6 +151,7 @@ def test_query_matches_its_sql(spark, data_dir, query):
         categories.sql_sales_by_category,
         products.product_hierarchy_totals,
         products.product_abc_classes,
+        quality.dq_duplicates,
     ],
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(
