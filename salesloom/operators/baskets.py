@@ -12,7 +12,7 @@ from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
 from salesloom.session import run_concurrently, shuffle_partitions
 
-MAX_PAIRED_LINES = 300
+MAX_PAIRED_LINES = 500
 _SALTS = 32
 
 

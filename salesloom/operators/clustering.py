@@ -26,6 +26,8 @@ AXES = {
 
 CELL_WIDTH = 0.1
 MIN_CELLS = 200
+# A fit ends once no centre moves further than this, which is well within a cell.
+SETTLED = CELL_WIDTH / 5
 _FINEST_CELL_WIDTH = 1e-12
 
 
@@ -37,7 +39,7 @@ def clusters(measures: DataFrame, k: int = 5, seed: int = 1, restarts: int = 4)
 
 
 def compare_cluster_counts(
-    measures: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 1, restarts: int = 3
+    measures: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 1, restarts: int = 2
 ) -> DataFrame:
     """For each number of clusters, the share of the customers' spread left within clusters.
 
@@ -84,7 +86,7 @@ def _label(points: DataFrame, counts: Sequence[int], seed: int, restarts: int) -
 
     def fit(attempt: tuple[int, int]) -> KMeansModel:
         k, restart = attempt
-        kmeans = KMeans(k=k, seed=seed + restart, weightCol="customers", maxIter=60, tol=0.01)
+        kmeans = KMeans(k=k, seed=seed + restart, weightCol="customers", maxIter=60, tol=SETTLED)
         if occupied <= k:
             # Every step of the seeding takes at least one more cell, so each gets its own centre.
             kmeans.setInitSteps(k)

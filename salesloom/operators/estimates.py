@@ -9,12 +9,16 @@ from salesloom.functions.periods import order_month, order_year
 from salesloom.operators.lines import order_lines
 from salesloom.operators.orders import attributable
 from salesloom.operators.quantiles import SKETCH_ACCURACY, in_few_partitions
+from salesloom.schemas import MONEY
 from salesloom.sources.tables import SalesTables
 
 # HyperLogLog sizes as powers of two. The standard error is 1.04 / sqrt(2 ** bits).
 MONTH_SKETCH_BITS = 14
 PRODUCT_SKETCH_BITS = 12
 
+# Quantile sketches hold doubles. Beyond this amount those lose decimals, which must be looked up.
+_EXACT_AS_DOUBLE = 100_000_000_000
+
 
 def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
     """Per month, the order count and a mergeable sketch of its customers, of 8 KB or less."""
@@ -60,20 +64,27 @@ def product_reach(tables: SalesTables) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """For each year, an order total near each of the given percentiles.
-
-    The sketch keeps totals as doubles, which is exact for amounts below 100 billion.
-    """
+    """For each year, an actual order total near each of the given percentiles."""
+    totals = orders.filter(F.isnotnull("total_due")).select(order_year(), "total_due")
+    as_double = F.col("total_due").cast("double")
     fractions = [percent / 100 for percent in percents]
-    years = (
-        in_few_partitions(orders.filter(F.isnotnull("total_due")))
-        .groupBy(order_year())
+    estimates = (
+        in_few_partitions(totals)
+        .groupBy("year")
         .agg(
             F.lit(list(percents)).alias("percent"),
             F.count("*").alias("order_count"),
-            F.percentile_approx("total_due", fractions, SKETCH_ACCURACY).alias("order_value"),
+            F.percentile_approx(as_double, fractions, SKETCH_ACCURACY).alias("estimate"),
         )
+        .select("year", "order_count", F.inline(F.arrays_zip("percent", "estimate")))
+    )
+    # File statistics let this second scan skip everything, unless there are such totals.
+    huge = (
+        totals.filter(~F.col("total_due").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
+        .groupBy(F.col("year").alias("huge_year"), as_double.alias("rounded"))
+        .agg(F.min("total_due").alias("actual"))
+    )
+    value = F.coalesce("actual", F.col("estimate").try_cast(MONEY))
+    return estimates.join(huge, F.expr("year <=> huge_year AND estimate = rounded"), "left").select(
+        "year", "percent", "order_count", value.alias("order_value")
     )
-    return years.select(
-        "year", "order_count", F.inline(F.arrays_zip("percent", "order_value"))
-    ).select("year", "percent", "order_count", "order_value")

@@ -37,6 +37,7 @@ TEXTS = [
 AMOUNTS = [None, "0", "0", "-7", "19.99", "19.99", "0.005", "250.125", "10000", "10000.0001"]
 DATES = [
     None,
+    "0001-01-01",
     "2011-01-31 23:59:59.999999",
     "2012-12-31 23:59:59.999999",
     "2013-01-01",

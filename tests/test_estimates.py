@@ -1,20 +1,26 @@
 """Estimates stay within their error bounds, and whatever stands beside them is exact."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from salesloom.operators.estimates import monthly_customer_sketches, unique_customers
+from salesloom.operators.estimates import (
+    monthly_customer_sketches,
+    order_value_quantiles,
+    unique_customers,
+)
 from salesloom.plans import estimates
 from salesloom.plans.customers import ATTRIBUTABLE_ORDERS_SQL
 from salesloom.plans.lines import ORDER_LINES_SQL
 from salesloom.plans.segments import RFM_SCORES_SQL
 from tests.comparing import assert_matches_sql, run_sql
+from tests.rows import frame, order
 
 
-def assert_last_column_is_near(frame, sql, data_dir):
+def assert_last_column_is_near(estimated, sql, data_dir):
     exact = {row[:-1]: row[-1] for row in run_sql(sql, data_dir)[1]}
-    rows = frame.collect()
+    rows = estimated.collect()
     assert len(rows) == len(exact)
     assert {row[:-1]: row[-1] for row in rows} == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -63,6 +69,13 @@ def test_quantiles_are_actual_totals_near_their_rank(spark, data_dir):
         assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_quantiles_keep_every_digit_of_huge_totals(spark):
+    totals = [Decimal("-999999999999999.9999"), Decimal("0.0001"), Decimal("123456789012345.6789")]
+    orders = frame(spark, "order_header", [order(n, total=t) for n, t in enumerate(totals)])
+    found = sorted(order_value_quantiles(orders, percents=[10, 50, 90]).collect())
+    assert [row.order_value for row in found] == totals
+
+
 def test_estimated_scores_are_near_the_exact_ones(spark, data_dir):
     scored = estimates.approx_rfm_scores(spark, data_dir)
     measures = f"SELECT customer_id, recency, frequency, monetary FROM ({RFM_SCORES_SQL})"
