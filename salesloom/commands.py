@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from datetime import datetime
+from functools import wraps
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 
 from salesloom import plans, schemas
 from salesloom.jobs import etl, extract, full_run, incremental, layout, marts, reports, validation
+from salesloom.jobs.incremental import current_tables
 from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.operators import csv_exports
 from salesloom.settings import Settings, SettingsError
 from salesloom.sources.database import Database
+from salesloom.sources.lake import Lake
 from salesloom.sources.order_store import OrderStore
-from salesloom.sources.tables import SalesTables, read_table
+from salesloom.sources.tables import read_table
 from salesloom.sources.text_files import read_lines
 from salesloom.streaming.first_sightings import CsvOrderIngest, HighValueAlerts
-from salesloom.streaming.job import Landing
+from salesloom.streaming.job import Landing, StreamJob
 from salesloom.streaming.lines import CategorySales, OrderLineMatching
 from salesloom.streaming.orders import ExtractQuality, MonthlyRevenue, OrderUpsert
 
@@ -47,16 +50,6 @@ MARTS = {
     "customer-sketches": marts.publish_customer_sketches,
 }
 
-STREAMS = {
-    "order-upsert": OrderUpsert,
-    "monthly-revenue": MonthlyRevenue,
-    "extract-quality": ExtractQuality,
-    "high-value-alerts": HighValueAlerts,
-    "csv-orders": CsvOrderIngest,
-    "category-sales": CategorySales,
-    "order-lines": OrderLineMatching,
-}
-
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
 
@@ -82,6 +75,26 @@ def _command(name: str, arguments: dict[str, dict[str, Any]] | None = None) -> C
     return register
 
 
+def _stream_command(name: str, *landings: str) -> Callable:
+    """Register a function that builds a streaming job from the named landing folders."""
+    arguments = {landing: {"help": "the folder in which they land"} for landing in landings}
+    arguments["--interval"] = {"help": "keep looking for files this often, as in '5 minutes'"}
+
+    def register(build: Callable[..., StreamJob]) -> Callable[..., DataFrame]:
+        @wraps(build)
+        def run(
+            spark: SparkSession, settings: Settings, interval: str | None, **folders: str
+        ) -> DataFrame:
+            inputs = [Landing(folders[landing]) for landing in landings]
+            job = build(spark, settings.lake, settings.lake.streams.path(name), *inputs)
+            job.start(interval).awaitTermination()
+            return job.result()
+
+        return _command(name, arguments)(run)
+
+    return register
+
+
 @_command("run")
 def _run(spark: SparkSession, settings: Settings) -> DataFrame:
     """The main job: snapshot the source, publish the analytics tables, write the reports."""
@@ -139,13 +152,13 @@ def _reports(spark: SparkSession, settings: Settings) -> DataFrame:
 @_command("publish", {"mart": {"choices": MARTS}})
 def _publish(spark: SparkSession, settings: Settings, mart: str) -> DataFrame:
     """Publish one of the further tables."""
-    return MARTS[mart](_current_tables(spark, settings), settings.lake)
+    return MARTS[mart](current_tables(spark, settings.lake), settings.lake)
 
 
 @_command("load-modified", {"last_load": {**_TIME, "help": "time of the last load"}})
 def _load_modified(spark: SparkSession, settings: Settings, last_load: datetime) -> DataFrame:
     """Upsert the orders that were edited in the source since the last load."""
-    store = _order_store(spark, settings)
+    store = _order_store(spark, settings.lake)
     delta = extract.extract_modified_orders(spark, settings, last_load)
     incremental.load_modified(store, delta, last_load)
     return incremental.describe_version(store, store.require_latest())
@@ -163,7 +176,7 @@ def _load_extracts(
     spark: SparkSession, settings: Settings, folder: str, run_id: str, before: datetime | None
 ) -> DataFrame:
     """Upsert the order extracts that arrived since the last run."""
-    store = _order_store(spark, settings)
+    store = _order_store(spark, settings.lake)
     extracts = spark.read.schema(schemas.ORDER_EXTRACT).parquet(folder)
     version = incremental.load_extracts(store, extracts, run_id, before)
     return incremental.describe_version(store, version)
@@ -172,7 +185,7 @@ def _load_extracts(
 @_command("refresh-categories")
 def _refresh_categories(spark: SparkSession, settings: Settings) -> DataFrame:
     """Bring the monthly category table up to date with the loaded orders."""
-    store, tables = _order_store(spark, settings), _current_tables(spark, settings)
+    store, tables = _order_store(spark, settings.lake), current_tables(spark, settings.lake)
     return incremental.refresh_category_table(store, tables, settings.lake)
 
 
@@ -211,45 +224,65 @@ def _csv_units(spark: SparkSession, _: Settings, lines: str, products: str) -> D
 @_command("bucket-orders", {"--buckets": {"type": int, "default": 10}})
 def _bucket_orders(spark: SparkSession, settings: Settings, buckets: int) -> DataFrame:
     """Save the orders as a catalog table that is bucketed by customer."""
-    orders = _current_tables(spark, settings)["order_header"]
+    orders = current_tables(spark, settings.lake)["order_header"]
     return layout.bucket_by_customer(orders, settings.lake, buckets)
 
 
 @_command("group-orders", {"--files": {"type": int, "default": 10}})
 def _group_orders(spark: SparkSession, settings: Settings, files: int) -> DataFrame:
     """Rewrite the orders into a set number of files, each customer's in one."""
-    orders = _current_tables(spark, settings)["order_header"]
+    orders = current_tables(spark, settings.lake)["order_header"]
     return layout.group_files_by_customer(orders, settings.lake, files)
 
 
 @_command("export-csv", {"table": {"choices": schemas.CORE_TABLES}})
 def _export_csv(spark: SparkSession, settings: Settings, table: str) -> DataFrame:
     """Export a whole table as CSV files that read back without loss."""
-    return layout.export_csv(_current_tables(spark, settings)[table], table, settings.lake)
+    return layout.export_csv(current_tables(spark, settings.lake)[table], table, settings.lake)
 
 
-@_command(
-    "stream",
-    {
-        "job": {"choices": STREAMS},
-        "folders": {"nargs": "+", "help": "landing folder; order-lines takes orders, then lines"},
-        "--interval": {"help": "keep running and look for files this often, as in '5 minutes'"},
-    },
-)
-def _stream(
-    spark: SparkSession, settings: Settings, job: str, folders: list[str], interval: str | None
-) -> DataFrame:
-    """Run a streaming job over the files that have landed since its last run."""
-    inputs: list[Any] = [Landing(folder) for folder in folders]
-    if STREAMS[job] is OrderUpsert:
-        inputs.append(_order_store(spark, settings))
-    elif STREAMS[job] is MonthlyRevenue:
-        inputs.append(_current_tables(spark, settings)["order_header"])
-    elif STREAMS[job] is CategorySales:
-        inputs.append(_current_tables(spark, settings))
-    stream = STREAMS[job](spark, settings.lake.streams.path(job), *inputs)
-    stream.start(interval).awaitTermination()
-    return stream.result()
+@_stream_command("stream-orders", "extracts")
+def _stream_orders(spark: SparkSession, lake: Lake, folder: str, extracts: Landing) -> StreamJob:
+    """Merge arriving extracts into the stored order table."""
+    return OrderUpsert(spark, folder, extracts, _order_store(spark, lake))
+
+
+@_stream_command("stream-revenue", "extracts")
+def _stream_revenue(spark: SparkSession, lake: Lake, folder: str, extracts: Landing) -> StreamJob:
+    """Keep monthly revenue right as arriving extracts edit orders."""
+    return MonthlyRevenue(spark, folder, extracts, current_tables(spark, lake)["order_header"])
+
+
+@_stream_command("stream-quality", "extracts")
+def _stream_quality(spark: SparkSession, _: Lake, folder: str, extracts: Landing) -> StreamJob:
+    """Count repeated, incomplete, negative and late rows in arriving extracts."""
+    return ExtractQuality(spark, folder, extracts)
+
+
+@_stream_command("stream-alerts", "extracts")
+def _stream_alerts(spark: SparkSession, _: Lake, folder: str, extracts: Landing) -> StreamJob:
+    """Raise one alert for each high-value order version in arriving extracts."""
+    return HighValueAlerts(spark, folder, extracts)
+
+
+@_stream_command("stream-csv", "files")
+def _stream_csv(spark: SparkSession, _: Lake, folder: str, files: Landing) -> StreamJob:
+    """Ingest arriving CSV files of orders, without their resent and malformed lines."""
+    return CsvOrderIngest(spark, folder, files)
+
+
+@_stream_command("stream-categories", "lines")
+def _stream_categories(spark: SparkSession, lake: Lake, folder: str, lines: Landing) -> StreamJob:
+    """Keep monthly category sales current as order lines arrive."""
+    return CategorySales(spark, folder, lines, current_tables(spark, lake))
+
+
+@_stream_command("stream-lines", "orders", "lines")
+def _stream_lines(
+    spark: SparkSession, _: Lake, folder: str, orders: Landing, lines: Landing
+) -> StreamJob:
+    """Match arriving lines with separately arriving orders."""
+    return OrderLineMatching(spark, folder, orders, lines)
 
 
 @_command(
@@ -267,14 +300,9 @@ def _query(spark: SparkSession, settings: Settings, name: str, folder: str | Non
 @_command("sql", {"text": {"help": "Spark SQL over the configured tables"}})
 def _sql(spark: SparkSession, settings: Settings, text: str) -> DataFrame:
     """Answer a question in SQL."""
-    _current_tables(spark, settings).register_views(settings.tables)
+    current_tables(spark, settings.lake).register_views(settings.tables)
     return spark.sql(text)
 
 
-def _current_tables(spark: SparkSession, settings: Settings) -> SalesTables:
-    return incremental.current_tables(spark, settings.lake)
-
-
-def _order_store(spark: SparkSession, settings: Settings) -> OrderStore:
-    full_load = read_table(spark, settings.lake.raw.root, "order_header")
-    return incremental.open_store(spark, settings.lake, full_load)
+def _order_store(spark: SparkSession, lake: Lake) -> OrderStore:
+    return incremental.open_store(spark, lake, read_table(spark, lake.raw.root, "order_header"))

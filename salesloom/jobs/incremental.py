@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from salesloom.functions.periods import wall_clock
 from salesloom.jobs.etl import CATEGORY_TABLE
 from salesloom.jobs.steps import step
-from salesloom.operators import categories, versions
+from salesloom.operators import categories, line_sums, versions
 from salesloom.scratch import materialize
-from salesloom.sources.files import FilePath
 from salesloom.sources.lake import Lake
 from salesloom.sources.order_store import OrderStore, StagedMerge
 from salesloom.sources.tables import SalesTables
-from salesloom.sources.versioned import Version
+from salesloom.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -104,29 +103,23 @@ def describe_version(store: OrderStore, version: Version) -> DataFrame:
 def refresh_category_table(store: OrderStore, tables: SalesTables, lake: Lake) -> DataFrame:
     """Bring the published monthly category table up to date with the stored orders.
 
-    Only months that gained or lost an order since the last refresh are recomputed; edits that
-    leave an order in its month do not affect the table. If the published table is missing, cut
-    short or older than the last full load, all months are.
+    The table is also kept in the processed zone, as sums and counts that note which version of the
+    orders they reflect. It is built once after each full load. From then on, only the lines of
+    orders that changed month are withdrawn from one row and added to another.
     """
-    current = store.require_latest()
-    tables = tables.replacing(order_header=store.read(current))
-    spark = tables["order_header"].sparkSession
-    marker = FilePath(spark, f"{lake.analytics.path(CATEGORY_TABLE)}/_order_version")
-
-    # A table without a marker comes from the ETL job, and so from the full load.
-    reflected = int(marker.read_text()) if marker.exists() else current.notes["full_load"]
-    if not lake.analytics.has(spark, CATEGORY_TABLE) or reflected < current.notes["full_load"]:
-        refreshed = categories.by_month(tables)
-    else:
-        published = lake.analytics.read(spark, CATEGORY_TABLE)
-        if reflected == current.number:
-            return published
-        months = materialize(versions.moved_months(store.changes_between(reflected, current)))
-        refreshed = categories.with_months_recomputed(published, months, tables)
-
-    stored = lake.analytics.publish(materialize(refreshed), CATEGORY_TABLE)
-    marker.create_atomically(str(current.number))
-    return stored
+    orders = store.require_latest()
+    table = VersionedTable(store.spark, lake.processed.path(CATEGORY_TABLE))
+    stored = table.latest()
+    if not stored or stored.notes["order_version"] < orders.notes["full_load"]:
+        current = tables.replacing(order_header=store.read(orders))
+        sums = line_sums.per_category(current, "year", "month")
+        stored = table.publish(sums, after=stored, order_version=orders.number)
+    elif stored.notes["order_version"] < orders.number:
+        changes = store.changes_between(stored.notes["order_version"], orders)
+        moves = materialize(versions.month_moves(changes))
+        sums = categories.with_orders_moved(table.read(stored), moves, tables)
+        stored = table.publish(sums, after=stored, order_version=orders.number)
+    return lake.analytics.publish(categories.monthly_report(table.read(stored)), CATEGORY_TABLE)
 
 
 def _grew_from(store: OrderStore, full_load: DataFrame) -> bool:

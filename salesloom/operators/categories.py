@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import mean_from, ratio, sum_or_zero
 from salesloom.operators import line_sums
+from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.operators.lines import in_named_category, with_catalogue, with_order
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.revenue import with_monthly_growth
 from salesloom.sources.tables import SalesTables
 
@@ -35,20 +37,16 @@ def by_month(tables: SalesTables) -> DataFrame:
     return monthly_report(line_sums.per_category(tables, "year", "month"))
 
 
-def with_months_recomputed(report: DataFrame, months: DataFrame, tables: SalesTables) -> DataFrame:
-    """A `by_month` report with the rows of some months computed anew from `tables`.
+def with_orders_moved(
+    category_months: DataFrame, moves: DataFrame, tables: SalesTables
+) -> DataFrame:
+    """Carry lines from month to month along with their orders, given stored `versions.month_moves`.
 
-    `months` has one column with the first day of each, or null for undated orders. It lists no
-    month twice, so the calendar bounds its size.
+    The order table is not read, and while the moves can be broadcast no line is shuffled.
     """
-    months = F.broadcast(months)
-    listed = F.col(months.columns[0])
-    report_month = F.make_date(F.col("year").cast("int"), "month", F.lit(1))
-    kept = report.join(months, listed.eqNullSafe(report_month), "left_anti")
-    orders = tables["order_header"].join(
-        months, listed.eqNullSafe(F.trunc("order_date", "month")), "left_semi"
-    )
-    return kept.unionByName(by_month(tables.replacing(order_header=orders)))
+    lines = join_many_to_one(tables["order_detail"], broadcast_if_small(moves), "sales_order_id")
+    signed_lines = in_named_category(lines, tables).select("*", F.inline("moves"))
+    return line_sums.corrected(category_months, signed_lines, *MONTH_KEY)
 
 
 def by_year(tables: SalesTables) -> DataFrame:

@@ -4,30 +4,59 @@ Summaries hold sums and counts but no means, so they can be added across product
 stream batches. Each task sums its own lines first: a best seller is shuffled as a few rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.lines import in_named_category, order_lines
 from salesloom.sources.tables import SalesTables
 
-MEASURES = {
-    "lines": "count(*)",
-    "revenue": "sum(line_total)",
-    "lines_with_revenue": "count(line_total)",
-    "quantity": "sum(order_qty)",
-    "unit_prices": "sum(unit_price)",
-    "lines_with_price": "count(unit_price)",
-}
+
+class Measure(NamedTuple):
+    """A line column, the name of its sum, and that of the count of lines with a value."""
+
+    column: str
+    total: str
+    filled: str
+
+
+MEASURES = (
+    Measure("line_total", "revenue", "lines_with_revenue"),
+    Measure("order_qty", "quantity", "lines_with_quantity"),
+    Measure("unit_price", "unit_prices", "lines_with_price"),
+)
 
 
 def summarize(lines: DataFrame, *keys: str) -> DataFrame:
-    """One summary per key. Spark computes only the measures that are used downstream."""
-    return lines.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in MEASURES.items()])
+    """Per key, the number of `lines` and every measure whose column is there.
+
+    Spark computes only those that are used downstream.
+    """
+    aggregates = [F.count("*").alias("lines")]
+    for column, total, filled in MEASURES:
+        if column in lines.columns:
+            aggregates += [F.sum(column).alias(total), F.count(column).alias(filled)]
+    return lines.groupBy(*keys).agg(*aggregates)
 
 
 def combine(summaries: DataFrame, *keys: str) -> DataFrame:
     """Add summaries up to one per key."""
-    return summaries.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES])
+    return summaries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _additive(summaries)])
+
+
+def corrected(summaries: DataFrame, signed_lines: DataFrame, *keys: str) -> DataFrame:
+    """Add the lines whose `sign` is 1 to the summaries, and withdraw those whose sign is -1.
+
+    A summary that loses its last line goes, and a sum that loses its last value is null again.
+    """
+    corrections = summarize(signed_lines, *keys, "sign").selectExpr(
+        *keys, *[f"sign * {name} AS {name}" for name in _additive(summaries)]
+    )
+    totals = combine(summaries.unionByName(corrections), *keys).filter("lines > 0")
+    return totals.withColumns(
+        {total: F.when(F.col(filled) > 0, F.col(total)) for _, total, filled in _measures(totals)}
+    )
 
 
 def per_product(tables: SalesTables, *periods: str) -> DataFrame:
@@ -36,6 +65,14 @@ def per_product(tables: SalesTables, *periods: str) -> DataFrame:
 
 
 def per_category(tables: SalesTables, *periods: str) -> DataFrame:
-    """The same per named category. Lines that have none are dropped before the shuffle."""
-    lines = order_lines(tables, in_named_category(tables["order_detail"], tables))
-    return summarize(lines, *periods, "category_name")
+    """The same per named category, without prices. Other lines are dropped before the shuffle."""
+    lines = in_named_category(tables["order_detail"].drop("unit_price"), tables)
+    return summarize(order_lines(tables, lines), *periods, "category_name")
+
+
+def _measures(summaries: DataFrame) -> list[Measure]:
+    return [measure for measure in MEASURES if measure.total in summaries.columns]
+
+
+def _additive(summaries: DataFrame) -> list[str]:
+    return ["lines", *[name for m in _measures(summaries) for name in (m.total, m.filled)]]

@@ -68,19 +68,23 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
 
 def corrected_monthly_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply `winning_changes` to monthly totals: withdraw what they replace and add them."""
-    replaced = changes.filter(F.isnotnull("replaced")).select("replaced.*")
-    corrections = _contributions(changes, sign=1).unionByName(_contributions(replaced, sign=-1))
-    return _add_up(totals.unionByName(corrections))
+    return _add_up(totals.unionByName(_corrections(changes).drop(KEY)))
 
 
-def moved_months(changes: DataFrame) -> DataFrame:
-    """The months that `winning_changes` put an order into or took one out of; null is a month."""
-    new_month = F.trunc("order_date", "month")
-    old_month = F.trunc("replaced.order_date", "month")
-    months = F.when(F.isnull("replaced"), F.array(new_month)).when(
-        ~new_month.eqNullSafe(old_month), F.array(new_month, old_month)
+def month_moves(changes: DataFrame) -> DataFrame:
+    """The orders that a series of `winning_changes` added or left in another month.
+
+    `moves` lists the `year` and `month` that the order entered, with `sign` 1, and any that it
+    came from, with -1. Months in between cancel out, so there are at most two.
+    """
+    return (
+        _corrections(changes)
+        .groupBy(KEY, "year", "month")
+        .agg(F.sum("order_count").alias("sign"))
+        .filter("sign != 0")
+        .groupBy(KEY)
+        .agg(F.collect_list(F.struct("year", "month", "sign")).alias("moves"))
     )
-    return changes.select(F.explode(months).alias("moved_month")).distinct()
 
 
 def load_audit(stored: DataFrame, changes: DataFrame, last_load: datetime) -> DataFrame:
@@ -146,8 +150,14 @@ def _pooled(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return as_full_load(orders).unionByName(changes.select(*orders.columns, "extracted_at"))
 
 
+def _corrections(changes: DataFrame) -> DataFrame:
+    replaced = changes.filter(F.isnotnull("replaced")).select(KEY, "replaced.*")
+    return _contributions(changes, sign=1).unionByName(_contributions(replaced, sign=-1))
+
+
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     return orders.selectExpr(
+        KEY,
         "year(order_date) AS year",
         "month(order_date) AS month",
         f"{sign} AS order_count",

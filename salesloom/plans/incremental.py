@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.jobs import incremental
-from salesloom.jobs.etl import CATEGORY_TABLE
-from salesloom.operators import categories, versions
+from salesloom.operators import versions
 from salesloom.operators.sets import union_all
 from salesloom.plans.categories import SALES_BY_CATEGORY_YEAR_SQL
-from salesloom.session import run_concurrently
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables, read_table
 
@@ -150,11 +148,8 @@ def incremental_category_refresh(
 ) -> DataFrame:
     """Publish the monthly category table, load the changed orders, and return it refreshed."""
     tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
-    store, _ = run_concurrently(
-        spark,
-        lambda: incremental.open_store(spark, lake, tables["order_header"]),
-        lambda: lake.analytics.publish(categories.by_month(tables), CATEGORY_TABLE),
-    )
+    store = incremental.open_store(spark, lake, tables["order_header"])
+    incremental.refresh_category_table(store, tables, lake)
     incremental.load_modified(store, tables["order_header_changes"], last_load)
     return incremental.refresh_category_table(store, tables, lake)
 

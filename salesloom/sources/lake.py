@@ -51,10 +51,6 @@ class Zone:
             raise ValueError(f"Cannot replace {path} with rows that are read from it")
         return path
 
-    def has(self, spark: SparkSession, name: str) -> bool:
-        """Whether the last write of the table ran to its end."""
-        return FilePath(spark, f"{self.path(name)}/_SUCCESS").exists()
-
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 

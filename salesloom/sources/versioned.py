@@ -33,7 +33,7 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self.path = path
 
     def latest(self) -> Version | None:
@@ -64,7 +64,7 @@ class VersionedTable:
         return folder
 
     def scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def commit(
         self, folder: str, schema: StructType, after: Version | None, **notes: Any
@@ -82,7 +82,7 @@ class VersionedTable:
         return bisect_left(range(beyond), True, key=lambda n: not self._record(n).exists())
 
     def _record(self, number: int) -> FilePath:
-        return FilePath(self._spark, f"{self.path}/_versions/{number:010}.json")
+        return FilePath(self.spark, f"{self.path}/_versions/{number:010}.json")
 
 
 class BatchTable:

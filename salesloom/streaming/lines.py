@@ -30,7 +30,7 @@ class CategorySales(StreamJob):
 
     def stream(self) -> DataFrame:
         lines = self._lines.parquet(self.spark, schemas.ORDER_DETAIL)
-        return lines.select(_KEY, "product_id", "order_qty", "unit_price", "line_total")
+        return lines.select(_KEY, "product_id", "order_qty", "line_total")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         published = self._sums.latest()

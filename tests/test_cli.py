@@ -64,14 +64,26 @@ def test_incremental_commands(run, tmp_path):
     assert "|2|0|1|16.0000|" in run("load-extracts", landing, "night-1")
     assert "|16.0000|" in run("sql", "SELECT sum(total_due) FROM order_header")
     assert "|2014|6|Boats|" in run("refresh-categories")
-    assert "|2014|6|1|11.0000|" in run("stream", "monthly-revenue", landing)
-    assert "|11.0000|" in run("stream", "order-upsert", landing)
+
+
+def test_stream_commands(run, tmp_path):
+    extracts, raw = tmp_path / "extracts", tmp_path / "lake/raw"
+    edit = change(1, "2015-01-03", "2015-01-09", date="2014-06-01", total=20_000)
+    write_file(extracts / "0.parquet", "order_header_changes", [edit])
+    assert "|2014|6|1|20000.0000|" in run("stream-revenue", extracts)
+    assert "|2015-01-09|1|0|1|0|1|" in run("stream-quality", extracts)
+    for command in ("stream-alerts", "stream-orders"):
+        assert "|20000.0000|" in run(command, extracts)
+    assert "|2014|6|Boats|" in run("stream-categories", raw / "order_detail")
+    assert "|0|1|3|2|" in run("stream-lines", raw / "order_header", raw / "order_detail")
 
 
 def test_csv_commands(run, tmp_path):
     exports = {"orders": f"{csv_order()}\nnoise", "lines": "1,1,,4,3,,,,", "products": "3,Oar,,,,,"}
     for name, text in exports.items():
-        (tmp_path / name).write_text(text)
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "1.csv").write_text(text)
+    assert "|10.0000|" in run("stream-csv", tmp_path / "orders")
     assert "|bad_shape|1|" in run("ingest-csv", tmp_path / "orders")
     assert "|2013|10.0000|1|" in run("csv-revenue", tmp_path / "orders")
     assert "|0|NULL|1|10.0000|" in run("csv-revenue", tmp_path / "orders", "--year", 2012)

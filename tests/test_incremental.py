@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from salesloom.jobs import incremental
 from salesloom.jobs.etl import CATEGORY_TABLE
-from salesloom.operators import categories
 from salesloom.plans.incremental import ALL_VERSIONS_SQL, KEEP_LATEST_SQL
 from salesloom.sources.order_store import OrderStore
 from salesloom.sources.tables import read_table
@@ -131,25 +130,36 @@ def test_versions_follow_each_other_and_a_stale_writer_is_refused(spark, tmp_pat
         table.commit("data", schema, after=None)
 
 
-def test_a_refresh_recomputes_only_the_months_that_orders_left_or_entered(spark, lake):
+def test_refreshes_carry_lines_along_with_their_orders(spark, lake):
     sales = tables(
         spark,
-        order_header=[order(1, "2013-01-05"), order(2, "2013-02-05"), order(3)],
-        order_detail=lines((1, 7, 10), (2, 7, 20), (3, 7, 30), (4, 7, 40)),
+        order_header=[order(1, "2013-01-05"), order(2, "2013-01-06"), order(3)],
+        order_detail=lines((1, 7, None, None), (2, 7, 20, 2), (3, 7, 30, 3), (4, 7, -30, -3)),
         **catalogue(Boats=[7]),
     )
-    # Rows that are recomputed lose this mark.
-    marked = categories.by_month(sales).withColumn("category_name", F.lit("kept"))
-    lake.analytics.publish(marked, CATEGORY_TABLE)
     store = incremental.open_store(spark, lake, sales["order_header"])
 
-    def refreshed_after(order_id, day, date):
+    def redate(order_id, day, date):
         store.merge(extracts(spark, change(order_id, day, day, date=date)))
-        table = incremental.refresh_category_table(store, sales, lake)
-        return {row.month: (row.category_name, row.total_revenue) for row in table.collect()}
 
-    moved = {None: ("kept", 30), 1: ("kept", 10), 3: ("Boats", 20)}
-    assert refreshed_after(2, "2015-01-02", "2014-03-01") == moved
-    assert refreshed_after(2, "2015-01-02", "2014-03-01") == moved
-    assert refreshed_after(1, "2015-01-03", "2013-01-31") == moved
-    assert refreshed_after(4, "2015-01-04", None) == moved | {None: ("Boats", 70)}
+    def refreshed():
+        incremental.refresh_category_table(store, sales, lake)
+        return {row.month: row[3:] for row in lake.analytics.read(spark, CATEGORY_TABLE).collect()}
+
+    assert refreshed() == {1: (20, 2, 20.0, 2), None: (30, 1, 30.0, 3)}
+    redate(2, "2015-01-02", "2014-02-01")
+    redate(2, "2015-01-03", "2014-03-01")
+    redate(4, "2015-01-04", None)
+    moved = {1: (None, 1, None, None), 3: (20, 1, 20.0, 2), None: (0, 2, 0.0, 0)}
+    assert refreshed() == moved
+    assert refreshed() == moved
+    redate(1, "2015-01-05", "2014-03-31")
+    assert refreshed() == {3: (20, 2, 20.0, 2), None: (0, 2, 0.0, 0)}
+
+
+def test_a_refresh_needs_no_lines_of_orders_that_stay_in_their_month(spark, lake, store):
+    sales = tables(spark, order_detail=lines((1, 7, 10)), **catalogue(Boats=[7]))
+    before = incremental.refresh_category_table(store, sales, lake).collect()
+    store.merge(extracts(spark, change(1, "2015-02-01", "2015-02-01", total=11)))
+    after = incremental.refresh_category_table(store, tables(spark), lake).collect()
+    assert after == before != []
