@@ -67,6 +67,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _query_list() -> str:
+    return "\n".join(
+        f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()
+    )
+
+
 def _command(name: str, arguments: dict[str, dict[str, Any]] | None = None) -> Callable:
     def register(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         COMMANDS[name] = Command(run, arguments or {})
@@ -288,7 +294,7 @@ def _stream_lines(
 @_command(
     "query",
     {
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": _query_list()},
         "--folder": {"help": "Parquet tables to read instead of the raw zone"},
     },
 )

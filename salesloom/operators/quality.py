@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType
 
 from salesloom.functions.amounts import sum_or_zero
+from salesloom.functions.id_blocks import block_of, distinct_in_block
 from salesloom.functions.sql_text import identifier, literal
 from salesloom.operators.lookups import fits_broadcast
 from salesloom.operators.sets import union_all
@@ -81,20 +82,17 @@ def profile(frames: Mapping[str, DataFrame]) -> DataFrame:
         value = f"CAST({identifier(field.name)} AS {kind.simpleString()})"
         cells[kind][table].append(f"{number}, {value}")
 
-    tallies = union_all(
-        union_all(
+    tallies = []
+    for of_one_type in cells.values():
+        stacked = union_all(
             frames[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
             for table, pairs in of_one_type.items()
         )
-        .groupBy("number", "value")
-        .count()
-        .selectExpr("number", "count", "value IS NULL AS is_null")
-        for of_one_type in cells.values()
-    )
-    counts = tallies.groupBy("number").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
-        F.expr("count_if(NOT is_null) AS distinct_count"),
+        tallies.append(_tally_values(stacked))
+    counts = (
+        union_all(tallies)
+        .groupBy("number")
+        .agg(*[F.sum(name).alias(name) for name in ("row_count", "null_count", "distinct_count")])
     )
     listed = ", ".join(
         f"struct({number}, {literal(table)}, {literal(field.name)})"
@@ -122,20 +120,13 @@ def completeness(frames: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows less its distinct rows, exactly, without shuffling whole tables.
 
-    Tables begin with an id and end with a time stamp, and rows can only be equal if those are.
-    So only a hash of these two columns is shuffled at first. A table in which no hash repeats is
-    not read again. Otherwise the rows with a repeated hash are compared in full, or all rows if
-    those hashes are too many to broadcast.
+    Tables begin with an id, and rows can only be equal if their ids are. So the blocks of ids in
+    which one repeats are found first. A table without any is not read again. Otherwise the rows of
+    those blocks are compared in full, or all rows if the blocks are too many to broadcast.
     """
-    hashed = {
-        name: frame.withColumn("_hash", F.xxhash64(frame[0], frame[len(frame.columns) - 1]))
-        for name, frame in frames.items()
-    }
+    blocked = {name: _with_id_block(frame) for name, frame in frames.items()}
     suspects = materialize(
-        union_all(
-            _labelled(frame.groupBy("_hash").count().filter("count > 1").select("_hash"), name)
-            for name, frame in hashed.items()
-        )
+        union_all(_labelled(_blocks_with_repeats(rows), name) for name, rows in blocked.items())
     )
     suspected = {row.table_name for row in suspects.select("table_name").distinct().collect()}
 
@@ -145,7 +136,7 @@ def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
         if not fits_broadcast(suspects):
             return frames[name]
         own_suspects = F.broadcast(suspects).filter(F.col("table_name") == name)
-        return hashed[name].join(own_suspects, "_hash", "left_semi")
+        return blocked[name].join(own_suspects, "_block", "left_semi")
 
     return union_all(
         _labelled(_surplus(rows_to_compare(name), frame.columns), name)
@@ -241,6 +232,32 @@ def _as_findings(result: DataFrame, check: str, count: str, column: str | None =
     )
 
 
+def _tally_values(cells: DataFrame) -> DataFrame:
+    """Count cells in groups that share no value, so that even the distinct counts add up."""
+    if cells.schema["value"].dataType == LongType():
+        group, distinct = block_of("value"), distinct_in_block("value")
+    else:
+        group, distinct = F.col("value"), F.least(F.count("value"), F.lit(1))
+    tallies = cells.groupBy("number", group.alias("group")).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count("value")).alias("null_count"),
+        distinct.alias("distinct_count"),
+    )
+    return tallies.drop("group")
+
+
+def _with_id_block(frame: DataFrame) -> DataFrame:
+    """Add an integer `_id` that equal rows share, taken from the first column, and its `_block`."""
+    is_integer = isinstance(frame.schema[0].dataType, IntegralType)
+    row_id = F.coalesce(frame[0].cast("long"), F.lit(0)) if is_integer else F.xxhash64(frame[0])
+    return frame.withColumn("_id", row_id).withColumn("_block", block_of("_id"))
+
+
+def _blocks_with_repeats(rows: DataFrame) -> DataFrame:
+    repeats = F.count("*") - distinct_in_block("_id")
+    return rows.groupBy("_block").agg(repeats.alias("repeats")).filter("repeats > 0")
+
+
 def _completeness(frame: DataFrame) -> DataFrame:
     checks = [("empty", WHOLE_TABLE, "bigint(count(*) = 0)")]
     for column in frame.columns:
