@@ -42,6 +42,7 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 
 MARTS = {
+    "orders": marts.publish_orders,
     "sales-view": publish_sales_view,
     "dashboard-sales": marts.publish_dashboard_sales,
     "product-performance": marts.publish_product_performance,

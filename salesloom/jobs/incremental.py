@@ -28,7 +28,7 @@ ORDER_STORE = "current_orders"
 def open_store(spark: SparkSession, lake: Lake, full_load: DataFrame) -> OrderStore:
     """The lake's stored order table. Unless it grew from this `full_load`, it starts over from it.
 
-    Starting over also forgets which extracts were applied. Applying them again is harmless.
+    Extracts that were applied before stay marked as applied, since a later full load includes them.
     """
     store = OrderStore(spark, lake.raw.path(ORDER_STORE))
     if not _grew_from(store, full_load):
@@ -80,8 +80,9 @@ def stage_extracts(
     """All of `load_extracts` except for publishing the result."""
     applied = store.require_latest().notes.get("last_extract")
     if applied:
+        # The last extract is read again, in case only some of its files had landed.
         since = wall_clock(datetime.fromisoformat(applied))
-        extracts = extracts.filter(F.col("extracted_at") > since)
+        extracts = extracts.filter(F.col("extracted_at") >= since)
     if before:
         extracts = extracts.filter(F.col("extracted_at") < wall_clock(before))
     newest = extracts.agg(F.max("extracted_at").cast("string")).first()[0]

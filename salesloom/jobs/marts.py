@@ -8,6 +8,12 @@ from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
 
 
+@step("Current orders")
+def publish_orders(tables: SalesTables, lake: Lake) -> DataFrame:
+    """The orders as one plain Parquet table, for tools that cannot follow incremental loads."""
+    return lake.processed.publish(tables["order_header"], "orders")
+
+
 @step("Dashboard mart")
 def publish_dashboard_sales(tables: SalesTables, lake: Lake) -> DataFrame:
     """Sales by year, category and customer, partitioned by year for the dashboard's filter."""

@@ -23,7 +23,7 @@ def bought_together(
 
     Only orders of up to about `max_paired_lines` lines are expanded into product pairs, which keeps
     the pairs per line bounded. Bulk orders count in full too, but through `_with_bulk_orders`,
-    which does not pair up their products. The result is the same for any limit.
+    which pairs up whole families of products. The result is the same for any limit.
     """
     ordinary, bulk = split_hot_keys(_items(lines), "sales_order_id", max_paired_lines)
     baskets = _baskets(ordinary)

@@ -1,21 +1,18 @@
 """K-means clusters of customers with similar recency, frequency and spend.
 
-Every k-means iteration is a pass over its input, and good clusters need several restarts. So
-customers are first pooled in the cells of a fine grid, whose number does not grow with theirs,
-and the models are fitted on the weighted cells. Each customer is then assigned by their own point.
+Every round of k-means is a pass over the customers, and only many restarts guard against a poor
+local optimum. So the restarts run on a small grid summary, and the best of them starts the rounds
+over all customers, which then soon settle. MLlib's k-means cannot be given such a start.
 """
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import ratio
-from salesloom.scratch import materialize
-from salesloom.session import map_concurrently
+from salesloom.operators.starting_centres import best_centres
 
 # Logarithms keep a few very large buyers from claiming the clusters for themselves.
 AXES = {
@@ -24,42 +21,42 @@ AXES = {
     "monetary_axis": "log1p(greatest(monetary, 0))",
 }
 
-CELL_WIDTH = 0.1
-MIN_CELLS = 200
-# A fit ends once no centre moves further than this, which is well within a cell.
-SETTLED = CELL_WIDTH / 5
-_FINEST_CELL_WIDTH = 1e-12
+# The summary uses the finest of these grids on which customers occupy no more than MAX_CELLS.
+CELL_WIDTHS = [2.0**power for power in (-40, -20, -12, *range(-8, 1), 4, 20)]
+MAX_CELLS = 1_000
 
+# Rounds end once no centre moves further than this along any axis.
+SETTLED = 0.01
+MAX_ROUNDS = 30
 
-def clusters(measures: DataFrame, k: int = 5, seed: int = 1, restarts: int = 4) -> DataFrame:
-    """Add to `rfm.measures` a `cluster` from 0 to k - 1, from the best of `restarts` fits."""
+# For each number of clusters, one row of coordinates per cluster.
+Centres = dict[int, np.ndarray]
+
+
+def clusters(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+    """Add to `rfm.measures` a `cluster` from 0 to k - 1."""
     points = _points(measures)
-    labelled = _label(points, [k], seed, restarts)
-    return labelled.select(*measures.columns, F.col(f"cluster_of_{k}").alias("cluster"))
+    centres = _settle(points, _starts(points, [k], seed)[k])
+    return points.selectExpr(*measures.columns, f"{_nearest(centres)} AS cluster")
 
 
 def compare_cluster_counts(
-    measures: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 1, restarts: int = 2
+    measures: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 1
 ) -> DataFrame:
     """For each number of clusters, the share of the customers' spread left within clusters.
 
-    The share falls as k rises; where it stops falling much is a good number of segments.
+    The share falls as k rises; where it stops falling much is a good number of segments. One round
+    from the starting centres is enough to tell, and serves all counts in the same pass.
     """
-    labels = ", ".join(f"{k}, cluster_of_{k}" for k in counts)
-    per_cluster = (
-        _label(_points(measures), counts, seed, restarts)
-        .selectExpr(*AXES, f"stack({len(counts)}, {labels}) AS (k, cluster)")
-        .groupBy("k", "cluster")
+    points = _points(measures)
+    shares = (
+        _round(points, _starts(points, counts, seed))
+        .groupBy("k")
         .agg(
-            F.count("*").alias("customers"),
-            (F.count("*") * sum(F.var_pop(axis) for axis in AXES)).alias("within"),
-            F.sum(sum(F.col(axis) * F.col(axis) for axis in AXES)).alias("overall"),
+            F.sum("customers").alias("customers"),
+            ratio(F.sum("within"), F.sum("overall")).alias("unexplained_share"),
         )
     )
-    shares = per_cluster.groupBy("k").agg(
-        F.sum("customers").alias("customers"),
-        ratio(F.sum("within"), F.sum("overall")).alias("unexplained_share"),
-    )
     every_count = measures.sparkSession.tvf.explode(F.lit(list(counts))).toDF("k")
     return every_count.join(shares, "k", "left").fillna(0)
 
@@ -78,48 +75,63 @@ def _points(measures: DataFrame) -> DataFrame:
     )
 
 
-def _label(points: DataFrame, counts: Sequence[int], seed: int, restarts: int) -> DataFrame:
-    """Add a column `cluster_of_<k>` for each k in `counts`."""
-    cells, occupied = _cells(points)
-    if occupied < 2:
-        return points.withColumns({f"cluster_of_{k}": F.lit(0) for k in counts})
-
-    def fit(attempt: tuple[int, int]) -> KMeansModel:
-        k, restart = attempt
-        kmeans = KMeans(k=k, seed=seed + restart, weightCol="customers", maxIter=60, tol=SETTLED)
-        if occupied <= k:
-            # Every step of the seeding takes at least one more cell, so each gets its own centre.
-            kmeans.setInitSteps(k)
-        return kmeans.setPredictionCol(f"cluster_of_{k}").fit(cells)
-
-    models = map_concurrently(points.sparkSession, fit, product(counts, range(restarts)))
-    labelled = _with_features(points)
-    for k in counts:
-        attempts = [models[k, restart] for restart in range(restarts)]
-        labelled = min(attempts, key=lambda model: model.summary.trainingCost).transform(labelled)
-    return labelled
-
-
-def _cells(points: DataFrame, width: float = CELL_WIDTH) -> tuple[DataFrame, int]:
-    """The mean point and head count of each occupied grid cell, and the number of such cells.
-
-    Where different customers crowd into too few cells to tell clusters apart, the grid is refined.
-    """
-    cells = materialize(
-        points.groupBy([F.floor(F.col(axis) / width) for axis in AXES])
+def _starts(points: DataFrame, counts: Sequence[int], seed: int) -> Centres:
+    """Starting centres, from the mean point and head count of each occupied grid cell."""
+    if min(counts) < 1:
+        raise ValueError("There must be at least one cluster")
+    cells = points.groupBy(F.expr(_cell(_cell_width(points)))).agg(
+        F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("customers")
+    )
+    summary = sorted(cells.collect())
+    if not summary:
+        return dict.fromkeys(counts, np.zeros((1, len(AXES))))
+    _, means, weights = map(np.array, zip(*summary, strict=True))
+    return {k: best_centres(means, weights, k, seed) for k in counts}
+
+
+def _cell_width(points: DataFrame) -> float:
+    occupied = points.selectExpr(
+        *[f"hll_sketch_estimate(hll_sketch_agg(xxhash64({_cell(w)})))" for w in CELL_WIDTHS]
+    ).first()
+    return min(w for w, cells in zip(CELL_WIDTHS, occupied, strict=True) if cells <= MAX_CELLS)
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its customers, until none moves any more."""
+    for _ in range(MAX_ROUNDS):
+        found = sorted(_round(points, {len(centres): centres}).select("cluster", "mean").collect())
+        if not found:
+            break
+        before = centres[[row.cluster for row in found]]
+        centres = np.array([row.mean for row in found])
+        if abs(centres - before).max() <= SETTLED:
+            break
+    return centres
+
+
+def _round(points: DataFrame, centres: Centres) -> DataFrame:
+    """Assign every customer to the nearest centre, and describe the clusters that result."""
+    assignments = ", ".join(f"{k}, {_nearest(rows)}" for k, rows in centres.items())
+    return (
+        points.selectExpr(*AXES, f"stack({len(centres)}, {assignments}) AS (k, cluster)")
+        .groupBy("k", "cluster")
         .agg(
-            *[F.avg(axis).alias(axis) for axis in AXES],
             F.count("*").alias("customers"),
-            F.greatest(*[F.max(axis) - F.min(axis) for axis in AXES]).alias("extent"),
+            F.array(*map(F.avg, AXES)).alias("mean"),
+            (F.count("*") * sum(map(F.var_pop, AXES))).alias("within"),
+            F.sum(sum(F.col(axis) * F.col(axis) for axis in AXES)).alias("overall"),
         )
-        .select(*AXES, "customers", "extent")
-        .orderBy(*AXES)
     )
-    occupied, extent = cells.agg(F.count("*"), F.max("extent")).first()
-    if extent and occupied < MIN_CELLS and width > _FINEST_CELL_WIDTH:
-        return _cells(points, width / 20)
-    return _with_features(cells), occupied
 
 
-def _with_features(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array(*AXES)))
+def _cell(width: float) -> str:
+    return "struct(" + ", ".join(f"floor({axis} / {width!r}D)" for axis in AXES) + ")"
+
+
+def _nearest(centres: np.ndarray) -> str:
+    """SQL for the number of the centre that is nearest to a point."""
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre, strict=True))
+        for centre in centres.tolist()
+    )
+    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"

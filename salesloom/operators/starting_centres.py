@@ -1,0 +1,40 @@
+"""Choosing where k-means starts, by trying it many times on a few weighted points."""
+
+import numpy as np
+
+RESTARTS = 25
+_MAX_STEPS = 100
+
+
+def best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The `k` centres of the tightest attempt, or the distinct points if there are no more."""
+    if len(distinct := np.unique(points, axis=0)) <= k:
+        return distinct
+    rng = np.random.default_rng(seed)
+    draws = [_draw(points, weights, k, rng) for _ in range(RESTARTS)]
+    attempts = [_improve(points, weights, centres) for centres in draws]
+    return min(attempts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+
+
+def _draw(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Draw centres as in k-means++: the further from those drawn so far, the likelier."""
+    chosen, odds = [], weights
+    for _ in range(k):
+        chosen.append(rng.choice(len(points), p=odds / odds.sum()))
+        odds = weights * _distances(points, points[chosen]).min(axis=1)
+    return points[chosen]
+
+
+def _improve(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        nearest = _distances(points, centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, with a row per point and a column per centre."""
+    return sum(np.subtract.outer(p, c) ** 2 for p, c in zip(points.T, centres.T, strict=True))

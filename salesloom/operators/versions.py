@@ -66,9 +66,15 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     return _add_up(_contributions(orders, sign=1))
 
 
+def corrections(changes: DataFrame) -> DataFrame:
+    """What each of the `winning_changes` adds to its month, and takes from the one it replaces."""
+    replaced = changes.filter(F.isnotnull("replaced")).select(KEY, "replaced.*")
+    return _contributions(changes, sign=1).unionByName(_contributions(replaced, sign=-1))
+
+
 def corrected_monthly_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply `winning_changes` to monthly totals: withdraw what they replace and add them."""
-    return _add_up(totals.unionByName(_corrections(changes).drop(KEY)))
+    return _add_up(totals.unionByName(corrections(changes).drop(KEY)))
 
 
 def month_moves(changes: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def month_moves(changes: DataFrame) -> DataFrame:
     came from, with -1. Months in between cancel out, so there are at most two.
     """
     return (
-        _corrections(changes)
+        corrections(changes)
         .groupBy(KEY, "year", "month")
         .agg(F.sum("order_count").alias("sign"))
         .filter("sign != 0")
@@ -150,11 +156,6 @@ def _pooled(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return as_full_load(orders).unionByName(changes.select(*orders.columns, "extracted_at"))
 
 
-def _corrections(changes: DataFrame) -> DataFrame:
-    replaced = changes.filter(F.isnotnull("replaced")).select(KEY, "replaced.*")
-    return _contributions(changes, sign=1).unionByName(_contributions(replaced, sign=-1))
-
-
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     return orders.selectExpr(
         KEY,

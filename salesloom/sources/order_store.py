@@ -52,7 +52,8 @@ class OrderStore(VersionedTable):
         rows = self.scan(full_load.schema, folder).count()
         counts = {"rows": rows, "inserted": rows, "updated": 0}
         layout = {"full_load": after.number + 1 if after else 0, "patches": [], "patch_rows": 0}
-        return self.commit(folder, full_load.schema, after, **counts, **layout, **notes)
+        progress = after.notes if after else {}
+        return self.commit(folder, full_load.schema, after, **(progress | counts | layout | notes))
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.require_latest()

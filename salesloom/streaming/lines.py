@@ -17,9 +17,9 @@ _KEY = "sales_order_id"
 class CategorySales(StreamJob):
     """Keeps the monthly category table current as lines arrive for static orders and products.
 
-    Each batch is joined and summarized as a batch query, where adaptive execution can split a
-    huge order; in a stateful streaming query it could not. The summaries are added to the
-    published ones, which note the last batch that they include.
+    Each batch is joined and summarized as a batch query, which can set a huge order apart and skip
+    most of the order table; a stateful streaming query could do neither. The summaries are added
+    to the published ones, which note the last batch that they include.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lines: Landing, tables: SalesTables):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesloom.operators import clustering, repeat_purchase, rfm
 from salesloom.operators.orders import placed_before
+from salesloom.operators.starting_centres import best_centres
 from salesloom.plans import segments
 from salesloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -85,6 +86,22 @@ def test_few_distinct_points_each_get_a_cluster(spark, totals):
     assert len({(row.cluster, row.monetary) for row in rows}) == len(set(totals))
 
 
+def test_the_grid_summary_stays_small_however_many_customers_there_are(spark, monkeypatch):
+    sizes = []
+
+    def recording(points, weights, k, seed):
+        sizes.append((len(points), weights.sum()))
+        return best_centres(points, weights, k, seed)
+
+    monkeypatch.setattr(clustering, "best_centres", recording)
+    measures = spark.range(200_000).selectExpr(
+        "id % 997 AS recency", "id % 89 AS frequency", "id AS monetary"
+    )
+    clustering.compare_cluster_counts(measures, [2])
+    ((cells, customers),) = sizes
+    assert customers == 200_000 and 100 < cells < 1.1 * clustering.MAX_CELLS
+
+
 def test_constant_measures_add_no_spread(spark):
     measures = spark.range(400, numPartitions=7).selectExpr(
         "id AS customer_id",

@@ -98,6 +98,14 @@ def test_runs_resume_from_their_recorded_progress(spark, store):
     assert (idle.notes["updated"], idle.notes["last_extract"]) == (0, "2015-01-20 00:00:00")
 
 
+def test_an_extract_that_lands_in_parts_is_loaded_whole(spark, store):
+    parts = [change(n, "2015-01-02", "2015-01-03", total=n) for n in (3, 4)]
+    incremental.load_extracts(store, extracts(spark, parts[0]), "first")
+    second = incremental.load_extracts(store, extracts(spark, *parts), "second")
+    assert totals(store) == {1: 10, 2: 20, 3: 3, 4: 4}
+    assert (second.notes["inserted"], second.notes["updated"]) == (1, 0)
+
+
 def test_a_new_snapshot_supersedes_the_stored_orders(spark, lake):
     def snapshot(*order_ids):
         rows = frame(spark, "order_header", [order(n, f"2013-0{n}-01") for n in order_ids])

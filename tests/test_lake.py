@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from salesloom.jobs import layout
@@ -67,6 +68,17 @@ def test_verification_notices_altered_values(spark, lake, odd_dir, damaged_stora
         publish_sales_view(tables, lake)
 
 
+def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, lake):
+    @F.udf("long")
+    def dies_once(number):
+        if number == 2_999 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+        return number
+
+    numbers = spark.range(3_000, numPartitions=2).select(dies_once("id").alias("id"))
+    assert_same_rows(lake.raw.publish_verified(numbers, "numbers"), spark.range(3_000))
+
+
 def test_the_sales_view_is_verified_over_any_number_of_years(spark, lake):
     years = range(1900, 1901 + MAX_OBSERVED_YEARS)
     sales = rows.tables(

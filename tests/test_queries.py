@@ -17,6 +17,7 @@ from salesloom.plans import (
     orders,
     products,
     quality,
+    reconciliation,
     revenue,
     segments,
     streams,
@@ -84,6 +85,9 @@ STATEMENTS = {
     quality.dq_orphans: quality.ORPHAN_COUNTS_SQL,
     quality.dq_order_total_mismatch: quality.ORDER_TOTAL_MISMATCHES_SQL,
     quality.dq_report: quality.QUALITY_REPORT_SQL,
+    reconciliation.revenue_bridge: reconciliation.REVENUE_BRIDGE_SQL,
+    reconciliation.restated_months: reconciliation.RESTATED_MONTHS_SQL,
+    reconciliation.double_entered_lines: reconciliation.DOUBLE_ENTERED_LINES_SQL,
     revenue.sales_by_year: revenue.SALES_BY_YEAR_SQL,
     revenue.sales_by_year_basic: revenue.SALES_BY_YEAR_BASIC_SQL,
     revenue.summary_metrics: revenue.SUMMARY_METRICS_SQL,
