@@ -37,7 +37,7 @@ def clusters(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Add to `rfm.measures` a `cluster` from 0 to k - 1."""
     points = _points(measures)
     centres = _settle(points, _starts(points, [k], seed)[k])
-    return points.selectExpr(*measures.columns, f"{_nearest(centres)} AS cluster")
+    return _assigned(points, {k: centres}).select(*measures.columns, "cluster")
 
 
 def compare_cluster_counts(
@@ -90,10 +90,13 @@ def _starts(points: DataFrame, counts: Sequence[int], seed: int) -> Centres:
 
 
 def _cell_width(points: DataFrame) -> float:
-    occupied = points.selectExpr(
-        *[f"hll_sketch_estimate(hll_sketch_agg(xxhash64({_cell(w)})))" for w in CELL_WIDTHS]
-    ).first()
-    return min(w for w, cells in zip(CELL_WIDTHS, occupied, strict=True) if cells <= MAX_CELLS)
+    grids = ", ".join(f"{width!r}D, xxhash64({_cell(width)})" for width in CELL_WIDTHS)
+    occupied = (
+        points.selectExpr(f"stack({len(CELL_WIDTHS)}, {grids}) AS (width, cell)")
+        .groupBy("width")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell")))
+    )
+    return min((width for width, cells in occupied.collect() if cells <= MAX_CELLS), default=1.0)
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -111,9 +114,8 @@ def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 def _round(points: DataFrame, centres: Centres) -> DataFrame:
     """Assign every customer to the nearest centre, and describe the clusters that result."""
-    assignments = ", ".join(f"{k}, {_nearest(rows)}" for k, rows in centres.items())
     return (
-        points.selectExpr(*AXES, f"stack({len(centres)}, {assignments}) AS (k, cluster)")
+        _assigned(points, centres)
         .groupBy("k", "cluster")
         .agg(
             F.count("*").alias("customers"),
@@ -124,14 +126,28 @@ def _round(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _cell(width: float) -> str:
-    return "struct(" + ", ".join(f"floor({axis} / {width!r}D)" for axis in AXES) + ")"
-
+def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
+    """Each point once for every `k`, with the number of the nearest centre as its `cluster`.
 
-def _nearest(centres: np.ndarray) -> str:
-    """SQL for the number of the centre that is nearest to a point."""
+    Centres arrive as columns, shorter sets padded with repeats. One short expression then serves
+    all sets; one for each would generate more code than the JVM compiles.
+    """
+    widest = max(map(len, centres.values()))
+    sets = ", ".join(
+        f"struct({k}, {', '.join(f'{at}D' for at in np.resize(rows, widest * len(AXES)))})"
+        for k, rows in centres.items()
+    )
+    coordinates = ", ".join(f"{axis}_{n}" for n in range(widest) for axis in AXES)
     distances = ", ".join(
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre, strict=True))
-        for centre in centres.tolist()
+        " + ".join(f"({axis} - {axis}_{n}) * ({axis} - {axis}_{n})" for axis in AXES)
+        for n in range(widest)
     )
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    return (
+        points.selectExpr("*", f"inline(array({sets})) AS (k, {coordinates})")
+        .withColumn("distances", F.expr(f"array({distances})"))
+        .withColumn("cluster", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
+    )
+
+
+def _cell(width: float) -> str:
+    return "struct(" + ", ".join(f"floor({axis} / {width!r}D)" for axis in AXES) + ")"
