@@ -15,7 +15,7 @@ from salesloom.operators import categories, line_sums, products, revenue
 from salesloom.operators.sets import union_all
 from salesloom.schemas import LINE_AMOUNT, SALES_VIEW_TABLES
 from salesloom.scratch import materialize
-from salesloom.session import map_concurrently
+from salesloom.session import map_concurrently, run_concurrently
 from salesloom.settings import Settings
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
@@ -41,30 +41,35 @@ def run_etl(
 ) -> dict[str, DataFrame]:
     """Publish the three analytics tables and return scans of them.
 
-    The configured source is read unless `tables` are given. Findings of the check only warn. Each
-    table is replaced whole, so after a stop the job is simply run again.
+    The configured source is read unless `tables` are given. Findings of the check only warn, so it
+    runs beside the transformation; nothing is published until both have succeeded. Each table is
+    replaced whole, so after a stop the job is simply run again.
     """
     tables = tables or open_sources(spark, settings)
-    warn_of_gaps(tables.pick(settings.tables))
-    return publish_analytics(tables, settings.lake)
+    _, results = run_concurrently(
+        spark, lambda: warn_of_gaps(tables.pick(settings.tables)), lambda: transform(tables)
+    )
+    return load(spark, results, settings.lake)
 
 
-def publish_analytics(tables: SalesTables, lake: Lake) -> dict[str, DataFrame]:
-    """Compute, write and verify the analytics tables.
+def transform(tables: SalesTables) -> dict[str, DataFrame]:
+    """The analytics tables by name.
 
     The one large join, of lines with orders, runs once. What is kept of it for both of its
     readers is a summary per product and month rather than the joined rows.
     """
     product_months = materialize(line_sums.per_product(tables, "year", "month"))
-    results = {
+    return {
         YEAR_TABLE: revenue.yearly_overview(tables["order_header"]),
         PRODUCT_TABLE: products.best_sellers(product_months, tables),
         CATEGORY_TABLE: categories.monthly_report(categories.monthly_sums(product_months, tables)),
     }
+
+
+def load(spark: SparkSession, results: Mapping[str, DataFrame], lake: Lake) -> dict[str, DataFrame]:
+    """Write tables to the analytics zone, verify them, and return scans of them."""
     return map_concurrently(
-        product_months.sparkSession,
-        lambda name: lake.analytics.publish_verified(results[name], name),
-        results,
+        spark, lambda name: lake.analytics.publish_verified(results[name], name), results
     )
 
 

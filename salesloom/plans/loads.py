@@ -46,7 +46,7 @@ ANALYTICS_TOTALS_SQL = " UNION ALL ".join(
 def sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the analytics tables and run the reports; return the summary page's table cells."""
     lake = Lake.scratch(spark)
-    etl.publish_analytics(SalesTables.in_folder(spark, data_dir), lake)
+    etl.load(spark, etl.transform(SalesTables.in_folder(spark, data_dir)), lake)
     return reports.run_reports(spark, lake).cells()
 
 

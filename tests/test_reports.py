@@ -71,7 +71,7 @@ def test_exports_are_single_ordered_files_and_the_page_is_escaped(spark, lake):
         order_detail=lines(*[(1, product, product) for product in range(60)]),
         **catalogue(**{"<R&D>": range(60)}),
     )
-    etl.publish_analytics(sales, lake)
+    etl.load(spark, etl.transform(sales), lake)
     page = Path(reports.run_reports(spark, lake).page_path).read_text()
 
     (as_csv,) = Path(lake.reports.root).glob("top_products_*.csv/part-*")
