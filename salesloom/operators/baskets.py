@@ -14,6 +14,7 @@ from salesloom.session import run_concurrently, shuffle_partitions
 
 MAX_PAIRED_LINES = 500
 _SALTS = 32
+_FAMILIES_PER_FINGERPRINT = 16
 
 
 def bought_together(
@@ -133,17 +134,12 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
 def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFrame:
     """Add the bulk orders to the counts of all pairs that could be among a product's leading ones.
 
-    Products that are on exactly the same bulk orders form a family, and bulk orders are counted
-    between families: an order of the whole catalogue is one family and one pair. A partner that
-    shares no ordinary order with a product can only lead by its bulk count, so beside the existing
-    pairs it is enough to consider each family's best few partners by that count.
+    The products of a family are on exactly the same bulk orders, so these are counted between
+    families: an order of the whole catalogue makes for a handful. A partner that shares no ordinary
+    order with a product can only lead by its bulk count, so beside the existing pairs it is enough
+    to consider each family's best few partners by that count.
     """
-    # A 128-bit fingerprint of the set of orders names the family without collecting that set.
-    fingerprint = F.expr(
-        "named_struct('high', bit_xor(xxhash64(1, sales_order_id)),"
-        " 'low', bit_xor(xxhash64(2, sales_order_id)))"
-    )
-    families = materialize(bulk.groupBy("product_id").agg(fingerprint.alias("family")))
+    families = broadcast_if_small(materialize(_families(bulk)))
     other_families = families.toDF("other_product_id", "other_family")
     family_pairs = materialize(_family_pair_counts(bulk.join(families, "product_id")))
 
@@ -156,18 +152,37 @@ def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataF
         .filter("product_id != other_product_id")
         .selectExpr("product_id", "other_product_id", "0L AS shared_orders")
     )
-    bulk_counts = family_pairs.withColumnRenamed("shared_orders", "in_bulk")
+    bulk_counts = broadcast_if_small(family_pairs).withColumnRenamed("shared_orders", "in_bulk")
     return (
         pairs.unionByName(bulk_only)
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("shared_orders").alias("ordinary"))
         .join(families, "product_id", "left")
         .join(other_families, "other_product_id", "left")
+        # A product on no bulk order is its own family; null would be a hot key.
+        .withColumn("family", F.coalesce("family", "product_id"))
+        .withColumn("other_family", F.coalesce("other_family", "other_product_id"))
         .join(bulk_counts, ["family", "other_family"], "left")
         .selectExpr("product_id", "other_product_id", "ordinary + nvl(in_bulk, 0) AS shared_orders")
     )
 
 
+def _families(bulk: DataFrame) -> DataFrame:
+    """Each product with its `family`, named after the smallest product id in it.
+
+    A 128-bit fingerprint stands for a product's set of orders, which is never collected. Products
+    with the same one are spread over a few families, so that none becomes a hot key.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "sales_order_id")) for half in (1, 2)]
+    branch = F.pmod(F.xxhash64("product_id"), F.lit(_FAMILIES_PER_FINGERPRINT))
+    family = F.min("product_id").over(Window.partitionBy("fingerprint", branch))
+    return (
+        bulk.groupBy("product_id")
+        .agg(F.array(halves).alias("fingerprint"))
+        .select("product_id", family.alias("family"))
+    )
+
+
 def _family_pair_counts(members: DataFrame) -> DataFrame:
     """Shared orders per pair of families. The join is salted, so no order falls to one task."""
     on_orders = members.select("sales_order_id", "family").distinct()
