@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, and Spark knows its true size when
     it decides whether to broadcast it. It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "intermediate")
+    folder = scratch_folder(frame.sparkSession, "intermediate")
+    table = _stored(frame, folder)
+    FilePath(frame.sparkSession, folder).remove_on_exit()
+    return table
+
+
+class Workspace:
+    """A new shared folder for large intermediate tables, removed when its `with` block ends.
+
+    A result that reads those tables must be written or materialized inside the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "workspace")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        FilePath(self._spark, self._folder).remove()
+
+    def new_folder(self) -> str:
+        return FilePath(self._spark, f"{self._folder}/{uuid.uuid4().hex}").uri
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like `materialize`, for the lifetime of the workspace."""
+        return _stored(frame, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    FilePath(spark, folder).remove_on_exit()
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,5 +63,9 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="salesloom-")

@@ -38,9 +38,12 @@ class FilePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -52,6 +55,10 @@ class FilePath:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
+    def remove(self) -> None:
+        """Remove a scratch path made by this application."""
+        self._system.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have a scratch path made by this application removed when the application ends."""
         self._system.deleteOnExit(self._path)
