@@ -26,11 +26,18 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key in ascending order: the index of one of its rows, and their sum."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.add.reduceat(values[order], starts, axis=0, dtype=np.int64)
+def grouped_order(groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """An order that sorts rows by group and, roughly, by an unsigned 64-bit key within it.
+
+    Each row's index takes the place of its key's last bits, since a plain sort is several times
+    faster than `argsort`.
+    """
+    group_bits = np.uint64(int(groups.max(initial=1)).bit_length())
+    index_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = groups.astype(np.uint64) << (np.uint64(64) - group_bits) | keys >> group_bits
+    packed = packed & ~index_mask | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & index_mask).view(np.int64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

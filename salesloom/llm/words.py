@@ -1,7 +1,8 @@
 """The words of a batch of texts as integer codes, so that work is done once per distinct word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import Generic, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,11 @@ import xxhash
 from salesloom.llm.arrays import tally
 from salesloom.llm.workers import byte_strings
 
+Result = TypeVar("Result")
+
+_WORDS_AT_ONCE = 256
+_CACHED_WORD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Words:
@@ -51,3 +57,32 @@ class Words:
         """Text, code and count of the distinct words of every text, ordered by text and code."""
         pairs, counts = tally((self.owners << 32) | self.codes)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+    def respelled(self, spellings: pa.Array) -> Self:
+        """The same texts with a new spelling for each vocabulary entry; equal spellings merge."""
+        encoded = spellings.dictionary_encode()
+        return type(self)(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.offsets)
+
+
+class WordCache(Generic[Result]):
+    """Remembers a costly result for the first `capacity` words, among which are the frequent."""
+
+    def __init__(self, compute: Callable[[list[bytes]], list[Result]], capacity: int = 500_000):
+        self._compute, self._capacity = compute, capacity
+        self._known: dict[bytes, Result] = {}
+
+    def results(self, vocabulary: pa.Array) -> list[Result]:
+        """The result for each of some distinct words."""
+        words = byte_strings(vocabulary)
+        results = list(map(self._known.get, words))
+        missing = [place for place, result in enumerate(results) if result is None]
+        for start in range(0, len(missing), _WORDS_AT_ONCE):
+            places = missing[start : start + _WORDS_AT_ONCE]
+            new_words = [words[place] for place in places]
+            new_results = self._compute(new_words)
+            for place, result in zip(places, new_results, strict=True):
+                results[place] = result
+            if len(self._known) < self._capacity:
+                pairs = zip(new_words, new_results, strict=True)
+                self._known.update(pair for pair in pairs if len(pair[0]) <= _CACHED_WORD_BYTES)
+        return results
