@@ -1,10 +1,22 @@
 """Ready-made queries that apply each text operator to a whole table in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm import exact_dedup, licenses, top_k
+from salesloom.llm import (
+    exact_dedup,
+    language_model,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    top_k,
+    toxicity,
+)
 from salesloom.llm.license_templates import NAME_TEMPLATES
+from salesloom.scratch import Workspace, materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,6 +24,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_sentences",
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the most even mix of sources that takes three quarters of them."""
+    return mixing.even_schedule(read_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     rows = top_k.quantized(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 1024)
@@ -53,6 +83,33 @@ FROM normalized
 """
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0)
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return quality.score_quality(docs, model).withColumns(
+        {"kept": F.col("score") >= quality.MIN_SCORE, "held_out": held_out}
+    )
+
+
+def perplexities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1)
+    with Workspace(spark) as workspace:
+        model = language_model.train(docs.filter(~held_out), workspace.new_folder())
+        scores = materialize(language_model.score(docs, model))
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licenses, with the places where MIT, Apache or GPL is named."""
     scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
@@ -68,3 +125,36 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that an earlier one has, exactly or within two edits."""
+    return line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that steps of at most three bits lead to."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+        "kept",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 2,048 tokens, with a checksum of it."""
+    return packing.pack(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def _in_fold(fold: int) -> Column:
+    """Whether a document is in one of five folds of ids; one without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
