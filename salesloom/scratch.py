@@ -45,11 +45,11 @@ class Workspace:
         FilePath(self._spark, self._folder).remove()
 
     def new_folder(self) -> str:
-        return FilePath(self._spark, f"{self._folder}/{uuid.uuid4().hex}").uri
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Like `materialize`, for the lifetime of the workspace."""
-        return _stored(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return _stored(frame, self.new_folder())
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
