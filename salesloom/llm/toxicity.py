@@ -7,7 +7,7 @@ distinct word is measured only once. A text's score is calibrated from the margi
 
 import logging
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -25,7 +25,7 @@ from salesloom.llm.sentences import Sentences
 from salesloom.llm.string_kernel import Landmarks
 from salesloom.llm.verdicts import text_key
 from salesloom.llm.words import WordCache, Words
-from salesloom.llm.workers import Batches, ids_and_texts, map_batches, text_chunks
+from salesloom.llm.workers import Batches, ids_and_valid_texts, map_batches, text_chunks
 from salesloom.scratch import Workspace
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,9 @@ log = logging.getLogger(__name__)
 _WORDS_AT_ONCE = 256
 _SENTENCES_AT_ONCE = 256
 _SENTENCES_PER_CUE = 16
-_VARIANTS_PER_CUE = 8
+_VARIANTS_PER_CUE = 16
+# About the kernel of a word with itself after one insertion.
+_CONFUSABLE_KERNEL = 0.45
 _CALIBRATION_PENALTY = 1.0
 
 
@@ -65,14 +67,6 @@ class SentenceMachine:
         owners, codes, _ = sentences.frequencies()
         return np.bincount(owners, values[codes], len(sentences.lengths)) + self.linear.bias
 
-    def evidence(self, texts: Sentences) -> np.ndarray:
-        """Per text: its highest margin, and the logarithms of its toxic and of all sentences."""
-        margins, sizes = self.margins(texts.words), np.diff(texts.offsets)
-        highest = np.full(len(sizes), -1.0)
-        np.maximum.at(highest, texts.owners, margins)
-        toxic = np.bincount(texts.owners[margins > 0], minlength=len(sizes))
-        return np.column_stack([highest, np.log1p(toxic), np.log1p(sizes * (toxic > 0))])
-
     @cached_property
     def _word_values(self) -> WordCache[float]:
         def measure(words: list[bytes]) -> list[float]:
@@ -113,9 +107,15 @@ def fit_on_texts(texts: pa.Array, labels: np.ndarray, settings: TrainingSettings
         machine = SentenceMachine(Landmarks([]), LinearModel(np.zeros(0), -1.0))
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
         return ToxicityModel(machine, LinearModel(np.zeros(3), float(np.log(odds))))
-    machine = _fit_machine(sentences.words, labels[sentences.owners], cues, settings)
-    calibration = fit_logistic(machine.evidence(sentences), labels, _CALIBRATION_PENALTY)
-    return ToxicityModel(machine, calibration)
+    random = np.random.default_rng(settings.seed)
+    machine, distinctive = _fit_machine(sentences, labels, cues, settings, random)
+
+    # Disguised insults have narrower margins, so the calibration sees the texts that way too.
+    spellings = sentences.words.vocabulary.to_numpy(zero_copy_only=False)
+    spellings[distinctive] = [_with_insertion(cue, random) for cue in spellings[distinctive]]
+    versions = sentences.words, sentences.words.respelled(pa.array(spellings))
+    evidence = np.vstack([_evidence(sentences, machine.margins(words)) for words in versions])
+    return ToxicityModel(machine, fit_logistic(evidence, np.tile(labels, 2), _CALIBRATION_PENALTY))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,31 +126,37 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "doc_id long, score double, toxic_sentences long"
-    return map_batches(_valid_texts(docs), partial(_score_batches, shared), schema)
-
-
-def _valid_texts(docs: DataFrame) -> DataFrame:
-    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return map_batches(ids_and_valid_texts(docs), partial(_score_batches, shared), schema)
 
 
 def _score_batches(shared: Broadcast, batches: Batches) -> Batches:
     model: ToxicityModel = shared.value
     for chunk in text_chunks(batches):
-        evidence = model.machine.evidence(Sentences.of(chunk["text"]))
+        texts = Sentences.of(chunk["text"])
+        margins = model.machine.margins(texts.words)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "score": sigmoid(model.calibration.margins(evidence)),
-                "toxic_sentences": np.expm1(evidence[:, 1]).round().astype(np.int64),
+                "score": sigmoid(model.calibration.margins(_evidence(texts, margins))),
+                "toxic_sentences": np.bincount(texts.owners[margins > 0], minlength=len(chunk)),
             }
         )
 
 
+def _evidence(texts: Sentences, margins: np.ndarray) -> np.ndarray:
+    """Per text: its highest margin, and its positive margins in sum and per ten sentences."""
+    sizes = np.maximum(np.diff(texts.offsets), 1)
+    highest = np.full(len(sizes), -1.0)
+    np.maximum.at(highest, texts.owners, margins)
+    excess = np.bincount(texts.owners, np.maximum(margins, 0), len(sizes))
+    return np.column_stack([highest, np.log1p(excess), np.log1p(10 * excess / sizes)])
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, settings: TrainingSettings
 ) -> tuple[pa.Array, np.ndarray]:
     """Of each label, the texts with the smallest hashes, as far as its share of the bounds goes."""
-    texts = _valid_texts(docs).select("*", text_key())
+    texts = ids_and_valid_texts(docs).select("*", text_key())
     chosen: dict[int, int] = {}
     with Workspace(docs.sparkSession) as workspace:
         sizes = texts.select("doc_id", "text_key", F.octet_length("text").alias("bytes"))
@@ -174,35 +180,53 @@ def _training_sample(
 
 
 def _fit_machine(
-    sentences: Words, from_toxic_text: np.ndarray, cues: np.ndarray, settings: TrainingSettings
-) -> SentenceMachine:
-    """Fit on sentences with a cue against the clean sentences that come closest to one."""
-    random = np.random.default_rng(settings.seed)
+    texts: Sentences,
+    labels: np.ndarray,
+    cues: np.ndarray,
+    settings: TrainingSettings,
+    random: np.random.Generator,
+) -> tuple[SentenceMachine, np.ndarray]:
+    """Fit on sentences with a cue against the clean sentences that come closest to one.
+
+    Also returns the distinctive cues, which no clean word is close to. Only those are also taught
+    in disguise, since a disguise of any other may well be a clean word.
+    """
+    sentences, from_toxic_text = texts.words, labels[texts.owners] == 1
     vocabulary = sentences.vocabulary.to_numpy(zero_copy_only=False)
-    nearest = partial(np.max, axis=1)
-    likeness = np.concatenate(list(map(nearest, _kernels(Landmarks(vocabulary[cues]), vocabulary))))
     owners, codes, _ = sentences.frequencies()
-    is_toxic = from_toxic_text[owners] == 1
-
+    is_toxic = from_toxic_text[owners]
     clean_words, first_places = np.unique(codes[~is_toxic], return_index=True)
-    hardest = np.argsort(-likeness[clean_words], kind="stable")
+    is_cue = np.isin(clean_words, cues)
+    likeness = np.ones(len(clean_words))
+    likeness[~is_cue], nearest_clean = _closest(vocabulary[clean_words[~is_cue]], vocabulary[cues])
+    hardest = np.argsort(-likeness, kind="stable")
+    distinctive = cues[nearest_clean < _CONFUSABLE_KERNEL]
+
     hard = owners[~is_toxic][first_places[hardest[: settings.max_clean_sentences * 3 // 4]]]
-    ordinary = random.permutation(np.flatnonzero(from_toxic_text == 0))
+    ordinary = random.permutation(np.flatnonzero(~from_toxic_text))
     clean = np.union1d(hard, ordinary[: settings.max_clean_sentences // 4])
-    toxic = _first_holders(owners[is_toxic], codes[is_toxic], cues)
-
-    def words_of(sentence: int) -> set[str]:
-        start, end = sentences.offsets[sentence : sentence + 2]
-        return set(vocabulary[sentences.codes[start:end]])
-
-    variants = [{_with_insertion(cue, random)} for cue in list(vocabulary[cues]) * _VARIANTS_PER_CUE]
-    examples = [*map(words_of, clean), *map(words_of, toxic), *variants]
-    lookalikes = clean_words[hardest][~np.isin(clean_words[hardest], cues)]
+    examples = [
+        set(vocabulary[sentences.codes[slice(*sentences.offsets[number : number + 2])]])
+        for number in (*clean, *_first_holders(owners[is_toxic], codes[is_toxic], cues))
+    ]
+    for cue in np.repeat(vocabulary[distinctive], _VARIANTS_PER_CUE):
+        examples.append({_with_insertion(cue, random)})
+
+    lookalikes = clean_words[hardest[~is_cue[hardest]]]
     landmarks = Landmarks(vocabulary[np.concatenate([cues, lookalikes])[: settings.landmarks]])
     whitening = landmarks.whitening()
     features = _sentence_kernels(landmarks, examples) @ whitening
     svm = fit_svm(features, np.arange(len(examples)) >= len(clean), settings.penalty)
-    return SentenceMachine(landmarks, LinearModel(whitening @ svm.weights, svm.bias))
+    return SentenceMachine(landmarks, LinearModel(whitening @ svm.weights, svm.bias)), distinctive
+
+
+def _closest(words: Sequence[str], cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's highest kernel with any cue, and each cue's with any word."""
+    of_words, of_cues = [np.zeros(0)], np.zeros(len(cues))
+    for kernel in _kernels(Landmarks(cues), words):
+        of_words.append(kernel.max(axis=1))
+        of_cues = np.maximum(of_cues, kernel.max(axis=0))
+    return np.concatenate(of_words), of_cues
 
 
 def _first_holders(owners: np.ndarray, codes: np.ndarray, cues: np.ndarray) -> np.ndarray:
@@ -219,9 +243,9 @@ def _with_insertion(word: str, random: np.random.Generator) -> str:
     return word[:place] + random.choice(list(string.ascii_lowercase)) + word[place:]
 
 
-def _kernels(landmarks: Landmarks, words: Sequence[str]) -> map:
-    starts = range(0, len(words), _WORDS_AT_ONCE)
-    return map(landmarks.kernel, (words[start : start + _WORDS_AT_ONCE] for start in starts))
+def _kernels(landmarks: Landmarks, words: Sequence[str]) -> Iterator[np.ndarray]:
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        yield landmarks.kernel(words[start : start + _WORDS_AT_ONCE])
 
 
 def _sentence_kernels(landmarks: Landmarks, sentences: Sequence[set[str]]) -> np.ndarray:

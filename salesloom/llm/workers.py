@@ -54,6 +54,11 @@ def ids_and_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
+def ids_and_valid_texts(docs: DataFrame) -> DataFrame:
+    """`ids_and_texts`, with U+FFFD in place of any bytes that are not UTF-8."""
+    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def text_chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into parts with at most `max_bytes` of text, plus one text."""
     for batch in batches:
