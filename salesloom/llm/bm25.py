@@ -39,4 +39,5 @@ class Bm25Index:
         if len(terms) > query_terms:
             terms = terms[np.argsort(-self._doc_weights[own], kind="stable")[:query_terms]]
         postings = joined_ranges(self._posting_starts[terms], self._posting_sizes[terms])
-        return np.bincount(self._posting_docs[postings], self._posting_weights[postings], self._size)
+        docs, weights = self._posting_docs[postings], self._posting_weights[postings]
+        return np.bincount(docs, weights, self._size)

@@ -54,11 +54,11 @@ def projection_keys(chars: Column, max_edits: int) -> Column:
 
 def bigram_sketch(chars: Column) -> Column:
     """The parities of a string's character pairs in 64 bins. An edit flips at most four bits."""
-    bits = F.zip_with(
-        chars,
-        F.slice(chars, 2, F.size(chars)),
-        lambda char, after: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(char, after)),
-    )
+
+    def bit_of(char: Column, after: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(char, after))
+
+    bits = F.zip_with(chars, F.slice(chars, 2, F.size(chars)), bit_of)
     return F.aggregate(bits, F.lit(0).cast("long"), lambda sketch, bit: sketch.bitwiseXOR(bit))
 
 

@@ -19,6 +19,7 @@ from salesloom.llm.radix_trie import RadixTrie
 from salesloom.llm.verdicts import kept_documents, text_key
 from salesloom.llm.workers import Batches, byte_strings, ids_and_texts, map_batches, text_chunks
 from salesloom.scratch import Workspace, materialize
+from salesloom.sources.files import FilePath
 
 TRIE_BYTES = 96 * 2**20
 
@@ -66,7 +67,7 @@ def exact_duplicates(
         delegates = folded.filter(F.isnotnull("content")).drop("text_key", "delegate")
         answers = map_batches(
             delegates.repartition(F.length("content"), "digest"),
-            partial(_resolve, trie_bytes, workspace.new_folder()),
+            partial(_resolve, trie_bytes, FilePath(docs.sparkSession, workspace.new_folder()).uri),
             ", ".join(f"{field.name} long" for field in _ANSWER_TYPE),
         )
         return materialize(

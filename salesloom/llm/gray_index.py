@@ -45,7 +45,7 @@ def near_links(
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
     block_bits = min(32, 64 // (max_distance + 1))
-    ordered = _in_gray_order(fingerprints, [block * block_bits for block in range(max_distance + 1)])
+    ordered = _in_gray_order(fingerprints, [n * block_bits for n in range(max_distance + 1)])
     pages = workspace.store(
         map_batches(ordered, partial(_cut_pages, block_bits, page_size), _PAGE_SCHEMA)
     )

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
+from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +126,7 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, values: Sequence[np.n
         palette[codes, column] = own
     entries = np.sort(keys & ~_code_mask(len(palette)) | codes.astype(np.uint64))
 
-    system, parent = fs.FileSystem.from_uri(folder)
+    system, parent = FileSystem.from_uri(folder)
     system.create_dir(parent)
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
@@ -174,13 +174,13 @@ def _map_shard(folder: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _local_file(uri: str) -> Path:
     """Only local files can be mapped: a remote one is copied to the executor's file cache once."""
-    system, path = fs.FileSystem.from_uri(uri)
-    if isinstance(system, fs.LocalFileSystem):
+    system, path = FileSystem.from_uri(uri)
+    if isinstance(system, LocalFileSystem):
         return Path(path)
     cached = Path(SparkFiles.getRootDirectory(), xxhash.xxh128_hexdigest(uri.encode()))
     if not cached.exists():
         draft = cached.with_name(uuid.uuid4().hex)
-        fs.copy_files(path, str(draft), source_filesystem=system)
+        copy_files(path, str(draft), source_filesystem=system)
         draft.replace(cached)
     return cached
 

@@ -122,8 +122,8 @@ def drop_low_quality(
 
 def _scores(docs: DataFrame, model: QualityModel) -> Column:
     def rate(rows: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.RecordBatch.from_struct_array(rows)])
-        return pa.concat_arrays([pa.record_batch(model.scores(c)).to_struct_array() for c in chunks])
+        parts = map(model.scores, text_chunks([pa.RecordBatch.from_struct_array(rows)]))
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
     ship_library(docs.sparkSession)
     schema = "score double, content_score double, page_score double"
@@ -195,7 +195,8 @@ def _surest(
     offers = offers.groupBy("pupil", "label", "text_key").agg(best_copy).select("*", "copy.*")
     # Merging in two steps keeps the last one small, however many tasks have made offers.
     for groups in ([F.pmod("text_key", F.lit(_MERGE_GROUPS))], []):
-        order = Window.partitionBy("pupil", "label", *groups).orderBy(F.desc("certainty"), "text_key")
+        rivals = Window.partitionBy("pupil", "label", *groups)
+        order = rivals.orderBy(F.desc("certainty"), "text_key")
         ranked = offers.withColumn("rank", F.row_number().over(order))
         offers = ranked.filter(F.col("rank") <= F.get(F.lit(quotas), "label"))
     return offers.select("pupil", *_EXAMPLE_COLUMNS).toArrow().sort_by("text_key")
