@@ -1,18 +1,21 @@
 """K-means clusters of customers with similar recency, frequency and spend.
 
-Every round of k-means is a pass over the customers, and only many restarts guard against a poor
-local optimum. So the restarts run on a small grid summary, and the best of them starts the rounds
-over all customers, which then soon settle. MLlib's k-means cannot be given such a start.
+Only many starts guard against a poor local optimum, and MLlib would read the customers anew for
+each. Here one pass serves all starts and all numbers of clusters, both while k-means++ draws the
+centres and while they move. Every pass covers all customers, and returns nothing but centres.
 """
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.amounts import ratio
-from salesloom.operators.starting_centres import best_centres
+log = logging.getLogger(__name__)
 
 # Logarithms keep a few very large buyers from claiming the clusters for themselves.
 AXES = {
@@ -21,44 +24,53 @@ AXES = {
     "monetary_axis": "log1p(greatest(monetary, 0))",
 }
 
-# The summary uses the finest of these grids on which customers occupy no more than MAX_CELLS.
-CELL_WIDTHS = [2.0**power for power in (-40, -20, -12, *range(-8, 1), 4, 20)]
-MAX_CELLS = 1_000
-
-# Rounds end once no centre moves further than this along any axis.
+# All starts run for the trial iterations; then only the tightest one goes on.
+STARTS = 16
+TRIAL_ITERATIONS = 4
+# A fit has settled once no centre moves further than this along any axis.
 SETTLED = 0.01
-MAX_ROUNDS = 30
+MAX_ITERATIONS = 200
+
+# Seen from here all customers are equally far away, so the first centre is drawn evenly.
+_FAR_AWAY = [[1e9] * len(AXES)]
+
 
-# For each number of clusters, one row of coordinates per cluster.
-Centres = dict[int, np.ndarray]
+@dataclass(frozen=True)
+class _Fit:
+    """Up to `k` centres, with what the pass that gave them measured."""
 
+    k: int
+    centres: np.ndarray
+    moved: float = math.inf
+    customers: int = 0
+    unexplained_share: float = 0.0
+
+
+def clusters(
+    measures: DataFrame, k: int = 5, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add to `rfm.measures` a `cluster` from 0 to k - 1.
 
-def clusters(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
-    """Add to `rfm.measures` a `cluster` from 0 to k - 1."""
+    A fit that has not settled after `max_iterations` is used as it is, with a warning.
+    """
     points = _points(measures)
-    centres = _settle(points, _starts(points, [k], seed)[k])
-    return _assigned(points, {k: centres}).select(*measures.columns, "cluster")
+    [fit] = _best_fits(points, [k], seed, max_iterations)
+    return _assigned(points, {0: fit.centres}, k).select(*measures.columns, "cluster")
 
 
 def compare_cluster_counts(
-    measures: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 1
+    measures: DataFrame,
+    counts: Sequence[int] = range(2, 9),
+    seed: int = 1,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """For each number of clusters, the share of the customers' spread left within clusters.
 
-    The share falls as k rises; where it stops falling much is a good number of segments. One round
-    from the starting centres is enough to tell, and serves all counts in the same pass.
+    The share falls as k rises; where it stops falling much is a good number of segments.
     """
-    points = _points(measures)
-    shares = (
-        _round(points, _starts(points, counts, seed))
-        .groupBy("k")
-        .agg(
-            F.sum("customers").alias("customers"),
-            ratio(F.sum("within"), F.sum("overall")).alias("unexplained_share"),
-        )
-    )
-    every_count = measures.sparkSession.tvf.explode(F.lit(list(counts))).toDF("k")
-    return every_count.join(shares, "k", "left").fillna(0)
+    fits = _best_fits(_points(measures), counts, seed, max_iterations)
+    rows = ", ".join(f"({fit.k}, {fit.customers}L, {fit.unexplained_share}D)" for fit in fits)
+    return measures.sparkSession.sql(f"VALUES {rows} AS fits (k, customers, unexplained_share)")
 
 
 def _points(measures: DataFrame) -> DataFrame:
@@ -75,79 +87,95 @@ def _points(measures: DataFrame) -> DataFrame:
     )
 
 
-def _starts(points: DataFrame, counts: Sequence[int], seed: int) -> Centres:
-    """Starting centres, from the mean point and head count of each occupied grid cell."""
-    if min(counts) < 1:
-        raise ValueError("There must be at least one cluster")
-    cells = points.groupBy(F.expr(_cell(_cell_width(points)))).agg(
-        F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("customers")
-    )
-    summary = sorted(cells.collect())
-    if not summary:
-        return dict.fromkeys(counts, np.zeros((1, len(AXES))))
-    _, means, weights = map(np.array, zip(*summary, strict=True))
-    return {k: best_centres(means, weights, k, seed) for k in counts}
-
-
-def _cell_width(points: DataFrame) -> float:
-    grids = ", ".join(f"{width!r}D, xxhash64({_cell(width)})" for width in CELL_WIDTHS)
-    occupied = (
-        points.selectExpr(f"stack({len(CELL_WIDTHS)}, {grids}) AS (width, cell)")
-        .groupBy("width")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell")))
-    )
-    return min((width for width, cells in occupied.collect() if cells <= MAX_CELLS), default=1.0)
-
+def _best_fits(
+    points: DataFrame, counts: Sequence[int], seed: int, max_iterations: int
+) -> list[_Fit]:
+    if min(*counts, max_iterations) < 1:
+        raise ValueError("There must be at least one cluster and one iteration")
+    starts = _draw_starts(points, max(counts), seed)
+    if not starts[0]:
+        return [_Fit(k, np.zeros((1, len(AXES)))) for k in counts]
 
-def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its customers, until none moves any more."""
-    for _ in range(MAX_ROUNDS):
-        found = sorted(_round(points, {len(centres): centres}).select("cluster", "mean").collect())
-        if not found:
-            break
-        before = centres[[row.cluster for row in found]]
-        centres = np.array([row.mean for row in found])
-        if abs(centres - before).max() <= SETTLED:
+    fits = [_Fit(k, np.array(centres[:k])) for k in counts for centres in starts]
+    for iteration in range(1, max_iterations + 1):
+        if not (moving := [fit for fit in fits if fit.moved > SETTLED]):
             break
-    return centres
+        fits = [fit for fit in fits if fit.moved <= SETTLED] + _iterate(points, moving, max(counts))
+        if iteration == TRIAL_ITERATIONS:
+            fits = _tightest(fits, counts)
+    fits = _tightest(fits, counts)
+    if unsettled := [fit.k for fit in fits if fit.moved > SETTLED]:
+        log.warning("K-means not settled in %d iterations for k = %s", max_iterations, unsettled)
+    return fits
 
 
-def _round(points: DataFrame, centres: Centres) -> DataFrame:
-    """Assign every customer to the nearest centre, and describe the clusters that result."""
-    return (
-        _assigned(points, centres)
-        .groupBy("k", "cluster")
-        .agg(
-            F.count("*").alias("customers"),
-            F.array(*map(F.avg, AXES)).alias("mean"),
-            (F.count("*") * sum(map(F.var_pop, AXES))).alias("within"),
-            F.sum(sum(F.col(axis) * F.col(axis) for axis in AXES)).alias("overall"),
-        )
-    )
+def _tightest(fits: Sequence[_Fit], counts: Sequence[int]) -> list[_Fit]:
+    ranked = sorted(fits, key=lambda fit: fit.unexplained_share)
+    return [next(fit for fit in ranked if fit.k == k) for k in counts]
 
 
-def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
-    """Each point once for every `k`, with the number of the nearest centre as its `cluster`.
+def _draw_starts(points: DataFrame, size: int, seed: int) -> list[list[list[float]]]:
+    """For each start up to `size` distinct points, drawn with odds by their squared distance.
 
-    Centres arrive as columns, shorter sets padded with repeats. One short expression then serves
-    all sets; one for each would generate more code than the JVM compiles.
+    Each point gets an exponential waiting time at the rate of its odds, and the first one is drawn.
     """
-    widest = max(map(len, centres.values()))
-    sets = ", ".join(
-        f"struct({k}, {', '.join(f'{at}D' for at in np.resize(rows, widest * len(AXES)))})"
-        for k, rows in centres.items()
+    draw = F.xxhash64(F.lit(seed), "fit", *points.columns)
+    wait = -F.log((F.pmod(draw, F.lit(2**52)) + 1) / 2**52) / F.col("distance")
+    starts: list[list[list[float]]] = [[] for _ in range(STARTS)]
+    for step in range(size):
+        numbered = enumerate((centres or _FAR_AWAY for centres in starts), step * STARTS)
+        drawn = (
+            _assigned(points, dict(numbered), size)
+            .filter(F.col("distance") > 0)
+            .groupBy("fit")
+            .agg(*[F.min_by(axis, wait) for axis in AXES])
+        )
+        for number, *point in drawn.collect():
+            starts[number % STARTS].append(point)
+    return starts
+
+
+def _iterate(points: DataFrame, fits: Sequence[_Fit], widest: int) -> list[_Fit]:
+    """Assign every customer to the nearest centre of each fit, and move centres to the means."""
+    from_mean = F.expr(_squared_distance(["0"] * len(AXES)))
+    described = (
+        _assigned(points, dict(enumerate(fit.centres for fit in fits)), widest)
+        .groupBy("fit", "cluster")
+        .agg(F.count("*"), F.sum(from_mean), *map(F.avg, AXES))
     )
-    coordinates = ", ".join(f"{axis}_{n}" for n in range(widest) for axis in AXES)
-    distances = ", ".join(
-        " + ".join(f"({axis} - {axis}_{n}) * ({axis} - {axis}_{n})" for axis in AXES)
-        for n in range(widest)
+    improved = []
+    for number, rows in groupby(sorted(described.collect()), key=lambda row: row.fit):
+        _, members, sizes, squares, *axes = map(np.array, zip(*rows, strict=True))
+        means, overall = np.column_stack(axes), squares.sum()
+        within = max(overall - sizes @ (means**2).sum(axis=1), 0.0)
+        moved = abs(means - fits[number].centres[members]).max()
+        share = within / overall if overall else 0.0
+        improved.append(_Fit(fits[number].k, means, moved, sizes.sum(), share))
+    return improved
+
+
+def _assigned(points: DataFrame, centres: Mapping[int, Sequence], widest: int) -> DataFrame:
+    """Each point once for every `fit`, with its nearest `cluster` and squared `distance` to it.
+
+    Centres arrive as columns, padded with repeats to `widest`. One short expression then serves all
+    fits and passes; one for each would generate more code than the JVM compiles.
+    """
+    sets = ", ".join(
+        f"struct({number}, {', '.join(f'{at}D' for at in np.resize(rows, widest * len(AXES)))})"
+        for number, rows in centres.items()
     )
+    names = [[f"{axis}_{n}" for axis in AXES] for n in range(widest)]
+    distances = [f"distance_{n}" for n in range(widest)]
+    measured = [f"{_squared_distance(names[n])} AS {distances[n]}" for n in range(widest)]
+    nearest = " ".join(f"WHEN {own} THEN {n}" for n, own in enumerate(distances))
     return (
-        points.selectExpr("*", f"inline(array({sets})) AS (k, {coordinates})")
-        .withColumn("distances", F.expr(f"array({distances})"))
-        .withColumn("cluster", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
+        points.selectExpr("*", f"inline(array({sets})) AS (fit, {', '.join(np.ravel(names))})")
+        .selectExpr("*", *measured)
+        .selectExpr("*", f"least(double('inf'), {', '.join(distances)}) AS distance")
+        .selectExpr("*", f"CASE distance {nearest} END AS cluster")
     )
 
 
-def _cell(width: float) -> str:
-    return "struct(" + ", ".join(f"floor({axis} / {width!r}D)" for axis in AXES) + ")"
+def _squared_distance(centre: Sequence[str]) -> str:
+    offsets = (f"({axis} - {at})" for axis, at in zip(AXES, centre, strict=True))
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)

@@ -19,6 +19,8 @@ from salesloom.sources.tables import SalesTables
 
 # A link between products that rests on this many shared orders counts half; on many, in full.
 HALF_TRUST_ORDERS = 3
+# By default each product is linked to so many others.
+NEIGHBOURS = 10
 
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -48,7 +50,7 @@ def purchases(tables: SalesTables) -> DataFrame:
     )
 
 
-def learn(bought: DataFrame, neighbours: int = 10) -> Tastes:
+def learn(bought: DataFrame, neighbours: int = NEIGHBOURS) -> Tastes:
     """Learn from `purchases` what sells widely, and what is most often ordered with what."""
     (owned, popularity), links = run_concurrently(
         bought.sparkSession, lambda: _ownership(bought), lambda: _links(bought, neighbours)
@@ -91,14 +93,16 @@ def suggest(tastes: Tastes, count: int = 10) -> DataFrame:
     )
 
 
-def holdout_accuracy(bought: DataFrame, cut: datetime, count: int = 10) -> DataFrame:
+def holdout_accuracy(
+    bought: DataFrame, cut: datetime, count: int = 10, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Suggest from `purchases` before `cut`, and check against what customers first bought later.
 
     One row each for the model and for plain best sellers, over customers active on both sides.
     `hit_rate` is the share of them with a right suggestion, `recall` the share of their new
     products that were suggested.
     """
-    tastes = learn(placed_before(bought, cut))
+    tastes = learn(placed_before(bought, cut), neighbours)
     new = materialize(
         placed_since(bought, cut)
         .select(_PURCHASE)

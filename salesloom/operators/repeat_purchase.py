@@ -1,5 +1,7 @@
 """A model of how likely each customer is to order again."""
 
+import logging
+import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +14,8 @@ from salesloom.functions.periods import wall_clock
 from salesloom.operators.orders import attributable, placed_before
 from salesloom.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = (
     "log1p(recency)",
     "recency / 365",
@@ -24,41 +28,51 @@ FEATURES = (
     "log1p(recency * (frequency - 1) / (tenure - recency + 30))",
 )
 
-MIN_EXAMPLES_PER_OUTCOME = 20
+# Two customers' worth of prior belief that the recent buyer is the likelier to return. Real
+# examples soon outweigh it, and with it a fit exists however few or one-sided they are.
+_PRIOR_EXAMPLES = """
+    SELECT *, recency AS tenure, 1 AS frequency, 1 AS orders_last_year, 0 AS spent
+    FROM VALUES (1, true, 0.6D), (1, false, 0.4D), (365, true, 0.2D), (365, false, 0.8D)
+        AS prior (recency, ordered_again, weight)
+"""
 
 
 def predict(orders: DataFrame, cut: datetime, horizon_days: int = 180) -> DataFrame:
     """Each customer's probability, as of `cut`, of ordering again within `horizon_days`.
 
     A logistic regression learns from the latest period whose outcome is known at the cut: from
-    histories as they stood one horizon earlier. Orders from the cut on only fill `ordered_again`,
-    by which the probabilities can be judged. With too few examples to learn from, the probability
-    simply falls as recency grows.
+    histories as they stood one horizon earlier. If the orders reach back less than two horizons,
+    it learns from their later half, and the odds are scaled up to the whole horizon. Orders from
+    the cut on only fill `ordered_again`, by which the probabilities can be judged.
     """
-    horizon = timedelta(days=horizon_days)
-    probability = _learn(materialize(_histories(orders, cut - horizon, horizon)), horizon_days)
+    history = F.datediff(wall_clock(cut), F.min("order_date"))
+    history_days = placed_before(attributable(orders), cut).agg(history).first()[0] or 1
+    horizon, period = timedelta(horizon_days), timedelta(min(horizon_days, history_days / 2))
+    log_odds = _learn(materialize(_histories(orders, cut - period, period)))
+    probability = 1 / (1 + F.exp(-log_odds - math.log(horizon / period)))
     return _histories(orders, cut, horizon).select(
         "customer_id", "recency", "frequency", "ordered_again", probability.alias("probability")
     )
 
 
-def _learn(examples: DataFrame, horizon_days: int) -> Column:
-    """The fitted model as a plain expression on a history, which scores without any UDF."""
+def _learn(examples: DataFrame) -> Column:
+    """The fitted log odds as a plain expression on a history, which scores without any UDF."""
     returned, total = examples.agg(F.count_if("ordered_again"), F.count("*")).first()
-    if min(returned, total - returned) < MIN_EXAMPLES_PER_OUTCOME:
-        base_rate = (returned + 1) / (total + 2)
-        return base_rate * horizon_days / (horizon_days + F.col("recency"))
+    if returned in (0, total):
+        log.warning("%d of %d past customers returned; the prior has to decide", returned, total)
 
+    prior = examples.sparkSession.sql(_PRIOR_EXAMPLES).coalesce(1)
+    weighted = examples.drop("customer_id").withColumn("weight", F.lit(1.0)).unionByName(prior)
     features = [F.expr(feature) for feature in FEATURES]
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
-        examples.select(
+    model = LogisticRegression(regParam=0.001, tol=1e-4, weightCol="weight").fit(
+        weighted.select(
             array_to_vector(F.array(features)).alias("features"),
             F.col("ordered_again").cast("double").alias("label"),
+            "weight",
         )
     )
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    log_odds = model.intercept + sum(weight * feature for weight, feature in terms)
-    return 1 / (1 + F.exp(-log_odds))
+    return model.intercept + sum(weight * feature for weight, feature in terms)
 
 
 def _histories(orders: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:

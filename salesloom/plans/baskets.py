@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators import baskets, recommendations
+from salesloom.operators.recommendations import NEIGHBOURS
 from salesloom.sources.tables import SalesTables, read_table
 
 BASKET_ITEMS_SQL = """
@@ -64,15 +65,23 @@ FROM holders WHERE len(products) > 0 GROUP BY products
 """
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For each customer, the catalogue products they have not bought that best fit their taste."""
+def product_recommendations(
+    spark: SparkSession, data_dir: str, count: int = 10, neighbours: int = NEIGHBOURS
+) -> DataFrame:
+    """For each customer, the catalogue products they have not bought that best fit their taste.
+
+    The model links each product to the `neighbours` products most often ordered with it.
+    """
     bought = recommendations.purchases(SalesTables.in_folder(spark, data_dir))
-    return recommendations.suggest(recommendations.learn(bought), count)
+    return recommendations.suggest(recommendations.learn(bought, neighbours), count)
 
 
 def recommendation_accuracy(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2014, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2014, 7, 1),
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """How well suggestions made at `cut` foresaw later purchases, beside a best-seller list."""
     bought = recommendations.purchases(SalesTables.in_folder(spark, data_dir))
-    return recommendations.holdout_accuracy(bought, cut)
+    return recommendations.holdout_accuracy(bought, cut, neighbours=neighbours)

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.operators import clustering, repeat_purchase, rfm
-from salesloom.operators.orders import placed_before
-from salesloom.operators.starting_centres import best_centres
+from salesloom.operators.orders import placed_before, placed_since
 from salesloom.plans import segments
 from salesloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -76,6 +75,7 @@ def test_unexplained_shares_are_near_the_best_for_every_count(spark, filled_dir)
     for row in rows:
         best = best_cost_of_ten(points, row.k) / (points**2).sum()
         assert abs(row.unexplained_share - best) <= 0.25 * best + 0.01
+        assert row.unexplained_share <= 1.05 * best
 
 
 @pytest.mark.parametrize("totals", [[5], [5, 5], [1, 1, 900, "900.0001", "900.01", 901]])
@@ -86,20 +86,15 @@ def test_few_distinct_points_each_get_a_cluster(spark, totals):
     assert len({(row.cluster, row.monetary) for row in rows}) == len(set(totals))
 
 
-def test_the_grid_summary_stays_small_however_many_customers_there_are(spark, monkeypatch):
-    sizes = []
-
-    def recording(points, weights, k, seed):
-        sizes.append((len(points), weights.sum()))
-        return best_centres(points, weights, k, seed)
-
-    monkeypatch.setattr(clustering, "best_centres", recording)
-    measures = spark.range(200_000).selectExpr(
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
+    measures = spark.range(2_000).selectExpr(
         "id % 997 AS recency", "id % 89 AS frequency", "id AS monetary"
     )
-    clustering.compare_cluster_counts(measures, [2])
-    ((cells, customers),) = sizes
-    assert customers == 200_000 and 100 < cells < 1.1 * clustering.MAX_CELLS
+    [settled] = clustering.compare_cluster_counts(measures, [3]).collect()
+    assert "not settled" not in caplog.text
+    [cut_short] = clustering.compare_cluster_counts(measures, [3], max_iterations=1).collect()
+    assert "not settled in 1 iterations for k = [3]" in caplog.text
+    assert settled.customers == 2_000 and settled.unexplained_share < cut_short.unexplained_share
 
 
 def test_constant_measures_add_no_spread(spark):
@@ -146,3 +141,25 @@ def test_later_orders_cannot_change_a_probability(spark, sample_dir):
         repeat_purchase.predict(orders, CUT).drop("ordered_again"),
         repeat_purchase.predict(placed_before(orders, CUT), CUT).drop("ordered_again"),
     )
+
+
+def test_a_history_shorter_than_the_horizon_still_gives_a_fitted_model(spark):
+    # All last ordered on the same day, so only a model that has learned can tell them apart.
+    days = [(n, day) for n in range(40) for day in ((1, 5, 9, 20, 28) if n % 2 else (28,))]
+    days += [(n, n % 9 + 1) for n in range(40, 60)]
+    placed = [order(key, f"2014-06-{day:02}", n, 5) for key, (n, day) in enumerate(days)]
+    rows = repeat_purchase.predict(frame(spark, "order_header", placed), CUT).collect()
+    chances = {row.frequency: row.probability for row in rows if row.recency == 3}
+    assert 0 < chances[1] < chances[5] < 1
+
+
+def test_a_short_history_ranks_about_as_well_as_recency(spark, large_sample_dir):
+    recent = placed_since(read_table(spark, large_sample_dir, "order_header"), datetime(2014, 1, 3))
+    assert lead_over_recency(repeat_purchase.predict(recent, CUT)) > -0.01
+
+
+def test_one_outcome_only_is_logged_and_ranked_by_the_prior(spark, caplog):
+    placed = [order(1, "2014-06-30", 1), order(2, "2013-01-01", 2)]
+    rows = sorted(repeat_purchase.predict(frame(spark, "order_header", placed), CUT).collect())
+    assert "0 of 1 past customers returned" in caplog.text
+    assert 1 > rows[0].probability > rows[1].probability > 0
