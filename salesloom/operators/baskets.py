@@ -1,6 +1,7 @@
 """Market-basket analysis. A basket is the set of distinct products on one order."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.operators.hot_keys import split_hot_keys
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sets import union_all
-from salesloom.scratch import materialize
+from salesloom.scratch import Workspace, materialize
 from salesloom.session import run_concurrently, shuffle_partitions
 
 MAX_PAIRED_LINES = 500
@@ -75,15 +76,8 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: float = 0.00
     contenders = broadcast_if_small(line_counts).filter(F.col("count") >= threshold)
     baskets = _baskets(items.join(contenders, "product_id", "left_semi"))
 
-    members, levels = [], []
-    occurrences = baskets.selectExpr("products AS rest")
-    while not levels or not levels[-1].isEmpty():
-        members = [*members, f"product_{len(members) + 1}"]
-        occurrences = _grow(occurrences, members)
-        counts = occurrences.groupBy(members).agg(F.count("*").alias("order_count"))
-        levels.append(materialize(counts.filter(F.col("order_count") >= threshold)))
-        occurrences = occurrences.join(broadcast_if_small(levels[-1]), members, "left_semi")
-
+    with Workspace(lines.sparkSession) as workspace:
+        levels = list(_frequent_levels(baskets, threshold, workspace))
     sets = union_all(
         level.select(F.sort_array(F.array(level.columns[:-1])).alias("products"), "order_count")
         for level in levels
@@ -96,6 +90,26 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: float = 0.00
     )
 
 
+def _frequent_levels(
+    baskets: DataFrame, threshold: int, workspace: Workspace
+) -> Iterator[DataFrame]:
+    """The frequent sets of each size in turn, up to the first size that has none.
+
+    The occurrences that can grow further are stored, so no level repeats the work of another.
+    """
+    members, survivors = [], baskets.selectExpr("products AS rest")
+    while True:
+        members = [*members, f"product_{len(members) + 1}"]
+        occurrences = _grow(survivors, members)
+        counts = occurrences.groupBy(members).agg(F.count("*").alias("order_count"))
+        level = materialize(counts.filter(F.col("order_count") >= threshold))
+        yield level
+        if level.isEmpty():
+            return
+        frequent = occurrences.join(broadcast_if_small(level), members, "left_semi")
+        survivors = workspace.store(frequent.filter(F.size("rest") > 0))
+
+
 def _grow(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Fill the last of `members` with each product that is left in the basket's `rest`."""
     return occurrences.selectExpr("*", f"posexplode(rest) AS (place, {members[-1]})").selectExpr(

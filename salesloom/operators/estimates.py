@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from salesloom.functions.periods import order_month, order_year
 from salesloom.operators.lines import order_lines
 from salesloom.operators.orders import attributable
-from salesloom.operators.quantiles import SKETCH_ACCURACY, in_few_partitions
 from salesloom.schemas import MONEY
+from salesloom.session import shuffle_partitions
 from salesloom.sources.tables import SalesTables
 
 # HyperLogLog sizes as powers of two. The standard error is 1.04 / sqrt(2 ** bits).
 MONTH_SKETCH_BITS = 14
 PRODUCT_SKETCH_BITS = 12
 
+# A KLL sketch of this size misplaces a value by under 0.04% of all rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8_192
+
 # Quantile sketches hold doubles. Beyond this amount those lose decimals, which must be looked up.
 _EXACT_AS_DOUBLE = 100_000_000_000
 
@@ -64,17 +67,28 @@ def product_reach(tables: SalesTables) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """For each year, an actual order total near each of the given percentiles."""
+    """For each year, an actual order total near each of the given percentiles.
+
+    Every task of the scan makes its own sketches. They are merged in groups first, so that no
+    task receives all those of a year.
+    """
     totals = orders.filter(F.isnotnull("total_due")).select(order_year(), "total_due")
     as_double = F.col("total_due").cast("double")
     fractions = [percent / 100 for percent in percents]
+    group = F.spark_partition_id() % shuffle_partitions(orders.sparkSession)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     estimates = (
-        in_few_partitions(totals)
+        totals.withColumn("group", group)
+        .groupBy("year", "group")
+        .agg(
+            F.count("*").alias("orders"),
+            F.kll_sketch_agg_double(as_double, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("year")
         .agg(
             F.lit(list(percents)).alias("percent"),
-            F.count("*").alias("order_count"),
-            F.percentile_approx(as_double, fractions, SKETCH_ACCURACY).alias("estimate"),
+            F.sum("orders").alias("order_count"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(fractions)).alias("estimate"),
         )
         .select("year", "order_count", F.inline(F.arrays_zip("percent", "estimate")))
     )

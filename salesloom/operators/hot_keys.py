@@ -4,10 +4,13 @@ Hot ids are recognized in a sample. That only decides which way their rows take:
 processed on either way, so results never depend on the sample.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.lookups import is_broadcast_anyway
+from salesloom.operators.lookups import broadcast_if_small, is_broadcast_anyway
+from salesloom.operators.sets import union_all
 from salesloom.scratch import materialize
 
 HOT_ROWS = 10_000
@@ -39,29 +42,58 @@ def split_hot_keys(
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+    per_key: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
     """An inner or left join with a table that has one row per id, however `many` is skewed.
 
-    The rows of the hottest ids are not shuffled at all: their few partners are broadcast. Rows are
-    counted in `counted` if that is cheaper to scan than `many`.
+    The rows of the hottest ids are not shuffled at all: their few partners are broadcast. Any
+    further hot ids are salted. Rows are counted in `counted` if that is cheaper to scan. A step
+    `per_key` that groups by the id is applied to each of these ways, and so shares its shuffle.
     """
     if is_broadcast_anyway(one):
-        return many.join(one, key, how)
-    hottest = _hottest(_hot_sizes(many if counted is None else counted, key, HOT_ROWS))
-    if not hottest:
-        return many.join(one, key, how)
-    is_hot = F.col(key).isin(hottest)
-    shuffled = many.filter(~is_hot | F.isnull(key)).join(one, key, how)
-    return shuffled.unionByName(many.filter(is_hot).join(F.broadcast(one.filter(is_hot)), key, how))
+        return per_key(many.join(one, key, how))
+    sizes = _hot_sizes(many if counted is None else counted, key, HOT_ROWS)
+    if not (hottest := _hottest(sizes)):
+        return per_key(many.join(one, key, how))
+    is_listed = F.col(key).isin(hottest)
+    in_place = many.filter(is_listed).join(F.broadcast(one.filter(is_listed)), key, how)
+    rest = many.filter(~is_listed | F.isnull(key))
+    if len(hottest) <= MAX_LISTED_KEYS:
+        shuffled = rest.join(one, key, how)
+    else:
+        shuffled = _salted_join(rest, one, key, how, sizes.filter(~is_listed))
+    return union_all(map(per_key, [shuffled, in_place]))
+
+
+def _salted_join(
+    many: DataFrame, one: DataFrame, key: str, how: str, sizes: DataFrame
+) -> DataFrame:
+    """Deal the rows of each hot id to as many tasks as it needs, and copy its partner to each."""
+    salts = broadcast_if_small(materialize(sizes.select(key, F.ceil("excess").alias("_salts"))))
+    count = F.coalesce("_salts", F.lit(1))
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
+    own_salt = F.when(count > 1, F.pmod(row_hash, count)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    dealt, copied = (
+        side.join(salts, key, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((many, own_salt), (one, every_salt))
+    )
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_sizes(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The hot ids, each with its `excess`: about how many times `max_rows` it has."""
     fraction = _SAMPLED_ROWS_AT_LIMIT / max(max_rows, _SAMPLED_ROWS_AT_LIMIT)
-    sample = frame.select(key).dropna().sample(fraction, seed=1)
-    return sample.groupBy(key).count().filter(F.col("count") > fraction * max_rows)
+    sample, limit = frame.select(key).dropna().sample(fraction, seed=1), fraction * max_rows
+    hot = sample.groupBy(key).count().filter(F.col("count") > limit)
+    return hot.select(key, (F.col("count") / max(limit, 1)).alias("excess"))
 
 
 def _hottest(sizes: DataFrame) -> list[int]:
     """The hot ids, or one more than `MAX_LISTED_KEYS` of the largest."""
-    return [key for key, _ in sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)]
+    return [key for key, _ in sizes.orderBy(F.desc("excess")).take(MAX_LISTED_KEYS + 1)]

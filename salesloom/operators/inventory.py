@@ -1,11 +1,13 @@
 """Stock on hand, set against sales and valued at cost."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.periods import day_number
 from salesloom.operators import line_sums
 from salesloom.operators.lines import with_catalogue
+from salesloom.operators.orders import placed_since
 from salesloom.sources.tables import SalesTables
 
 
@@ -16,8 +18,9 @@ def cover(tables: SalesTables, period_days: int = 365) -> DataFrame:
     no net sales in the period has no cover figure.
     """
     orders = tables["order_header"]
-    last_day = orders.agg(day_number(F.max("order_date"))).scalar()
-    recent = orders.filter(day_number("order_date") > last_day - period_days)
+    last_day = orders.agg(F.to_date(F.max("order_date"))).first()[0] or date.min
+    first_day = max(last_day.toordinal() - period_days + 1, 1)
+    recent = placed_since(orders, datetime.fromordinal(first_day))
     sold = line_sums.per_product(tables.replacing(order_header=recent)).selectExpr(
         "product_id", "quantity AS units_sold"
     )

@@ -1,5 +1,7 @@
 """Joining order lines with their orders and with the product catalogue."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def order_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFram
     return join_many_to_one(lines, _order_facts(tables), "sales_order_id", counted=all_lines)
 
 
+def summed_per_order(tables: SalesTables, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply to `order_lines` a grouping within orders, without a further shuffle of the lines."""
+    lines, orders = tables["order_detail"], _order_facts(tables)
+    return join_many_to_one(lines, orders, "sales_order_id", per_key=summarize)
+
+
 def with_order(per_order: DataFrame, tables: SalesTables) -> DataFrame:
     """Like `order_lines`, for summaries of which no order has more than one per product."""
     return per_order.join(_order_facts(tables), "sales_order_id")

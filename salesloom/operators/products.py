@@ -11,8 +11,8 @@ from salesloom.operators.lines import (
     in_named_category,
     of_known_products,
     order_lines,
+    summed_per_order,
     with_catalogue,
-    with_order,
 )
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sequences import SequenceColumns, in_sequence
@@ -74,16 +74,14 @@ def performance(tables: SalesTables) -> DataFrame:
     Lines are first reduced to one row per order and product, so counting rows counts orders. The
     window for the share sees one row per product, however much is sold.
     """
-    per_order = line_sums.summarize(tables["order_detail"], "sales_order_id", "product_id")
-    totals = (
-        with_order(per_order, tables)
-        .groupBy("product_id")
-        .agg(
-            F.sum("revenue").alias("total_revenue"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("*").alias("order_count"),
-            _mean_unit_price(),
-        )
+    per_order = summed_per_order(
+        tables, lambda lines: line_sums.summarize(lines, "sales_order_id", "product_id")
+    )
+    totals = per_order.groupBy("product_id").agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count("*").alias("order_count"),
+        _mean_unit_price(),
     )
     sold = with_catalogue(totals, tables, product_join="inner").select(
         "product_id", "product_name", "category_name", *totals.columns[1:]
