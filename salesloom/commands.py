@@ -1,7 +1,7 @@
 """The commands of the command line. Each runs a job and returns a DataFrame to print.
 
 Commands that do not read the source work on the tables in the lake's raw zone, with the orders
-as incremental loads have left them. Only `query` sees the snapshot alone.
+as incremental loads have left them.
 """
 
 import importlib
@@ -15,16 +15,25 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom import plans, schemas
-from salesloom.jobs import etl, extract, full_run, incremental, layout, marts, reports, validation
-from salesloom.jobs.incremental import current_tables
+from salesloom import plans
+from salesloom.jobs import (
+    etl,
+    extract,
+    full_run,
+    incremental,
+    layout,
+    marts,
+    refresh,
+    reports,
+    validation,
+)
+from salesloom.jobs.incremental import current_tables, store_of_snapshot
 from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.operators import csv_exports
 from salesloom.settings import Settings, SettingsError
 from salesloom.sources.database import Database
 from salesloom.sources.lake import Lake
-from salesloom.sources.order_store import OrderStore
-from salesloom.sources.tables import read_table
+from salesloom.sources.tables import conform
 from salesloom.sources.text_files import read_lines
 from salesloom.streaming.first_sightings import CsvOrderIngest, HighValueAlerts
 from salesloom.streaming.job import Landing, StreamJob
@@ -52,6 +61,11 @@ MARTS = {
 }
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_EXTRACT_RUN = {
+    "folder": {"help": "Parquet files of order extracts"},
+    "run_id": {"help": "a name for this run; a finished run is not repeated"},
+    "--before": {**_TIME, "help": "leave extracts from this time on to a later run"},
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -111,7 +125,7 @@ def _run(spark: SparkSession, settings: Settings) -> DataFrame:
 @_command("snapshot")
 def _snapshot(spark: SparkSession, settings: Settings) -> DataFrame:
     """Copy the source tables to the raw zone."""
-    return extract.describe_tables(extract.snapshot(spark, settings).pick(settings.tables))
+    return extract.describe_tables(extract.copy_sources(spark, settings))
 
 
 @_command(
@@ -165,35 +179,43 @@ def _publish(spark: SparkSession, settings: Settings, mart: str) -> DataFrame:
 @_command("load-modified", {"last_load": {**_TIME, "help": "time of the last load"}})
 def _load_modified(spark: SparkSession, settings: Settings, last_load: datetime) -> DataFrame:
     """Upsert the orders that were edited in the source since the last load."""
-    store = _order_store(spark, settings.lake)
+    store = store_of_snapshot(spark, settings.lake)
     delta = extract.extract_modified_orders(spark, settings, last_load)
     incremental.load_modified(store, delta, last_load)
     return incremental.describe_version(store, store.require_latest())
 
 
-@_command(
-    "load-extracts",
-    {
-        "folder": {"help": "Parquet files of order extracts"},
-        "run_id": {"help": "a name for this run; a finished run is not repeated"},
-        "--before": {**_TIME, "help": "leave extracts from this time on to a later run"},
-    },
-)
+@_command("load-extracts", _EXTRACT_RUN)
 def _load_extracts(
     spark: SparkSession, settings: Settings, folder: str, run_id: str, before: datetime | None
 ) -> DataFrame:
-    """Upsert the order extracts that arrived since the last run."""
-    store = _order_store(spark, settings.lake)
-    extracts = spark.read.schema(schemas.ORDER_EXTRACT).parquet(folder)
-    version = incremental.load_extracts(store, extracts, run_id, before)
+    """Upsert the order extracts that have not been applied yet."""
+    store = store_of_snapshot(spark, settings.lake)
+    version = incremental.load_extracts(store, _extracts(spark, folder), run_id, before)
     return incremental.describe_version(store, version)
 
 
-@_command("refresh-categories")
-def _refresh_categories(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Bring the monthly category table up to date with the loaded orders."""
-    store, tables = _order_store(spark, settings.lake), current_tables(spark, settings.lake)
-    return incremental.refresh_category_table(store, tables, settings.lake)
+@_command("reload-orders")
+def _reload_orders(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Replace the stored orders by all those in the source, and list what differs."""
+    store, orders = store_of_snapshot(spark, settings.lake), extract.source_orders(spark, settings)
+    return incremental.reload_in_full(store, orders, settings.lake)
+
+
+@_command("refresh")
+def _refresh(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Bring the three analytics tables up to date with the loaded orders."""
+    store, tables = store_of_snapshot(spark, settings.lake), current_tables(spark, settings.lake)
+    return etl.describe_analytics(refresh.refresh_analytics(store, tables, settings.lake))
+
+
+@_command("nightly", _EXTRACT_RUN)
+def _nightly(
+    spark: SparkSession, settings: Settings, folder: str, run_id: str, before: datetime | None
+) -> DataFrame:
+    """The nightly job: load the new extracts, refresh the analytics tables, write the reports."""
+    published = refresh.run_nightly(spark, settings.lake, _extracts(spark, folder), run_id, before)
+    return etl.describe_analytics(published)
 
 
 @_command("ingest-csv", {"folder": {"help": "CSV files of orders"}})
@@ -242,7 +264,7 @@ def _group_orders(spark: SparkSession, settings: Settings, files: int) -> DataFr
     return layout.group_files_by_customer(orders, settings.lake, files)
 
 
-@_command("export-csv", {"table": {"choices": schemas.CORE_TABLES}})
+@_command("export-csv", {"table": {"help": "a table of the raw zone"}})
 def _export_csv(spark: SparkSession, settings: Settings, table: str) -> DataFrame:
     """Export a whole table as CSV files that read back without loss."""
     return layout.export_csv(current_tables(spark, settings.lake)[table], table, settings.lake)
@@ -251,7 +273,7 @@ def _export_csv(spark: SparkSession, settings: Settings, table: str) -> DataFram
 @_stream_command("stream-orders", "extracts")
 def _stream_orders(spark: SparkSession, lake: Lake, folder: str, extracts: Landing) -> StreamJob:
     """Merge arriving extracts into the stored order table."""
-    return OrderUpsert(spark, folder, extracts, _order_store(spark, lake))
+    return OrderUpsert(spark, folder, extracts, store_of_snapshot(spark, lake))
 
 
 @_stream_command("stream-revenue", "extracts")
@@ -311,5 +333,5 @@ def _sql(spark: SparkSession, settings: Settings, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def _order_store(spark: SparkSession, lake: Lake) -> OrderStore:
-    return incremental.open_store(spark, lake, read_table(spark, lake.raw.root, "order_header"))
+def _extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(spark.read.parquet(folder, mergeSchema=True), "order_header_changes")

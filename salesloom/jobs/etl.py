@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesloom.functions.amounts import sum_or_zero
 from salesloom.jobs.extract import open_sources
@@ -13,11 +14,11 @@ from salesloom.jobs.steps import step
 from salesloom.jobs.validation import warn_of_gaps
 from salesloom.operators import categories, line_sums, products, revenue
 from salesloom.operators.sets import union_all
-from salesloom.schemas import LINE_AMOUNT, SALES_VIEW_TABLES
+from salesloom.schemas import LINE_AMOUNT, SALES_VIEW_TABLES, TEXT, table_of
 from salesloom.scratch import materialize
 from salesloom.session import map_concurrently, run_concurrently
 from salesloom.settings import Settings
-from salesloom.sources.lake import Lake
+from salesloom.sources.lake import Lake, Publication
 from salesloom.sources.tables import SalesTables
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,18 @@ _SOURCE_ROWS = {
     PRODUCT_TABLE: "order_count",
     CATEGORY_TABLE: "order_line_count",
 }
+_COMMON_NAMES = {
+    **dict.fromkeys(["order_count", "order_line_count", "total_orders"], "source_rows"),
+    **dict.fromkeys(["avg_order_value", "avg_unit_price", "avg_line_total"], "mean_value"),
+}
+_COMMON_SHAPE = table_of(
+    section=TEXT,
+    **dict.fromkeys(["year", "month"], T.IntegerType()),
+    **dict.fromkeys(["category_name", "product_name"], TEXT),
+    total_revenue=LINE_AMOUNT,
+    **dict.fromkeys(["total_quantity", "unique_customers", "source_rows"], T.LongType()),
+    mean_value=T.DoubleType(),
+)
 
 
 @step("ETL")
@@ -42,8 +55,8 @@ def run_etl(
     """Publish the three analytics tables and return scans of them.
 
     The configured source is read unless `tables` are given. Findings of the check only warn, so it
-    runs beside the transformation; nothing is published until both have succeeded. Each table is
-    replaced whole, so after a stop the job is simply run again.
+    runs beside the transformation; nothing is published until both have succeeded. After a stop
+    the earlier tables are still whole, and the job is simply run again.
     """
     tables = tables or open_sources(spark, settings)
     _, results = run_concurrently(
@@ -58,7 +71,11 @@ def transform(tables: SalesTables) -> dict[str, DataFrame]:
     The one large join, of lines with orders, runs once. What is kept of it for both of its
     readers is a summary per product and month rather than the joined rows.
     """
-    product_months = materialize(line_sums.per_product(tables, "year", "month"))
+    return analytics_tables(materialize(line_sums.per_product(tables, "year", "month")), tables)
+
+
+def analytics_tables(product_months: DataFrame, tables: SalesTables) -> dict[str, DataFrame]:
+    """The analytics tables by name, given the line summaries per product and month."""
     return {
         YEAR_TABLE: revenue.yearly_overview(tables["order_header"]),
         PRODUCT_TABLE: products.best_sellers(product_months, tables),
@@ -67,10 +84,24 @@ def transform(tables: SalesTables) -> dict[str, DataFrame]:
 
 
 def load(spark: SparkSession, results: Mapping[str, DataFrame], lake: Lake) -> dict[str, DataFrame]:
-    """Write tables to the analytics zone, verify them, and return scans of them."""
-    return map_concurrently(
-        spark, lambda name: lake.analytics.publish_verified(results[name], name), results
-    )
+    """Write and verify all tables, then put them into the analytics zone; return their scans."""
+    with Publication(spark, lake.analytics) as drafts:
+        map_concurrently(spark, lambda name: drafts.write_verified(results[name], name), results)
+    return {name: drafts.published(name) for name in results}
+
+
+def analytics_rows(published: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the analytics tables and the headline figures, in one shape, by `section`."""
+    sections = {**published, "summary_metrics": revenue.headline_figures(published[YEAR_TABLE])}
+
+    def in_shape(section: str) -> DataFrame:
+        table = sections[section].withColumnsRenamed(_COMMON_NAMES)
+        values = {name: F.col(name) for name in table.columns} | {"section": F.lit(section)}
+        return table.select(
+            [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in _COMMON_SHAPE]
+        )
+
+    return union_all(map(in_shape, sections))
 
 
 def describe_analytics(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Incremental loads of the stored order table, and the refresh of what is derived from it.
+"""Incremental and full loads of the stored order table.
 
 Extracts show new and edited orders only. An order deleted in the source stays in the store until
-the next full load.
+the next snapshot or `reload_in_full`.
 """
 
+import hashlib
 import logging
 from datetime import datetime
 
@@ -11,38 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import wall_clock
-from salesloom.jobs.etl import CATEGORY_TABLE
 from salesloom.jobs.steps import step
-from salesloom.operators import categories, line_sums, versions
-from salesloom.scratch import materialize
-from salesloom.sources.lake import Lake
-from salesloom.sources.order_store import OrderStore, StagedMerge
-from salesloom.sources.tables import SalesTables
-from salesloom.sources.versioned import Version, VersionedTable
+from salesloom.operators import versions
+from salesloom.schemas import TIME
+from salesloom.sources.files import FilePath
+from salesloom.sources.lake import Lake, content_measures
+from salesloom.sources.order_store import ORDER_STORE, OrderStore, StagedMerge, identify
+from salesloom.sources.tables import ParquetFolder, SalesTables, conform
+from salesloom.sources.versioned import Version
 
 log = logging.getLogger(__name__)
 
-ORDER_STORE = "current_orders"
+RELOAD_DIFFERENCES = "order_reload_differences"
 
 
-def open_store(spark: SparkSession, lake: Lake, full_load: DataFrame) -> OrderStore:
+def open_store(
+    spark: SparkSession, lake: Lake, full_load: DataFrame, snapshot_id: str | None = None
+) -> OrderStore:
     """The lake's stored order table. Unless it grew from this `full_load`, it starts over from it.
 
-    Extracts that were applied before stay marked as applied, since a later full load includes them.
+    A load is known by `snapshot_id`, by default by its files; so name one that is only a selection
+    from its files. Extracts that were applied stay marked so, as a later full load includes them.
     """
     store = OrderStore(spark, lake.raw.path(ORDER_STORE))
-    if not _grew_from(store, full_load):
-        store.load_in_full(full_load, origin=_origin(full_load))
+    snapshot_id = snapshot_id or identify(full_load)
+    if not store.grew_from(full_load, snapshot_id):
+        store.load_in_full(full_load, snapshot=snapshot_id)
     return store
 
 
+def store_of_snapshot(spark: SparkSession, lake: Lake) -> OrderStore:
+    """The stored order table that grows from the raw zone's copy of the orders."""
+    snapshot = ParquetFolder(lake.raw.root).read_snapshot(spark, "order_header")
+    return open_store(spark, lake, conform(snapshot, "order_header"))
+
+
 def current_tables(spark: SparkSession, lake: Lake) -> SalesTables:
     """The raw zone's tables, with the orders as the loads since the snapshot have left them."""
-    snapshot = SalesTables.in_folder(spark, lake.raw.root)
-    store = OrderStore(spark, lake.raw.path(ORDER_STORE))
-    if not _grew_from(store, snapshot["order_header"]):
-        return snapshot
-    return snapshot.replacing(order_header=store.read().drop("extracted_at"))
+    return SalesTables.in_folder(spark, lake.raw.root)
+
+
+@step("Full reload")
+def reload_in_full(store: OrderStore, orders: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the stored orders by a new full load; publish and return `versions.differences`.
+
+    `orders` is read once. The store switches last, so a failed run leaves it as it was.
+    """
+    staged = store.stage_full_load(orders)
+    old, new = store.read(staged.after), store.read_staged(staged)
+    differences = versions.differences(old.drop("extracted_at"), new.drop("extracted_at"))
+    published = lake.processed.publish_verified(differences, RELOAD_DIFFERENCES)
+    store.commit_merge(staged)
+    return published
 
 
 @step("Incremental load")
@@ -60,15 +81,14 @@ def load_modified(store: OrderStore, extracts: DataFrame, last_load: datetime) -
 def load_extracts(
     store: OrderStore, extracts: DataFrame, run_id: str, before: datetime | None = None
 ) -> Version:
-    """Upsert the extracts that arrived since the last run, or just those taken `before` a time.
+    """Upsert all extracts that are not yet applied, or just those taken `before` a time.
 
-    Progress is published in the same step as the rows. A run that stopped has therefore left no
-    trace and starts over, and a `run_id` that finished is not run again.
+    Extracts may land in any order and in parts. Progress is published in the same step as the
+    rows, so a run that stopped starts over, and a `run_id` that finished is not run again.
     """
-    same_run = [version for version in store.history() if version.notes.get("run_id") == run_id]
-    if same_run:
+    if finished := _finished_run(store, run_id):
         log.info("Run %s has already finished", run_id)
-        return same_run[-1]
+        return finished
     version = store.commit_merge(stage_extracts(store, extracts, run_id, before))
     log.info("Run %(run_id)s inserted %(inserted)d orders and updated %(updated)d", version.notes)
     return version
@@ -77,16 +97,32 @@ def load_extracts(
 def stage_extracts(
     store: OrderStore, extracts: DataFrame, run_id: str, before: datetime | None = None
 ) -> StagedMerge:
-    """All of `load_extracts` except for publishing the result."""
-    applied = store.require_latest().notes.get("last_extract")
-    if applied:
-        # The last extract is read again, in case only some of its files had landed.
-        since = wall_clock(datetime.fromisoformat(applied))
-        extracts = extracts.filter(F.col("extracted_at") >= since)
+    """All of `load_extracts` except for publishing the result.
+
+    The store notes a count and checksum of the rows applied from each day of extraction. Every day
+    that differs from its note is merged, which is harmless for the rows that were merged before.
+    """
     if before:
         extracts = extracts.filter(F.col("extracted_at") < wall_clock(before))
-    newest = extracts.agg(F.max("extracted_at").cast("string")).first()[0]
-    return store.stage_merge(extracts, run_id=run_id, last_extract=newest or applied)
+    day = F.coalesce(F.to_date("extracted_at").cast("string"), F.lit("undated"))
+    measures = content_measures(extracts.select(versions.KEY, *versions.VERSION))
+    arrived = dict(extracts.groupBy(day).agg(F.concat_ws(":", *measures)).collect())
+    applied = store.require_latest().notes.get("applied_extracts", {})
+    pending = [name for name, state in arrived.items() if applied.get(name) != state]
+
+    # The bound on the bare column lets the scan skip the files of earlier days.
+    since = F.lit(min(pending, default=None)).try_cast(TIME)
+    is_late_enough = F.isnull("extracted_at") | (F.col("extracted_at") >= since)
+    due = extracts.filter(is_late_enough & day.isin(pending))
+    staged = store.stage_merge(due, run_id=run_id, applied_extracts=applied | arrived)
+    run_marker(store, run_id, "version").write_text(str(staged.after.number + 1))
+    return staged
+
+
+def run_marker(store: OrderStore, run_id: str, purpose: str) -> FilePath:
+    """A small file of the run's own, by which it is found without a search."""
+    name = hashlib.sha256(run_id.encode()).hexdigest()
+    return FilePath(store.spark, f"{store.path}/_runs/{name}.{purpose}")
 
 
 def describe_version(store: OrderStore, version: Version) -> DataFrame:
@@ -100,34 +136,9 @@ def describe_version(store: OrderStore, version: Version) -> DataFrame:
     )
 
 
-@step("Category refresh")
-def refresh_category_table(store: OrderStore, tables: SalesTables, lake: Lake) -> DataFrame:
-    """Bring the published monthly category table up to date with the stored orders.
-
-    The table is also kept in the processed zone, as sums and counts that note which version of the
-    orders they reflect. It is built once after each full load. From then on, only the lines of
-    orders that changed month are withdrawn from one row and added to another.
-    """
-    orders = store.require_latest()
-    table = VersionedTable(store.spark, lake.processed.path(CATEGORY_TABLE))
-    stored = table.latest()
-    if not stored or stored.notes["order_version"] < orders.notes["full_load"]:
-        current = tables.replacing(order_header=store.read(orders))
-        sums = line_sums.per_category(current, "year", "month")
-        stored = table.publish(sums, after=stored, order_version=orders.number)
-    elif stored.notes["order_version"] < orders.number:
-        changes = store.changes_between(stored.notes["order_version"], orders)
-        moves = materialize(versions.month_moves(changes))
-        sums = categories.with_orders_moved(table.read(stored), moves, tables)
-        stored = table.publish(sums, after=stored, order_version=orders.number)
-    return lake.analytics.publish(categories.monthly_report(table.read(stored)), CATEGORY_TABLE)
-
-
-def _grew_from(store: OrderStore, full_load: DataFrame) -> bool:
-    latest = store.latest()
-    return latest is not None and latest.notes.get("origin") == _origin(full_load)
-
-
-def _origin(full_load: DataFrame) -> str | None:
-    """Spark never gives two writes the same file names, so one file tells a snapshot apart."""
-    return min(full_load.inputFiles(), default=None)
+def _finished_run(store: OrderStore, run_id: str) -> Version | None:
+    """A run announces its version before it publishes; it finished if that version is its own."""
+    marker = run_marker(store, run_id, "version")
+    announced = marker.read_text() if marker.exists() else ""
+    version = store.version(int(announced)) if announced else None
+    return version if version and version.notes.get("run_id") == run_id else None

@@ -1,67 +1,40 @@
 """Rewriting tables into other physical layouts and formats."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.jobs.steps import step
 from salesloom.sources import text_files
+from salesloom.sources.buckets import save_as_table
 from salesloom.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 ORDERS_BY_CUSTOMER = "order_header_by_customer"
 
-# One task reads a whole bucket. It lags behind the others if the bucket is beyond the absolute
-# limit, or of some size and several times as large as the mean.
-MAX_BUCKET_ROWS = 5_000_000
-NEGLIGIBLE_BUCKET_ROWS = 10_000
-MAX_BUCKET_SKEW = 2.5
-
 
 @step("Bucketed table")
 def save_bucketed(
     frame: DataFrame, lake: Lake, name: str, bucket_by: str, sort_by: str, buckets: int = 10
 ) -> None:
-    """Save `frame` as the catalog table `name` in the processed zone, replacing an earlier one.
-
-    Nothing is shuffled. Each task writes its own share of every bucket, so the bucket of a hot
-    key is written by many tasks.
-    """
-    path = lake.processed.target(frame, name)
-    writer = frame.write.bucketBy(buckets, bucket_by).sortBy(sort_by)
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    """Save `frame` as the catalog table `name` in the processed zone, replacing an earlier one."""
+    save_as_table(frame, name, lake.processed.target(frame, name), bucket_by, sort_by, buckets)
 
 
-def read_bucketed(
-    spark: SparkSession, lake: Lake, name: str, max_bucket_rows: int = MAX_BUCKET_ROWS
-) -> DataFrame:
+def read_bucketed(spark: SparkSession, name: str, split_buckets: bool = False) -> DataFrame:
     """Read a table from `save_bucketed`, so that joins and groups on its key need no shuffle.
 
-    That takes one task per bucket. If a bucket has outgrown `max_bucket_rows` or holds a hot key,
-    the files are read as plain Parquet instead, which any number of tasks can share.
+    That takes one task per bucket. With `split_buckets` any number of tasks share a bucket, at the
+    price of a shuffle: ask for it if the buckets are too few or one holds a hot key.
     """
     table = spark.table(name)
-    largest, mean = (
-        table.groupBy(F.col("_metadata.file_name").alias("file"))
-        .count()
-        .groupBy(F.regexp_extract("file", r"_(\d+)\.[^_]*$", 1).alias("bucket"))
-        .agg(F.sum("count").alias("rows"))
-        .agg(F.max("rows"), F.avg("rows"))
-        .fillna(0)
-        .first()
-    )
-    if largest <= min(max_bucket_rows, max(MAX_BUCKET_SKEW * mean, NEGLIGIBLE_BUCKET_ROWS)):
-        return table
-    log.warning("%s has a bucket of %d rows and is read unbucketed", name, largest)
-    return lake.processed.read(spark, name)
+    return table.hint("rebalance") if split_buckets else table
 
 
-def bucket_by_customer(orders: DataFrame, lake: Lake, buckets: int = 10) -> DataFrame:
+def bucket_by_customer(
+    orders: DataFrame, lake: Lake, buckets: int = 10, split_buckets: bool = False
+) -> DataFrame:
     """Save the orders bucketed by customer and sorted by date, and read that table back."""
     save_bucketed(orders, lake, ORDERS_BY_CUSTOMER, "customer_id", "order_date", buckets)
-    return read_bucketed(orders.sparkSession, lake, ORDERS_BY_CUSTOMER)
+    return read_bucketed(orders.sparkSession, ORDERS_BY_CUSTOMER, split_buckets)
 
 
 @step("Files by customer")

@@ -9,56 +9,45 @@ from salesloom.functions.periods import order_year
 from salesloom.jobs.steps import step
 from salesloom.operators.lines import sales_view
 from salesloom.scratch import materialize
-from salesloom.sources.lake import Lake, VerificationError
+from salesloom.sources.lake import Lake, Publication, VerificationError
 from salesloom.sources.tables import SalesTables
 
-# Measuring during the write costs every row one step per year.
-MAX_OBSERVED_YEARS = 40
-
 
 @step("Sales view")
 def publish_sales_view(tables: SalesTables, lake: Lake) -> DataFrame:
     """Store the sales view by year; return each year's lines and revenue going in and read back.
 
-    Fails if they differ for any year.
+    If they differ for any year, the job fails and the earlier view stays.
     """
-    going_in, stored = _publish_measured(tables, lake)
-    comparison = materialize(
-        going_in.unionByName(_yearly_totals(stored, "out"), allowMissingColumns=True)
-        .groupBy("year")
-        .agg(
-            *[sum_or_zero(rows).alias(rows) for rows in ("rows_in", "rows_out")],
-            *[F.sum(revenue).alias(revenue) for revenue in ("revenue_in", "revenue_out")],
+    with Publication(tables["order_header"].sparkSession, lake.processed) as drafts:
+        going_in, stored = _write_measured(tables, drafts)
+        comparison = materialize(
+            going_in.unionByName(_yearly_totals(stored, "out"), allowMissingColumns=True)
+            .groupBy("year")
+            .agg(
+                *[sum_or_zero(rows).alias(rows) for rows in ("rows_in", "rows_out")],
+                *[F.sum(revenue).alias(revenue) for revenue in ("revenue_in", "revenue_out")],
+            )
+            .filter("rows_in > 0 OR rows_out > 0")
+            .withColumn("verified", F.expr("rows_in = rows_out AND revenue_in <=> revenue_out"))
         )
-        .filter("rows_in > 0 OR rows_out > 0")
-        .withColumn("verified", F.expr("rows_in = rows_out AND revenue_in <=> revenue_out"))
-    )
-    if mismatches := comparison.filter("NOT verified").collect():
-        raise VerificationError(f"The stored sales view differs from its input: {mismatches}")
+        if mismatches := comparison.filter("NOT verified").collect():
+            raise VerificationError(f"The stored sales view differs from its input: {mismatches}")
     return comparison
 
 
-def _publish_measured(tables: SalesTables, lake: Lake) -> tuple[DataFrame, DataFrame]:
+def _write_measured(tables: SalesTables, drafts: Publication) -> tuple[DataFrame, DataFrame]:
     """Write the view, and return the yearly totals of its input and a scan of the files.
 
-    The totals are taken as the rows pass into the write, so the large join runs once. Only if
-    stray dates make for very many years is it run a second time instead.
+    The totals are taken as the rows pass into the write, so the large join runs once.
     """
     view = sales_view(tables).select("*", order_year())
-    recomputed = _yearly_totals(view, "in")
-
-    def publish(rows: DataFrame) -> DataFrame:
-        return lake.processed.publish(rows, "sales_view", partition_by=["year"])
-
     order_years = tables["order_header"].agg(F.collect_set(order_year())).first()[0]
-    if len(order_years) > MAX_OBSERVED_YEARS:
-        return recomputed, publish(view)
-
     passing = Observation()
-    totals = F.array([_totals_of(year) for year in [None, *order_years]])
-    stored = publish(view.observe(passing, F.to_json(totals).alias("totals")))
-    observed = F.from_json(F.lit(passing.get["totals"]), ArrayType(recomputed.schema))
-    return view.sparkSession.tvf.inline(observed), stored
+    totals = F.to_json(F.array([_totals_of(year) for year in [None, *order_years]]))
+    stored = drafts.write(view.observe(passing, totals.alias("totals")), "sales_view", ["year"])
+    shape = ArrayType(_yearly_totals(view, "in").schema)
+    return view.sparkSession.tvf.inline(F.from_json(F.lit(passing.get["totals"]), shape)), stored
 
 
 def _yearly_totals(lines: DataFrame, side: str) -> DataFrame:

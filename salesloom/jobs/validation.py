@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.sql_text import identifier
 from salesloom.jobs.steps import step
 from salesloom.operators import quality
 from salesloom.scratch import materialize
@@ -25,16 +26,21 @@ def validate(frames: Mapping[str, DataFrame]) -> DataFrame:
 
     Findings of any severity are returned. Pass them to `require_no_errors` to stop a load.
     """
-    findings = materialize(quality.source_findings(frames))
-    _log_findings(findings)
-    return findings.drop("row_count")
+    return _logged_findings(frames).drop("row_count")
+
+
+@step("Validation")
+def validate_columns(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `validate`, but return a row per column, with its place and type and the counts."""
+    return quality.by_column(_logged_findings(frames), frames)
 
 
 @step("Key column check")
 def warn_of_gaps(frames: Mapping[str, DataFrame]) -> None:
     """The quick check of routine loads: row counts, and nulls in the leading columns only."""
     leading = {
-        name: frame.select(frame.columns[:KEY_COLUMN_COUNT]) for name, frame in frames.items()
+        name: frame.select(*map(identifier, frame.columns[:KEY_COLUMN_COUNT]))
+        for name, frame in frames.items()
     }
     _log_findings(quality.completeness(leading))
 
@@ -46,6 +52,12 @@ def require_no_errors(findings: DataFrame) -> None:
         raise ValidationError(f"Validation failed for {', '.join(failed)}")
 
 
+def _logged_findings(frames: Mapping[str, DataFrame]) -> DataFrame:
+    findings = materialize(quality.source_findings(frames))
+    _log_findings(findings)
+    return findings
+
+
 def _log_findings(findings: DataFrame) -> None:
     """There are a few findings per column, however many rows the tables have."""
     for finding in findings.collect():

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import mean_from, ratio, sum_or_zero
 from salesloom.operators import line_sums
-from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.operators.lines import in_named_category, with_catalogue, with_order
-from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.revenue import with_monthly_growth
 from salesloom.sources.tables import SalesTables
 
@@ -37,18 +35,6 @@ def by_month(tables: SalesTables) -> DataFrame:
     return monthly_report(line_sums.per_category(tables, "year", "month"))
 
 
-def with_orders_moved(
-    category_months: DataFrame, moves: DataFrame, tables: SalesTables
-) -> DataFrame:
-    """Carry lines from month to month along with their orders, given stored `versions.month_moves`.
-
-    The order table is not read, and while the moves can be broadcast no line is shuffled.
-    """
-    lines = join_many_to_one(tables["order_detail"], broadcast_if_small(moves), "sales_order_id")
-    signed_lines = in_named_category(lines, tables).select("*", F.inline("moves"))
-    return line_sums.corrected(category_months, signed_lines, *MONTH_KEY)
-
-
 def by_year(tables: SalesTables) -> DataFrame:
     """Revenue, lines and mean line total per year and named category."""
     return line_sums.per_category(tables, "year").select(
@@ -139,5 +125,42 @@ def revenue_trend(tables: SalesTables) -> DataFrame:
     )
 
 
+def price_and_volume_effects(tables: SalesTables) -> DataFrame:
+    """Split each category's change in revenue over the year before into three effects.
+
+    For products with net sales in both years, the volume effect values the change in units at the
+    earlier mean price, and the price effect is the rest. All other products make up the assortment
+    effect. Only dated lines with a quantity and an amount count, and a year needs some in both.
+    """
+    complete = tables["order_detail"].dropna(subset=["order_qty", "line_total"])
+    sums = line_sums.per_product(tables.replacing(order_detail=complete), "year")
+    # Each product's year appears once as itself, and once as the past of the following year.
+    paired = (
+        in_named_category(sums.dropna(subset=["year"]), tables)
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("category_name", "product_id", (F.col("year") + F.col("lag")).alias("year"))
+        .agg(
+            *[
+                F.sum(F.when(F.col("lag") == lag, F.col(measure))).alias(prefix + measure)
+                for lag, prefix in enumerate(["", "prev_"])
+                for measure in ("revenue", "quantity")
+            ]
+        )
+    )
+    r, q, r0, q0 = (F.coalesce(measure, F.lit(0)) for measure in paired.columns[-4:])
+    comparable = (q > 0) & (q0 > 0)
+    return (
+        paired.groupBy("category_name", "year")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("prev_revenue").alias("prev_revenue"),
+            sum_or_zero(F.when(comparable, ratio((q - q0) * r0, q0))).alias("volume_effect"),
+            sum_or_zero(F.when(comparable, ratio(r * q0 - r0 * q, q0))).alias("price_effect"),
+            sum_or_zero(F.when(~comparable, r - r0)).alias("assortment_effect"),
+        )
+        .dropna(subset=["revenue", "prev_revenue"])
+    )
+
+
 def _dated_months(tables: SalesTables) -> DataFrame:
     return line_sums.per_category(tables, "year", "month").filter(F.isnotnull("year"))

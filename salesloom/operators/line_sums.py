@@ -9,7 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.operators.hot_keys import join_many_to_one
+from salesloom.operators.key_ranges import near_keys_of
 from salesloom.operators.lines import in_named_category, order_lines
+from salesloom.operators.lookups import broadcast_if_small
 from salesloom.sources.tables import SalesTables
 
 
@@ -64,6 +67,17 @@ def per_product(tables: SalesTables, *periods: str) -> DataFrame:
     return summarize(order_lines(tables), "product_id", *periods)
 
 
+def with_orders_moved(product_months: DataFrame, moves: DataFrame, lines: DataFrame) -> DataFrame:
+    """Carry lines from month to month along with their orders, given stored `versions.month_moves`.
+
+    Only the lines near the moved orders' ids are read, and the order table not at all.
+    """
+    nearby = near_keys_of(lines, moves, "sales_order_id")
+    moved = join_many_to_one(nearby, broadcast_if_small(moves), "sales_order_id")
+    signed_lines = moved.select("*", F.inline("moves"))
+    return corrected(product_months, signed_lines, "product_id", "year", "month")
+
+
 def per_category(tables: SalesTables, *periods: str) -> DataFrame:
     """The same per named category, without prices. Other lines are dropped before the shuffle."""
     lines = in_named_category(tables["order_detail"].drop("unit_price"), tables)

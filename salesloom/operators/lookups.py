@@ -25,5 +25,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def scanned_bytes(frame: DataFrame) -> int | None:
+    """The stored size of all tables that `frame` reads, or None if one has no known size."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return size if size < frame.sparkSession._jconf.defaultSizeInBytes() else None
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,7 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType
+from pyspark.sql.types import IntegralType, LongType, NumericType
 
 from salesloom.functions.amounts import sum_or_zero
 from salesloom.functions.id_blocks import block_of, distinct_in_block
@@ -124,6 +124,7 @@ def duplicate_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     which one repeats are found first. A table without any is not read again. Otherwise the rows of
     those blocks are compared in full, or all rows if the blocks are too many to broadcast.
     """
+    frames = {name: _by_position(frame) for name, frame in frames.items()}
     blocked = {name: _with_id_block(frame) for name, frame in frames.items()}
     suspects = materialize(
         union_all(_labelled(_blocks_with_repeats(rows), name) for name, rows in blocked.items())
@@ -162,6 +163,28 @@ def source_findings(frames: Mapping[str, DataFrame]) -> DataFrame:
     return completeness(frames).unionByName(repeated, allowMissingColumns=True)
 
 
+def by_column(findings: DataFrame, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Rearrange `source_findings` into one row per column of the tables."""
+    listed = ", ".join(
+        f"struct({literal(table)}, {literal(column)}, {number}, {literal(kind.lower())})"
+        for table, frame in frames.items()
+        for number, (column, kind) in enumerate(frame.dtypes, start=1)
+    )
+    columns = findings.sparkSession.tvf.inline(F.expr(f"array({listed})"))
+    per_table = findings.groupBy("table_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.expr("max(violations) FILTER (WHERE check_name = 'duplicate_rows') AS duplicate_rows"),
+    )
+    nulls = findings.filter("check_name = 'nulls'").selectExpr(
+        "table_name", "column_name", "violations AS null_count"
+    )
+    return (
+        columns.toDF("table_name", "column_name", "column_no", "column_type")
+        .join(per_table, "table_name")
+        .join(nulls, ["table_name", "column_name"])
+    )
+
+
 def range_violations(tables: SalesTables, rules: Sequence[RangeRule] = RANGE_RULES) -> DataFrame:
     """Per rule, the values checked, those out of range, and the smallest id among the latter.
 
@@ -175,8 +198,14 @@ def range_violations(tables: SalesTables, rules: Sequence[RangeRule] = RANGE_RUL
 
 
 def orphans(tables: SalesTables, links: Sequence[Link] = LINKS) -> DataFrame:
-    """Per link, the child rows whose key is null and those whose key no parent row has."""
-    return union_all(_orphans(tables[link.child], tables[link.parent], link) for link in links)
+    """Per link, the child rows whose key is null and those whose key no parent row has.
+
+    Links between the same two tables, in either direction, share one tally of their keys.
+    """
+    sharing = defaultdict(list)
+    for link in links:
+        sharing[link.key, frozenset([link.child, link.parent])].append(link)
+    return union_all(_orphans(tables, own) for own in sharing.values())
 
 
 def order_total_mismatches(tables: SalesTables, tolerance: str = "0.01") -> DataFrame:
@@ -246,10 +275,17 @@ def _tally_values(cells: DataFrame) -> DataFrame:
     return tallies.drop("group")
 
 
+def _by_position(frame: DataFrame) -> DataFrame:
+    """Columns under neutral names, which cannot clash with those of working columns."""
+    return frame.toDF(*(f"column_{number}" for number in range(len(frame.columns))))
+
+
 def _with_id_block(frame: DataFrame) -> DataFrame:
-    """Add an integer `_id` that equal rows share, taken from the first column, and its `_block`."""
-    is_integer = isinstance(frame.schema[0].dataType, IntegralType)
-    row_id = F.coalesce(frame[0].cast("long"), F.lit(0)) if is_integer else F.xxhash64(frame[0])
+    """Add an integer `_id` that equal rows share, the first column if it can be, and `_block`."""
+    if isinstance(frame.schema[0].dataType, IntegralType):
+        row_id = F.coalesce(frame[0].cast("long"), F.lit(0))
+    else:
+        row_id = F.xxhash64(F.lit(0), *(name for name, kind in frame.dtypes if "map<" not in kind))
     return frame.withColumn("_id", row_id).withColumn("_block", block_of("_id"))
 
 
@@ -262,7 +298,7 @@ def _completeness(frame: DataFrame) -> DataFrame:
     checks = [("empty", WHOLE_TABLE, "bigint(count(*) = 0)")]
     for column in frame.columns:
         checks.append(("nulls", column, f"count(*) - count({identifier(column)})"))
-        if column in NEVER_NEGATIVE:
+        if column in NEVER_NEGATIVE and isinstance(frame.schema[column].dataType, NumericType):
             checks.append(("negative", column, f"count_if({identifier(column)} < 0)"))
     results = ", ".join(
         f"struct({literal(check)}, {literal(column)}, {count})" for check, column, count in checks
@@ -293,21 +329,27 @@ def _range_violations(frame: DataFrame, rules: Sequence[RangeRule]) -> DataFrame
     return frame.agg(F.array(results).alias("results")).select(F.inline("results"))
 
 
-def _orphans(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
+def _orphans(tables: SalesTables, links: Sequence[Link]) -> DataFrame:
     """Tally both tables by key in one aggregation; unlike a join, it has no hot key to fear."""
-    child_keys = child.selectExpr(f"{link.key} AS key", "1 AS children", "false AS in_parent")
-    parent_keys = parent.selectExpr(f"{link.key} AS key", "0 AS children", "true AS in_parent")
-    keys = child_keys.unionByName(parent_keys)
-    tallies = keys.groupBy("key").agg(
-        F.expr("sum(children) AS children"),
-        F.expr("key IS NOT NULL AND NOT bool_or(in_parent) AS orphaned"),
-    )
-    return tallies.selectExpr(
-        f"{literal(link.child)} AS child_table",
-        f"{literal(link.parent)} AS parent_table",
-        f"{literal(link.key)} AS key_column",
-        "nvl(sum(children), 0) AS child_rows",
-        "nvl(sum(children) FILTER (WHERE key IS NULL), 0) AS null_keys",
-        "nvl(sum(children) FILTER (WHERE orphaned), 0) AS orphan_rows",
-        "count_if(orphaned) AS orphan_keys",
+    first = links[0]
+    rows_of = {first.child: "left_rows", first.parent: "right_rows"}
+    keys = union_all(
+        tables[table].selectExpr(first.key, *marks).toDF("key", "left_rows", "right_rows")
+        for table, marks in ((first.child, ("1", "0")), (first.parent, ("0", "1")))
     )
+    tallies = keys.groupBy("key").agg(*[F.sum(side).alias(side) for side in keys.columns[1:]])
+
+    def result(link: Link) -> Column:
+        children, parents = F.col(rows_of[link.child]), F.col(rows_of[link.parent])
+        orphaned = F.isnotnull("key") & (parents == 0)
+        return F.struct(
+            F.lit(link.child).alias("child_table"),
+            F.lit(link.parent).alias("parent_table"),
+            F.lit(link.key).alias("key_column"),
+            sum_or_zero(children).alias("child_rows"),
+            sum_or_zero(F.when(F.isnull("key"), children)).alias("null_keys"),
+            sum_or_zero(F.when(orphaned, children)).alias("orphan_rows"),
+            F.count_if(orphaned).alias("orphan_keys"),
+        )
+
+    return tallies.agg(F.array(*map(result, links)).alias("results")).select(F.inline("results"))

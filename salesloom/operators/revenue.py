@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import growth_percent, mean, mean_from
-from salesloom.functions.periods import order_month, order_year
+from salesloom.functions.periods import day_number, order_month, order_year
 from salesloom.schemas import MONEY_SUM
 
 
@@ -82,6 +82,41 @@ def salesperson_years(orders: DataFrame) -> DataFrame:
     ).withColumn("yoy_growth", growth_percent("total_revenue", "prev_year_revenue"))
 
 
+def daily_rolling(orders: DataFrame, window_days: int = 30) -> DataFrame:
+    """Orders and revenue of every day, with revenue and exact customers over the trailing window.
+
+    A customer's order day adds one active customer, and takes it away again when the window has
+    passed or the next order day takes over. Active customers are the running sum of these steps,
+    so no order is copied once per window. The calendar bounds all three windows.
+    """
+    if window_days < 1:
+        raise ValueError("The window must hold at least one day")
+    day = F.col("day")
+    next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
+    steps = (
+        orders.dropna(subset=["order_date"])
+        .groupBy("customer_id", day_number("order_date").alias("day"))
+        .agg(F.count("*").alias("orders"), F.sum("total_due").alias("revenue"))
+        .withColumn("last", F.least(next_day, day + window_days))
+        .withColumn("known", F.isnotnull("customer_id").cast("long"))
+        .selectExpr("stack(2, day, orders, revenue, known, last, NULL, NULL, -known)")
+        .toDF("day", "orders", "revenue", "step")
+        .groupBy(day)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "revenue", "step")])
+    )
+    span = F.sequence(day_number(F.min("order_date")), day_number(F.max("order_date")))
+    calendar = orders.agg(span.alias("days")).select(F.explode("days").alias("day"))
+    so_far = Window.orderBy(day)
+    trailing = F.coalesce(F.sum("revenue").over(so_far.rowsBetween(1 - window_days, 0)), F.lit(0))
+    return calendar.join(steps, "day", "left").select(
+        F.date_from_unix_date(day).alias("sales_date"),
+        F.coalesce("orders", F.lit(0)).alias("order_count"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        trailing.cast(MONEY_SUM).alias("rolling_revenue"),
+        F.sum("step").over(so_far).alias("active_customers"),
+    )
+
+
 def _totals_with_customers(orders: DataFrame, *period: str) -> DataFrame:
     per_customer = orders.groupBy(*period, "customer_id").agg(
         F.sum("total_due").alias("revenue"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.periods import wall_clock
+from salesloom.functions.sql_text import identifier
 from salesloom.operators.hot_keys import HOT_ROWS, split_hot_keys
 from salesloom.operators.sequences import SequenceColumns, in_sequence, in_windows
 from salesloom.schemas import MONEY_SUM, TIME
@@ -37,7 +38,7 @@ def latest(versions: DataFrame, *aggregates: Column, per: tuple[str, ...] = (KEY
 
     This is an aggregation rather than a window, so repeats collapse before the shuffle.
     """
-    payload = F.struct([column for column in versions.columns if column not in per])
+    payload = F.struct([identifier(column) for column in versions.columns if column not in per])
     grouped = versions.groupBy(*per).agg(
         F.max_by(payload, F.struct(*VERSION)).alias("winner"), *aggregates
     )
@@ -49,16 +50,48 @@ def winning_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     The struct `replaced` holds the beaten row's date and total; it is null for new orders.
     """
-    held = _touched(stored, changes).select(
-        KEY, F.struct(*VERSION).alias("held"), F.struct(*REPLACED_COLUMNS).alias("replaced")
+    return winners_over(latest(changes).select(_columns(stored)), _touched(stored, changes))
+
+
+def winners_over(newest: DataFrame, *layers: DataFrame) -> DataFrame:
+    """`winning_changes` for tables with one row per order. Later layers override earlier ones."""
+    held = F.struct(F.struct(*VERSION).alias("version"), F.struct(*REPLACED_COLUMNS).alias("row"))
+    rivals, names = newest, [f"_held_{number}" for number in range(len(layers))]
+    for layer, name in zip(layers, names, strict=True):
+        rivals = rivals.join(layer.select(KEY, held.alias(name)), KEY, "left")
+    stored = F.coalesce(*reversed(names))
+    wins = F.isnull(stored) | (F.struct(*VERSION) > stored["version"])
+    return rivals.filter(wins).select(*_columns(newest), stored["row"].alias("replaced"))
+
+
+def differences(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """The orders that a new full load has 'inserted', 'deleted' or 'updated', and in which columns.
+
+    All columns are compared exactly and nulls are equal; an unchanged `modified_date` proves
+    nothing. A column that only one side has counts as null on the other.
+    """
+    old = stored.unionByName(reloaded.limit(0), allowMissingColumns=True)
+    new = stored.limit(0).unionByName(reloaded, allowMissingColumns=True)
+    before, after = F.col("before"), F.col("after")
+    changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in old.columns]
+    kind = F.when(F.isnull(before), "inserted").when(F.isnull(after), "deleted")
+    return (
+        old.select(KEY, F.struct("*").alias("before"))
+        .join(new.select(KEY, F.struct("*").alias("after")), KEY, "full")
+        .filter(~before.eqNullSafe(after))
+        .select(
+            KEY,
+            kind.otherwise("updated").alias("change_type"),
+            F.when(F.isnull(kind), F.concat_ws(",", *changed)).alias("changed_columns"),
+            before["total_due"].alias("old_total_due"),
+            after["total_due"].alias("new_total_due"),
+        )
     )
-    wins = F.isnull("held") | (F.struct(*VERSION) > F.col("held"))
-    return latest(changes).join(held, KEY, "left").filter(wins).select(*stored.columns, "replaced")
 
 
 def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """The stored orders, with the latest of the `newer` rows in place of any stored one."""
-    return stored.join(newer, KEY, "left_anti").unionByName(latest(newer.select(stored.columns)))
+    return stored.join(newer, KEY, "left_anti").unionByName(latest(newer.select(_columns(stored))))
 
 
 def monthly_totals(orders: DataFrame) -> DataFrame:
@@ -147,6 +180,10 @@ def as_of(orders: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     return latest(_pooled(orders, changes).filter(existed)).select(orders.columns)
 
 
+def _columns(frame: DataFrame) -> list[str]:
+    return [identifier(column) for column in frame.columns]
+
+
 def _touched(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows of changed orders. For a small delta, Spark finds them without a shuffle."""
     return stored.join(changes.select(KEY).distinct(), KEY, "left_semi")

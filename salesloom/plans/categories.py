@@ -135,3 +135,26 @@ SELECT year(order_date)::INT AS year, category_name, customer_id, sum(line_total
        count(*) AS order_line_count
 FROM ({SALES_VIEW_SQL}) WHERE category_name IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def category_price_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly revenue change, split into price, volume and assortment effects."""
+    return categories.price_and_volume_effects(SalesTables.in_folder(spark, data_dir))
+
+
+CATEGORY_PRICE_VOLUME_SQL = f"""
+WITH sold AS (
+    SELECT category_name, product_id, year(order_date)::INT AS year, sum(line_total) AS r,
+           sum(order_qty)::BIGINT AS q
+    FROM ({SALES_VIEW_SQL})
+    WHERE order_date IS NOT NULL AND category_name IS NOT NULL AND order_qty IS NOT NULL
+      AND line_total IS NOT NULL
+    GROUP BY 1, 2, 3
+), earlier AS (SELECT category_name, product_id, year + 1 AS year, r AS r0, q AS q0 FROM sold)
+SELECT category_name, year, sum(r) AS revenue, sum(r0) AS prev_revenue,
+       sum(if(q > 0 AND q0 > 0, (q - q0) * r0 / q0, 0)) AS volume_effect,
+       sum(if(q > 0 AND q0 > 0, (r * q0 - r0 * q) / q0, 0)) AS price_effect,
+       sum(if(q > 0 AND q0 > 0, 0, coalesce(r, 0) - coalesce(r0, 0))) AS assortment_effect
+FROM sold FULL JOIN earlier USING (category_name, product_id, year)
+GROUP BY 1, 2 HAVING count(r) > 0 AND count(r0) > 0
+"""

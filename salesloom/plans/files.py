@@ -9,6 +9,7 @@ from salesloom.plans.categories import sales_by_category_year
 from salesloom.plans.lines import ORDER_LINE_COLUMNS
 from salesloom.plans.products import top_products
 from salesloom.session import map_concurrently
+from salesloom.sources.buckets import bucket_count
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables, read_table
 
@@ -89,10 +90,12 @@ UNION ALL BY NAME SELECT line_id, outcome FROM judged WHERE outcome <> 'loaded'
 """
 
 
-def bucketed_customer_orders(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+def bucketed_customer_orders(
+    spark: SparkSession, data_dir: str, buckets: int = 10, split_buckets: bool = False
+) -> DataFrame:
     """Store the orders bucketed by customer, and total each customer's history from that table."""
-    tables = SalesTables.in_folder(spark, data_dir)
-    orders = layout.bucket_by_customer(tables["order_header"], Lake.scratch(spark), buckets)
+    tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
+    orders = layout.bucket_by_customer(tables["order_header"], lake, buckets, split_buckets)
     return customers.buyer_histories(tables["sales_customer"], orders)
 
 
@@ -104,14 +107,15 @@ FROM sales_customer JOIN order_header USING (customer_id) GROUP BY 1, 2
 """
 
 
-def bucketed_order_lines(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+def bucketed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and lines bucketed by order id, and join them without a shuffle."""
     tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
+    buckets = bucket_count(tables["order_detail"])
 
     def bucketed(table: str) -> DataFrame:
         name = f"{table}_by_order"
         layout.save_bucketed(tables[table], lake, name, "sales_order_id", "sales_order_id", buckets)
-        return layout.read_bucketed(spark, lake, name)
+        return layout.read_bucketed(spark, name)
 
     stored = map_concurrently(spark, bucketed, ["order_header", "order_detail"])
     return lines.order_lines(SalesTables.of(stored)).select(*ORDER_LINE_COLUMNS)

@@ -6,10 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.jobs import incremental
+from salesloom.jobs import etl, extract, incremental, refresh
 from salesloom.operators import versions
 from salesloom.operators.sets import union_all
 from salesloom.plans.categories import SALES_BY_CATEGORY_YEAR_SQL
+from salesloom.plans.products import TOP_PRODUCTS_SQL
+from salesloom.plans.revenue import SALES_BY_YEAR_SQL, SUMMARY_METRICS_SQL
+from salesloom.scratch import materialize
+from salesloom.settings import Settings
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables, read_table
 
@@ -149,9 +153,9 @@ def incremental_category_refresh(
     """Publish the monthly category table, load the changed orders, and return it refreshed."""
     tables, lake = SalesTables.in_folder(spark, data_dir), Lake.scratch(spark)
     store = incremental.open_store(spark, lake, tables["order_header"])
-    incremental.refresh_category_table(store, tables, lake)
+    refresh.refresh_category_table(store, tables, lake)
     incremental.load_modified(store, tables["order_header_changes"], last_load)
-    return incremental.refresh_category_table(store, tables, lake)
+    return refresh.refresh_category_table(store, tables, lake)
 
 
 REFRESHED_CATEGORY_SALES_SQL = f"""
@@ -160,6 +164,57 @@ SELECT * FROM (WITH order_header AS (SELECT * FROM merged) {SALES_BY_CATEGORY_YE
 """
 
 
+def nightly_sales_run(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (datetime(2015, 2, 1),)
+) -> DataFrame:
+    """Fill a lake and run the nightly job on it; return all published rows after each run.
+
+    Each run applies the extracts taken before its time, and a last one the rest.
+    """
+    settings = Settings.trial(spark, data_dir)
+    tables, lake = extract.snapshot(spark, settings), settings.lake
+    refresh.refresh_analytics(incremental.store_of_snapshot(spark, lake), tables, lake)
+    extracts, runs = read_table(spark, data_dir, "order_header_changes"), []
+    for run_no, before in enumerate([*run_times, None], start=1):
+        published = refresh.run_nightly(spark, lake, extracts, f"night-{run_no}", before)
+        rows = etl.analytics_rows(published).select(F.lit(run_no).alias("run_no"), "*")
+        runs.append(materialize(rows))
+    return union_all(runs)
+
+
+ANALYTICS_ROWS_SQL = f"""
+SELECT 'sales_by_category_year' AS section, year::INT AS year, month, category_name,
+       NULL::VARCHAR AS product_name, total_revenue, total_quantity,
+       NULL::BIGINT AS unique_customers, order_line_count AS source_rows,
+       avg_line_total AS mean_value
+FROM ({SALES_BY_CATEGORY_YEAR_SQL})
+UNION ALL
+SELECT 'top_products', NULL, NULL, category_name, product_name, total_revenue, total_quantity,
+       NULL, order_count, avg_unit_price
+FROM ({TOP_PRODUCTS_SQL})
+UNION ALL
+SELECT 'sales_by_year', year, NULL, NULL, NULL, total_revenue, NULL, unique_customers,
+       order_count, avg_order_value
+FROM ({SALES_BY_YEAR_SQL})
+UNION ALL
+SELECT 'summary_metrics', NULL, NULL, NULL, NULL, total_revenue, NULL, unique_customers,
+       total_orders, avg_order_value
+FROM ({SUMMARY_METRICS_SQL})
+"""
+
+NIGHTLY_ANALYTICS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH merged AS (
+        SELECT * FROM ({ALL_VERSIONS_SQL})
+        WHERE extracted_at IS NULL OR extracted_at < TIMESTAMP '{end}' {KEEP_LATEST_SQL}
+    )
+    SELECT {run_no} AS run_no, *
+    FROM (WITH order_header AS (SELECT * FROM merged) {ANALYTICS_ROWS_SQL})
+    )"""
+    for run_no, end in [(1, "2015-02-01"), (2, "infinity")]
+)
+
+
 def order_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's versions with the period in which each was valid."""
     tables = SalesTables.in_folder(spark, data_dir)

@@ -1,5 +1,8 @@
 """Queries that run the batch jobs end to end and return what shows that they worked."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.jobs import etl, extract, full_run, reports
@@ -8,7 +11,7 @@ from salesloom.plans.lines import SALES_VIEW_SQL
 from salesloom.plans.products import TOP_PRODUCTS_SQL
 from salesloom.plans.revenue import SALES_BY_YEAR_SQL, SUMMARY_METRICS_SQL
 from salesloom.schemas import BY_TABLE, CORE_TABLES
-from salesloom.settings import Settings
+from salesloom.settings import Settings, SourceTable
 from salesloom.sources.lake import Lake
 from salesloom.sources.tables import SalesTables
 
@@ -64,8 +67,7 @@ FROM ({SALES_VIEW_SQL}) WHERE category_name IS NOT NULL GROUP BY 1, 2
 
 def raw_zone_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the core tables to the raw zone; return size, null cells and id range of each copy."""
-    settings = Settings.trial(spark, data_dir)
-    return extract.describe_tables(extract.snapshot(spark, settings).pick(settings.tables))
+    return extract.describe_tables(extract.copy_sources(spark, Settings.trial(spark, data_dir)))
 
 
 TABLE_SIZES_SQL = " UNION ALL ".join(
@@ -74,3 +76,14 @@ TABLE_SIZES_SQL = " UNION ALL ".join(
     f" min({columns[0]}) AS min_id, max({columns[0]}) AS max_id FROM {table}"
     for table, columns in ((table, BY_TABLE[table].names) for table in CORE_TABLES)
 )
+
+
+def configured_table_extract(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = ("product", "nation", "supplier", "orders", "lineitem"),
+) -> DataFrame:
+    """Copy and validate any listed tables; return each copied column with its type and counts."""
+    listed = {name: SourceTable(name) for name in tables}
+    settings = replace(Settings.trial(spark, data_dir), tables=listed)
+    return extract.extract_and_validate(spark, settings)

@@ -94,3 +94,25 @@ SELECT t.*, rank() OVER (PARTITION BY t.year ORDER BY t.total_revenue DESC NULLS
        100 * (t.total_revenue - p.total_revenue) / nullif(p.total_revenue, 0) AS yoy_growth
 FROM totals t LEFT JOIN totals p ON p.sales_person_id = t.sales_person_id AND p.year = t.year - 1
 """
+
+
+def daily_rolling_sales(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Orders and revenue of every day, with revenue and customers of the last `window_days`."""
+    return revenue.daily_rolling(read_table(spark, data_dir, "order_header"), window_days)
+
+
+DAILY_ROLLING_SALES_SQL = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(order_date::DATE), max(order_date), INTERVAL 1 DAY))::DATE
+        AS sales_date
+    FROM order_header
+), reach AS (
+    SELECT order_date::DATE + age::INT AS sales_date, age, customer_id, total_due
+    FROM order_header, range(30) AS ages (age)
+)
+SELECT sales_date, count(*) FILTER (age = 0) AS order_count,
+       coalesce(sum(total_due) FILTER (age = 0), 0)::DECIMAL(29, 4) AS revenue,
+       coalesce(sum(total_due), 0)::DECIMAL(29, 4) AS rolling_revenue,
+       count(DISTINCT customer_id) AS active_customers
+FROM calendar LEFT JOIN reach USING (sales_date) GROUP BY 1
+"""

@@ -21,7 +21,7 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table's name in the source, and any columns there that need a new name."""
+    """A table's name in the source, and any columns there that are read under a new name."""
 
     source: str
     renames: Mapping[str, str] = field(default_factory=dict)
@@ -63,8 +63,6 @@ class Settings:
             name: SourceTable(**{"source": name, **entry})
             for name, entry in sections.get("tables", {}).items()
         }
-        if unknown := tables.keys() - schemas.BY_TABLE.keys():
-            raise ValueError(f"unknown tables {sorted(unknown)}")
         return cls(
             source=_source(**sections["source"]),
             lake=Lake.under(**sections["lake"]),

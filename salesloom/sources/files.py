@@ -18,6 +18,16 @@ class FilePath:
         """The absolute location with its scheme, spelled as in `DataFrame.inputFiles`."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def absolute(self) -> str:
+        """The absolute location with its scheme, and no character escaped."""
+        return self._system.makeQualified(self._path).toString()
+
+    def stamp(self) -> tuple[int, int]:
+        """Size and time of the last change, which tell a replaced file from the earlier one."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -52,8 +62,15 @@ class FilePath:
         folder = self._path.getParent().toString()
         draft = FilePath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         draft.write_text(text)
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
+
+    def move_to(self, target: "FilePath") -> None:
+        """Give the file or folder a name that is not taken."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
 
     def remove(self) -> None:
         """Remove a scratch path made by this application."""

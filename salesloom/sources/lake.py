@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import Self
@@ -9,7 +10,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from salesloom.functions.sql_text import identifier
 from salesloom.scratch import scratch_folder
 from salesloom.sources.files import FilePath
 
@@ -37,10 +40,7 @@ class Zone:
         return f"{self.root.rstrip('/')}/{name}"
 
     def target(self, frame: DataFrame, name: str) -> str:
-        """Where to write `frame`, after checking that only an earlier output will be replaced.
-
-        Spark clears the target before it computes any row, so it must not be an input either.
-        """
+        """Where to write `frame`, after checking that no input or foreign file is replaced."""
         path = self.path(name)
         folder = FilePath(frame.sparkSession, path)
         if not folder.exists():
@@ -52,33 +52,86 @@ class Zone:
         return path
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return spark.read.parquet(readable_path(spark, self.path(name)))
 
     def publish(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write `frame` in place of the table's earlier content and return a scan of it."""
-        path = self.target(frame, name)
-        writer = frame.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-        return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+        """Make `frame` the table's content, once all of it is written, and return a scan of it."""
+        with Publication(frame.sparkSession, self) as publication:
+            publication.write(frame, name, partition_by)
+        return publication.published(name)
 
     def publish_verified(
         self, frame: DataFrame, name: str, partition_by: Sequence[str] = (), checksum: bool = True
     ) -> DataFrame:
-        """Publish, read the files back, and fail unless they hold what went into the write.
+        """Like `publish`, but only once the written files have been verified as well."""
+        with Publication(frame.sparkSession, self) as publication:
+            publication.write_verified(frame, name, partition_by, checksum)
+        return publication.published(name)
+
+
+class Publication:
+    """Drafts of tables, which all take their places in a zone when the `with` block succeeds.
+
+    If it fails, the drafts go and every table stays as it was. A replaced table is not deleted: it
+    moves to `.previous/<name>` in the zone, and from there to `.superseded` the next time.
+    """
+
+    def __init__(self, spark: SparkSession, zone: Zone):
+        self._spark, self._zone = spark, zone
+        self._drafts = f"{zone.root}/.draft-{uuid.uuid4().hex}"
+        self._schemas: dict[str, StructType] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        try:
+            if not failure:
+                for name in self._schemas:
+                    self._switch(name)
+        finally:
+            FilePath(self._spark, self._drafts).remove()
+
+    def write(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the draft of a table. The returned scan of it is valid inside the block."""
+        self._zone.target(frame, name)
+        frame.write.parquet(f"{self._drafts}/{name}", partitionBy=list(partition_by))
+        self._schemas[name] = frame.schema
+        return self._scan(name, f"{self._drafts}/{name}")
+
+    def write_verified(
+        self, frame: DataFrame, name: str, partition_by: Sequence[str] = (), checksum: bool = True
+    ) -> None:
+        """Write a draft, read it back, and fail unless it holds what went into the write.
 
         The rows going in are measured during the write, so `frame` is computed only once.
         Without `checksum` only row counts are compared, which needs no more than file footers.
         """
-        measures = [F.count("*").alias("rows")]
-        if checksum:
-            measures.append(_checksum(frame.columns).alias("checksum"))
-        written = Observation()
-        stored = self.publish(frame.observe(written, *measures), name, partition_by)
+        measures = content_measures(frame) if checksum else [F.count("*").alias("rows")]
+        written, path = Observation(), self._zone.path(name)
+        stored = self.write(frame.observe(written, *measures), name, partition_by)
         found = stored.agg(*measures).first().asDict()
         if found != written.get:
-            raise VerificationError(f"{self.path(name)}: wrote {written.get}, read back {found}")
-        log.info("Wrote and verified %d rows in %s", found["rows"], self.path(name))
-        return stored
+            raise VerificationError(f"{path}: wrote {written.get}, read back {found}")
+        log.info("Wrote and verified %d rows for %s", found["rows"], path)
+
+    def published(self, name: str) -> DataFrame:
+        """A scan of a table in its place, after the block."""
+        return self._scan(name, self._zone.path(name))
+
+    def _scan(self, name: str, path: str) -> DataFrame:
+        schema = self._schemas[name]
+        return self._spark.read.schema(schema).parquet(path).select(*map(identifier, schema.names))
+
+    def _switch(self, name: str) -> None:
+        place, root = FilePath(self._spark, self._zone.path(name)), self._zone.root
+        previous = FilePath(self._spark, _previous_path(self._zone.path(name)))
+        if place.exists():
+            if previous.exists():
+                retired = f"{root}/.superseded/{name}-{uuid.uuid4().hex}"
+                previous.move_to(FilePath(self._spark, retired))
+            place.move_to(previous)
+        FilePath(self._spark, f"{self._drafts}/{name}").move_to(place)
 
 
 @dataclass(frozen=True)
@@ -109,8 +162,22 @@ class Lake:
         return cls.under(scratch_folder(spark, "lake"))
 
 
-def _checksum(columns: Sequence[str]) -> Column:
-    return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where to read a table: its previous content, if a replacement has stopped halfway."""
+    if FilePath(spark, path).exists() or not FilePath(spark, _previous_path(path)).exists():
+        return path
+    return _previous_path(path)
+
+
+def content_measures(frame: DataFrame) -> list[Column]:
+    """Aggregates: the number of `rows`, and a `checksum` of them that ignores their order."""
+    row_hash = F.xxhash64(*map(identifier, frame.columns)).cast("decimal(28,0)")
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")]
+
+
+def _previous_path(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.previous/{name}"
 
 
 def _reads_from(frame: DataFrame, folder: FilePath) -> bool:

@@ -1,23 +1,36 @@
 """The stored order table that incremental loads and streams keep current."""
 
+import hashlib
+import re
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salesloom.operators import versions
+from salesloom.operators.key_ranges import near_keys_of
+from salesloom.sources import buckets
+from salesloom.sources.files import FilePath
+from salesloom.sources.lake import content_measures
 from salesloom.sources.versioned import Version, VersionedTable
 
+ORDER_STORE = "current_orders"
+
+# Spark never gives the files of two writes the same names.
+_SPARK_FILE_NAME = re.compile(r"/part-\d+-[0-9a-f-]{36}[^/]*$")
+
 
 @dataclass(frozen=True)
 class StagedMerge:
-    """A merge whose files are written but which no reader can see yet."""
+    """A merge or full load whose files are written but which no reader can see yet."""
 
-    after: Version
+    after: Version | None
     folder: str
+    schema: StructType
     notes: dict[str, Any]
 
     @property
@@ -31,7 +44,8 @@ class OrderStore(VersionedTable):
     Edits reach orders of any age, so a night's delta would touch nearly every file of any layout.
     A merge therefore writes only its winning rows, as a patch that readers lay over the base.
     Once patches exceed `max_patch_share` of the table they are folded into a new base, and once
-    there are more than `max_patches` they are folded into one.
+    there are more than `max_patches` they are folded into one. The base is bucketed and sorted by
+    order id, so merges and reads shuffle only the changes.
 
     Each version notes its `rows`, the orders that it `inserted` and `updated`, and the number of
     the last `full_load`.
@@ -44,20 +58,31 @@ class OrderStore(VersionedTable):
         self._max_patch_share = max_patch_share
         self._max_patches = max_patches
 
-    def load_in_full(self, orders: DataFrame, **notes: Any) -> Version:
+    def grew_from(self, snapshot: DataFrame, snapshot_id: str | None = None) -> bool:
+        """Whether the table was last started from this snapshot."""
+        latest = self.latest()
+        return bool(latest) and latest.notes.get("snapshot") == (snapshot_id or identify(snapshot))
+
+    def load_in_full(self, orders: DataFrame, **progress: Any) -> Version:
         """Make `orders` the whole table. Orders that were stored before and are missing now go."""
-        after = self.latest()
-        full_load = versions.as_full_load(orders)
-        folder = self.stage(full_load)
-        rows = self.scan(full_load.schema, folder).count()
+        return self.commit_merge(self.stage_full_load(orders, **progress))
+
+    def stage_full_load(self, orders: DataFrame, **progress: Any) -> StagedMerge:
+        """Do all the writing of `load_in_full`."""
+        after, full_load = self.latest(), versions.as_full_load(orders)
+        base, layout = self._stage_base(full_load)
+        rows = self.scan(full_load.schema, base).count()
         counts = {"rows": rows, "inserted": rows, "updated": 0}
-        layout = {"full_load": after.number + 1 if after else 0, "patches": [], "patch_rows": 0}
-        progress = after.notes if after else {}
-        return self.commit(folder, full_load.schema, after, **(progress | counts | layout | notes))
+        carried = after.notes | {"full_load": after.number + 1} if after else {"full_load": 0}
+        return StagedMerge(after, base, full_load.schema, carried | counts | layout | progress)
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.require_latest()
-        return self._assemble(_schema(version), version.folder, version.notes["patches"])
+        return self._assemble(_schema(version), version.folder, version.notes)
+
+    def read_staged(self, staged: StagedMerge) -> DataFrame:
+        """The table as it will be once `staged` is committed."""
+        return self._assemble(staged.schema, staged.folder, staged.notes)
 
     def merge(self, changes: DataFrame) -> Version:
         """Upsert extract rows. If none of them wins, no new version is published."""
@@ -67,27 +92,27 @@ class OrderStore(VersionedTable):
     def stage_merge(self, changes: DataFrame, **progress: Any) -> StagedMerge:
         """Do all the writing of a merge. `progress` is noted in this and all later versions."""
         after = self.require_latest()
-        winners = versions.winning_changes(self.read(after), changes)
-        change = self.stage(winners)
+        winners = self._winners(after, changes)
+        change, schema = self.stage(winners), winners.drop("replaced").schema
         changed, updated = (
             self.scan(winners.schema, change).agg(F.count("*"), F.count("replaced")).first()
         )
         rows = after.notes["rows"] + changed - updated
-
-        base, schema = after.folder, _schema(after)
-        patches = [*after.notes["patches"], change] if changed else after.notes["patches"]
-        patch_rows = after.notes["patch_rows"] + changed
-        if patch_rows > self._max_patch_share * rows:
-            base, patches, patch_rows = self.stage(self._assemble(schema, base, patches)), [], 0
-        elif len(patches) > self._max_patches:
-            patches = [self.stage(versions.latest(self.scan(schema, *patches)))]
-
-        counts = {"rows": rows, "inserted": changed - updated, "updated": updated}
-        layout = {"change": change, "patches": patches, "patch_rows": patch_rows}
-        return StagedMerge(after, base, after.notes | counts | layout | progress)
+        counts = {"change": change, "rows": rows, "inserted": changed - updated, "updated": updated}
+
+        base, notes = after.folder, after.notes | counts | progress
+        if changed:
+            notes["patches"] = [*notes["patches"], change]
+            notes["patch_rows"] += changed
+        if notes["patch_rows"] > self._max_patch_share * rows:
+            base, layout = self._stage_base(self._assemble(schema, base, notes))
+            notes |= layout
+        elif len(notes["patches"]) > self._max_patches:
+            notes["patches"] = [self.stage(versions.latest(self.scan(schema, *notes["patches"])))]
+        return StagedMerge(after, base, schema, notes)
 
     def commit_merge(self, staged: StagedMerge) -> Version:
-        return self.commit(staged.folder, _schema(staged.after), staged.after, **staged.notes)
+        return self.commit(staged.folder, staged.schema, staged.after, **staged.notes)
 
     def changes_between(self, after: int, until: Version) -> DataFrame:
         """The `versions.winning_changes` of the merges from version number `after` to `until`."""
@@ -99,10 +124,40 @@ class OrderStore(VersionedTable):
         replaced = StructType([schema[column] for column in versions.REPLACED_COLUMNS])
         return self.scan(schema.add(StructField("replaced", replaced)), *folders)
 
-    def _assemble(self, schema: StructType, base: str, patches: list[str]) -> DataFrame:
-        stored = self.scan(schema, base)
+    def _winners(self, after: Version, changes: DataFrame) -> DataFrame:
+        """The changes that beat the table, with the columns of both."""
+        schema, count = _schema(after), after.notes["buckets"]
+        base = self._scan_base(schema, after.folder, count)
+        newest = versions.latest(base.limit(0).unionByName(changes, allowMissingColumns=True))
+        layers = [near_keys_of(base, changes, versions.KEY)]
+        if patches := after.notes["patches"]:
+            compared = versions.KEY, *versions.VERSION, *versions.REPLACED_COLUMNS
+            patched = versions.latest(self.scan(schema, *patches).select(*compared))
+            layers.append(patched.repartition(count, versions.KEY))
+        return versions.winners_over(newest.repartition(count, versions.KEY), *layers)
+
+    def _stage_base(self, orders: DataFrame) -> tuple[str, dict[str, Any]]:
+        folder, count = self.new_folder(), buckets.bucket_count(orders)
+        buckets.write_files(orders, f"{self.path}/{folder}", versions.KEY, count)
+        return folder, {"buckets": count, "patches": [], "patch_rows": 0}
+
+    def _scan_base(self, schema: StructType, folder: str, count: int) -> DataFrame:
+        return buckets.scan_files(self.spark, f"{self.path}/{folder}", schema, versions.KEY, count)
+
+    def _assemble(self, schema: StructType, base: str, notes: dict[str, Any]) -> DataFrame:
+        stored, patches = self._scan_base(schema, base, notes["buckets"]), notes["patches"]
         return versions.overlay(stored, self.scan(schema, *patches)) if patches else stored
 
 
+def identify(snapshot: DataFrame) -> str:
+    """An id that changes with the files behind a table or, if it has none, with its rows."""
+    spark = snapshot.sparkSession
+    evidence = [
+        file if _SPARK_FILE_NAME.search(file) else (file, FilePath(spark, unquote(file)).stamp())
+        for file in sorted(snapshot.inputFiles())
+    ] or snapshot.agg(*content_measures(snapshot)).collect()
+    return hashlib.sha256(repr(evidence).encode()).hexdigest()
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.schema)

@@ -2,14 +2,21 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesloom import schemas
+from salesloom.functions.sql_text import identifier
 from salesloom.sources.files import FilePath
+from salesloom.sources.lake import readable_path
+from salesloom.sources.order_store import ORDER_STORE, OrderStore
+
+# The entry in a stored column's metadata that gives the name under which it is read.
+_READ_AS = "salesloom.read_as"
 
 
 class SchemaError(ValueError):
@@ -24,7 +31,7 @@ class SalesTables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Parquet tables that have the declared columns, such as those of the raw zone."""
+        """The Parquet tables of a folder, such as the raw zone, as `read_table` gives them."""
         return cls(lambda name: read_table(spark, folder, name))
 
     @classmethod
@@ -45,7 +52,7 @@ class SalesTables:
     def register_views(self, names: Iterable[str]) -> None:
         """Make the tables available to SQL text under their names."""
         for name in names:
-            self[name].createOrReplaceTempView(name)
+            self[name].createOrReplaceTempView(identifier(name))
 
 
 @dataclass(frozen=True)
@@ -55,45 +62,75 @@ class ParquetFolder:
     folder: str
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table with its columns as stored."""
-        return spark.read.parquet(table_path(spark, self.folder, table))
+        """The table with its columns as stored. The orders of a raw zone include later loads."""
+        snapshot = self.read_snapshot(spark, table)
+        if table == "order_header":
+            store = OrderStore(spark, f"{self.folder}/{ORDER_STORE}")
+            if store.grew_from(snapshot):
+                return store.read().drop("extracted_at")
+        return snapshot
+
+    def read_snapshot(self, spark: SparkSession, table: str) -> DataFrame:
+        """Only the table's own files."""
+        path = table_path(spark, self.folder, table)
+        if (stored := FilePath(spark, path)).exists():
+            return spark.read.schema(_stored_schema(spark, path, stored.stamp())).parquet(path)
+        return spark.read.parquet(path)
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table lies: `<name>.parquet` if there is one, else the folder `<name>`."""
     with_suffix = f"{folder}/{name}.parquet"
-    return with_suffix if FilePath(spark, with_suffix).exists() else f"{folder}/{name}"
+    if FilePath(spark, with_suffix).exists():
+        return with_suffix
+    return readable_path(spark, f"{folder}/{name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a Parquet table with its declared schema.
+    """Scan a Parquet table with all its stored columns, after `conform` has checked them."""
+    return conform(ParquetFolder(folder).read(spark, name), name)
 
-    The files' own schema is not inspected: columns are checked once, by `conform`, when a table
-    is extracted.
-    """
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(spark, folder, name))
 
+def with_reading_names(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Note new names beside some columns. A copy keeps the notes, and `conform` applies them."""
+    wanted = {column.lower(): name for column, name in renames.items()}
+    for column in frame.columns:
+        if column.lower() in wanted:
+            frame = frame.withMetadata(column, {_READ_AS: wanted[column.lower()]})
+    return frame
 
-def conform(frame: DataFrame, name: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Give a source table the column names and types declared for table `name`.
 
-    Names are matched by `spelling_key`; `renames` covers those that differ by more. A missing
-    column is an error, and further columns are kept as they are.
+def conform(frame: DataFrame, name: str) -> DataFrame:
+    """Give a table the column names, types and order declared for table `name`, if there are any.
+
+    Names are matched by `spelling_key`; `with_reading_names` covers those that differ by more. A
+    missing column is an error, and further columns follow as they are.
     """
-    frame = frame.withColumnsRenamed(dict(renames or {}))
-    found = {spelling_key(field.name): field for field in frame.schema}
-    pairs = [(wanted, found.get(spelling_key(wanted.name))) for wanted in schemas.BY_TABLE[name]]
-    if missing := [wanted.name for wanted, field in pairs if field is None]:
-        raise SchemaError(f"Table {name} lacks the columns {', '.join(missing)}")
-    casts = {
-        wanted.name: F.col(wanted.name).cast(wanted.dataType)
-        for wanted, field in pairs
-        if field.dataType != wanted.dataType
+    if any(_READ_AS in field.metadata for field in frame.schema):
+        frame = frame.toDF(*(field.metadata.get(_READ_AS, field.name) for field in frame.schema))
+    declared = schemas.BY_TABLE.get(name, StructType())
+    if frame.dtypes[: len(declared)] == [(f.name, f.dataType.simpleString()) for f in declared]:
+        return frame
+
+    spellings = {spelling_key(column): column for column in frame.columns}
+    found = {
+        wanted: wanted if wanted in frame.columns else spellings.get(spelling_key(wanted))
+        for wanted in declared.names
     }
-    respelled = {field.name: wanted.name for wanted, field in pairs if field.name != wanted.name}
-    return frame.withColumnsRenamed(respelled).withColumns(casts)
+    if missing := [wanted for wanted, column in found.items() if column is None]:
+        raise SchemaError(f"Table {name} lacks the columns {', '.join(missing)}")
+    return frame.select(
+        *(F.col(identifier(found[f.name])).cast(f.dataType).alias(f.name) for f in declared),
+        *(identifier(column) for column in frame.columns if column not in found.values()),
+    )
 
 
 def spelling_key(column: str) -> str:
     """A name without case and underscores, so that `SalesOrderID` equals `sales_order_id`."""
     return column.replace("_", "").lower()
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a schema takes a Spark job, so it is done again only when the `stamp` changes."""
+    return spark.read.parquet(path).schema

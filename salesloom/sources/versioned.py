@@ -41,8 +41,11 @@ class VersionedTable:
 
     def history(self) -> Iterator[Version]:
         """All published versions, newest first. Records are read as they are asked for."""
-        for number in reversed(range(self._version_count())):
-            yield Version(**json.loads(self._record(number).read_text()))
+        return map(self.version, reversed(range(self._version_count())))
+
+    def version(self, number: int) -> Version | None:
+        record = self._record(number)
+        return Version(**json.loads(record.read_text())) if record.exists() else None
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.require_latest()
@@ -59,10 +62,14 @@ class VersionedTable:
 
     def stage(self, frame: DataFrame) -> str:
         """Write `frame` to a new folder, which no reader sees until a version names it."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self.new_folder()
         frame.write.parquet(f"{self.path}/{folder}")
         return folder
 
+    def new_folder(self) -> str:
+        """An unused folder for rows, relative to the table."""
+        return f"data/{uuid.uuid4().hex}"
+
     def scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
@@ -103,6 +110,12 @@ class BatchTable:
         frame.select(self._schema.names).write.parquet(partition, mode="overwrite")
         return self._spark.read.schema(self._schema).parquet(partition)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without a listing of the others."""
+        partition = f"{self.path}/batch_id={batch_id}"
+        stored = [partition] if FilePath(self._spark, partition).exists() else []
+        return self._spark.read.schema(self._schema).parquet(*stored)
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         partitioned = StructType([*self._schema, StructField("batch_id", LongType())])
         rows = self._spark.read.schema(partitioned).parquet(self.path)

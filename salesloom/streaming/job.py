@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -87,15 +86,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def near_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` between the batch's smallest and largest `key`.
-
-    Ids rise over time and a batch is mostly recent, so this lets the scan skip most of the table.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.filter(F.col(key).between(low, high))
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from salesloom import schemas
 from salesloom.operators import categories, line_sums
 from salesloom.operators.hot_keys import join_many_to_one
+from salesloom.operators.key_ranges import near_keys_of
 from salesloom.sources.tables import SalesTables
 from salesloom.sources.versioned import BatchTable, VersionedTable
-from salesloom.streaming.job import Landing, StreamJob, near_keys_of
+from salesloom.streaming.job import Landing, StreamJob
 
 _KEY = "sales_order_id"
 
@@ -57,8 +58,9 @@ class OrderLineMatching(StreamJob):
     """Appends each line with its order's date and customer, whichever of the two arrives first.
 
     With no limit on the delay, a stream-stream join would hold every line in state forever, and
-    all lines of one order in one task. This job keeps two Parquet tables instead: the orders seen,
-    and only those lines that came before their order. Each order must arrive once.
+    all lines of one order in one task. This job appends the orders to a table instead, and looks
+    each batch of lines up in it. Lines that find no order are carried over to the next batch,
+    however long that takes, and are not read again once matched. Each order must arrive once.
     """
 
     _ORDER = schemas.order_columns(_KEY, "order_date", "customer_id")
@@ -72,7 +74,7 @@ class OrderLineMatching(StreamJob):
         self._order_files = orders
         self._line_files = lines
         self._orders = BatchTable(spark, f"{folder}/orders_seen", self._ORDER)
-        self._early_lines = BatchTable(spark, f"{folder}/lines/state=early", self._LINE)
+        self._waiting = BatchTable(spark, f"{folder}/lines/state=waiting", self._LINE)
         self._matches = BatchTable(spark, f"{folder}/lines/state=matched", self._MATCH)
 
     def stream(self) -> DataFrame:
@@ -88,14 +90,14 @@ class OrderLineMatching(StreamJob):
         new_orders = self._orders.append(batch.filter("is_order"), batch_id)
         new_lines = batch.filter("NOT is_order").select(self._LINE.names)
         orders = near_keys_of(self._orders.read(before_batch=batch_id + 1), new_lines, _KEY)
-        waiting = near_keys_of(self._early_lines.read(before_batch=batch_id), new_orders, _KEY)
+        waiting = self._waiting.read_batch(batch_id - 1)
 
         # One join and one write fill both tables: `state` picks the folder that a line goes to.
         matched = F.lit("matched").alias("state")
         lines = (
             join_many_to_one(new_lines, orders.select("*", matched), _KEY, "left")
-            .unionByName(join_many_to_one(waiting, new_orders.select("*", matched), _KEY))
-            .fillna({"state": "early"})
+            .unionByName(join_many_to_one(waiting, new_orders.select("*", matched), _KEY, "left"))
+            .fillna({"state": "waiting"})
             .withColumn("batch_id", F.lit(batch_id))
         )
         writer = lines.write.option("partitionOverwriteMode", "dynamic")

@@ -14,7 +14,7 @@ from salesloom.streaming.job import Landing, StreamJob
 
 
 class OrderUpsert(StreamJob):
-    """Merges arriving extracts into a stored order table.
+    """Merges arriving extracts into a stored order table, with all the columns that it has.
 
     Rows that were merged once cannot win again, so a replayed batch publishes nothing.
     """
@@ -25,7 +25,8 @@ class OrderUpsert(StreamJob):
         self._store = store
 
     def stream(self) -> DataFrame:
-        return self._extracts.parquet(self.spark, schemas.ORDER_EXTRACT)
+        columns = T.StructType.fromJson(self._store.require_latest().schema)
+        return self._extracts.parquet(self.spark, columns)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._store.merge(batch)
