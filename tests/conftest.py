@@ -43,13 +43,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Enough customers to tell a model's small lead over its baseline from chance."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -93,3 +93,10 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def like_large_tables(set_conf: Callable[[str, str], None]) -> None:
     for key, value in LIKE_LARGE_TABLES.items():
         set_conf(key, value)
+
+
+def _sample_folder(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not Path(root, name).is_dir():
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables {name}", pytrace=False)
+    return str(Path(root, name))

@@ -6,15 +6,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.jobs import incremental
+from salesloom.jobs import incremental, refresh
 from salesloom.jobs.etl import CATEGORY_TABLE
 from salesloom.plans.incremental import ALL_VERSIONS_SQL, KEEP_LATEST_SQL
 from salesloom.sources.order_store import OrderStore
 from salesloom.sources.tables import read_table
 from salesloom.sources.versioned import VersionedTable
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
-from tests.rows import catalogue, change, frame, lines, order, tables
+from tests.rows import catalogue, change, frame, lines, order, tables, write_file
 
 
 def extracts(spark, *rows):
@@ -95,7 +95,61 @@ def test_runs_resume_from_their_recorded_progress(spark, store):
     assert incremental.load_extracts(restarted, arrived, "first") == first
     assert restarted.latest() == second
     idle = incremental.load_extracts(restarted, arrived, "third")
-    assert (idle.notes["updated"], idle.notes["last_extract"]) == (0, "2015-01-20 00:00:00")
+    assert idle.notes["updated"] == 0
+    assert idle.notes["applied_extracts"].keys() == {"2015-01-03", "2015-01-20"}
+
+
+def test_an_extract_that_lands_after_a_later_one_is_not_lost(spark, store):
+    later = [change(3, "2015-01-04", "2015-01-05", total=31)]
+    earlier = [change(n, "2015-01-02", "2015-01-03", total=10 * n) for n in (3, 4)]
+    incremental.load_extracts(store, extracts(spark, *later), "first")
+    incremental.load_extracts(store, extracts(spark, *later, *earlier), "second")
+    assert totals(store) == {1: 10, 2: 20, 3: 31, 4: 40}
+
+
+def test_a_run_is_found_without_reading_every_version(spark, store, monkeypatch):
+    first = incremental.load_extracts(store, extracts(spark), "first")
+    incremental.stage_extracts(store, extracts(spark), "stopped")
+    schema = store.read().schema
+    for _ in range(20):
+        store.commit(first.folder, schema, store.latest(), **first.notes)
+
+    read, version = [], store.version
+    monkeypatch.setattr(store, "version", lambda number: read.append(number) or version(number))
+    assert incremental.load_extracts(store, extracts(spark), "first") == first
+    assert read == [first.number]
+    assert incremental.load_extracts(store, extracts(spark), "stopped").number == first.number + 21
+
+
+def test_a_replaced_file_and_other_rows_in_memory_each_start_the_store_over(spark, lake, tmp_path):
+    for ids in ([1], [7, 8]):
+        write_file(tmp_path / "order_header.parquet", "order_header", map(order, ids))
+        stored = read_table(spark, str(tmp_path), "order_header")
+        assert sorted(totals(incremental.open_store(spark, lake, stored))) == ids
+    for ids in ([2], [3]):
+        held = frame(spark, "order_header", map(order, ids))
+        assert sorted(totals(incremental.open_store(spark, lake, held))) == ids
+
+
+def test_a_full_reload_lists_what_differs_and_removes_deleted_orders(spark, lake):
+    def orders(*rows):
+        return frame(spark, "order_header", rows)
+
+    stored = orders(order(1), order(2, total=20), order(3, total=30, order_comment="a"))
+    store = incremental.open_store(spark, lake, stored)
+    load = orders(order(1), order(3, status=5, order_comment="a "), order(4, total=40))
+    with pytest.raises(Exception, match="cut off"):
+        broken = load.withColumn("status", F.raise_error("cut off").cast("int"))
+        incremental.reload_in_full(store, broken, lake)
+    assert totals(store) == {1: None, 2: 20, 3: 30}
+
+    expected = [
+        (2, "deleted", None, 20, None),
+        (3, "updated", "status,total_due,order_comment", 30, None),
+        (4, "inserted", None, None, 40),
+    ]
+    assert_same_rows(incremental.reload_in_full(store, load, lake), expected)
+    assert_same_rows(store.read().drop("extracted_at"), load)
 
 
 def test_an_extract_that_lands_in_parts_is_loaded_whole(spark, store):
@@ -116,7 +170,7 @@ def test_a_new_snapshot_supersedes_the_stored_orders(spark, lake):
 
     def reported_months(store):
         sales = tables(spark, order_detail=lines((1, 7), (2, 7), (3, 7)), **catalogue(Boats=[7]))
-        table = incremental.refresh_category_table(store, sales, lake)
+        table = refresh.refresh_category_table(store, sales, lake)
         return {row.month for row in table.collect()}
 
     store = incremental.open_store(spark, lake, snapshot(1, 2))
@@ -151,7 +205,7 @@ def test_refreshes_carry_lines_along_with_their_orders(spark, lake):
         store.merge(extracts(spark, change(order_id, day, day, date=date)))
 
     def refreshed():
-        incremental.refresh_category_table(store, sales, lake)
+        refresh.refresh_category_table(store, sales, lake)
         return {row.month: row[3:] for row in lake.analytics.read(spark, CATEGORY_TABLE).collect()}
 
     assert refreshed() == {1: (20, 2, 20.0, 2), None: (30, 1, 30.0, 3)}
@@ -167,7 +221,8 @@ def test_refreshes_carry_lines_along_with_their_orders(spark, lake):
 
 def test_a_refresh_needs_no_lines_of_orders_that_stay_in_their_month(spark, lake, store):
     sales = tables(spark, order_detail=lines((1, 7, 10)), **catalogue(Boats=[7]))
-    before = incremental.refresh_category_table(store, sales, lake).collect()
+    before = refresh.refresh_category_table(store, sales, lake).collect()
     store.merge(extracts(spark, change(1, "2015-02-01", "2015-02-01", total=11)))
-    after = incremental.refresh_category_table(store, tables(spark), lake).collect()
+    without_lines = tables(spark, **catalogue(Boats=[7]))
+    after = refresh.refresh_category_table(store, without_lines, lake).collect()
     assert after == before != []

@@ -7,26 +7,26 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from salesloom.jobs import layout
-from salesloom.jobs.sales_view import MAX_OBSERVED_YEARS, publish_sales_view
+from salesloom.jobs import etl, layout
+from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.plans.files import order_files_by_customer
 from salesloom.scratch import materialize, scratch_folder
-from salesloom.sources.lake import VerificationError, Zone
+from salesloom.sources.files import FilePath
+from salesloom.sources.lake import Publication, VerificationError, Zone
 from salesloom.sources.tables import SalesTables, read_table
 from tests import rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
-@pytest.fixture
-def damaged_storage(monkeypatch):
-    """Whatever is published reads back with every line total off by a millionth."""
-    publish = Zone.publish
+def damage_storage(monkeypatch):
+    """Whatever is written from now on reads back with every line total off by a millionth."""
+    write = Publication.write
 
-    def publish_damaged(*args, **options):
-        stored = publish(*args, **options)
+    def write_damaged(*args, **options):
+        stored = write(*args, **options)
         return stored.withColumn("line_total", F.expr("line_total + 0.000001"))
 
-    monkeypatch.setattr(Zone, "publish", publish_damaged)
+    monkeypatch.setattr(Publication, "write", write_damaged)
 
 
 def test_publishing_replaces_every_earlier_partition(spark, lake, set_conf):
@@ -60,12 +60,47 @@ def test_an_output_name_cannot_leave_its_zone(lake, name):
         lake.raw.path(name)
 
 
-def test_verification_notices_altered_values(spark, lake, odd_dir, damaged_storage):
+def test_verification_notices_altered_values_and_keeps_the_earlier_table(
+    spark, lake, odd_dir, monkeypatch
+):
     tables = SalesTables.in_folder(spark, odd_dir)
+    lake.raw.publish(spark.range(3), "order_detail")
+    lake.processed.publish(spark.range(3), "sales_view")
+    damage_storage(monkeypatch)
     with pytest.raises(VerificationError):
         lake.raw.publish_verified(tables["order_detail"], "order_detail")
     with pytest.raises(VerificationError):
         publish_sales_view(tables, lake)
+    assert_same_rows(lake.raw.read(spark, "order_detail"), spark.range(3))
+    assert_same_rows(lake.processed.read(spark, "sales_view"), spark.range(3))
+
+
+def test_one_failed_write_keeps_all_earlier_tables_and_leaves_no_draft(spark, lake):
+    etl.load(spark, {"years": spark.range(3), "months": spark.range(3)}, lake)
+    failing = spark.range(5).select(F.raise_error("disk full").cast("long").alias("id"))
+    with pytest.raises(Exception, match="disk full"):
+        etl.load(spark, {"years": spark.range(5), "months": failing}, lake)
+    assert [lake.analytics.read(spark, name).count() for name in ("years", "months")] == [3, 3]
+    assert {path.name for path in Path(lake.analytics.root).iterdir()} == {"years", "months"}
+
+
+def test_a_stop_in_the_middle_of_the_switch_leaves_the_table_readable(spark, lake, monkeypatch):
+    move_to = FilePath.move_to
+
+    def stop_at_the_draft(source, target):
+        if ".draft-" in source.uri:
+            raise OSError("stopped")
+        move_to(source, target)
+
+    for size in (1, 2):
+        lake.raw.publish(spark.range(size), "sales")
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(FilePath, "move_to", stop_at_the_draft)
+        lake.raw.publish(spark.range(3), "sales")
+    assert lake.raw.read(spark, "sales").count() == 2
+    assert read_table(spark, lake.raw.root, "sales").count() == 2
+    lake.raw.publish(spark.range(4), "sales")
+    assert lake.raw.read(spark, "sales").count() == 4
 
 
 def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, lake):
@@ -80,7 +115,7 @@ def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, lak
 
 
 def test_the_sales_view_is_verified_over_any_number_of_years(spark, lake):
-    years = range(1900, 1901 + MAX_OBSERVED_YEARS)
+    years = range(1800, 2000)
     sales = rows.tables(
         spark,
         order_header=[rows.order(year, f"{year}-01-01") for year in years],

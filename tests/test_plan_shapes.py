@@ -4,10 +4,22 @@ import re
 
 import pytest
 
-from salesloom.jobs import layout
-from salesloom.operators import hot_keys, lookups
-from salesloom.plans import categories, customers, estimates, files, lines, orders, products
-from salesloom.sources.tables import read_table
+from salesloom.jobs import incremental, layout
+from salesloom.operators import baskets, hot_keys, lookups
+from salesloom.operators.key_ranges import near_keys_of
+from salesloom.operators.products import performance
+from salesloom.plans import (
+    categories,
+    customers,
+    estimates,
+    files,
+    lines,
+    orders,
+    products,
+    quality,
+)
+from salesloom.scratch import materialize
+from salesloom.sources.tables import SalesTables, read_table
 from tests import rows
 
 pytestmark = pytest.mark.usefixtures("like_large_tables")
@@ -21,6 +33,20 @@ def shuffle_keys(frame):
     return sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(frame)))
 
 
+def steps_above(plan, marker):
+    """The names of the plan's steps on the way from the line that holds `marker` to the root."""
+    steps = re.findall(r"^(\W*)(\w+)", plan[: plan.index(marker)], re.MULTILINE)
+    above = [steps.pop()]
+    for indent, name in reversed(steps):
+        if len(indent) < len(above[-1][0]):
+            above.append((indent, name))
+    return [name for _, name in above]
+
+
+def unpublished_product_performance(spark, folder):
+    return performance(SalesTables.in_folder(spark, folder))
+
+
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
     """Tables in several files, in which one order and one customer hold a third of the rows."""
@@ -43,6 +69,7 @@ def hot_dir(spark, tmp_path_factory):
     [
         (orders.high_value_orders, "GreaterThan(total_due"),
         (orders.orders_since, "GreaterThanOrEqual(order_date"),
+        (products.inventory_cover, "GreaterThanOrEqual(order_date"),
     ],
 )
 def test_filters_reach_the_scan(spark, odd_dir, query, pushed):
@@ -85,6 +112,7 @@ def test_no_task_ranks_a_whole_year_of_orders(spark, odd_dir):
         lines.sales_view,
         categories.sales_by_category_year,
         products.top_products,
+        unpublished_product_performance,
         estimates.approx_product_reach,
         orders.orders_with_customer,
     ],
@@ -110,11 +138,77 @@ def test_adaptive_execution_can_split_a_key_that_is_not_set_apart(
     assert "Join(skew=true)" in plan_of(result)
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, odd_dir):
-    assert shuffle_keys(files.bucketed_order_lines(spark, odd_dir)) == []
+def test_bucketed_tables_join_without_a_shuffle_however_skewed(spark, odd_dir, hot_dir):
+    for folder in (odd_dir, hot_dir):
+        assert shuffle_keys(files.bucketed_order_lines(spark, folder)) == []
 
 
-def test_the_bucket_of_a_hot_customer_is_not_left_to_one_task(spark, hot_dir, lake):
-    stored = layout.bucket_by_customer(read_table(spark, hot_dir, "order_header"), lake)
-    assert "Bucketed: true" not in plan_of(stored.groupBy("customer_id").count())
+@pytest.mark.parametrize("split", [False, True])
+def test_buckets_are_read_by_name_and_split_only_on_request(spark, hot_dir, lake, split):
+    placed = read_table(spark, hot_dir, "order_header")
+    stored = layout.bucket_by_customer(placed, lake, split_buckets=split)
+    plan = plan_of(stored.groupBy("customer_id").count())
+    assert f"default.{layout.ORDERS_BY_CUSTOMER}" in plan
+    assert ("Bucketed: true" in plan) != split
     assert stored.count() == 30_000
+
+
+def test_bucket_files_follow_the_size_of_a_bucket_and_not_the_input_tasks(
+    spark, hot_dir, lake, set_conf
+):
+    placed = read_table(spark, hot_dir, "order_header").repartition(16)
+    assert len(layout.bucket_by_customer(placed, lake).inputFiles()) == 10
+    set_conf("spark.sql.shuffle.partitions", "199")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128k")
+    spread = layout.bucket_by_customer(read_table(spark, hot_dir, "order_header"), lake)
+    assert 10 < len(spread.inputFiles()) < 20
+
+
+def test_neither_a_merge_nor_a_read_shuffles_the_stored_orders(spark, hot_dir, lake, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "13")
+    store = incremental.open_store(spark, lake, read_table(spark, hot_dir, "order_header"))
+    plans, stage = [], store.stage
+    store.stage = lambda frame: plans.append(plan_of(frame)) or stage(frame)
+    for day in ("2015-01-02", "2015-01-03"):
+        store.merge(rows.frame(spark, "order_header_changes", [rows.change(5, day, day)]))
+
+    for plan in (*plans, plan_of(store.read())):
+        above = " ".join(steps_above(plan, "Bucketed: true"))
+        assert "Join" in above and "Exchange" not in above
+
+
+def test_one_old_id_in_a_recent_batch_leaves_the_files_in_between_unread(spark, tmp_path):
+    spark.range(100_000, numPartitions=10).write.parquet(f"{tmp_path}/orders")
+    batch = spark.createDataFrame(zip([3, None, *range(99_000, 99_500), 2**62]), "id long")
+    nearby = near_keys_of(spark.read.parquet(f"{tmp_path}/orders"), batch, "id")
+    assert len(nearby.collect()) == 501
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_very_many_scattered_ids_are_all_found(spark):
+    batch = spark.range(-(10**7), 10**7, 1_000)
+    assert near_keys_of(batch, batch, "id").count() == 20_000
+    assert near_keys_of(batch, batch.limit(0), "id").isEmpty()
+
+
+def test_quantile_sketches_come_from_a_full_width_scan_and_merge_twice(spark, odd_dir):
+    plan = plan_of(estimates.approx_order_value_quantiles(spark, odd_dir))
+    assert "Coalesce" not in plan
+    assert re.search(r"partial_kll_merge.*hashpartitioning\(year#\d+, group#", plan, re.DOTALL)
+
+
+def test_each_level_of_frequent_sets_expands_its_input_once(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        baskets, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame)
+    )
+    baskets.frequent_sets(read_table(spark, odd_dir, "order_detail"))
+    expansions = [plan.count("Generate") for plan in plans]
+    assert max(expansions) == 1 and sum(expansions) >= 3
+
+
+def test_product_figures_and_broken_links_shuffle_the_lines_ids_once(spark, odd_dir):
+    keys = shuffle_keys(unpublished_product_performance(spark, odd_dir))
+    assert keys == ["category_name", "product_id", "sales_order_id", "sales_order_id"]
+    assert len(shuffle_keys(quality.dq_orphans(spark, odd_dir))) == 5

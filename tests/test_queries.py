@@ -32,6 +32,7 @@ STATEMENTS = {
     categories.sql_sales_by_category: categories.CATEGORY_YEAR_ORDERS_SQL,
     categories.category_year_with_unknown: categories.CATEGORY_YEAR_WITH_UNKNOWN_SQL,
     categories.category_share: categories.CATEGORY_SHARE_SQL,
+    categories.category_price_volume: categories.CATEGORY_PRICE_VOLUME_SQL,
     categories.category_mom_growth: categories.CATEGORY_MOM_GROWTH_SQL,
     categories.category_revenue_trend: categories.CATEGORY_REVENUE_TREND_SQL,
     categories.dashboard_sales_mart: categories.DASHBOARD_SALES_MART_SQL,
@@ -52,6 +53,7 @@ STATEMENTS = {
     incremental.incremental_load_restart: incremental.LOAD_RUNS_SQL,
     incremental.incremental_load_audit: incremental.INCREMENTAL_LOAD_AUDIT_SQL,
     incremental.incremental_category_refresh: incremental.REFRESHED_CATEGORY_SALES_SQL,
+    incremental.nightly_sales_run: incremental.NIGHTLY_ANALYTICS_SQL,
     incremental.order_revision_history: incremental.ORDER_REVISION_HISTORY_SQL,
     incremental.orders_as_of: incremental.ORDERS_AS_OF_SQL,
     lines.order_lines: lines.ORDER_LINES_SQL,
@@ -93,6 +95,7 @@ STATEMENTS = {
     revenue.summary_metrics: revenue.SUMMARY_METRICS_SQL,
     revenue.summary_metrics_exact: revenue.SUMMARY_METRICS_EXACT_SQL,
     revenue.monthly_revenue: revenue.MONTHLY_REVENUE_SQL,
+    revenue.daily_rolling_sales: revenue.DAILY_ROLLING_SALES_SQL,
     revenue.mom_growth: revenue.MOM_GROWTH_SQL,
     revenue.salesperson_year_growth: revenue.SALESPERSON_YEAR_GROWTH_SQL,
     segments.rfm_scores: segments.RFM_SCORES_SQL,
@@ -112,6 +115,7 @@ TESTED_BY_PROPERTY = {
     "approx_product_reach",
     "approx_rfm_scores",
     "approx_unique_customers",
+    "configured_table_extract",
     "customer_cluster_count",
     "customer_clusters",
     "order_files_by_customer",

@@ -114,6 +114,20 @@ def test_lines_meet_orders_that_come_before_or_after_them(spark, odd_dir, tmp_pa
     assert_matches_sql(matches, lines.ORDER_LINES_SQL, odd_dir)
 
 
+def test_a_line_waits_only_until_its_order_has_come(spark, tmp_path, folder):
+    placed, sold = tmp_path / "orders", tmp_path / "lines"
+    early = [{"sales_order_detail_id": n, "sales_order_id": n} for n in (1, 2)]
+    write_file(sold / "0.parquet", "order_detail", early)
+    job = OrderLineMatching(spark, folder, Landing(str(placed)), Landing(str(sold)))
+    for order_id, matched in ((9, []), (1, [1]), (2, [1, 2])):
+        write_file(placed / f"{order_id}.parquet", "order_header", [order(order_id)])
+        assert sorted(row.sales_order_id for row in job.catch_up().collect()) == matched
+        if order_id == 1:
+            # Deliberately corrupted: reading the matched line's file again would fail the job.
+            for file in Path(folder, "lines/state=waiting/batch_id=0").glob("*.parquet"):
+                file.write_text("retired")
+
+
 def test_totals_catch_up_after_a_stop_between_their_two_writes(spark, tmp_path, monkeypatch):
     full_load = [order(1, "2013-01-05", total=10), order(2, "2013-01-06"), order(3, "2013-05-01")]
     edits = [change(n, "2015-01-02", "2015-01-03", date="2013-02-01", total=n) for n in (1, 3)]
