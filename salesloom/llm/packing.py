@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from salesloom.llm.bm25 import Bm25Index
 from salesloom.llm.tokenizing import ID_BYTES, read_vocabulary, shared_encoder
 from salesloom.llm.words import Words
-from salesloom.llm.workers import Batches, ids_and_texts, map_batches, sorted_groups, text_chunks
+from salesloom.llm.workers import (
+    Batches,
+    ids_and_valid_texts,
+    map_batches,
+    sorted_groups,
+    text_chunks,
+)
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import materialize
 
@@ -62,7 +68,7 @@ def pack(
     """
     settings = settings or PackingSettings()
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
-    sharded = _with_shards(ids_and_texts(docs), settings.shard_bytes)
+    sharded = _with_shards(ids_and_valid_texts(docs), settings.shard_bytes)
     return map_batches(
         sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text"),
         partial(_pack_shards, vocabulary, settings),

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 from array import array
 from functools import lru_cache
 from itertools import pairwise
@@ -8,16 +9,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from salesloom.llm.words import WordCache, Words
-from salesloom.llm.workers import byte_strings
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Ids are passed on as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-_PROBE = " It's 42\tweiße  Ökobäume,\n(said) \vTHE\r\nOwl. \f"
+# A plain word is some Latin-1 letters followed by some marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_SMALL_LETTERS = frozenset(_LETTERS.lower())
+_NOTHING = pa.scalar(b"", pa.large_binary())
+_PROBE = " ".join(
+    [
+        " It's 42\tweiße  Ökobäume,\n(said) \vTHE\r\nOwl?! \f",
+        *(f"{letter}an{letter}" for letter in _LETTERS),
+        *(f"Word{mark}" for mark in _MARKS),
+    ]
+)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -26,10 +38,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens around them.
+    """Encodes valid UTF-8 texts without special tokens around them.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word is then encoded only once; other tokenizers get the whole texts.
+    A tokenizer that lower-cases, drops white space and parts letters from marks gives a word the
+    same ids wherever it stands. If a probe text shows that, each distinct word is encoded only
+    once. Other tokenizers get the whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -38,23 +51,45 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_each)
-        whole, *by_word = self._encode_each([_PROBE.encode(), *_PROBE.encode().split()])
-        self._drops_whitespace = whole == b"".join(by_word)
+        self._model = self._tokenizer.model
+        # What the model gets to see of each letter, such as a stand-in for each of its bytes.
+        splitter = self._tokenizer.pre_tokenizer
+        self._spellings = {
+            ord(letter): splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
+            for letter in _SMALL_LETTERS
+        }
+        self._known = WordCache(lambda words: [self._of_word(word.decode()) for word in words])
+        self._is_wordwise = self._by_word(Words.of(pa.array([_PROBE]))) == [self._of_text(_PROBE)]
 
     def encode(self, texts: pa.Array, words: Words) -> list[bytes]:
         """The packed ids of each text, given the texts and their words."""
-        if not self._drops_whitespace:
-            return [self._encode_each([text])[0] for text in byte_strings(texts)]
-        ids = pa.array(self._words.results(words.vocabulary), pa.large_binary()).take(words.codes)
+        if self._is_wordwise:
+            return self._by_word(words)
+        return [self._of_text(text) for text in texts.to_pylist()]
+
+    def _by_word(self, words: Words) -> list[bytes]:
+        endings = pc.utf8_ltrim(words.vocabulary, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(endings, _MARKS), "")
+        stems = pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _MARKS))
+        parts = pc.if_else(is_plain, stems, words.vocabulary), pc.if_else(is_plain, endings, "")
+        ids = pc.binary_join_element_wise(*map(self._of_parts, parts), _NOTHING).take(words.codes)
         _, offsets, content = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offsets]
         return [content[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        coded = parts.dictionary_encode()
+        return pa.array(self._known.results(coded.dictionary), _NOTHING.type).take(coded.indices)
+
+    def _of_word(self, word: str) -> bytes:
+        if _SMALL_LETTERS.issuperset(word):
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            return array("I", [token.id for token in tokens]).tobytes()
+        return self._of_text(word)
+
+    def _of_text(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
