@@ -1,8 +1,9 @@
 """Counts summed across a cluster into files of sorted hashes, which workers map into memory.
 
-A file holds one shard: a palette of its distinct rows of counts, and one 64-bit entry per key, in
+A file holds one shard: a palette of its distinct rows of counts, and one entry per key, in
 ascending order. An entry is the key's hash with the last few bits replaced by a place in the
-palette. Some 50 bits remain, so about one in a billion absent keys is taken for a stored one.
+palette. Some 50 bits remain, so about one in a billion absent keys is taken for a stored one. An
+entry takes six bytes, as a directory tells where each value of the first two begins.
 """
 
 import uuid
@@ -21,21 +22,30 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.arrays import grouped_order, run_starts, scramble, tally
+from salesloom.llm.arrays import grouped_order, offsets_of, run_starts, scramble, tally
 from salesloom.llm.workers import Batches, map_batches, sorted_groups
 
 BLOCK_SCHEMA = "shard long, rows long, labels array<binary>, values array<binary>"
 
 _MERGED_ROWS = 1_000_000
 _OPEN_SHARDS = 256
+_TAIL_BYTES = 6
+_TAIL_BITS = np.uint64(8 * _TAIL_BYTES)
+_TAIL_MASK = np.uint64(256**_TAIL_BYTES - 1)
+_HEADS = 256 ** (8 - _TAIL_BYTES)
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit key for each row of some columns of non-negative integers."""
-    keys = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        keys = scramble(keys ^ column.astype(np.uint64, copy=False))
-    return keys
+    return scramble(as_one_column(columns))
+
+
+def as_one_column(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One column with the same `hash_rows` as all of `columns`. A single column stays as it is."""
+    folded = columns[0].astype(np.uint64, copy=False)
+    for column in columns[1:]:
+        folded = scramble(folded) ^ column.astype(np.uint64, copy=False)
+    return folded
 
 
 def home_shards(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -67,8 +77,9 @@ class Counts:
         )
 
     def as_blocks(self, shards: np.ndarray, nearness: np.ndarray) -> pa.RecordBatch:
-        """One compressed row of `BLOCK_SCHEMA` per shard, ordered within by a 64-bit hash."""
-        order = grouped_order(shards, nearness)
+        """One compressed row of `BLOCK_SCHEMA` per shard, sorted by `nearness` to shrink it."""
+        unused_bits = 64 - int(nearness.max(initial=1)).bit_length()
+        order = grouped_order(shards, nearness << np.uint64(unused_bits))
         ordered, bounds = self.take(order), [*run_starts(shards[order]), len(order)]
         parts = [ordered.take(slice(*own)) for own in pairwise(bounds)]
         squeeze = partial(_compressed, zstandard.ZstdCompressor(level=1))
@@ -125,12 +136,16 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, values: Sequence[np.n
     for column, own in enumerate(values):
         palette[codes, column] = own
     entries = np.sort(keys & ~_code_mask(len(palette)) | codes.astype(np.uint64))
+    heads = (entries >> _TAIL_BITS).astype(np.int64)
+    directory = offsets_of(np.bincount(heads, minlength=_HEADS)).astype(np.uint32)
+    # Two spare entries let readers take eight bytes from any place up to the end.
+    tails = np.pad(entries, (0, 2)).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES]
 
     system, parent = FileSystem.from_uri(folder)
     system.create_dir(parent)
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
-        for part in (np.array(palette.shape, np.uint64), palette, entries):
+        for part in (np.array(palette.shape, np.uint64), palette, directory, tails):
             stream.write(part.tobytes())
     system.move(draft, f"{parent}/shard-{shard}")
 
@@ -140,7 +155,7 @@ class HashArrays:
 
     def __init__(self, folder: str, columns: int):
         self._columns = columns
-        self._shard = lru_cache(_OPEN_SHARDS)(partial(_map_shard, folder))
+        self._shard = lru_cache(_OPEN_SHARDS)(partial(_MappedShard, folder))
 
     def look_up(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's row of counts, zeros if it is absent, and its place in its shard."""
@@ -149,27 +164,38 @@ class HashArrays:
         rows = np.zeros((len(keys), self._columns), np.int64)
         places = np.zeros(len(keys), np.int64)
         for start, end in pairwise([*run_starts(shards), len(keys)]):
-            entries, palette = self._shard(int(shards[start]))
-            if len(entries):
-                mask = _code_mask(len(palette))
-                wanted = keys[start:end] & ~mask
-                nearest = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-                codes = entries[nearest] ^ wanted
-                found = codes <= mask
-                targets = order[start:end][found]
-                rows[targets], places[targets] = palette[codes[found]], nearest[found]
+            found, own_rows, own_places = self._shard(int(shards[start])).find(keys[start:end])
+            targets = order[start + found]
+            rows[targets], places[targets] = own_rows, own_places
         return rows, places
 
 
-def _code_mask(palette_rows: int) -> np.uint64:
-    return np.uint64(2 ** palette_rows.bit_length() - 1)
+class _MappedShard:
+    def __init__(self, folder: str, shard: int):
+        content = np.memmap(_local_file(f"{folder}/shard-{shard}"), mode="r")
+        shape = np.ndarray(2, np.int64, content)
+        self._palette = np.ndarray(shape, np.int64, content, shape.nbytes)
+        offset = shape.nbytes + self._palette.nbytes
+        self._directory = np.ndarray(_HEADS + 1, np.uint32, content, offset)
+        offset += self._directory.nbytes
+        self._tails = np.ndarray(self._directory[-1] + 1, "<u8", content, offset, [_TAIL_BYTES])
+        self._code_mask = _code_mask(len(self._palette))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which keys are stored, with their rows and places, by binary search under each head."""
+        heads = (keys >> _TAIL_BITS).view(np.int64)
+        places, ends = (self._directory[heads + side].astype(np.int64) for side in (0, 1))
+        wanted = keys & (_TAIL_MASK ^ self._code_mask)
+        for bit in reversed(range(int((ends - places).max()).bit_length())):
+            probes = np.minimum(places + (1 << bit), ends)
+            places += (probes - places) * (self._tails[probes - 1] & _TAIL_MASK < wanted)
+        codes = self._tails[places] & _TAIL_MASK ^ wanted
+        found = np.flatnonzero((places < ends) & (codes <= self._code_mask))
+        return found, self._palette.take(codes[found].view(np.int64), axis=0), places[found]
 
 
-def _map_shard(folder: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
-    content = np.asarray(np.memmap(_local_file(f"{folder}/shard-{shard}"), np.uint64, "r"))
-    rows, columns = map(int, content[:2])
-    palette = content[2 : 2 + rows * columns].view(np.int64).reshape(rows, columns)
-    return content[2 + rows * columns :], palette
+def _code_mask(palette_rows: int) -> np.uint64:
+    return np.uint64(2 ** palette_rows.bit_length() - 1)
 
 
 def _local_file(uri: str) -> Path:

@@ -32,6 +32,7 @@ from salesloom.llm.hash_arrays import (
     BLOCK_SCHEMA,
     Counts,
     HashArrays,
+    as_one_column,
     hash_rows,
     home_shards,
     partial_sums,
@@ -52,7 +53,6 @@ _TEXT_BYTES_PER_DISTINCT_WORD = 32
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b""))
 # Total, followers seen once, twice and more often; for a single word, distinct words before it.
 _CONTEXT_COLUMNS = 5
-_SINGLE_FOLLOWER = (1, 1, 0, 0, 0)
 _NO_KEYS = np.empty(0, np.uint64)
 
 
@@ -159,27 +159,31 @@ def _count_words(shards: int, batches: Batches) -> Batches:
 
 
 def _keyed_blocks(counts: Counts, shards: int) -> pa.RecordBatch:
-    [keys] = counts.labels
-    return counts.as_blocks(home_shards(keys, shards), keys)
+    return counts.as_blocks(home_shards(hash_rows(counts.labels), shards), *counts.labels)
 
 
 def _store_words(tables: str, shard: int, counts: Counts | None) -> Batches:
     counts = counts or Counts([_NO_KEYS], [_NO_KEYS])
-    write_shard(f"{tables}/words", shard, counts.labels[0], counts.values)
+    write_shard(f"{tables}/words", shard, hash_rows(counts.labels), counts.values)
     tokens = int(counts.values[0].sum())
     yield pa.record_batch({"shard": [shard], "words": [len(counts)], "tokens": [tokens]})
 
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts. `grams[-1]` has their ids, `grams[-2]` those before, and so on."""
+    """The tokens of some texts, as places in `ids`: `codes[-1]`, those before `codes[-2]`, ..."""
 
     offsets: np.ndarray
-    grams: list[np.ndarray]
+    ids: np.ndarray
+    codes: list[np.ndarray]
     frequencies: np.ndarray
     shards: np.ndarray
     is_spread: np.ndarray
 
+    def grams(self, order: int, rows: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        """The word ids of the n-grams that end at some tokens, one column per word."""
+        return [self.ids[column[rows]] for column in self.codes[-order:]]
+
 
 class _Vocabulary:
     """Turns texts into n-grams of word ids, each with the shard in which it belongs."""
@@ -192,8 +196,9 @@ class _Vocabulary:
 
     def tokens(self, texts: pa.Array) -> _Tokens:
         hashes, codes, offsets = _tokenized(texts)
-        homes = home_shards(hashes, len(self._first_ids) - 1)
-        rows, places = self._words.look_up(homes, hashes)
+        keys = hash_rows([hashes])
+        homes = home_shards(keys, len(self._first_ids) - 1)
+        rows, places = self._words.look_up(homes, keys)
         ids = np.where(rows[:, 0] > 0, self._first_ids[homes] + places, self._unknown_id)
         # The code -1 stands before the first word of a text, as often as the end token follows it.
         ids = np.append(ids, self._start_id).astype(np.min_scalar_type(self._start_id))
@@ -202,12 +207,11 @@ class _Vocabulary:
         columns = [codes]
         while len(columns) < self._model.order:
             columns.insert(0, _preceding(columns[0], offsets, -1))
-        grams = [ids[column] for column in columns]
         id_hashes = hash_rows([ids])
         spreads = (1 + 2 * frequencies // self._model.shard_tokens).astype(np.uint64)[columns[-2]]
         slots = id_hashes[columns[-2]] + id_hashes[codes] % spreads
         shards = home_shards(slots, self._model.gram_shards)
-        return _Tokens(offsets, grams, frequencies[codes], shards, spreads > 1)
+        return _Tokens(offsets, ids, columns, frequencies[codes], shards, spreads > 1)
 
 
 def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
@@ -222,9 +226,11 @@ def _count_grams(model: LanguageModel, batches: Batches) -> Batches:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         tokens = vocabulary.tokens(chunk["text"])
         ones = np.ones(len(tokens.shards), np.uint8)
-        routed = Counts([tokens.shards, tokens.is_spread, *tokens.grams], [ones]).summed()
+        grams = tokens.grams(model.order)
+        routed = Counts([tokens.shards, tokens.is_spread, *grams], [ones]).summed()
         shards, *labels = routed.labels
-        yield Counts(labels, routed.values).as_blocks(shards, hash_rows([labels[-2]]))
+        last_pair = labels[-2] * np.uint64(model.distinct_tokens + 2) + labels[-1]
+        yield Counts(labels, routed.values).as_blocks(shards, last_pair)
 
 
 def _store_grams(model: LanguageModel, shard: int, level: Counts | None) -> Batches:
@@ -239,7 +245,7 @@ def _store_grams(model: LanguageModel, shard: int, level: Counts | None) -> Batc
         level = Counts([is_spread, *words[1:]], [np.ones(len(level), np.uint8)]).summed()
     if level:
         unused = [np.zeros(len(level), np.uint8)] * (_CONTEXT_COLUMNS - 1)
-        words_before = Counts([hash_rows(level.labels[1:])], [*unused, *level.values])
+        words_before = Counts([as_one_column(level.labels[1:])], [*unused, *level.values])
         yield _keyed_blocks(words_before, model.context_shards)
     write_shard(f"{model.folder}/grams", shard, np.concatenate(keys), [np.concatenate(counts)])
 
@@ -249,15 +255,15 @@ def _context_sums(level: Counts) -> Counts:
     sums = Counts(level.labels[:-1], [counts, counts == 1, counts == 2, counts > 2]).summed()
     # A context that is spread over shards has its total only after the next shuffle.
     sums = sums.take((sums.labels[0] > 0) | (sums.values[0] > 1))
-    return Counts([hash_rows(sums.labels[1:])], [*sums.values, np.zeros(len(sums), np.uint8)])
+    return Counts([as_one_column(sums.labels[1:])], [*sums.values, np.zeros(len(sums), np.uint8)])
 
 
 def _counts_of_counts(order: int, counts: np.ndarray) -> Counts:
     """How many n-grams have each small count, as a row of the context table under its own key."""
-    return Counts([_statistics_key(order)], list(_histogram(counts, _CONTEXT_COLUMNS)[:, None]))
+    return Counts([_statistics_label(order)], list(_histogram(counts, _CONTEXT_COLUMNS)[:, None]))
 
 
-def _statistics_key(order: int) -> np.ndarray:
+def _statistics_label(order: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(b"counts of %d-grams" % order)], np.uint64)
 
 
@@ -267,10 +273,10 @@ def _histogram(counts: np.ndarray, most: int) -> np.ndarray:
 
 def _store_contexts(model: LanguageModel, shard: int, sums: Counts | None) -> Batches:
     sums = sums or Counts([_NO_KEYS], [np.empty(0, np.int64)] * _CONTEXT_COLUMNS)
-    statistics_keys = np.concatenate([_statistics_key(n) for n in range(2, model.order + 1)])
-    is_statistic = np.isin(sums.labels[0], statistics_keys)
+    statistics = np.concatenate([_statistics_label(n) for n in range(2, model.order + 1)])
+    is_statistic = np.isin(sums.labels[0], statistics)
     stored = sums.take(is_statistic | (sums.values[0] > 1) | (sums.values[-1] > 0))
-    write_shard(f"{model.folder}/contexts", shard, stored.labels[0], stored.values)
+    write_shard(f"{model.folder}/contexts", shard, hash_rows(stored.labels), stored.values)
 
     words_before = sums.values[-1][~is_statistic]
     figures = np.array([words_before.sum(), *_histogram(words_before, 4)])
@@ -287,7 +293,8 @@ class _Smoother:
         self._contexts = HashArrays(f"{model.folder}/contexts", _CONTEXT_COLUMNS)
         self._discounts = {1: discounts(model.unigram_statistics[1:])}
         for order in range(2, model.order + 1):
-            self._discounts[order] = discounts(self._context_rows(_statistics_key(order))[0, :4])
+            [counts_of_counts] = self._context_rows([_statistics_label(order)])
+            self._discounts[order] = discounts(counts_of_counts[:4])
 
     def probabilities(self, tokens: _Tokens) -> np.ndarray:
         chances = np.full(len(tokens.shards), 1 / (self._distinct_tokens + 1))
@@ -295,15 +302,20 @@ class _Smoother:
             return chances
         pairs, once, twice = self._model.unigram_statistics[:3]
         no_context = np.array([[pairs, once, twice, self._distinct_tokens - once - twice]])
-        counts = self._context_rows(hash_rows(tokens.grams[-1:]))[:, -1].copy()
+        word_rows = self._context_rows([tokens.ids])
+        counts = word_rows[:, -1].take(tokens.codes[-1])
         chances = self._interpolated(1, counts, no_context, chances)
 
         for order in range(2, self._model.order + 1):
             # A context is known if it was a known n-gram one token earlier.
             known = np.flatnonzero(_preceding(counts, tokens.offsets, 1))
-            words = [column[known] for column in tokens.grams[-order:]]
-            contexts = self._context_rows(hash_rows(words[:-1]))
-            contexts[contexts[:, 0] == 0] = _SINGLE_FOLLOWER
+            words = tokens.grams(order, known)
+            if order == 2:
+                contexts = word_rows.take(tokens.codes[-2][known], axis=0)
+            else:
+                contexts = self._context_rows(words[:-1])
+            # One that is not stored has the total 1, from one follower seen once.
+            contexts[:, :2] |= contexts[:, :1] == 0
             counts = np.zeros_like(counts)
             counts[known] = self._grams.look_up(tokens.shards[known], hash_rows(words))[0][:, 0]
             chances[known] = self._interpolated(order, counts[known], contexts, chances[known])
@@ -316,7 +328,8 @@ class _Smoother:
         freed = sum(taken[size] * contexts[:, size] for size in (1, 2, 3))
         return (counts - taken[np.minimum(counts, 3)] + freed * shorter) / contexts[:, 0]
 
-    def _context_rows(self, keys: np.ndarray) -> np.ndarray:
+    def _context_rows(self, labels: Sequence[np.ndarray]) -> np.ndarray:
+        keys = hash_rows(labels)
         return self._contexts.look_up(home_shards(keys, self._model.context_shards), keys)[0]
 
 
