@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.jobs.steps import step
 from salesloom.sources import text_files
-from salesloom.sources.buckets import save_as_table
+from salesloom.sources.buckets import Bucketing
 from salesloom.sources.lake import Lake
 
 ORDERS_BY_CUSTOMER = "order_header_by_customer"
@@ -16,7 +16,9 @@ def save_bucketed(
     frame: DataFrame, lake: Lake, name: str, bucket_by: str, sort_by: str, buckets: int = 10
 ) -> None:
     """Save `frame` as the catalog table `name` in the processed zone, replacing an earlier one."""
-    save_as_table(frame, name, lake.processed.target(frame, name), bucket_by, sort_by, buckets)
+    bucketing = Bucketing(bucket_by, sort_by, buckets)
+    path = lake.processed.publish_as(frame, name, bucketing.write)
+    bucketing.register(frame.sparkSession, name, path, frame.schema)
 
 
 def read_bucketed(spark: SparkSession, name: str, split_buckets: bool = False) -> DataFrame:
@@ -60,6 +62,5 @@ def group_files_by_customer(orders: DataFrame, lake: Lake, files: int = 10) -> D
 @step("CSV export")
 def export_csv(table: DataFrame, name: str, lake: Lake) -> DataFrame:
     """Export a whole table to `<name>_export` in the raw zone, in parallel, and scan the files."""
-    path = lake.raw.target(table, f"{name}_export")
-    text_files.write_csv(table, path)
+    path = lake.raw.publish_as(table, f"{name}_export", text_files.write_csv)
     return text_files.read_csv(table.sparkSession, path, table.schema)

@@ -97,8 +97,8 @@ def export(
     """Write the analytics table `name` as one sorted file, and return a scan of that file."""
     write, read = FORMATS[file_format]
     stem = _stamped(name, run_time) if run_time else name
-    path = lake.reports.target(table, f"{stem}.{file_format}")
-    write(text_files.as_one_file(table, SECTIONS[name].order_by()), path)
+    ordered = text_files.as_one_file(table, SECTIONS[name].order_by())
+    path = lake.reports.publish_as(ordered, f"{stem}.{file_format}", write)
     log.info("Exported %s", path)
     return read(table.sparkSession, path, table.schema)
 

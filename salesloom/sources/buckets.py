@@ -1,6 +1,7 @@
 """Parquet files bucketed by a key, which join and group on that key without a shuffle."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,43 +26,48 @@ def bucket_count(frame: DataFrame) -> int:
     return min(max(2 ** (needed - 1).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
 
-def save_as_table(
-    frame: DataFrame, name: str, path: str, key: str, sort_by: str, buckets: int
-) -> None:
-    """Write `frame` to `path` as the catalog table `name`, replacing an earlier one.
-
-    Rows are first gathered by bucket, so the files do not multiply with the tasks of the input.
-    Adaptive execution spreads a large bucket, such as that of a hot key, over several writers.
-    """
-    bucket = f"bucket_{uuid.uuid4().hex}"
-    numbered = frame.withColumn(bucket, F.pmod(F.hash(key), F.lit(buckets)))
-    writer = numbered.hint("rebalance", bucket).drop(bucket).write.bucketBy(buckets, key)
-    location = FilePath(frame.sparkSession, path).absolute
-    writer.sortBy(sort_by).saveAsTable(name, format="parquet", mode="overwrite", path=location)
-
-
-def write_files(frame: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write buckets that are sorted by their key to a new folder, and leave no catalog entry."""
-    name = _passing_name()
-    save_as_table(frame, name, path, key, key, buckets)
-    frame.sparkSession.sql(f"DROP TABLE {name}")
-
-
-def scan_files(
-    spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
-) -> DataFrame:
-    """Read what `write_files` wrote. Only a catalog entry can tell Spark about the buckets."""
-    name = _passing_name()
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-        f" CLUSTERED BY ({identifier(key)}) INTO {buckets} BUCKETS"
-        f" LOCATION {literal(FilePath(spark, path).absolute)}"
-    )
-    try:
-        return spark.table(name)
-    finally:
+@dataclass(frozen=True)
+class Bucketing:
+    """A number of buckets by `key`, with the rows of each file sorted by `sort_by`."""
+
+    key: str
+    sort_by: str
+    count: int
+
+    def write(self, frame: DataFrame, path: str) -> None:
+        """Write `frame` to a new folder.
+
+        Rows are first gathered by bucket, so files do not multiply with the tasks of the input.
+        Adaptive execution spreads a large bucket, such as that of a hot key, over several writers.
+        """
+        spark, name = frame.sparkSession, _passing_name()
+        numbered = frame.withColumn(name, F.pmod(F.hash(self.key), F.lit(self.count)))
+        writer = numbered.hint("rebalance", name).drop(name).write.bucketBy(self.count, self.key)
+        location = FilePath(spark, path).absolute
+        writer.sortBy(self.sort_by).saveAsTable(name, format="parquet", path=location)
         spark.sql(f"DROP TABLE {name}")
 
+    def register(self, spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+        """Make written files the catalog table `name`, in place of an earlier one."""
+        spark.sql(f"DROP TABLE IF EXISTS {identifier(name)}")
+        self._create(spark, name, path, schema)
+
+    def scan(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """Read written files. Only a passing catalog entry can tell Spark about their buckets."""
+        name = _passing_name()
+        self._create(spark, name, path, schema)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def _create(self, spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+        spark.sql(
+            f"CREATE TABLE {identifier(name)} ({schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({identifier(self.key)}) SORTED BY ({identifier(self.sort_by)})"
+            f" INTO {self.count} BUCKETS LOCATION {literal(FilePath(spark, path).absolute)}"
+        )
+
 
 def _passing_name() -> str:
     """Tables with a location of their own keep their files when they are dropped."""

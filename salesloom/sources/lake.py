@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from typing import Self
 from urllib.parse import urlsplit
@@ -22,6 +22,8 @@ _OUTPUT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 # Data files, markers, checksums and partition folders: all that a write by Spark leaves behind.
 _SPARK_OUTPUT = "{part-*,_*,.*.crc,*=*}"
 
+Writer = Callable[[DataFrame, str], None]
+
 
 class VerificationError(RuntimeError):
     """What was read back differs from what was written."""
@@ -39,17 +41,16 @@ class Zone:
             raise ValueError(f"Not a valid output name: {name!r}")
         return f"{self.root.rstrip('/')}/{name}"
 
-    def target(self, frame: DataFrame, name: str) -> str:
-        """Where to write `frame`, after checking that no input or foreign file is replaced."""
+    def check_replaceable(self, frame: DataFrame, name: str) -> None:
+        """Fail if the output holds foreign files, or files that `frame` still refers to."""
         path = self.path(name)
         folder = FilePath(frame.sparkSession, path)
         if not folder.exists():
-            return path
+            return
         if not folder.holds_only(_SPARK_OUTPUT):
             raise FileExistsError(f"Cannot replace {path}: it holds files that no job wrote")
         if _reads_from(frame, folder):
             raise ValueError(f"Cannot replace {path} with rows that are read from it")
-        return path
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(readable_path(spark, self.path(name)))
@@ -68,6 +69,12 @@ class Zone:
             publication.write_verified(frame, name, partition_by, checksum)
         return publication.published(name)
 
+    def publish_as(self, frame: DataFrame, name: str, write: Writer) -> str:
+        """Like `publish`, in the format that `write` gives the files. Returns their folder."""
+        with Publication(frame.sparkSession, self) as publication:
+            write(frame, publication.reserve(frame, name))
+        return self.path(name)
+
 
 class Publication:
     """Drafts of tables, which all take their places in a zone when the `with` block succeeds.
@@ -92,12 +99,17 @@ class Publication:
         finally:
             FilePath(self._spark, self._drafts).remove()
 
+    def reserve(self, frame: DataFrame, name: str) -> str:
+        """The new folder to which the draft of `frame` is to be written."""
+        self._zone.check_replaceable(frame, name)
+        self._schemas[name] = frame.schema
+        return f"{self._drafts}/{name}"
+
     def write(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the draft of a table. The returned scan of it is valid inside the block."""
-        self._zone.target(frame, name)
-        frame.write.parquet(f"{self._drafts}/{name}", partitionBy=list(partition_by))
-        self._schemas[name] = frame.schema
-        return self._scan(name, f"{self._drafts}/{name}")
+        draft = self.reserve(frame, name)
+        frame.write.parquet(draft, partitionBy=list(partition_by))
+        return self._scan(name, draft)
 
     def write_verified(
         self, frame: DataFrame, name: str, partition_by: Sequence[str] = (), checksum: bool = True

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from salesloom.operators import versions
 from salesloom.operators.key_ranges import near_keys_of
-from salesloom.sources import buckets
+from salesloom.sources.buckets import Bucketing, bucket_count
 from salesloom.sources.files import FilePath
 from salesloom.sources.lake import content_measures
 from salesloom.sources.versioned import Version, VersionedTable
@@ -137,12 +137,12 @@ class OrderStore(VersionedTable):
         return versions.winners_over(newest.repartition(count, versions.KEY), *layers)
 
     def _stage_base(self, orders: DataFrame) -> tuple[str, dict[str, Any]]:
-        folder, count = self.new_folder(), buckets.bucket_count(orders)
-        buckets.write_files(orders, f"{self.path}/{folder}", versions.KEY, count)
+        folder, count = self.new_folder(), bucket_count(orders)
+        _by_order(count).write(orders, f"{self.path}/{folder}")
         return folder, {"buckets": count, "patches": [], "patch_rows": 0}
 
     def _scan_base(self, schema: StructType, folder: str, count: int) -> DataFrame:
-        return buckets.scan_files(self.spark, f"{self.path}/{folder}", schema, versions.KEY, count)
+        return _by_order(count).scan(self.spark, f"{self.path}/{folder}", schema)
 
     def _assemble(self, schema: StructType, base: str, notes: dict[str, Any]) -> DataFrame:
         stored, patches = self._scan_base(schema, base, notes["buckets"]), notes["patches"]
@@ -159,5 +159,9 @@ def identify(snapshot: DataFrame) -> str:
     return hashlib.sha256(repr(evidence).encode()).hexdigest()
 
 
+def _by_order(buckets: int) -> Bucketing:
+    return Bucketing(key=versions.KEY, sort_by=versions.KEY, count=buckets)
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.schema)

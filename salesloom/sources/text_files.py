@@ -33,9 +33,8 @@ def as_one_file(report: DataFrame, order_by: Sequence[Column | str]) -> DataFram
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write one or more CSV files per partition, each with a header, in place of earlier ones."""
-    writer = frame.write.options(**_CSV, maxRecordsPerFile=MAX_CSV_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    """Write one or more CSV files per partition, each with a header, to a new folder."""
+    frame.write.options(**_CSV, maxRecordsPerFile=MAX_CSV_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -47,8 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_json(frame: DataFrame, path: str) -> None:
-    """Write one JSON object per row and line, with nulls spelled out, in place of earlier files."""
-    frame.write.options(**_TIMES, ignoreNullFields="false").json(path, mode="overwrite")
+    """Write one JSON object per row and line, with nulls spelled out, to a new folder."""
+    frame.write.options(**_TIMES, ignoreNullFields="false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
