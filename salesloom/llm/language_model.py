@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import offsets_of
+from salesloom.llm.documents import ids_and_texts
 from salesloom.llm.hash_arrays import (
     BLOCK_SCHEMA,
     Counts,
@@ -40,7 +41,7 @@ from salesloom.llm.hash_arrays import (
     write_shard,
 )
 from salesloom.llm.words import Words
-from salesloom.llm.workers import Batches, ids_and_texts, map_batches, text_chunks
+from salesloom.llm.workers import Batches, map_batches, text_chunks
 from salesloom.sources.files import FilePath
 
 ORDER = 3

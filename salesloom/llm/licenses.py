@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.documents import ids_and_texts
 from salesloom.llm.license_templates import TEMPLATES, Template
 from salesloom.llm.template_automaton import TemplateAutomaton, license_words
-from salesloom.llm.workers import Batches, byte_strings, ids_and_texts, map_batches, text_chunks
+from salesloom.llm.workers import Batches, byte_strings, map_batches, text_chunks
 
 # So many words of an accepted wording leave no doubt that a license is stated, not just named.
 CONCLUSIVE_WORDS = 20

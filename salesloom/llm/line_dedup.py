@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.components import group_leaders, look_up
+from salesloom.llm.documents import ids_and_texts, text_key
 from salesloom.llm.edit_distance import (
     banded_distance,
     bigram_sketch,
@@ -17,8 +18,6 @@ from salesloom.llm.edit_distance import (
     projection_keys,
     segment_keys,
 )
-from salesloom.llm.verdicts import text_key
-from salesloom.llm.workers import ids_and_texts
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import Workspace, materialize
 

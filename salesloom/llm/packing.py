@@ -20,15 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.bm25 import Bm25Index
+from salesloom.llm.documents import ids_and_valid_texts, in_stored_order
 from salesloom.llm.tokenizing import ID_BYTES, read_vocabulary, shared_encoder
 from salesloom.llm.words import Words
-from salesloom.llm.workers import (
-    Batches,
-    ids_and_valid_texts,
-    map_batches,
-    sorted_groups,
-    text_chunks,
-)
+from salesloom.llm.workers import Batches, map_batches, sorted_groups, text_chunks
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import materialize
 
@@ -54,7 +49,10 @@ class PackingSettings:
 
 
 def pack(
-    docs: DataFrame, tokenizer_path: str | None = None, settings: PackingSettings | None = None
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    settings: PackingSettings | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Cut the token ids of all documents into pieces and lay those into sequences.
 
@@ -63,12 +61,19 @@ def pack(
     32-bit integers. Every id lies in exactly one piece, and all sequences but the last of each
     shard are full. Sequence ids are not consecutive.
 
+    With `keep_order`, the shards of a Parquet table are consecutive stretches of it instead, and
+    sequence ids rise along them, so an interleaving of sources carries over into the sequences.
+
     A null or empty text is just the end id, and a long one runs through several windows. Every
     row is packed, also a repeated one or one without an id. Equal scores go to the smaller id.
     """
     settings = settings or PackingSettings()
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
-    sharded = _with_shards(ids_and_valid_texts(docs), settings.shard_bytes)
+    if keep_order and (ordered := in_stored_order(docs)) is not None:
+        stretch = F.expr(f"position div {settings.shard_bytes}")
+        sharded = ordered.select("doc_id", "text", stretch.alias("shard"))
+    else:
+        sharded = _with_topic_shards(ids_and_valid_texts(docs), settings.shard_bytes)
     return map_batches(
         sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text"),
         partial(_pack_shards, vocabulary, settings),
@@ -93,7 +98,7 @@ def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFra
     )
 
 
-def _with_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+def _with_topic_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Add each row's `shard`. The rows of a topic that would crowd one shard go to several."""
     topic = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
     is_sampled = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_ROUTING_SAMPLE)) == 0

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.llm.documents import text_key
 from salesloom.llm.labels import known_labels
 from salesloom.llm.linear import LinearModel, fit_logistic, sigmoid
 from salesloom.llm.quality_views import both_views, view_inputs
-from salesloom.llm.verdicts import text_key
 from salesloom.llm.workers import Batches, byte_strings, map_batches, ship_library, text_chunks
 from salesloom.scratch import Workspace
 

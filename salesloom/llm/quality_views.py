@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.documents import whole_text
 from salesloom.llm.words import Words
 from salesloom.llm.workers import byte_strings
 
@@ -42,7 +43,7 @@ def view_inputs(docs: DataFrame) -> list[Column]:
         return (F.col(name) if name in docs.columns else F.lit(None)).try_cast(kind)
 
     return [
-        F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
+        F.make_valid_utf8(whole_text()).alias("text"),
         F.greatest(given("n_chars", "long"), F.lit(0)).alias("n_chars"),
         *(
             F.pmod(F.xxhash64(given(name, "string")), F.lit(bins)).alias(name)

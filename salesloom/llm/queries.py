@@ -144,15 +144,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in windows of 2,048 tokens, with a checksum of it."""
-    return packing.pack(read_table(spark, folder, "documents")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    return with_checksums(packing.pack(read_table(spark, folder, "documents"))).drop("token_ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, by which a reader can check what it loads."""
+    leading, checksum = ["doc_id", "start", "length"], F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(*leading, checksum, *pieces.drop(*leading).columns)
 
 
 def _in_fold(fold: int) -> Column:

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import run_starts
+from salesloom.llm.documents import ids_and_valid_texts, text_key
 from salesloom.llm.labels import known_labels
 from salesloom.llm.linear import LinearModel, fit_logistic, fit_svm, sigmoid
 from salesloom.llm.sentence_labels import find_cues, first_of_near_copies
 from salesloom.llm.sentences import Sentences
 from salesloom.llm.string_kernel import Landmarks
-from salesloom.llm.verdicts import text_key
 from salesloom.llm.words import WordCache, Words
-from salesloom.llm.workers import Batches, ids_and_valid_texts, map_batches, text_chunks
+from salesloom.llm.workers import Batches, map_batches, text_chunks
 from salesloom.scratch import Workspace
 
 log = logging.getLogger(__name__)

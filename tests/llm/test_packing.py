@@ -94,6 +94,18 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert sum(pure) > 0.85 * len(pure)
 
 
+def test_sequences_can_follow_the_order_of_a_stored_table(spark, tmp_path):
+    rows = [(n, prose(random.Random(n), 60)[:99]) for n in range(600)]
+    documents(spark, rows[::-1], parts=12).write.parquet(f"{tmp_path}/sorted")
+    stored, small = spark.read.parquet(f"{tmp_path}/sorted"), PackingSettings(shard_bytes=8_000)
+    pieces = packing.pack(stored, settings=small, keep_order=True).collect()
+    assert {(own.doc_id, own.sequence_id >> 32) for own in pieces} == {
+        (n, (599 - n) // 80) for n in range(600)
+    }
+    unstored = packing.pack(documents(spark, ODD_ROWS), keep_order=True)
+    assert unstored.filter("start = 0").count() == len(ODD_ROWS)
+
+
 def test_no_documents(spark):
     assert packing.pack(documents(spark, [])).collect() == []
 
