@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.bm25 import Bm25Index
 from salesloom.llm.documents import ids_and_valid_texts, in_stored_order
-from salesloom.llm.tokenizing import ID_BYTES, read_vocabulary, shared_encoder
+from salesloom.llm.tokenizing import ID_BYTES, TextEncoder, read_vocabulary
 from salesloom.llm.words import Words
-from salesloom.llm.workers import Batches, map_batches, sorted_groups, text_chunks
+from salesloom.llm.workers import Batches, map_batches, release_memory, sorted_groups, text_chunks
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import materialize
 
@@ -45,7 +45,7 @@ class PackingSettings:
     window: int = 2048
     end_id: int = 1
     query_terms: int = 64
-    shard_bytes: int = 6 * 2**20
+    shard_bytes: int = 4 * 2**20
 
 
 def pack(
@@ -118,26 +118,35 @@ def _with_topic_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _pack_shards(vocabulary: Broadcast, settings: PackingSettings, batches: Batches) -> Batches:
-    end = settings.end_id.to_bytes(ID_BYTES, "little")
+    encoder = None
     for shard, parts in sorted_groups(batches, "shard"):
-        encoder, filled = shared_encoder(vocabulary.value), 0
+        encoder = encoder or TextEncoder(vocabulary.value)
+        # Positions count on across shards, each of which begins with a new window.
+        filled = shard * _SEQUENCES_PER_SHARD * settings.window
         for rows in _indexed_together(parts, 2 * settings.shard_bytes):
-            words = Words.of(rows["text"])
-            ids = encoder.encode(rows["text"], words)
-            sizes = [len(own) // ID_BYTES + 1 for own in ids]
-            terms = pc.ascii_trim(pc.ascii_lower(words.vocabulary), string.punctuation)
-            index = Bm25Index(words.respelled(terms))
-
-            doc_ids, pieces = rows["doc_id"].to_pylist(), []
-            for doc in _retrieval_order(index, sizes, filled, settings):
-                content = ids[doc] + end
-                for start, length in _cuts(sizes[doc], filled, settings.window):
-                    number, offset = divmod(filled + start, settings.window)
-                    sequence = shard * _SEQUENCES_PER_SHARD + number
-                    own = content[start * ID_BYTES : (start + length) * ID_BYTES]
-                    pieces.append((doc_ids[doc], start, length, sizes[doc], sequence, offset, own))
-                filled += sizes[doc]
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
+            pieces = _pieces(rows, encoder, filled, settings)
+            filled += pc.sum(pieces["length"]).as_py()
+            yield pieces
+
+
+def _pieces(
+    rows: pa.RecordBatch, encoder: TextEncoder, filled: int, settings: PackingSettings
+) -> pa.RecordBatch:
+    """Index some documents and lay them out after `filled` earlier ids."""
+    words, end = Words.of(rows["text"]), settings.end_id.to_bytes(ID_BYTES, "little")
+    ids = [own + end for own in encoder.encode(rows["text"], words)]
+    sizes = [len(own) // ID_BYTES for own in ids]
+    terms = words.respelled(pc.ascii_trim(pc.ascii_lower(words.vocabulary), string.punctuation))
+    release_memory()
+
+    doc_ids, pieces = rows["doc_id"].to_pylist(), []
+    for doc in _retrieval_order(Bm25Index(terms), sizes, filled, settings):
+        for start, length in _cuts(sizes[doc], filled, settings.window):
+            place = divmod(filled + start, settings.window)
+            own = ids[doc][start * ID_BYTES : (start + length) * ID_BYTES]
+            pieces.append((doc_ids[doc], start, length, sizes[doc], *place, own))
+        filled += sizes[doc]
+    return pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
 
 
 def _indexed_together(parts: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 import os
 import string
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +21,7 @@ ID_BYTES = 4
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")
 _SMALL_LETTERS = frozenset(_LETTERS.lower())
+_CACHED_WORDS = 200_000
 _NOTHING = pa.scalar(b"", pa.large_binary())
 _PROBE = " ".join(
     [
@@ -58,7 +58,7 @@ class TextEncoder:
             ord(letter): splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
             for letter in _SMALL_LETTERS
         }
-        self._known = WordCache(lambda words: [self._of_word(word.decode()) for word in words])
+        self._known: WordCache[bytes] = WordCache(_CACHED_WORDS)
         self._is_wordwise = self._by_word(Words.of(pa.array([_PROBE]))) == [self._of_text(_PROBE)]
 
     def encode(self, texts: pa.Array, words: Words) -> list[bytes]:
@@ -79,7 +79,8 @@ class TextEncoder:
 
     def _of_parts(self, parts: pa.Array) -> pa.Array:
         coded = parts.dictionary_encode()
-        return pa.array(self._known.results(coded.dictionary), _NOTHING.type).take(coded.indices)
+        ids = self._known.results(coded.dictionary, lambda words: map(self._of_word, words))
+        return pa.array(ids, _NOTHING.type).take(coded.indices)
 
     def _of_word(self, word: str) -> bytes:
         if _SMALL_LETTERS.issuperset(word):
@@ -90,9 +91,3 @@ class TextEncoder:
     def _of_text(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(vocabulary: str) -> TextEncoder:
-    """One encoder per worker process, so that its tasks share the words already encoded."""
-    return TextEncoder(vocabulary)

@@ -8,8 +8,8 @@ distinct word is measured only once. A text's score is calibrated from the margi
 import logging
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from salesloom.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
+_CACHED_WORDS = 500_000
 _WORDS_AT_ONCE = 256
 _SENTENCES_AT_ONCE = 256
 _SENTENCES_PER_CUE = 16
@@ -60,22 +61,19 @@ class SentenceMachine:
 
     landmarks: Landmarks
     linear: LinearModel
+    _word_values: WordCache[float] = field(default_factory=lambda: WordCache(_CACHED_WORDS))
 
     def margins(self, sentences: Words) -> np.ndarray:
         """Positive for the toxic sentences."""
-        values = np.array(self._word_values.results(sentences.vocabulary))
+        values = np.array(self._word_values.results(sentences.vocabulary, self._measure))
         owners, codes, _ = sentences.frequencies()
         return np.bincount(owners, values[codes], len(sentences.lengths)) + self.linear.bias
 
-    @cached_property
-    def _word_values(self) -> WordCache[float]:
-        def measure(words: list[bytes]) -> list[float]:
-            kernel = self.landmarks.kernel([word.decode() for word in words])
-            return (kernel @ self.linear.weights).tolist()
-
-        return WordCache(measure)
+    def _measure(self, words: list[str]) -> list[float]:
+        return (self.landmarks.kernel(words) @ self.linear.weights).tolist()
 
     def __reduce__(self) -> tuple[type, tuple[Landmarks, LinearModel]]:
+        """A copy starts without remembered words."""
         return SentenceMachine, (self.landmarks, self.linear)
 
 

@@ -1,6 +1,6 @@
 """The words of a batch of texts as integer codes, so that work is done once per distinct word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Generic, Self, TypeVar
 
@@ -67,19 +67,21 @@ class Words:
 class WordCache(Generic[Result]):
     """Remembers a costly result for the first `capacity` words, among which are the frequent."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list[Result]], capacity: int = 500_000):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, capacity: int):
+        self._capacity = capacity
         self._known: dict[bytes, Result] = {}
 
-    def results(self, vocabulary: pa.Array) -> list[Result]:
-        """The result for each of some distinct words."""
+    def results(
+        self, vocabulary: pa.Array, compute: Callable[[list[str]], Iterable[Result]]
+    ) -> list[Result]:
+        """The result for each of some distinct words; `compute` gets those not yet known."""
         words = byte_strings(vocabulary)
         results = list(map(self._known.get, words))
         missing = [place for place, result in enumerate(results) if result is None]
         for start in range(0, len(missing), _WORDS_AT_ONCE):
             places = missing[start : start + _WORDS_AT_ONCE]
             new_words = [words[place] for place in places]
-            new_results = self._compute(new_words)
+            new_results = list(compute([word.decode() for word in new_words]))
             for place, result in zip(places, new_results, strict=True):
                 results[place] = result
             if len(self._known) < self._capacity:

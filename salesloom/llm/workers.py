@@ -43,8 +43,18 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a task function that imports the library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: iter(task(batches)), schema)
+    return frame.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's allocator holds in reserve, which nothing else can use."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
