@@ -64,12 +64,12 @@ def test_incremental_commands(run, tmp_path):
     assert "|2|0|1|16.0000|" in run("load-extracts", landing, "night-1")
     assert "|16.0000|" in run("sql", "SELECT sum(total_due) FROM order_header")
     assert "|2014|6|Boats|" in run("query", "sales_by_category_year")
-    assert "|sales_by_year|2|16.0000|2|" in run("refresh")
+    assert "|sales_by_year|2|16.000000|2|" in run("refresh")
     assert "|16.0000|2|" in run("reports")
 
     added = change(3, "2015-01-01", "2015-01-02", total=4)
     write_file(landing / "1.parquet", "order_header_changes", [added])
-    assert "|sales_by_year|2|20.0000|3|" in run("nightly", landing, "night-2")
+    assert "|sales_by_year|2|20.000000|3|" in run("nightly", landing, "night-2")
     assert "|3|deleted|NULL|4.0000|NULL|" in run("reload-orders")
     assert "|15.0000|2|" in run("query", "summary_metrics")
 

@@ -43,7 +43,7 @@ def test_files_read_back_without_loss(spark, tmp_path_factory, file_format, text
         "order_comment AS leading", "order_date", "total_due", "order_comment AS trailing"
     )
     write, read = FORMATS[file_format]
-    path = str(tmp_path_factory.mktemp("export"))
+    path = str(tmp_path_factory.mktemp("export") / "files")
     write(orders, path)
     assert_same_rows(read(spark, path, orders.schema), orders)
 
