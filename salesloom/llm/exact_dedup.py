@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.decisions import kept_documents
 from salesloom.llm.documents import ids_and_texts, text_key
 from salesloom.llm.radix_trie import RadixTrie
-from salesloom.llm.verdicts import kept_documents
 from salesloom.llm.workers import Batches, byte_strings, map_batches, text_chunks
 from salesloom.scratch import Workspace, materialize
 from salesloom.sources.files import FilePath

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.verdicts import beside_decisions
+from salesloom.llm.decisions import beside_decisions
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.scratch import materialize
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.components import group_leaders, look_up
+from salesloom.llm.decisions import kept_documents
 from salesloom.llm.documents import ids_and_texts, text_key
 from salesloom.llm.gray_index import near_links
-from salesloom.llm.verdicts import kept_documents
 from salesloom.llm.workers import Batches, byte_strings, map_batches, text_chunks
 from salesloom.scratch import Workspace, materialize
 
