@@ -1,6 +1,7 @@
 """Texts as sentences of bare words, with the usual disguises of a word taken off."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -50,6 +51,23 @@ class Sentences:
         return replace(self.words, offsets=self.words.offsets[self.offsets])
 
 
+def rejoined(words: Words, halves: Sequence[tuple[str, str]]) -> Words:
+    """Where a pair of `halves` stands in a row, put the whole word in the place of the first."""
+
+    def is_among(values: pa.Array, wanted: list[str]) -> np.ndarray:
+        return pc.is_in(values, pa.array(wanted, values.type)).to_numpy(zero_copy_only=False)
+
+    is_second = is_among(words.vocabulary, [second for _, second in halves])[words.codes]
+    follows = np.append(is_second, False)
+    follows[words.offsets] = False
+    places = np.flatnonzero(follows) - 1
+    pair = [words.vocabulary.take(words.codes[places + side]) for side in (0, 1)]
+    spaced = pc.binary_join_element_wise(*pair, pa.scalar(" ", words.vocabulary.type))
+    is_known = is_among(spaced, list(map(" ".join, halves)))
+    wholes = pc.replace_substring(spaced.filter(is_known), " ", "")
+    return _with_words(words, places[is_known], wholes)
+
+
 def _letters(words: pa.Array) -> pa.Array:
     trimmed = pc.utf8_lower(pc.ascii_trim(words, string.punctuation))
     is_mixed = pc.invert(pc.utf8_is_alpha(trimmed))
@@ -68,7 +86,10 @@ def _with_spaced_words(words: Words) -> Words:
 
     letters = words.vocabulary.take(words.codes[joined_ranges(starts, sizes)])
     runs = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), letters)
-    spelled = pc.binary_join(runs, pa.scalar("", letters.type))
+    return _with_words(words, starts, pc.binary_join(runs, pa.scalar("", letters.type)))
+
+
+def _with_words(words: Words, places: np.ndarray, replacements: pa.Array) -> Words:
     codes = words.codes.copy()
-    codes[starts] = len(words.vocabulary) + np.arange(len(starts))
-    return Words(pa.concat_arrays([words.vocabulary, spelled]), codes, words.offsets)
+    codes[places] = len(words.vocabulary) + np.arange(len(places))
+    return Words(pa.concat_arrays([words.vocabulary, replacements]), codes, words.offsets)

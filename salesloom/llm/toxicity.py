@@ -22,7 +22,7 @@ from salesloom.llm.documents import ids_and_valid_texts, text_key
 from salesloom.llm.labels import known_labels
 from salesloom.llm.linear import LinearModel, fit_logistic, fit_svm, sigmoid
 from salesloom.llm.sentence_labels import find_cues, first_of_near_copies
-from salesloom.llm.sentences import Sentences
+from salesloom.llm.sentences import Sentences, rejoined
 from salesloom.llm.string_kernel import Landmarks
 from salesloom.llm.words import WordCache, Words
 from salesloom.llm.workers import Batches, map_batches, text_chunks
@@ -57,14 +57,19 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """A support vector machine whose weights apply to the kernels with its landmarks."""
+    """A support vector machine whose weights apply to the kernels with its landmarks.
+
+    `halves` are the pairs of words that it reads as one, since they are an insult with a gap.
+    """
 
     landmarks: Landmarks
     linear: LinearModel
+    halves: Sequence[tuple[str, str]] = ()
     _word_values: WordCache[float] = field(default_factory=lambda: WordCache(_CACHED_WORDS))
 
     def margins(self, sentences: Words) -> np.ndarray:
         """Positive for the toxic sentences."""
+        sentences = rejoined(sentences, self.halves)
         values = np.array(self._word_values.results(sentences.vocabulary, self._measure))
         owners, codes, _ = sentences.frequencies()
         return np.bincount(owners, values[codes], len(sentences.lengths)) + self.linear.bias
@@ -72,9 +77,9 @@ class SentenceMachine:
     def _measure(self, words: list[str]) -> list[float]:
         return (self.landmarks.kernel(words) @ self.linear.weights).tolist()
 
-    def __reduce__(self) -> tuple[type, tuple[Landmarks, LinearModel]]:
+    def __reduce__(self) -> tuple[type, tuple]:
         """A copy starts without remembered words."""
-        return SentenceMachine, (self.landmarks, self.linear)
+        return SentenceMachine, (self.landmarks, self.linear, self.halves)
 
 
 @dataclass(frozen=True)
@@ -215,7 +220,15 @@ def _fit_machine(
     whitening = landmarks.whitening()
     features = _sentence_kernels(landmarks, examples) @ whitening
     svm = fit_svm(features, np.arange(len(examples)) >= len(clean), settings.penalty)
-    return SentenceMachine(landmarks, LinearModel(whitening @ svm.weights, svm.bias)), distinctive
+    halves = _telling_halves(vocabulary[distinctive], set(vocabulary[clean_words]))
+    machine = SentenceMachine(landmarks, LinearModel(whitening @ svm.weights, svm.bias), halves)
+    return machine, distinctive
+
+
+def _telling_halves(cues: Sequence[str], clean_words: set[str]) -> list[tuple[str, str]]:
+    """The ways to cut a cue in two, except into two clean words."""
+    cuts = ((cue[:place], cue[place:]) for cue in cues for place in range(1, len(cue)))
+    return [halves for halves in cuts if not clean_words.issuperset(halves)]
 
 
 def _closest(words: Sequence[str], cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
