@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 # Logarithms keep a few very large buyers from claiming the clusters for themselves.
@@ -79,12 +81,11 @@ def _points(measures: DataFrame) -> DataFrame:
     statistics = (F.avg, F.stddev_pop, F.min, F.max)
     found = raw.agg(*[F.array(*[of(axis) for of in statistics]) for axis in AXES]).first()
     # Rounding can leave a constant with a tiny spread, so its extremes decide.
-    return raw.withColumns(
-        {
-            axis: (F.col(axis) - centre) / spread if low != high else F.lit(0.0)
-            for axis, (centre, spread, low, high) in zip(AXES, found, strict=True)
-        }
-    )
+    standardized = {
+        axis: (F.col(axis) - centre) / spread if low != high else F.lit(0.0)
+        for axis, (centre, spread, low, high) in zip(AXES, found, strict=True)
+    }
+    return materialize(raw.withColumns(standardized))
 
 
 def _best_fits(
