@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.documents import text_key
@@ -22,6 +22,7 @@ from salesloom.llm.labels import known_labels
 from salesloom.llm.linear import LinearModel, fit_logistic, sigmoid
 from salesloom.llm.quality_views import both_views, view_inputs
 from salesloom.llm.workers import Batches, byte_strings, map_batches, ship_library, text_chunks
+from salesloom.operators.sets import union_all
 from salesloom.scratch import Workspace
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,8 @@ MIN_SCORE = 0.5
 
 _FOLDS = 3
 _CALIBRATION_PENALTY = 0.1
-_MERGE_GROUPS = 256
 _FEATURE_SCHEMA = "doc_id long, text_key long, content binary, page binary"
+_OFFER_SCHEMA = f"{_FEATURE_SCHEMA}, pupil string, label int, certainty double"
 _EXAMPLE_COLUMNS = ("text_key", *VIEWS, "label")
 
 
@@ -94,7 +95,8 @@ def fit_quality(
         model = _fit_views(examples, len(given), settings.penalty)
         for _ in range(settings.exchanges):
             known = {view: own["text_key"].to_numpy() for view, own in examples.items()}
-            offers = _surest(features, model, known, quotas, settings.min_confidence)
+            offer = partial(_offer, model, known, quotas, settings.min_confidence)
+            offers = _surest(map_batches(features, offer, _OFFER_SCHEMA), quotas, workspace)
             if not len(offers):
                 break
             for view in VIEWS:
@@ -178,28 +180,18 @@ def _fit_views(examples: Mapping[str, pa.Table], given: int, penalty: float) ->
     return QualityModel(views, combined, {view: len(examples[view]) - given for view in VIEWS})
 
 
-def _surest(
-    features: DataFrame,
-    model: QualityModel,
-    known: Mapping[str, np.ndarray],
-    quotas: list[int],
-    min_confidence: float,
-) -> pa.Table:
+def _surest(offers: DataFrame, quotas: list[int], workspace: Workspace) -> pa.Table:
     """For each `pupil` view and label, the new documents that the other view is surest of."""
-    offers = map_batches(
-        features,
-        partial(_offer, model, known, quotas, min_confidence),
-        f"{_FEATURE_SCHEMA}, pupil string, label int, certainty double",
-    )
     best_copy = F.max(F.struct("certainty", *VIEWS)).alias("copy")
-    offers = offers.groupBy("pupil", "label", "text_key").agg(best_copy).select("*", "copy.*")
-    # Merging in two steps keeps the last one small, however many tasks have made offers.
-    for groups in ([F.pmod("text_key", F.lit(_MERGE_GROUPS))], []):
-        rivals = Window.partitionBy("pupil", "label", *groups)
-        order = rivals.orderBy(F.desc("certainty"), "text_key")
-        ranked = offers.withColumn("rank", F.row_number().over(order))
-        offers = ranked.filter(F.col("rank") <= F.get(F.lit(quotas), "label"))
-    return offers.select("pupil", *_EXAMPLE_COLUMNS).toArrow().sort_by("text_key")
+    distinct = workspace.store(offers.groupBy("pupil", "label", "text_key").agg(best_copy))
+    surest = union_all(
+        distinct.filter((F.col("pupil") == pupil) & (F.col("label") == label))
+        .orderBy(F.desc("copy.certainty"), "text_key")
+        .limit(quota)
+        for pupil in VIEWS
+        for label, quota in enumerate(quotas)
+    )
+    return surest.select("pupil", "label", "text_key", "copy.*").toArrow().sort_by("text_key")
 
 
 def _offer(
@@ -209,6 +201,7 @@ def _offer(
     min_confidence: float,
     batches: Batches,
 ) -> Batches:
+    """Of each batch, the documents that one view is surest of and the other has not learned."""
     for batch in filter(len, batches):
         keys = batch["text_key"].to_numpy()
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
