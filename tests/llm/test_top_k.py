@@ -53,6 +53,12 @@ def test_broken_vectors_take_no_part_and_short_ones_do(spark):
     assert sorted(found.collect()) == [(0, 1, 0, 20), (0, 2, 1, 8), (0, 3, 2, 0), (0, 4, 3, -8)]
 
 
+def test_a_component_beyond_64_bits_fails_nothing(spark):
+    stored = spark.createDataFrame([(0, [0.0, 1.0]), (1, [3e38, 1.0])], "id long, v array<float>")
+    vectors = top_k.quantized(stored, "id", "v", 2)
+    assert sorted(top_k.top_k(vectors, vectors, 1).collect()) == [(0, 1, 1, 4), (1, 1, 0, 4)]
+
+
 def test_no_queries_or_no_candidates(spark):
     some, none = sparse_rows(spark, {1: {1: 1}}), sparse_rows(spark, {})
     for asked, candidates in ((some, none), (none, some), (some, some)):
