@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators import line_sums
-from salesloom.operators.lines import with_order
+from salesloom.operators.lines import summed_per_order
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.operators.sets import union_all
 from salesloom.schemas import CATALOGUE_TABLES
@@ -45,14 +45,14 @@ def totals(tables: SalesTables) -> DataFrame:
 def _orders_and_customers(tables: SalesTables) -> DataFrame:
     """Distinct counts per node, without any node gathering its orders or customers in one task.
 
-    Once an order has a single row per product it is safe to partition by order, and that one
-    partitioning serves both the join and the removal of repeats at all levels.
+    One partitioning by order serves both the join and the removal of repeats at all levels.
     """
-    items = tables["order_detail"].select("sales_order_id", "product_id").distinct()
-    sold = with_order(items.repartition("sales_order_id"), tables)
+
+    def nodes_of_orders(lines: DataFrame) -> DataFrame:
+        return _at_every_level(lines, tables, "sales_order_id", "customer_id").distinct()
+
     return (
-        _at_every_level(sold, tables, "sales_order_id", "customer_id")
-        .distinct()
+        summed_per_order(tables, nodes_of_orders)
         .groupBy("depth", "node_id", "customer_id")
         .count()
         .groupBy("depth", "node_id")

@@ -85,7 +85,7 @@ class OrderStore(VersionedTable):
         return self._assemble(staged.schema, staged.folder, staged.notes)
 
     def merge(self, changes: DataFrame) -> Version:
-        """Upsert extract rows. If none of them wins, no new version is published."""
+        """Upsert stored extract rows, which are read twice. If none wins, nothing is published."""
         staged = self.stage_merge(changes)
         return self.commit_merge(staged) if staged.changes_rows else staged.after
 
