@@ -28,6 +28,7 @@ AXES = {
 
 # All starts run for the trial iterations; then only the tightest one goes on.
 STARTS = 16
+DRAWS_PER_CENTRE = 3
 TRIAL_ITERATIONS = 4
 # A fit has settled once no centre moves further than this along any axis.
 SETTLED = 0.01
@@ -116,23 +117,31 @@ def _tightest(fits: Sequence[_Fit], counts: Sequence[int]) -> list[_Fit]:
 
 
 def _draw_starts(points: DataFrame, size: int, seed: int) -> list[list[list[float]]]:
-    """For each start up to `size` distinct points, drawn with odds by their squared distance.
+    """For each start up to `size` distinct points, by greedy k-means++.
 
-    Each point gets an exponential waiting time at the rate of its odds, and the first one is drawn.
+    A start grows by the best of a few points that are drawn with odds by their squared distance.
+    One pass both rates those options and draws the next ones for each: every point gets exponential
+    waiting times at the rate of its odds, and the shortest time wins.
     """
-    draw = F.xxhash64(F.lit(seed), "fit", *points.columns)
-    wait = -F.log((F.pmod(draw, F.lit(2**52)) + 1) / 2**52) / F.col("distance")
-    starts: list[list[list[float]]] = [[] for _ in range(STARTS)]
-    for step in range(size):
-        numbered = enumerate((centres or _FAR_AWAY for centres in starts), step * STARTS)
-        drawn = (
-            _assigned(points, dict(numbered), size)
-            .filter(F.col("distance") > 0)
-            .groupBy("fit")
-            .agg(*[F.min_by(axis, wait) for axis in AXES])
-        )
-        for number, *point in drawn.collect():
-            starts[number % STARTS].append(point)
+    waits = {}
+    for draw in range(DRAWS_PER_CENTRE):
+        bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "fit", *points.columns), F.lit(2**52))
+        waits[f"wait_{draw}"] = F.try_divide(-F.log((bits + 1) / 2**52), "distance")
+    drawn = [F.array([F.min_by(axis, wait) for axis in AXES]) for wait in waits]
+
+    options: list[tuple[int, list]] = [(start, []) for start in range(STARTS)]
+    for step in range(size + 1):
+        numbered = dict(enumerate(options, step * STARTS * DRAWS_PER_CENTRE))
+        centres = {number: own or _FAR_AWAY for number, (_, own) in numbered.items()}
+        fits = _assigned(points, centres, size).withColumns(waits).groupBy("fit")
+        rated = sorted(fits.agg(F.sum("distance"), *drawn).collect())
+        starts, options = [[] for _ in range(STARTS)], []
+        for start, rows in groupby(rated, key=lambda row: numbered[row.fit][0]):
+            number, _, *draws = min(rows, key=lambda row: row[1])
+            starts[start] = best = numbered[number][1]
+            options += [(start, best if None in point else [*best, point]) for point in draws]
+        if not options:
+            break
     return starts
 
 
