@@ -26,6 +26,9 @@ MAX_EDITS = 2
 CHARS_PER_EDIT = 10
 TILE_LINES = 1_000
 
+_MARGIN = " \t\r"
+_AT_EITHER_END = (F.startswith, F.endswith)
+
 
 def deduplicate_lines(
     docs: DataFrame,
@@ -72,11 +75,13 @@ def deduplicate_lines(
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Every line that is not blank, with its `place` and a digest that names it as a `node`."""
+    raw = F.col("raw")
+    # Trimming walks the whole line, so it is left out where neither end needs it.
+    has_margin = F.greatest(*(at(raw, F.lit(char)) for char in _MARGIN for at in _AT_EITHER_END))
+    line = F.when(has_margin, F.btrim(raw, F.lit(_MARGIN))).otherwise(raw)
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-        .select(
-            F.struct("doc", "line_no").alias("place"), F.btrim("raw", F.lit(" \t\r")).alias("line")
-        )
+        .select(F.struct("doc", "line_no").alias("place"), line.alias("line"))
         .filter(F.col("line") != "")
         .withColumn("node", F.unhex(F.md5("line")))
     )
