@@ -10,7 +10,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,15 @@ class PackingSettings:
     """The size of windows, the id that ends a document, and the reach of the search.
 
     A seed's query is its `query_terms` most telling words. Its neighbours come from a shard of
-    about `shard_bytes` of text, which also bounds the memory of a task.
+    about `shard_bytes` of text, which also bounds the memory of a task. With `keep_encoder` a
+    worker keeps its tokenizer and word cache for later tasks, which ties up some 80 MB for good.
     """
 
     window: int = 2048
     end_id: int = 1
     query_terms: int = 64
     shard_bytes: int = 4 * 2**20
+    keep_encoder: bool = True
 
 
 def pack(
@@ -118,9 +120,9 @@ def _with_topic_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _pack_shards(vocabulary: Broadcast, settings: PackingSettings, batches: Batches) -> Batches:
-    encoder = None
+    encoder, get_encoder = None, _kept_encoder if settings.keep_encoder else TextEncoder
     for shard, parts in sorted_groups(batches, "shard"):
-        encoder = encoder or TextEncoder(vocabulary.value)
+        encoder = encoder or get_encoder(vocabulary.value)
         # Positions count on across shards, each of which begins with a new window.
         filled = shard * _SEQUENCES_PER_SHARD * settings.window
         for rows in _indexed_together(parts, 2 * settings.shard_bytes):
@@ -129,6 +131,11 @@ def _pack_shards(vocabulary: Broadcast, settings: PackingSettings, batches: Batc
             yield pieces
 
 
+@lru_cache(maxsize=1)
+def _kept_encoder(vocabulary: str) -> TextEncoder:
+    return TextEncoder(vocabulary)
+
+
 def _pieces(
     rows: pa.RecordBatch, encoder: TextEncoder, filled: int, settings: PackingSettings
 ) -> pa.RecordBatch:
