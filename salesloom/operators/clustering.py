@@ -77,7 +77,7 @@ def compare_cluster_counts(
 
 
 def _points(measures: DataFrame) -> DataFrame:
-    """Add the axes, each standardized to mean 0 and variance 1, or 0 throughout if constant."""
+    """Store the measures with a hash and the axes: mean 0 and variance 1, or 0 if constant."""
     raw = measures.withColumns({axis: F.expr(sql) for axis, sql in AXES.items()})
     statistics = (F.avg, F.stddev_pop, F.min, F.max)
     found = raw.agg(*[F.array(*[of(axis) for of in statistics]) for axis in AXES]).first()
@@ -86,7 +86,10 @@ def _points(measures: DataFrame) -> DataFrame:
         axis: (F.col(axis) - centre) / spread if low != high else F.lit(0.0)
         for axis, (centre, spread, low, high) in zip(AXES, found, strict=True)
     }
-    return materialize(raw.withColumns(standardized))
+    # Every pass multiplies the rows, so their size in bytes would give them too few tasks.
+    points = raw.withColumns({**standardized, "row_hash": F.xxhash64(*measures.columns)})
+    tasks = measures.sparkSession.sparkContext.defaultParallelism
+    return materialize(points.repartition(tasks, "row_hash"))
 
 
 def _best_fits(
@@ -125,7 +128,7 @@ def _draw_starts(points: DataFrame, size: int, seed: int) -> list[list[list[floa
     """
     waits = {}
     for draw in range(DRAWS_PER_CENTRE):
-        bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "fit", *points.columns), F.lit(2**52))
+        bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "fit", "row_hash"), F.lit(2**52))
         waits[f"wait_{draw}"] = F.try_divide(-F.log((bits + 1) / 2**52), "distance")
     drawn = [F.array([F.min_by(axis, wait) for axis in AXES]) for wait in waits]
 
