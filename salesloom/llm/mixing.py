@@ -1,42 +1,36 @@
 """Interleaving sources in target proportions by proportionate-fair (Pfair) scheduling.
 
-Each source is shuffled and cut into blocks. Block j of a source with weight w is released at slot
-floor(j / w) and due before slot ceil((j + 1) / w), and each slot goes to the released block with
-the earliest deadline. After any number of slots, every source is then less than one block away
-from its share. The schedule repeats, so one period is worked out and Spark places all blocks by it.
+Each source is shuffled and cut into blocks, and the blocks are joined with the slots that `pfair`
+gives them. Weights are never rounded, so however long the mix is, every source stays less than one
+block away from its target at every slot.
 """
 
-import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm import pfair
 from salesloom.llm.decisions import beside_decisions
 from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.scratch import materialize
 
 BLOCK_DOCS = 4
 KEEP_SHARE = 0.75
-# Weights that need a longer period are rounded to this many parts, and to at least one each.
-MAX_PERIOD = 100_000
+# Bounds the list of sources and weights, which every task gets.
 MAX_SOURCES = 100_000
 
 Source = str | None
 
 
-def even_quotas(
-    docs: DataFrame, keep_share: float = KEEP_SHARE, block_docs: int = BLOCK_DOCS
-) -> dict[Source, int]:
-    """Blocks per source for the most even mix that takes `keep_share` of all blocks.
+def even_quotas(sizes: Mapping[Source, int], keep_share: float = KEEP_SHARE) -> dict[Source, int]:
+    """Blocks per source for the most even mix that takes `keep_share` of the blocks in `sizes`.
 
     Sources below a common limit are taken whole and the others up to it, so nothing has to repeat.
     """
-    sizes = _source_blocks(docs, block_docs)
     limit = bisect_left(
         range(max(sizes.values(), default=0)),
         keep_share * sum(sizes.values()),
@@ -56,55 +50,27 @@ def schedule(
 
     Returns a row per document: `doc_id`, `source`, the source's `weight` as a share, the `block`
     within the source and the `place` within the block, the block's `release`, `deadline` and
-    `slot` (all from 0), and `selected`: whether that is one of the first `slots`. By default the
-    mix ends when a source runs out; in a longer one, that source's later slots stay empty.
+    `slot` (all from 0), and `selected`: whether it gets one of the first `slots`. If not, those
+    three are null. By default the mix ends when a source runs out; in a longer one, that source's
+    later slots stay empty.
 
     Only `doc_id` and `source` are read, and rows that agree in both are one document. A null source
-    is the source `None`. Sources without a positive weight have no slots and are not selected.
-    Equal deadlines go to the source whose name comes first. A source's last block may be short.
+    is the source `None`. Sources without a positive weight are not selected, and the weights of
+    those without documents are ignored. Equal deadlines go to the source whose name comes first.
+    A source's last block may be short.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
-    sources = sorted(filter(weights.get, weights), key=lambda source: (source is None, source))
-    shares = whole_shares([weights[source] for source in sources])
-    period, turns = sum(shares), dict(zip(sources, earliest_deadline_first(shares), strict=True))
-    if slots is None:
-        slots = _first_empty_slot(turns, period, _source_blocks(docs, block_docs))
-
-    shuffled = _documents(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    ranked = in_sequence(shuffled, ["draw", "doc_id"], SequenceColumns("position"), ["source"])
-    blocks = ranked.withColumns(
-        {
-            "block": F.expr(f"(position - 1) div {block_docs}"),
-            "place": (F.col("position") - 1) % block_docs,
-        }
-    )
-    source_table, turn_table = map(docs.sparkSession.createDataFrame, _period_tables(turns))
-    slot = F.expr(f"(block div share) * {period} + first_slot")
-    return (
-        blocks.join(F.broadcast(source_table), F.expr("source <=> name"), "left")
-        .withColumn("turn", F.col("first_turn") + F.col("block") % F.col("share"))
-        .join(F.broadcast(turn_table), "turn", "left")
-        .select(
-            "doc_id",
-            "source",
-            F.coalesce(F.try_divide("share", F.lit(period)), F.lit(0.0)).alias("weight"),
-            "block",
-            "place",
-            F.expr(f"(block * {period}) div share").alias("release"),
-            F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-            slot.alias("slot"),
-            F.coalesce(slot < slots, F.lit(False)).alias("selected"),
-        )
-    )
+    return _places(docs, _source_blocks(docs, block_docs), weights, slots, block_docs, seed)
 
 
 def even_schedule(
-    docs: DataFrame, keep_share: float = KEEP_SHARE, block_docs: int = BLOCK_DOCS
+    docs: DataFrame, keep_share: float = KEEP_SHARE, block_docs: int = BLOCK_DOCS, seed: int = 0
 ) -> DataFrame:
     """The `schedule` whose target weights are the `even_quotas`, and which selects just those."""
-    quotas = even_quotas(docs, keep_share, block_docs)
-    return schedule(docs, quotas, sum(quotas.values()), block_docs)
+    sizes = _source_blocks(docs, block_docs)
+    quotas = even_quotas(sizes, keep_share)
+    return _places(docs, sizes, quotas, sum(quotas.values()), block_docs, seed)
 
 
 def mixed_documents(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -113,30 +79,54 @@ def mixed_documents(docs: DataFrame, places: DataFrame) -> DataFrame:
     return beside_decisions(docs, chosen, _keys(), "inner").orderBy("slot", "place").select("doc.*")
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of positive weights, up to `MAX_PERIOD`."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total, period = sum(exact), 1
-    for weight in exact:
-        period = min(math.lcm(period, (weight / total).denominator), MAX_PERIOD)
-    return [max(1, round(weight / total * period)) for weight in exact]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one period of `sum(shares)` slots."""
-    period = sum(shares)
-    turns: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(turns[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // shares[source], source))
-    return turns
+def _places(
+    docs: DataFrame,
+    sizes: Mapping[Source, int],
+    weights: Mapping[Source, float],
+    slots: int | None,
+    block_docs: int,
+    seed: int,
+) -> DataFrame:
+    spark = docs.sparkSession
+    names = sorted(filter(weights.get, sizes), key=lambda source: (source is None, source))
+    shares = pfair.Shares([weights[name] for name in names])
+    listed = {
+        "name": pa.array(names, pa.string()),
+        "source_no": pa.array(range(len(names)), pa.int64()),
+        "weight": pa.array([part / shares.total for part in shares.parts], pa.float64()),
+        "blocks": pa.array([sizes[name] for name in names], pa.int64()),
+    }
+    sources = F.broadcast(spark.createDataFrame(pa.table(listed)))
+    if slots is None:
+        latest = min((shares.deadline(n, sizes[name]) for n, name in enumerate(names)), default=0)
+        turns = _before_first_gap(materialize(pfair.turns(spark, shares, latest)), sources)
+    else:
+        turns = pfair.turns(spark, shares, slots)
+    return (
+        _in_blocks(docs, block_docs, seed)
+        .join(sources, F.expr("source <=> name"), "left")
+        .join(turns, ["source_no", "block"], "left")
+        .select("doc_id", "source", "weight", "block", "place", "release", "deadline", "slot")
+        .fillna({"weight": 0.0})
+        .withColumn("selected", F.isnotnull("slot"))
+    )
+
+
+def _before_first_gap(turns: DataFrame, sources: DataFrame) -> DataFrame:
+    """The turns before the first one for which a source has no block left."""
+    gaps = turns.join(sources, "source_no").filter(F.col("block") == F.col("blocks"))
+    return turns.filter(F.col("slot") < (gaps.agg(F.min("slot")).first()[0] or 0))
+
+
+def _in_blocks(docs: DataFrame, block_docs: int, seed: int) -> DataFrame:
+    shuffled = _documents(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    ranked = in_sequence(shuffled, ["draw", "doc_id"], SequenceColumns("position"), ["source"])
+    return ranked.withColumns(
+        {
+            "block": F.expr(f"(position - 1) div {block_docs}"),
+            "place": (F.col("position") - 1) % block_docs,
+        }
+    )
 
 
 def _keys() -> dict[str, Column]:
@@ -152,32 +142,3 @@ def _source_blocks(docs: DataFrame, block_docs: int) -> dict[Source, int]:
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group the small ones first.")
     return {source: -(-size // block_docs) for source, size in sizes}
-
-
-def _first_empty_slot(
-    turns: Mapping[Source, Sequence[int]], period: int, sizes: Mapping[Source, int]
-) -> int:
-    """The first slot for which a source that has any documents has no block left."""
-    ends = []
-    for source in turns.keys() & sizes.keys():
-        periods, turn = divmod(sizes[source], len(turns[source]))
-        ends.append(periods * period + turns[source][turn])
-    return min(ends, default=0)
-
-
-def _period_tables(turns: Mapping[Source, Sequence[int]]) -> tuple[pa.Table, pa.Table]:
-    """One row per source, and one per turn. Turns are numbered source after source."""
-    first_turns, first_slots = [], []
-    for own in turns.values():
-        first_turns.append(len(first_slots))
-        first_slots += own
-    sources = {
-        "name": pa.array(list(turns), pa.string()),
-        "share": pa.array(map(len, turns.values()), pa.int64()),
-        "first_turn": pa.array(first_turns, pa.int64()),
-    }
-    slots = {
-        "turn": pa.array(range(len(first_slots)), pa.int64()),
-        "first_slot": pa.array(first_slots, pa.int64()),
-    }
-    return pa.table(sources), pa.table(slots)

@@ -1,5 +1,6 @@
 """The fairness of the schedule at every slot, and what it selects."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesloom.llm import mixing, queries
+from salesloom.llm import mixing, pfair, queries
 from tests.llm.corpus import ODD_ROWS, documents
 
 
@@ -23,17 +24,54 @@ def assert_fair(sources_in_order, weights):
         assert all(abs(taken[own] - slots * weights[own] / total) < 1 for own in weights)
 
 
+def slot_by_slot(weights, slots):
+    """The turns by definition: at every slot, compare the next blocks of all sources."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    steps, taken = [sum(exact) / weight for weight in exact], [0] * len(weights)
+    for slot in range(slots):
+        windows = [
+            (math.ceil((block + 1) * step), source, math.floor(block * step))
+            for source, (block, step) in enumerate(zip(taken, steps, strict=True))
+        ]
+        deadline, source, release = min(window for window in windows if window[2] <= slot)
+        yield source, taken[source], release, deadline, slot
+        taken[source] += 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=8))
-def test_no_source_is_ever_a_block_from_its_share(shares):
-    turns = mixing.earliest_deadline_first(shares)
-    owners = {slot: source for source, slots in enumerate(turns) for slot in slots}
-    assert_fair([owners[slot] for slot in range(sum(shares))] * 2, dict(enumerate(shares)))
+def test_no_source_is_ever_a_block_from_its_share(weights):
+    shares = pfair.Shares(weights)
+    turns = pfair.earliest_deadline_first(shares, [0] * len(weights), range(2 * shares.total))
+    assert_fair([source for source, *_ in turns], dict(enumerate(weights)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 300), min_size=1, max_size=12))
+def test_the_schedule_can_be_entered_at_any_slot(weights):
+    shares, taken = pfair.Shares(weights), [0] * len(weights)
+    for source, *_, slot in slot_by_slot(weights, 120):
+        assert pfair.blocks_taken(shares, slot, pfair.last_backlogs(shares, 0, slot)) == taken
+        taken[source] += 1
+
+
+@pytest.mark.parametrize("stretch_slots", [97, 5_000])
+def test_stretches_join_into_the_one_schedule_of_unrounded_weights(spark, stretch_slots):
+    weights = [0.4142135623, 1 / 3, 0.1, 0.1, 0.0271828, 0.004, 0.0011, 0.0007, 1e-7, 1e-30]
+    found = pfair.turns(spark, pfair.Shares(weights), 1_500, stretch_slots).orderBy("slot")
+    assert found.collect() == list(slot_by_slot(weights, 1_500))
+
+
+def test_a_long_mix_gives_the_smallest_sources_exactly_their_quotas(spark):
+    quotas = [400_003, 199_999, 14, 8, 1]
+    found = pfair.turns(spark, pfair.Shares(quotas), sum(quotas))
+    in_time = found.filter("release <= slot AND slot < deadline").groupBy("source_no").count()
+    assert sorted(in_time.collect()) == list(enumerate(quotas))
 
 
-def test_weights_become_exact_shares_unless_their_period_is_too_long():
-    assert mixing.whole_shares([0.5, 0.3, 0.2]) == mixing.whole_shares([50, 30, 20]) == [5, 3, 2]
-    assert mixing.whole_shares([1, 10**9]) == [1, mixing.MAX_PERIOD]
+def test_weights_become_exact_shares():
+    assert pfair.Shares([0.5, 0.3, 0.2]).parts == [5, 3, 2]
+    assert pfair.Shares([1e-9, 1]).parts == [1, 10**9]
 
 
 def test_a_mix_is_fair_until_a_source_runs_out(spark, like_large_tables):
@@ -76,5 +114,6 @@ def test_null_sources_repeated_rows_and_no_rows(spark):
     assert places.count() == len(set(ODD_ROWS))
     assert mixing.mixed_documents(docs, places).count() == len(ODD_ROWS)
     assert mixing.even_schedule(documents(spark, [])).collect() == []
+    assert mixing.schedule(docs, {"absent": 1}).filter("selected").isEmpty()
     with pytest.raises(ValueError, match="negative"):
         mixing.schedule(docs, {"web": -1})
