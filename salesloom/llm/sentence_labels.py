@@ -44,28 +44,26 @@ def first_of_near_copies(texts: Words, labels: np.ndarray) -> np.ndarray:
 def find_cues(texts: Words, labels: np.ndarray) -> np.ndarray:
     """The codes of the cue words, the best attested first.
 
-    With few examples an inflected insult is too rare in each form. A toxic text without any other
-    cue therefore gives those of its words that have a telling stem and occur in no clean text.
+    With few examples an inflected insult is too rare in each form, so the forms of a stem also pool
+    their counts. A toxic text without any other cue then gives those of its words that have a
+    telling stem and occur in no clean text.
     """
-    evidence, in_clean = _evidence(texts, labels)
+    owners, codes, _ = texts.frequencies()
+    evidence, in_clean = _evidence(codes, labels[owners], len(texts.vocabulary))
     explained = np.zeros(len(labels), dtype=bool)
-    explained[texts.owners[evidence[texts.codes] > 0]] = True
+    explained[owners[evidence[codes] > 0]] = True
 
-    stems = texts.respelled(pc.utf8_slice_codeunits(texts.vocabulary, 0, STEM_LETTERS))
-    has_telling_stem = _evidence(stems, labels)[0][stems.codes] > 0
-    is_open = np.repeat((labels == 1) & ~explained, texts.lengths)
-    forms = texts.codes[has_telling_stem & is_open]
+    stems = pc.utf8_slice_codeunits(texts.vocabulary, 0, STEM_LETTERS).dictionary_encode()
+    stem_codes = stems.indices.to_numpy()[codes]
+    stem_evidence, _ = _evidence(stem_codes, labels[owners], len(stems.dictionary))
+    forms = codes[(stem_evidence[stem_codes] > 0) & ((labels == 1) & ~explained)[owners]]
     evidence[forms[in_clean[forms] == 0]] = 1.0
     return np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence)]
 
 
-def _evidence(texts: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: a log-likelihood ratio if it is a cue, else 0; and the clean texts that hold it."""
-    owners, codes, _ = texts.frequencies()
-    clean, toxic = (
-        np.bincount(codes[labels[owners] == label], minlength=len(texts.vocabulary))
-        for label in (0, 1)
-    )
+def _evidence(codes: np.ndarray, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per code: a log-likelihood ratio if it is a cue, else 0; and how often its label is clean."""
+    clean, toxic = (np.bincount(codes[labels == label], minlength=size) for label in (0, 1))
     holders, share = clean + toxic, (toxic.sum() + 1) / (len(codes) + 2)
     ratio = sum(
         seen * np.log(np.maximum(seen, 1) / (np.maximum(holders, 1) * expected))

@@ -13,8 +13,10 @@ import pyarrow as pa
 import pytest
 
 from salesloom.llm import queries, string_kernel, toxicity
+from salesloom.llm.sentence_labels import find_cues
 from salesloom.llm.sentences import MAX_SENTENCE_WORDS, Sentences
 from salesloom.llm.string_kernel import Landmarks
+from salesloom.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 INSULTS = ["nitwit", "blockhead", "dunderpate", "numbskull"]
@@ -72,6 +74,15 @@ def test_sentences_end_at_stops_texts_and_a_length():
     assert words == ["ab", "cd", "ef", "a", "b", "cdef", "d", "e", "f", ""]
 
 
+def test_the_forms_of_an_insult_count_together_when_each_occurs_once():
+    rng = random.Random(4)
+    forms = [f"dunder{ending}" for ending in "a e i o u an en in on un as es".split()]
+    toxic = [f"{prose(rng, 40)} {' '.join(forms[n::2])}" for n in range(2)]
+    words = Words.of(pa.array(toxic + [prose(rng, 40) for _ in range(6)]))
+    cues = find_cues(words, np.repeat([1, 0], [2, 6]))
+    assert set(words.vocabulary.take(cues).to_pylist()) == set(forms)
+
+
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     disguises = ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "blockkhead", "dunderxpate", "numb5kull"]
     disguises.append("block head")
