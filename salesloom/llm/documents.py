@@ -43,8 +43,9 @@ def in_stored_order(docs: DataFrame) -> DataFrame | None:
     sizes = rows.groupBy("file").agg(
         F.sum(F.octet_length("text") + 1).alias("bytes"), (F.max("row") + 1).alias("rows")
     )
-    # The window sees one short row per file.
-    before = F.sum("bytes").over(Window.orderBy("file")) - F.col("bytes")
+    # The window sees one short row per file. From the 100,000th file on, names grow by a digit.
+    order = F.regexp_replace("file", "[^/]*$", ""), F.length("file"), "file"
+    before = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
     files = broadcast_if_small(materialize(sizes.withColumn("before", before)))
     position = F.col("before") + F.floor(F.col("row") / F.col("rows") * F.col("bytes"))
     return rows.join(files, "file").select("doc_id", "text", position.alias("position"))

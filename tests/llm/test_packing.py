@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from salesloom.llm import packing, queries
 from salesloom.llm.bm25 import K1, B, Bm25Index
+from salesloom.llm.documents import in_stored_order
 from salesloom.llm.packing import PackingSettings
 from salesloom.llm.tokenizing import TextEncoder, read_vocabulary
 from salesloom.llm.words import Words
@@ -106,6 +108,14 @@ def test_sequences_can_follow_the_order_of_a_stored_table(spark, tmp_path):
     assert unstored.filter("start = 0").count() == len(ODD_ROWS)
 
 
+def test_the_stored_order_holds_where_file_numbers_gain_a_digit(spark, tmp_path):
+    numbers = [99_998, 99_999, 100_000]
+    for n in numbers:
+        pq.write_table(pa.table({"doc_id": [n], "text": ["a"]}), tmp_path / f"part-{n}.parquet")
+    rows = in_stored_order(spark.read.parquet(str(tmp_path))).orderBy("position").collect()
+    assert [row.doc_id for row in rows] == numbers
+
+
 def test_no_documents(spark):
     assert packing.pack(documents(spark, [])).collect() == []
 
