@@ -8,6 +8,7 @@ block away from its target at every slot.
 import math
 from bisect import bisect_left
 from collections.abc import Mapping
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,25 @@ from salesloom.operators.sequences import SequenceColumns, in_sequence
 from salesloom.scratch import materialize
 
 BLOCK_DOCS = 4
-KEEP_SHARE = 0.75
 # Bounds the list of sources and weights, which every task gets.
 MAX_SOURCES = 100_000
 
 Source = str | None
 
 
-def even_quotas(sizes: Mapping[Source, int], keep_share: float = KEEP_SHARE) -> dict[Source, int]:
+def tempered_weights(sizes: Mapping[Source, int]) -> dict[Source, int]:
+    """Target weights that grow with the square root of a source's size, but ask for no repeats.
+
+    Sources up to the typical size weigh what they hold, or the smallest would end the mix for all.
+    That size is the geometric mean over all blocks, which a few stray rows hardly move.
+    """
+    if not sizes:
+        return {}
+    typical = math.exp(fmean([math.log(size) for size in sizes.values()], list(sizes.values())))
+    return {name: min(size, math.ceil(math.sqrt(size * typical))) for name, size in sizes.items()}
+
+
+def even_quotas(sizes: Mapping[Source, int], keep_share: float) -> dict[Source, int]:
     """Blocks per source for the most even mix that takes `keep_share` of the blocks in `sizes`.
 
     Sources below a common limit are taken whole and the others up to it, so nothing has to repeat.
@@ -64,10 +76,19 @@ def schedule(
     return _places(docs, _source_blocks(docs, block_docs), weights, slots, block_docs, seed)
 
 
+def tempered_schedule(docs: DataFrame, block_docs: int = BLOCK_DOCS, seed: int = 0) -> DataFrame:
+    """The `schedule` of the `tempered_weights`, for as long as the sources can meet them.
+
+    Only what a source holds beyond its target is left out, so sources of one size stay whole.
+    """
+    sizes = _source_blocks(docs, block_docs)
+    return _places(docs, sizes, tempered_weights(sizes), None, block_docs, seed)
+
+
 def even_schedule(
-    docs: DataFrame, keep_share: float = KEEP_SHARE, block_docs: int = BLOCK_DOCS, seed: int = 0
+    docs: DataFrame, keep_share: float = 1.0, block_docs: int = BLOCK_DOCS, seed: int = 0
 ) -> DataFrame:
-    """The `schedule` whose target weights are the `even_quotas`, and which selects just those."""
+    """For a caller with a budget: the `schedule` that selects just the `even_quotas`."""
     sizes = _source_blocks(docs, block_docs)
     quotas = even_quotas(sizes, keep_share)
     return _places(docs, sizes, quotas, sum(quotas.values()), block_docs, seed)

@@ -38,8 +38,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in the most even mix of sources that takes three quarters of them."""
-    return mixing.even_schedule(read_table(spark, folder, "documents"))
+    """Each document's place in a mix that tempers the shares of the largest sources."""
+    return mixing.tempered_schedule(read_table(spark, folder, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,21 @@ def test_an_even_mix_cuts_back_only_the_largest_sources(spark):
     assert taken == {"hot": 200, "big": 200, "small": 99, "tiny": 1}
 
 
+def test_the_balanced_sample_is_kept_whole(spark, sample_dir):
+    assert queries.source_mix(spark, sample_dir).filter("NOT selected").isEmpty()
+
+
+@pytest.mark.parametrize("sizes", [{"only": 41}, {"web": 200, "books": 200, "stray": 1}])
+def test_a_lone_or_a_stray_source_costs_no_documents(spark, sizes):
+    places = mixing.tempered_schedule(corpus(spark, **sizes))
+    assert Counter(row.source for row in places.filter("selected").collect()) == sizes
+
+
+def test_only_a_source_above_the_typical_size_is_tempered():
+    small = dict.fromkeys("abcd", 100)
+    assert mixing.tempered_weights(small | {"hot": 400}) == small | {"hot": 283}
+
+
 def test_the_sample_is_mixed_fairly(spark, sample_dir):
     rows = queries.source_mix(spark, sample_dir).collect()
     owners = dict(sorted((row.slot, row.source) for row in rows if row.selected))
