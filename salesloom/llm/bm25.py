@@ -26,18 +26,15 @@ class Bm25Index:
         damping = K1 * (1 - B + B * words.lengths * self._size / max(1, len(words.codes)))
         weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[docs])
         self._doc_offsets = offsets_of(np.bincount(docs, minlength=self._size))
-        self._doc_terms, self._doc_weights = terms, weights
+        self._doc_terms = terms
 
         by_term = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
         self._posting_starts, self._posting_sizes = offsets_of(holders), holders
         self._posting_docs, self._posting_weights = docs[by_term], weights[by_term]
 
-    def scores(self, doc: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the `query_terms` weightiest terms of `doc`."""
-        own = slice(self._doc_offsets[doc], self._doc_offsets[doc + 1])
-        terms = self._doc_terms[own]
-        if len(terms) > query_terms:
-            terms = terms[np.argsort(-self._doc_weights[own], kind="stable")[:query_terms]]
+    def scores(self, doc: int) -> np.ndarray:
+        """Every document's score for a query of all terms of `doc`."""
+        terms = self._doc_terms[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
         postings = joined_ranges(self._posting_starts[terms], self._posting_sizes[terms])
         docs, weights = self._posting_docs[postings], self._posting_weights[postings]
         return np.bincount(docs, weights, self._size)

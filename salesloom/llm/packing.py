@@ -38,14 +38,13 @@ _PIECE_TYPE = pa.struct({**dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "token_ids
 class PackingSettings:
     """The size of windows, the id that ends a document, and the reach of the search.
 
-    A seed's query is its `query_terms` most telling words. Its neighbours come from a shard of
+    A seed's query is all of its words. Its neighbours come from a shard of
     about `shard_bytes` of text, which also bounds the memory of a task. With `keep_encoder` a
     worker keeps its tokenizer and word cache for later tasks, which ties up some 80 MB for good.
     """
 
     window: int = 2048
     end_id: int = 1
-    query_terms: int = 64
     shard_bytes: int = 4 * 2**20
     keep_encoder: bool = True
 
@@ -178,7 +177,7 @@ def _retrieval_order(
         used[doc] = True
         reaches_next_window = filled % settings.window + sizes[doc] > settings.window
         if scores is None or filled % settings.window == 0 or reaches_next_window:
-            scores = np.where(used, -1.0, index.scores(doc, settings.query_terms))
+            scores = np.where(used, -1.0, index.scores(doc))
         filled += sizes[doc]
         scores[doc] = -1.0
         doc = int(scores.argmax())

@@ -132,10 +132,17 @@ def test_scores_are_those_of_bm25():
         damping = K1 * (1 - B + B * bag.total() / mean_size)
         return rarity * bag[term] * (K1 + 1) / (bag[term] + damping)
 
-    found = Bm25Index(Words.of(pa.array(texts))).scores(0, query_terms=100)
+    found = Bm25Index(Words.of(pa.array(texts))).scores(0)
     assert found[1:] == pytest.approx([sum(weight(t, bag) for t in bags[0]) for bag in bags[1:]])
 
 
+def test_every_term_of_a_long_seed_counts():
+    stressed, others = (" ".join(f"{kind}{n}" for n in range(99)) for kind in "ab")
+    texts = [f"{stressed} {stressed} {others} last", stressed, f"{others} last"]
+    scores = Bm25Index(Words.of(pa.array(texts))).scores(0)
+    assert scores[2] > scores[1]
+
+
 TRICKY = [*"aAbJsΣ'.,!1 \t\n\x1f\x85 ̌é", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
 
 
