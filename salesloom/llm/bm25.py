@@ -1,6 +1,11 @@
-"""A BM25 inverted index over the documents of one shard."""
+"""BM25 weights, and an inverted index over the documents of one shard."""
+
+from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from salesloom.llm.arrays import joined_ranges, offsets_of
 from salesloom.llm.words import Words
@@ -10,10 +15,37 @@ K1 = 1.2
 B = 0.75
 
 
+@dataclass(frozen=True)
+class CorpusSize:
+    documents: int
+    words: int
+
+    def weights(self, holders: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The weights of terms with so many `holders`, that occur so often in such long texts."""
+        rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths * self.documents / max(1, self.words))
+        return rarity * counts * (K1 + 1) / (counts + damping)
+
+
+def terms_of(words: Words) -> Words:
+    """The words in lower case and without the punctuation around them."""
+    return words.respelled(pc.ascii_trim(pc.ascii_lower(words.vocabulary), punctuation))
+
+
+def holders_of(hashes: np.ndarray, shared: pa.StructArray) -> np.ndarray:
+    """Look terms up in a sorted list of `term` and `holders`; one that is not there has 0."""
+    terms, holders = (column.to_numpy() for column in shared.flatten())
+    places = np.searchsorted(terms, hashes)
+    return np.append(holders, 0)[places] * (np.append(terms, 0)[places] == hashes)
+
+
 class Bm25Index:
-    """Scores all documents of a shard against one of them."""
+    """Scores all documents of a shard against one of them.
+
+    `corpus` has the size and the shared terms of the whole corpus, if the shard is a part of one.
+    """
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, corpus: tuple[CorpusSize, pa.StructArray] | None = None):
         self._size = len(words.lengths)
         docs, terms, counts = words.frequencies()
         holders = np.bincount(terms, minlength=len(words.vocabulary))
@@ -22,9 +54,11 @@ class Bm25Index:
         is_shared = holders[terms] > 0
         docs, terms, counts = docs[is_shared], terms[is_shared], counts[is_shared]
 
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * words.lengths * self._size / max(1, len(words.codes)))
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[docs])
+        size, all_holders = CorpusSize(self._size, len(words.codes)), holders
+        if corpus is not None:
+            size, shared = corpus
+            all_holders = holders_of(words.hashes().view(np.int64), shared)
+        weights = size.weights(all_holders[terms], counts, words.lengths[docs])
         self._doc_offsets = offsets_of(np.bincount(docs, minlength=self._size))
         self._doc_terms = terms
 

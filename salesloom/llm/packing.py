@@ -1,16 +1,15 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Documents are dealt to shards by the smallest hash of their words, which two documents share the
-more often the more words they have in common. Each shard has its own BM25 index. A window starts
-with a seed document and is filled with the unused documents that score highest for that seed. The
-one that overflows the window is cut there, and is the seed of the next.
+Every document's best BM25 neighbour is sought in the whole corpus, and documents that these links
+connect are dealt to shards together. A window starts with a seed document and is filled with the
+shard's unused documents that score highest for that seed, by the statistics of the whole corpus.
+The one that overflows the window is cut there, and is the seed of the next.
 """
 
-import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.bm25 import Bm25Index
-from salesloom.llm.documents import ids_and_valid_texts, in_stored_order
+from salesloom.llm.bm25 import Bm25Index, CorpusSize, terms_of
+from salesloom.llm.components import connected_components
+from salesloom.llm.documents import ids_and_valid_texts, in_stored_order, text_key
+from salesloom.llm.neighbours import CorpusIndex
 from salesloom.llm.tokenizing import ID_BYTES, TextEncoder, read_vocabulary
 from salesloom.llm.words import Words
 from salesloom.llm.workers import Batches, map_batches, release_memory, sorted_groups, text_chunks
 from salesloom.operators.lookups import broadcast_if_small
-from salesloom.scratch import materialize
+from salesloom.operators.sequences import SequenceColumns, in_sequence
+from salesloom.scratch import Workspace, materialize
 
-# One document in so many tells which word hashes are too common for one shard. That only routes.
-_ROUTING_SAMPLE = 32
+_COPIES_TOGETHER = 16
 _SEQUENCES_PER_SHARD = 2**32
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE_TYPE = pa.struct({**dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "token_ids": pa.binary()})
@@ -36,9 +37,9 @@ _PIECE_TYPE = pa.struct({**dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "token_ids
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """The size of windows, the id that ends a document, and the reach of the search.
+    """The size of windows, the id that ends a document, and the size of shards.
 
-    A seed's query is all of its words. Its neighbours come from a shard of
+    A seed's query is all of its words. Its window is filled from a shard of neighbours with
     about `shard_bytes` of text, which also bounds the memory of a task. With `keep_encoder` a
     worker keeps its tokenizer and word cache for later tasks, which ties up some 80 MB for good.
     """
@@ -64,24 +65,56 @@ def pack(
 
     With `keep_order`, the shards of a Parquet table are consecutive stretches of it instead, and
     sequence ids rise along them, so an interleaving of sources carries over into the sequences.
+    That gives up the search of the corpus; `in_seed_order` keeps it and follows the order loosely.
 
     A null or empty text is just the end id, and a long one runs through several windows. Every
     row is packed, also a repeated one or one without an id. Equal scores go to the smaller id.
     """
     settings = settings or PackingSettings()
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
-    if keep_order and (ordered := in_stored_order(docs)) is not None:
+    ordered = in_stored_order(docs) if keep_order else None
+    texts = ids_and_valid_texts(docs).withColumn("node", F.xxhash64("doc_id", "text"))
+    with Workspace(docs.sparkSession) as workspace:
+        index = CorpusIndex(texts, settings.shard_bytes, workspace)
+        if ordered is None:
+            ordered = _beside_neighbours(texts, index, workspace)
         stretch = F.expr(f"position div {settings.shard_bytes}")
         sharded = ordered.select("doc_id", "text", stretch.alias("shard"))
-    else:
-        sharded = _with_topic_shards(ids_and_valid_texts(docs), settings.shard_bytes)
+        terms = map_batches(
+            sharded.repartition("shard").sortWithinPartitions("shard"),
+            partial(_shard_terms, settings),
+            "shard long, term long",
+        )
+        shared = materialize(index.shared_terms(terms))
+    # A shard's list of shared terms travels as one more row, ahead of its documents.
+    rows = sharded.unionByName(shared, allowMissingColumns=True).repartition("shard")
     return map_batches(
-        sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text"),
-        partial(_pack_shards, vocabulary, settings),
+        rows.sortWithinPartitions("shard", F.isnull("shared"), "doc_id", "text"),
+        partial(_pack_shards, vocabulary, index.size, settings),
         ", ".join(f"{name} long" for name in _PIECE_NUMBERS) + ", token_ids binary",
     )
 
 
+def in_seed_order(pieces: DataFrame, docs: DataFrame) -> DataFrame:
+    """Number the sequences from 0, by where the first document of each lies in the table `docs`.
+
+    Sources that are interleaved there thus take turns in the sequences too. If `docs` is not a scan
+    of Parquet files it has no order, and the pieces stay as they are.
+    """
+    if (ordered := in_stored_order(docs)) is None:
+        return pieces
+    pieces = materialize(pieces)
+    places = ordered.groupBy(F.col("doc_id").alias("seed")).agg(F.min("position").alias("place"))
+    seeds = pieces.filter(F.col("offset") == 0).join(places, F.expr("doc_id <=> seed"))
+    order = ["place", "sequence_id"]
+    numbers = in_sequence(materialize(seeds.select(*order)), order, SequenceColumns("number"))
+    return (
+        pieces.join(broadcast_if_small(materialize(numbers.drop("place"))), "sequence_id")
+        .withColumn("sequence_id", F.col("number") - 1)
+        .select(*pieces.columns)
+    )
+
+
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
     """Join pieces into rows for training: `sequence_id`, `length`, `offsets` and `token_ids`.
 
@@ -99,33 +132,65 @@ def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFra
     )
 
 
-def _with_topic_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add each row's `shard`. The rows of a topic that would crowd one shard go to several."""
-    topic = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    is_sampled = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_ROUTING_SAMPLE)) == 0
-    sizes = materialize(
-        texts.groupBy(F.when(is_sampled, topic).alias("topic")).agg(
-            F.sum(F.octet_length("text") + 1).alias("bytes")
+def _beside_neighbours(texts: DataFrame, index: CorpusIndex, workspace: Workspace) -> DataFrame:
+    """Add each row's `position` in bytes, in an order that keeps linked documents together.
+
+    Within a group of linked documents, one that is nobody's best neighbour lies beside its own, so
+    that few links are cut where a group is larger than a shard. The many copies of one text are
+    each other's neighbours anywhere, so they are scattered in small sets instead of filling shards.
+    """
+    links = workspace.store(index.best_neighbours())
+    chosen = links.select(F.col("neighbour").alias("node"), F.col("neighbour").alias("hub"))
+    sizes = workspace.store(
+        texts.groupBy("node").agg(
+            F.sum(F.octet_length("text") + 1).alias("bytes"), F.min(text_key()).alias("text_key")
+        )
+    )
+    sets = sizes.groupBy("text_key").agg(F.floor(F.count("*") / _COPIES_TOGETHER).alias("sets"))
+    is_scattered = F.isnotnull("sets") & F.isnull("hub")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 1
+    spot = F.pmod(F.xxhash64("text_key", F.pmod("node", "sets")), F.lit(total))
+    nodes = workspace.store(
+        sizes.join(sets.filter(F.col("sets") > 1), "text_key", "left")
+        .join(connected_components(links.toDF("a", "b"), workspace), "node", "left")
+        .join(chosen.distinct(), "node", "left")
+        .join(links, "node", "left")
+        .select(
+            "node",
+            "bytes",
+            # Scattered rows leave room all along the order, which their sets then take up.
+            F.when(is_scattered, F.col("node")).otherwise(F.col("component")).alias("component"),
+            F.coalesce("hub", "neighbour").alias("hub"),
+            F.when(is_scattered, spot).alias("spot"),
         )
     )
-    shards = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
-    parts = F.ceil(F.col("bytes") * _ROUTING_SAMPLE / (shard_bytes / 8)).alias("parts")
-    crowded = materialize(sizes.dropna().select("topic", parts).filter(F.col("parts") > 1))
+    sums = SequenceColumns("number", {"end": "bytes"})
+    laid = in_sequence(nodes, ["component", "hub", "node"], sums)
+    position = F.coalesce("spot", F.col("end") - F.col("bytes")).alias("position")
+    positions = materialize(laid.select("node", position))
+    return texts.join(broadcast_if_small(positions), "node")
 
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("parts", F.lit(1)))
-    shard = F.pmod(F.xxhash64("topic", part), F.lit(shards)).alias("shard")
-    routed = texts.withColumn("topic", topic).join(broadcast_if_small(crowded), "topic", "left")
-    return routed.select(*texts.columns, shard)
+
+def _shard_terms(settings: PackingSettings, batches: Batches) -> Batches:
+    for shard, parts in sorted_groups(batches, "shard"):
+        for rows in _indexed_together(parts, 2 * settings.shard_bytes):
+            terms = terms_of(Words.of(rows["text"])).hashes().view(np.int64)
+            yield pa.record_batch({"shard": np.full(len(terms), shard), "term": terms})
 
 
-def _pack_shards(vocabulary: Broadcast, settings: PackingSettings, batches: Batches) -> Batches:
+def _pack_shards(
+    vocabulary: Broadcast, size: CorpusSize, settings: PackingSettings, batches: Batches
+) -> Batches:
     encoder, get_encoder = None, _kept_encoder if settings.keep_encoder else TextEncoder
     for shard, parts in sorted_groups(batches, "shard"):
+        first = next(parts)
+        corpus = size, first["shared"].flatten()
+        texts = (part.filter(part["shared"].is_null()) for part in chain([first], parts))
         encoder = encoder or get_encoder(vocabulary.value)
         # Positions count on across shards, each of which begins with a new window.
         filled = shard * _SEQUENCES_PER_SHARD * settings.window
-        for rows in _indexed_together(parts, 2 * settings.shard_bytes):
-            pieces = _pieces(rows, encoder, filled, settings)
+        for rows in _indexed_together(texts, 2 * settings.shard_bytes):
+            pieces = _pieces(rows, encoder, corpus, filled, settings)
             filled += pc.sum(pieces["length"]).as_py()
             yield pieces
 
@@ -136,17 +201,21 @@ def _kept_encoder(vocabulary: str) -> TextEncoder:
 
 
 def _pieces(
-    rows: pa.RecordBatch, encoder: TextEncoder, filled: int, settings: PackingSettings
+    rows: pa.RecordBatch,
+    encoder: TextEncoder,
+    corpus: tuple[CorpusSize, pa.StructArray],
+    filled: int,
+    settings: PackingSettings,
 ) -> pa.RecordBatch:
     """Index some documents and lay them out after `filled` earlier ids."""
     words, end = Words.of(rows["text"]), settings.end_id.to_bytes(ID_BYTES, "little")
     ids = [own + end for own in encoder.encode(rows["text"], words)]
     sizes = [len(own) // ID_BYTES for own in ids]
-    terms = words.respelled(pc.ascii_trim(pc.ascii_lower(words.vocabulary), string.punctuation))
+    terms = terms_of(words)
     release_memory()
 
     doc_ids, pieces = rows["doc_id"].to_pylist(), []
-    for doc in _retrieval_order(Bm25Index(terms), sizes, filled, settings):
+    for doc in _retrieval_order(Bm25Index(terms, corpus), sizes, filled, settings):
         for start, length in _cuts(sizes[doc], filled, settings.window):
             place = divmod(filled + start, settings.window)
             own = ids[doc][start * ID_BYTES : (start + length) * ID_BYTES]

@@ -18,9 +18,11 @@ from tokenizers import Tokenizer
 from salesloom.llm import packing, queries
 from salesloom.llm.bm25 import K1, B, Bm25Index
 from salesloom.llm.documents import in_stored_order
+from salesloom.llm.neighbours import CorpusIndex
 from salesloom.llm.packing import PackingSettings
 from salesloom.llm.tokenizing import TextEncoder, read_vocabulary
 from salesloom.llm.words import Words
+from salesloom.scratch import Workspace
 from tests.llm.corpus import ODD_ROWS, documents, prose, sql_rows
 
 
@@ -96,6 +98,34 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert sum(pure) > 0.85 * len(pure)
 
 
+def test_the_best_neighbours_across_blocks_are_those_of_one_index(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randint(20, 90)).replace(".", "") for _ in range(300)]
+    rows = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "node")
+    with Workspace(spark) as workspace:
+        found = dict(CorpusIndex(rows, 20_000, workspace).best_neighbours().collect())
+    whole = Bm25Index(Words.of(pa.array(texts)))
+    for seed in range(len(texts)):
+        scores = whole.scores(seed)
+        scores[seed] = 0
+        assert scores[found[seed]] == pytest.approx(scores.max())
+
+
+def test_twins_from_far_apart_meet_in_sequences_that_follow_their_seeds(spark, tmp_path):
+    rows = [(n, " ".join(f"own{n}x{k} twin{n % 100}x{k}" for k in range(6))) for n in range(200)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/sorted")
+    stored = spark.read.parquet(f"{tmp_path}/sorted")
+    packed = packing.pack(stored, settings=PackingSettings(256, shard_bytes=4_000))
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in packed.collect()}
+    assert len(set(shards.values())) > 4
+    assert sum(shards[n] == shards[n + 100] for n in range(100)) >= 90
+
+    windows = gapless_runs(packing.in_seed_order(packed, stored).collect(), "sequence_id", "offset")
+    seeds = [windows[number][0].doc_id for number in range(len(windows))]
+    assert seeds == sorted(seeds)
+    assert {piece.doc_id for window in windows.values() for piece in window} == shards.keys()
+
+
 def test_sequences_can_follow_the_order_of_a_stored_table(spark, tmp_path):
     rows = [(n, prose(random.Random(n), 60)[:99]) for n in range(600)]
     documents(spark, rows[::-1], parts=12).write.parquet(f"{tmp_path}/sorted")
