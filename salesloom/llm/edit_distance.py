@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,42 @@ def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
     return F.array(*(key(*probe) for probe in own + others))
 
 
+def gram_entries(lines: DataFrame, chars_per_edit: int, least_edits: int) -> DataFrame:
+    """Index and probes for strings that are allowed an edit per `chars_per_edit` characters.
+
+    `lines` have a `node`, a `line` and a `length` that allows at least `least_edits`. A line is
+    indexed under one segment more than it is allowed edits, so one is left untouched, and probes
+    with all its substrings of that width. Lengths within a factor of two share a tier and a width.
+    Returns `node`, `length`, a substring's `start` and `key`, and whether it `is_indexed`.
+    """
+    length, tier, start = F.col("length"), F.col("tier"), F.col("start")
+
+    def edits(size: Column) -> Column:
+        return F.floor(size / chars_per_edit)
+
+    def tier_of(size: Column) -> Column:
+        power = F.call_function("shiftleft", F.lit(1), F.length(F.bin(edits(size))) - 1)
+        return F.greatest(power, F.lit(least_edits))
+
+    tiers = F.array_distinct(F.array(tier_of(length), tier_of(length - edits(length))))
+    width = F.col("width")
+    indexed_chars = F.when(tier == tier_of(length), (edits(length) + 1) * width).otherwise(0)
+    return (
+        lines.withColumn("tier", F.explode(tiers))
+        .withColumn("width", F.floor(tier * chars_per_edit / (tier + 1)).cast("int"))
+        # With four bytes to every character, a substring is found without walking the line.
+        .withColumns({"chars": F.encode("line", "UTF-32"), "indexed_chars": indexed_chars})
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
+        .select(
+            "node",
+            "length",
+            "start",
+            F.xxhash64(tier, F.col("chars").substr(4 * start + 1, 4 * width)).alias("key"),
+            ((start < F.col("indexed_chars")) & (start % width == 0)).alias("is_indexed"),
+        )
+    )
+
+
 def projection_keys(chars: Column, max_edits: int) -> Column:
     """Hashes of a string reduced to each of `2 * max_edits + 1` classes of characters.
 

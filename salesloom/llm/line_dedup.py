@@ -4,6 +4,9 @@ Equal lines are folded first. The distinct ones are joined by edit distance: eac
 its length and segments, and probes that index with its substrings. Only lines that meet another
 one there are read again, to be filtered and verified. Everything is built from DataFrame
 functions, and the large shuffles carry hashes rather than text.
+
+The edits allowed grow with a line's length. Short lines, with a fixed number, probe at a few places
+only; long lines have an index of their own, which they probe at every place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +18,18 @@ from salesloom.llm.edit_distance import (
     banded_distance,
     bigram_sketch,
     code_points,
+    gram_entries,
     projection_keys,
     segment_keys,
 )
 from salesloom.operators.lookups import broadcast_if_small
 from salesloom.scratch import Workspace, materialize
 
-MAX_EDITS = 2
+SHORT_LINE_EDITS = 2
 # Two edits would turn any very short line into any other.
 CHARS_PER_EDIT = 10
+# Long lines are linked if they are 95% the same.
+LONG_CHARS_PER_EDIT = 20
 TILE_LINES = 1_000
 
 _MARGIN = " \t\r"
@@ -32,15 +38,17 @@ _AT_EITHER_END = (F.startswith, F.endswith)
 
 def deduplicate_lines(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
+    short_line_edits: int = SHORT_LINE_EDITS,
     chars_per_edit: int = CHARS_PER_EDIT,
     tile_lines: int = TILE_LINES,
+    long_chars_per_edit: int = LONG_CHARS_PER_EDIT,
 ) -> DataFrame:
     """Keep only the first line of each class of similar lines, by `doc_id` and line number.
 
     Lines end at line feeds and are compared without the spaces, tabs and returns around them. Two
-    are linked if at most `max_edits` edits, and at most one per `chars_per_edit` characters of the
-    shorter, turn one into the other. A class holds all lines that chains of links connect.
+    are linked if few edits turn one into the other: `short_line_edits`, or one per
+    `long_chars_per_edit` characters of the shorter if that is more, but never more than one per
+    `chars_per_edit`. A class holds all lines that chains of links connect.
 
     Returns a row for every input row: `doc_id`, the remaining `text`, `n_lines` (before),
     `n_removed`, and `removed`: each lost `line_no` (from 0) with the `keep_id` and `keep_line_no`
@@ -51,11 +59,16 @@ def deduplicate_lines(
         "doc", F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", text_key())
     )
     lines = _lines(texts)
+    rate = max(chars_per_edit, long_chars_per_edit)
+    long_from = (short_line_edits + 1) * rate
     with Workspace(docs.sparkSession) as workspace:
-        classes = workspace.store(_distinct_lines(lines, max_edits, chars_per_edit))
-        suspects = workspace.store(_suspects(lines, classes, max_edits, workspace))
-        pairs = workspace.store(_candidate_pairs(suspects, max_edits, tile_lines, workspace))
-        links = _verified(pairs, suspects, max_edits, chars_per_edit)
+        distinct = _distinct_lines(lines, short_line_edits, chars_per_edit, long_from)
+        classes = workspace.store(distinct)
+        suspects = workspace.store(_suspects(lines, classes, short_line_edits, workspace))
+        pairs = workspace.store(_candidate_pairs(suspects, short_line_edits, tile_lines, workspace))
+        links = _verified(pairs, suspects, short_line_edits, chars_per_edit).union(
+            _long_links(lines, long_from, rate, tile_lines, workspace)
+        )
         losses = materialize(_losses(lines, group_leaders(classes, links, workspace)))
 
     removed = F.coalesce("removed", F.array())
@@ -87,9 +100,13 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+def _distinct_lines(
+    lines: DataFrame, max_edits: int, chars_per_edit: int, long_from: int
+) -> DataFrame:
+    """Every distinct line, with segment `keys` if it is short or within reach of a short one."""
     length = F.col("length")
-    keys = F.when(length >= chars_per_edit, segment_keys(F.col("line"), length, max_edits))
+    is_short = length.between(chars_per_edit, long_from + max_edits - 1)
+    keys = F.when(is_short, segment_keys(F.col("line"), length, max_edits))
     return (
         lines.withColumn("length", F.length("line"))
         .select("node", "place", keys.alias("keys"))
@@ -105,14 +122,8 @@ def _suspects(
     entries = classes.select("first", F.posexplode("keys").alias("number", "key")).select(
         "first", "key", (F.col("number") <= max_edits).alias("is_indexed")
     )
-    shared_keys = workspace.store(
-        entries.groupBy("key")
-        .agg(((F.count("*") > 1) & F.bool_or("is_indexed")).alias("is_shared"))
-        .filter("is_shared")
-        .select("key")
-    )
     wanted = workspace.store(
-        entries.join(broadcast_if_small(shared_keys), "key", "left_semi")
+        _with_shared_keys(entries, workspace)
         .groupBy(F.col("first").alias("place"))
         .agg(F.collect_set(F.struct("key", "is_indexed")).alias("entries"))
     )
@@ -132,13 +143,27 @@ def _suspects(
     )
 
 
+def _with_shared_keys(entries: DataFrame, workspace: Workspace) -> DataFrame:
+    """The entries whose `key` is indexed and occurs more than once."""
+    shared_keys = workspace.store(
+        entries.select("key", "is_indexed")
+        # Nearly all keys are unique, so counting ahead of the shuffle would only spill.
+        .repartition("key")
+        .groupBy("key")
+        .agg(((F.count("*") > 1) & F.bool_or("is_indexed")).alias("is_shared"))
+        .filter("is_shared")
+        .select("key")
+    )
+    return entries.join(broadcast_if_small(shared_keys), "key", "left_semi")
+
+
 def _candidate_pairs(
     suspects: DataFrame, max_edits: int, tile_lines: int, workspace: Workspace
 ) -> DataFrame:
     """Pairs of an indexed line `a` and a probing line `b` that no exact filter tells apart.
 
     Boilerplate puts many unlike lines under one segment, so each segment's lines are divided again
-    by their projections. A bucket that is still large is joined in tiles of bounded size.
+    by their projections.
     """
     entries = (
         suspects.select("*", F.inline("entries"))
@@ -149,6 +174,14 @@ def _candidate_pairs(
             F.struct("length", "node", "sketch").alias("member"),
         )
     )
+    flipped_bits = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    return _tiled_pairs(entries, flipped_bits <= 4 * max_edits, tile_lines, workspace)
+
+
+def _tiled_pairs(
+    entries: DataFrame, may_match: Column, tile_lines: int, workspace: Workspace
+) -> DataFrame:
+    """The nodes of members `a` and `b` of a bucket that `may_match`, joined in bounded tiles."""
     tiles = F.ceil(F.count("*") / tile_lines).alias("tiles")
     crowded = workspace.store(entries.groupBy("bucket").agg(tiles).filter(F.col("tiles") > 1))
     entries = look_up(entries, crowded, "bucket", "left").fillna(1, "tiles")
@@ -158,25 +191,55 @@ def _candidate_pairs(
     tile = ["bucket", "row", "column"]
     indexed = entries.filter("is_indexed").select("bucket", own_tile, every_tile, "member")
     probing = entries.select("bucket", every_tile, own_tile, "member")
-    flipped_bits = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     return (
         indexed.toDF(*tile, "a")
         .join(probing.toDF(*tile, "b"), tile)
-        .filter((flipped_bits <= 4 * max_edits) & (F.col("a") < F.col("b")))
+        .filter(may_match & (F.col("a") < F.col("b")))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
 
 
+def _long_links(
+    lines: DataFrame, long_from: int, chars_per_edit: int, tile_lines: int, workspace: Workspace
+) -> DataFrame:
+    """All links between lines of at least `long_from` characters."""
+    long_lines = workspace.store(
+        lines.select("node", "line", F.length("line").alias("length"))
+        .filter(F.col("length") >= long_from)
+        .repartition("node")
+        .distinct()
+    )
+    grams = gram_entries(long_lines, chars_per_edit, long_from // chars_per_edit)
+    member = F.struct("length", "node", F.min("start").alias("first"), F.max("start").alias("last"))
+    entries = workspace.store(
+        _with_shared_keys(grams, workspace)
+        .groupBy(F.col("key").alias("bucket"), "node", "length")
+        .agg(F.bool_or("is_indexed").alias("is_indexed"), member.alias("member"))
+        .drop("node", "length")
+    )
+    edits = F.floor(F.col("a.length") / chars_per_edit)
+    gaps = (("b.length", "a.length"), ("a.first", "b.last"), ("b.first", "a.last"))
+    may_match = F.greatest(*(F.col(high) - F.col(low) for high, low in gaps)) <= edits
+    pairs = workspace.store(_tiled_pairs(entries, may_match, tile_lines, workspace))
+    allowed = F.floor(F.length("a_line") / chars_per_edit).cast("int")
+    distance = F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), allowed)
+    return _with_lines(pairs, long_lines).filter(distance >= 0).select("a", "b")
+
+
+def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = look_up(pairs, lines.select("node", "line").toDF(end, f"{end}_line"), end)
+    return pairs
+
+
 def _verified(
     pairs: DataFrame, suspects: DataFrame, max_edits: int, chars_per_edit: int
 ) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = look_up(pairs, suspects.select("node", "line").toDF(end, f"{end}_line"), end)
     shorter, longer = F.col("a_line"), F.col("b_line")
     allowed = F.least(F.lit(max_edits), F.floor(F.length(shorter) / chars_per_edit))
     distance = banded_distance(code_points(shorter), code_points(longer), max_edits)
-    return pairs.filter(distance <= allowed).select("a", "b")
+    return _with_lines(pairs, suspects).filter(distance <= allowed).select("a", "b")
 
 
 def _losses(lines: DataFrame, leaders: DataFrame) -> DataFrame:

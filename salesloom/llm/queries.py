@@ -128,7 +128,7 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that an earlier one has, exactly or within two edits."""
+    """Each document without the lines that an earlier one has, up to two edits or 5% of them."""
     return line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
 
 

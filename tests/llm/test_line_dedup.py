@@ -82,6 +82,24 @@ def test_classes_match_brute_force(spark, monkeypatch, max_edits, tile_lines, br
     assert sorted(found.collect()) == list(brute_force(rows, max_edits, 6))
 
 
+def test_the_edits_allowed_grow_with_the_length_of_the_line(spark):
+    rng = random.Random(5)
+    line = prose(rng, 40)
+    pairs = [(f"{line} harbour {line}", f"{line} windmill {line}", True)]
+    for length in (59, 60, 79, 80, 159, 160, 319, 640, 2_000):
+        for edits in (length // 20, length // 20 + 1):
+            for replaced in (0, 1):
+                # The line is deliberately corrupted for the test, at evenly spread places.
+                chars = list(line := prose(rng, length)[: length - 1] + "é")
+                for place in reversed(range(edits)):
+                    at = place * (length // edits) + 5
+                    chars[at : at + replaced] = "😀"
+                pairs.append((line, "".join(chars), edits == length // 20))
+    rows = [(n, "\n".join(rng.sample(pair[:2], 2))) for n, pair in enumerate(pairs)]
+    found = sorted(line_dedup.deduplicate_lines(documents(spark, rows)).collect())
+    assert [row.n_removed for row in found] == [is_near for *_, is_near in pairs]
+
+
 def test_no_line_of_the_sample_is_left_twice_and_each_lost_one_has_a_keeper(spark, sample_dir):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_dir))
     result = queries.texts_without_repeated_lines(spark, sample_dir)
