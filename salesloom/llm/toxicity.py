@@ -45,6 +45,7 @@ class TrainingSettings:
     """The bounds of the sample that is fitted in memory, and the size and penalty of the machine.
 
     The sample has at most `max_texts` whole texts and `max_bytes`, a third of each for toxic ones.
+    There are more than `landmarks` where it takes more to cover every cue and as many clean words.
     """
 
     max_texts: int = 30_000
@@ -104,7 +105,7 @@ def fit_on_texts(texts: pa.Array, labels: np.ndarray, settings: TrainingSettings
     """`fit_toxicity` for examples that are already in memory."""
     is_first = first_of_near_copies(Words.of(texts), labels)
     sentences, labels = Sentences.of(texts.filter(is_first)), labels[is_first]
-    cues = find_cues(sentences.by_text(), labels)[: settings.landmarks // 2]
+    cues = find_cues(sentences.by_text(), labels)
     if not len(cues):
         log.warning("No toxic wording stands out in %d labelled texts.", len(labels))
         machine = SentenceMachine(Landmarks([]), LinearModel(np.zeros(0), -1.0))
@@ -216,7 +217,8 @@ def _fit_machine(
         examples.append({_with_insertion(cue, random)})
 
     lookalikes = clean_words[hardest[~is_cue[hardest]]]
-    landmarks = Landmarks(vocabulary[np.concatenate([cues, lookalikes])[: settings.landmarks]])
+    size = max(settings.landmarks, 2 * len(cues))
+    landmarks = Landmarks(vocabulary[np.concatenate([cues, lookalikes])[:size]])
     whitening = landmarks.whitening()
     features = _sentence_kernels(landmarks, examples) @ whitening
     svm = fit_svm(features, np.arange(len(examples)) >= len(clean), settings.penalty)

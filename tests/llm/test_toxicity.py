@@ -83,6 +83,14 @@ def test_the_forms_of_an_insult_count_together_when_each_occurs_once():
     assert set(words.vocabulary.take(cues).to_pylist()) == set(forms)
 
 
+def test_every_insult_is_taught_however_few_landmarks_are_asked_for():
+    rng, labels = random.Random(5), (np.arange(600) % 5 == 0).astype(int)
+    texts = [f"{prose(rng, 30)} {rng.choice(INSULTS) * int(label)}" for label in labels]
+    model = toxicity.fit_on_texts(pa.array(texts), labels, toxicity.TrainingSettings(landmarks=4))
+    assert set(INSULTS) <= set(model.machine.landmarks.words)
+    assert min(model.machine.margins(Words.of(pa.array(INSULTS)))) > 0
+
+
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     disguises = ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "blockkhead", "dunderxpate", "numb5kull"]
     disguises.append("block head")
