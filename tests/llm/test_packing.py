@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,10 @@ def gapless_runs(pieces, key, position):
     return runs
 
 
+def stored_bytes(uri):
+    return sum(file.stat().st_size for file in Path(urlsplit(uri).path).glob("*"))
+
+
 def test_every_id_of_the_sample_lies_in_one_piece(spark, sample_dir, packed_ids):
     pieces = queries.packed_pieces(spark, sample_dir).collect()
     by_document = gapless_runs(pieces, "doc_id", "start")
@@ -111,6 +117,24 @@ def test_the_best_neighbours_across_blocks_are_those_of_one_index(spark):
         assert scores[found[seed]] == pytest.approx(scores.max())
 
 
+def test_the_search_stores_no_second_index_and_gives_ties_to_the_smaller_node(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 150).replace(".", "") for _ in range(1_200)]
+    texts += [" ".join(f"rare{n}" for n in range(40))] * 70
+    rows = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "node")
+    with Workspace(spark) as workspace:
+        index = CorpusIndex(rows, 200_000, workspace)
+        indexed = stored_bytes(index._folder)
+        found = dict(index.best_neighbours().collect())
+        assert stored_bytes(index._folder) < 1.2 * indexed
+    assert [found[n] for n in range(1_200, 1_270)] == [1_201, *[1_200] * 69]
+    whole = Bm25Index(Words.of(pa.array(texts)))
+    for seed in range(1_200):
+        scores = whole.scores(seed)
+        scores[seed] = 0
+        assert scores[found[seed]] == pytest.approx(scores.max())
+
+
 def test_twins_from_far_apart_meet_in_sequences_that_follow_their_seeds(spark, tmp_path):
     rows = [(n, " ".join(f"own{n}x{k} twin{n % 100}x{k}" for k in range(6))) for n in range(200)]
     documents(spark, rows).write.parquet(f"{tmp_path}/sorted")
