@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.llm import edit_distance, line_dedup, queries
+from salesloom.llm import edit_distance, line_dedup, long_lines, queries
 from salesloom.operators import lookups
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, smallest_reachable, sql_rows
 
@@ -100,6 +100,65 @@ def test_the_edits_allowed_grow_with_the_length_of_the_line(spark):
     assert [row.n_removed for row in found] == [is_near for *_, is_near in pairs]
 
 
+@pytest.mark.parametrize(("rate", "least_edits"), [(20, 3), (8, 1)])
+def test_few_grams_of_a_long_line_find_every_near_partner(spark, rate, least_edits):
+    rng, grams = random.Random(rate), edit_distance.Grams(rate, least_edits)
+    texts = [prose(rng, 200)[: rng.randint(rate * least_edits + 4, rate * 24)] for _ in range(900)]
+    # The lines are deliberately corrupted for the test, with one edit in nearly every segment.
+    pairs = []
+    for text in texts:
+        edits = (len(text) - len(text) // rate) // rate
+        chars, width = list(text), edits * rate // (edits + 1)
+        for segment in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            at = segment * width + 1
+            longer = chars[at] + "é"
+            chars[at] = longer if len(text) % 2 else rng.choice(["", "😀", longer])
+        pairs.append(sorted((text, "".join(chars)), key=len))
+    a, b = (
+        spark.createDataFrame(
+            [(n, line, len(line)) for n, line in enumerate(side)], "n int, line string, length int"
+        )
+        for side in zip(*pairs, strict=True)
+    )
+    indexed, probes = grams.indexed(a), grams.probes(b, rate * least_edits, rate * 24)
+    surplus, shift = F.expr("b.length - a.length"), F.expr("b.start - a.start")
+    met = indexed.alias("a").join(probes.alias("b"), ["n", "key"])
+    met = met.filter(grams.may_align(F.col("a.length"), F.col("a.start"), surplus, shift))
+    assert met.select("n").distinct().count() == len(pairs)
+    assert probes.count() < sum(map(len, texts)) / 3
+
+
+def test_trying_long_lines_in_pieces_keeps_the_exact_threshold(spark):
+    rng = random.Random(7)
+    # The lines are deliberately corrupted for the test.
+    texts = [prose(rng, 200, rng.choice(["ba", "ba ke li"]))[: 500 + n] for n in range(150)]
+    pairs = [(text, edited(rng, text[rng.choice([0, 40]) :], rng.randint(0, 60))) for text in texts]
+    a, b, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    near = (edit_distance.within_edits(a, b, edits) for edits in (distance, distance - 1))
+    found = spark.createDataFrame(pairs, "a string, b string").filter(a != b).select(*near)
+    assert set(found.collect()) == {(True, False)}
+
+
+def test_variants_of_long_lines_are_connected_across_bands_by_few_links(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "MIN_BAND_CHARS", 3_000)
+    rng = random.Random(8)
+    stock = [prose(rng, 40)[:length] for length in (80, 121)]
+    # The variants are deliberately corrupted for the test.
+    texts = sorted({edited(rng, stock[n % 2], rng.choice([1, 2, 9])) for n in range(80)}, key=len)
+    expected = [
+        (n, k)
+        for (n, a), (k, b) in combinations(enumerate(texts), 2)
+        if len(b) - len(a) <= len(a) // 20 and levenshtein(a, b) <= len(a) // 20
+    ]
+    lines = spark.createDataFrame(enumerate(texts), "node long, line string")
+    distinct = lines.selectExpr("node", "length(line) AS length", "2 AS copies")
+    grams = edit_distance.Grams(20, 3)
+    found = long_lines.long_links(lines.union(lines), distinct, grams, tile_lines=10).collect()
+    nodes = range(len(texts))
+    assert smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
+    assert len(found) < len(expected) / 2
+
+
 def test_no_line_of_the_sample_is_left_twice_and_each_lost_one_has_a_keeper(spark, sample_dir):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_dir))
     result = queries.texts_without_repeated_lines(spark, sample_dir)
