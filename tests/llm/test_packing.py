@@ -135,6 +135,23 @@ def test_the_search_stores_no_second_index_and_gives_ties_to_the_smaller_node(sp
         assert scores[found[seed]] == pytest.approx(scores.max())
 
 
+def test_the_index_and_its_shuffles_are_gone_before_the_texts_are_shuffled(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffles():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before, left, shared_terms = shuffles(), [], CorpusIndex.shared_terms
+
+    def noted(index, terms):
+        left.append((stored_bytes(index._folder), shuffles() - before))
+        return shared_terms(index, terms)
+
+    monkeypatch.setattr(CorpusIndex, "shared_terms", noted)
+    packing.pack(documents(spark, [(n, prose(random.Random(n), 30)) for n in range(20)]))
+    assert not left[0][1] and left[-1][0] == 0
+
+
 def test_twins_from_far_apart_meet_in_sequences_that_follow_their_seeds(spark, tmp_path):
     rows = [(n, " ".join(f"own{n}x{k} twin{n % 100}x{k}" for k in range(6))) for n in range(200)]
     documents(spark, rows).write.parquet(f"{tmp_path}/sorted")
