@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from salesloom.functions.periods import order_month, order_year
 from salesloom.operators.hot_keys import join_many_to_one
 from salesloom.operators.lookups import broadcast_if_small
+from salesloom.operators.task_sizes import tasks_for
 from salesloom.sources.tables import SalesTables
 
 CATALOGUE_NAMES = ("product_name", "subcategory_name", "category_name")
 
 
-def order_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
+def order_lines(
+    tables: SalesTables, lines: DataFrame | None = None, bucketed: bool = False
+) -> DataFrame:
     """Every line of a known order, with that order's customer, date, year and month.
 
     `lines` may be a filtered or labelled form of the line table, to be joined in its place.
+    Tables that are `bucketed` by order id keep their buckets as tasks.
     """
     all_lines = tables["order_detail"]
     lines = all_lines if lines is None else lines
-    return join_many_to_one(lines, _order_facts(tables), "sales_order_id", counted=all_lines)
+    orders, tasks = _order_facts(tables), None if bucketed else tasks_for(all_lines)
+    return join_many_to_one(lines, orders, "sales_order_id", counted=all_lines, tasks=tasks)
 
 
 def summed_per_order(tables: SalesTables, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply to `order_lines` a grouping within orders, without a further shuffle of the lines."""
     lines, orders = tables["order_detail"], _order_facts(tables)
-    return join_many_to_one(lines, orders, "sales_order_id", per_key=summarize)
+    tasks = tasks_for(lines)
+    return join_many_to_one(lines, orders, "sales_order_id", per_key=summarize, tasks=tasks)
 
 
 def with_order(per_order: DataFrame, tables: SalesTables) -> DataFrame:

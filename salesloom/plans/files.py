@@ -118,7 +118,7 @@ def bucketed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return layout.read_bucketed(spark, name)
 
     stored = map_concurrently(spark, bucketed, ["order_header", "order_detail"])
-    return lines.order_lines(SalesTables.of(stored)).select(*ORDER_LINE_COLUMNS)
+    return lines.order_lines(SalesTables.of(stored), bucketed=True).select(*ORDER_LINE_COLUMNS)
 
 
 def order_files_by_customer(spark: SparkSession, data_dir: str, files: int = 10) -> DataFrame:
