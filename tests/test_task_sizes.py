@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from salesloom.operators import hierarchy, hot_keys, lookups, products, task_sizes
+from salesloom.operators import hierarchy, hot_keys, lines, lookups, products, task_sizes
 from salesloom.sources.tables import SalesTables
 from tests.comparing import assert_same_rows
 
@@ -30,3 +30,7 @@ def test_hierarchy_totals(spark, odd_dir, monkeypatch):
 def test_product_performance_beside_hot_orders(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(hot_keys, "HOT_ROWS", 3)
     assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, products.performance)
+
+
+def test_sales_view(spark, odd_dir, monkeypatch):
+    assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, lines.sales_view)
