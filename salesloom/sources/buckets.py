@@ -12,8 +12,8 @@ from salesloom.operators.lookups import scanned_bytes
 from salesloom.session import shuffle_partitions
 from salesloom.sources.files import FilePath
 
-# One task reads a whole bucket.
-BUCKET_BYTES = 256 * 2**20
+# Bytes as stored. A task of a join sorts one bucket of each side, at ten times this size.
+BUCKET_BYTES = 16 * 2**20
 MIN_BUCKETS = 8
 # The largest power of two that Spark allows by default.
 MAX_BUCKETS = 2**16

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from salesloom.operators import hierarchy, hot_keys, lines, lookups, products, task_sizes
+from salesloom.sources import buckets
 from salesloom.sources.tables import SalesTables
 from tests.comparing import assert_same_rows
 
@@ -34,3 +35,9 @@ def test_product_performance_beside_hot_orders(spark, odd_dir, monkeypatch):
 
 def test_sales_view(spark, odd_dir, monkeypatch):
     assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, lines.sales_view)
+
+
+@pytest.mark.parametrize("megabytes", [300, 2_000, 100_000])
+def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, monkeypatch, megabytes):
+    monkeypatch.setattr(buckets, "scanned_bytes", lambda _: megabytes * 2**20)
+    assert megabytes / buckets.bucket_count(spark.range(1)) <= 16
