@@ -32,7 +32,9 @@ def summed_per_order(tables: SalesTables, summarize: Callable[[DataFrame], DataF
     """Apply to `order_lines` a grouping within orders, without a further shuffle of the lines."""
     lines, orders = tables["order_detail"], _order_facts(tables)
     tasks = tasks_for(lines)
-    return join_many_to_one(lines, orders, "sales_order_id", per_key=summarize, tasks=tasks)
+    return join_many_to_one(
+        lines, orders, "sales_order_id", per_key=summarize, tasks=tasks, prefer_broadcast=False
+    )
 
 
 def with_order(per_order: DataFrame, tables: SalesTables) -> DataFrame:

@@ -33,6 +33,15 @@ def test_product_performance_beside_hot_orders(spark, odd_dir, monkeypatch):
     assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, products.performance)
 
 
+def test_product_performance_where_the_orders_could_be_broadcast(
+    spark, odd_dir, monkeypatch, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "64m")
+    assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, products.performance)
+    result = products.performance(SalesTables.in_folder(spark, odd_dir))
+    assert "SortMergeJoin [sales_order_id" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sales_view(spark, odd_dir, monkeypatch):
     assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, lines.sales_view)
 
