@@ -41,7 +41,8 @@ def _write_measured(tables: SalesTables, drafts: Publication) -> tuple[DataFrame
 
     The totals are taken as the rows pass into the write, so the large join runs once.
     """
-    view = sales_view(tables).select("*", order_year())
+    # Each task of the write sorts all of its rows by year.
+    view = sales_view(tables, prefer_broadcast=False).select("*", order_year())
     order_years = tables["order_header"].agg(F.collect_set(order_year())).first()[0]
     passing = Observation()
     totals = F.to_json(F.array([_totals_of(year) for year in [None, *order_years]]))

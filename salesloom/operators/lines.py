@@ -15,17 +15,28 @@ CATALOGUE_NAMES = ("product_name", "subcategory_name", "category_name")
 
 
 def order_lines(
-    tables: SalesTables, lines: DataFrame | None = None, bucketed: bool = False
+    tables: SalesTables,
+    lines: DataFrame | None = None,
+    bucketed: bool = False,
+    prefer_broadcast: bool = True,
 ) -> DataFrame:
     """Every line of a known order, with that order's customer, date, year and month.
 
     `lines` may be a filtered or labelled form of the line table, to be joined in its place.
-    Tables that are `bucketed` by order id keep their buckets as tasks.
+    Tables that are `bucketed` by order id keep their buckets as tasks. Without `prefer_broadcast`,
+    many lines are dealt to small tasks even if the session could broadcast their orders.
     """
     all_lines = tables["order_detail"]
     lines = all_lines if lines is None else lines
     orders, tasks = _order_facts(tables), None if bucketed else tasks_for(all_lines)
-    return join_many_to_one(lines, orders, "sales_order_id", counted=all_lines, tasks=tasks)
+    return join_many_to_one(
+        lines,
+        orders,
+        "sales_order_id",
+        counted=all_lines,
+        tasks=tasks,
+        prefer_broadcast=prefer_broadcast,
+    )
 
 
 def summed_per_order(tables: SalesTables, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,9 +93,9 @@ def in_named_category(rows: DataFrame, tables: SalesTables) -> DataFrame:
     return classified(rows, tables).filter(F.isnotnull("category_name"))
 
 
-def sales_view(tables: SalesTables) -> DataFrame:
+def sales_view(tables: SalesTables, prefer_broadcast: bool = True) -> DataFrame:
     """Every line of a known order with its order and catalogue names, classified or not."""
-    return with_catalogue(order_lines(tables), tables).select(
+    return with_catalogue(order_lines(tables, prefer_broadcast=prefer_broadcast), tables).select(
         "sales_order_detail_id",
         "sales_order_id",
         "order_date",

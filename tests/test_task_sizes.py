@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from salesloom.jobs.sales_view import publish_sales_view
 from salesloom.operators import hierarchy, hot_keys, lines, lookups, products, task_sizes
 from salesloom.sources import buckets
 from salesloom.sources.tables import SalesTables
@@ -46,6 +47,21 @@ def test_sales_view(spark, odd_dir, monkeypatch):
     assert_tasks_follow_the_lines(spark, odd_dir, monkeypatch, lines.sales_view)
 
 
+def test_the_sales_view_is_written_by_small_tasks_where_the_orders_could_be_broadcast(
+    spark, odd_dir, lake, monkeypatch, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "64m")
+    tables = SalesTables.in_folder(spark, odd_dir)
+    expected = publish_sales_view(tables, lake).collect()
+    needed = spark.sparkContext.defaultParallelism + 9
+    task_bytes = lookups.scanned_bytes(tables["order_detail"]) // needed
+    monkeypatch.setattr(task_sizes, "TASK_BYTES", task_bytes)
+    assert_same_rows(publish_sales_view(tables, lake), expected)
+    files = spark.read.parquet(lake.processed.path("sales_view")).inputFiles()
+    writers = {re.search(r"/part-(\d+)", file)[1] for file in files}
+    assert len(writers) > 4 * tables["order_detail"].rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("megabytes", [300, 2_000, 100_000])
 def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, monkeypatch, megabytes):
     monkeypatch.setattr(buckets, "scanned_bytes", lambda _: megabytes * 2**20)
