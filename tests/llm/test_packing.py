@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from salesloom.llm import packing, queries
-from salesloom.llm.bm25 import K1, B, Bm25Index
+from salesloom.llm.bm25 import K1, B, Bm25Index, terms_of
 from salesloom.llm.documents import in_stored_order
 from salesloom.llm.neighbours import CorpusIndex
 from salesloom.llm.packing import PackingSettings
@@ -135,6 +135,27 @@ def test_the_search_stores_no_second_index_and_gives_ties_to_the_smaller_node(sp
         assert scores[found[seed]] == pytest.approx(scores.max())
 
 
+def test_languages_get_blocks_of_their_own_and_still_meet_each_other(spark):
+    rng = random.Random(5)
+    languages = [("the", "ba ke li mo"), ("der", "se ti vo wu")]
+    texts = [f"{word} " * 30 + prose(rng, 40, syllables) for word, syllables in languages * 300]
+    quote = " ".join(f"rare{n}" for n in range(30))
+    texts += [f"the the {quote}", f"der der {quote}"]
+    rows = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "node").coalesce(1)
+    with Workspace(spark) as workspace:
+        index = CorpusIndex(rows, 6_000, workspace)
+        blocks = [set(block.terms) for block in index._blocks.collect()]
+        found = dict(index.best_neighbours().collect())
+    articles = set(Words.of(pa.array(["the der"])).hashes().view(np.int64).tolist())
+    assert len(blocks) > 8 and sum(articles <= terms for terms in blocks) <= 1
+    assert (found[600], found[601]) == (601, 600)
+    whole = Bm25Index(terms_of(Words.of(pa.array(texts))))
+    for seed in range(len(texts)):
+        scores = whole.scores(seed)
+        scores[seed] = 0
+        assert scores[found[seed]] == pytest.approx(scores.max())
+
+
 def test_the_index_and_its_shuffles_are_gone_before_the_texts_are_shuffled(spark, monkeypatch):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
 
