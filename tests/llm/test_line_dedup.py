@@ -159,6 +159,31 @@ def test_variants_of_long_lines_are_connected_across_bands_by_few_links(spark, m
     assert len(found) < len(expected) / 2
 
 
+def test_variants_that_come_as_twins_are_connected_by_two_links_each(spark):
+    line = prose(random.Random(9), 400)[:1_200]
+    # The variants are deliberately corrupted for the test, each two of them at one place.
+    texts = [line[:at] + char + line[at + 1 :] for at in range(9, 1_140, 19) for char in "é😀"]
+    lines = spark.createDataFrame(enumerate(texts), "node long, line string")
+    distinct = lines.selectExpr("node", "length(line) AS length", "1 AS copies")
+    found = long_lines.long_links(lines, distinct, edit_distance.Grams(20, 3), 1_000).collect()
+    assert set(smallest_reachable(range(len(texts)), found).values()) == {0}
+    assert len(found) <= 2 * len(texts)
+
+
+def test_cutting_off_shared_ends_keeps_the_exact_threshold(spark):
+    rng = random.Random(10)
+    # The lines are deliberately corrupted for the test. In runs of one word the ends overlap.
+    texts = ["".join(rng.choices("abé😀"[: n % 4 + 1], k=n % 70)) for n in range(400)]
+    pairs = [(text, edited(rng, text, rng.randint(0, 4))) for text in texts]
+    pairs += [("The " * 200, "The " * n) for n in (0, 190, 200, 256)]
+    a, b, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    found = spark.createDataFrame(pairs, "a string, b string").select(
+        edit_distance.within_edits(a, b, distance),
+        (a != b) & edit_distance.within_edits(a, b, distance - 1),
+    )
+    assert set(found.collect()) == {(True, False)}
+
+
 def test_no_line_of_the_sample_is_left_twice_and_each_lost_one_has_a_keeper(spark, sample_dir):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_dir))
     result = queries.texts_without_repeated_lines(spark, sample_dir)
