@@ -170,6 +170,54 @@ def test_variants_that_come_as_twins_are_connected_by_two_links_each(spark):
     assert len(found) <= 2 * len(texts)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs of long lines whose texts get compared, once for each time that they are."""
+    pairs, verified = [], long_lines._verified
+
+    def noted(candidates, *others):
+        pairs.extend(candidates.select("a", "b").distinct().collect())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(long_lines, "_verified", noted)
+    return pairs
+
+
+def links_among(spark, texts):
+    lines = spark.createDataFrame(enumerate(texts), "node long, line string")
+    distinct = lines.selectExpr("node", "length(line) AS length", "1 AS copies")
+    links = long_lines.long_links(lines, distinct, edit_distance.Grams(20, 3), 1_000)
+    return sorted(map(sorted, links.collect()))
+
+
+def test_no_pair_is_compared_twice_nor_one_that_its_characters_tell_apart(spark, compared):
+    # The lines are made up for the test. Those of 2,000 characters are allowed 100 edits.
+    texts = ["The " * 100 + char * 1_600 for char in "abc"]
+    texts += [texts[0][:-100] + "é" * 100, texts[1][:-101] + "é" * 101]
+    texts += ["x" * 50 + char * 50 for char in "yz"]
+    assert links_among(spark, texts) == [[0, 3]]
+    assert len(compared) == len(set(compared)) == 2
+
+
+def test_lines_that_repeat_words_meet_once_per_gram_and_lose_no_near_partner(spark):
+    rng, grams, rows = random.Random(11), edit_distance.Grams(20, 3), []
+    # The lines are deliberately corrupted for the test, in all of their 101 segments but one.
+    for n in range(101):
+        chars = list(line := ("".join(chr(0x4E00 + 5 * n + k) for k in range(5)) * 400))
+        for segment in set(range(101)) - {n}:
+            at = 19 * segment + 9
+            chars[at] = rng.choice(["é", chars[at] + "é"])
+        rows += [(2 * n, line), (2 * n + 1, "".join(chars))]
+    rows += [(202, "The " * 500), (203, "The " * 510)]
+    lines = spark.createDataFrame(rows, "id long, line string")
+    lines = lines.selectExpr("*", "length(line) AS length", "0 AS band")
+    crowded = spark.createDataFrame([], "band int, key long, tiles long")
+    bands = [long_lines._Band(2_000, 2_100, sum(len(line) for _, line in rows))]
+    found = sorted(long_lines._candidates(lines, crowded, grams, bands, 0).collect())
+    assert [(row.a, row.b) for row in found] == [(n, n + 1) for n in range(0, len(rows), 2)]
+    assert max(row.shared for row in found) <= 5
+
+
 def test_cutting_off_shared_ends_keeps_the_exact_threshold(spark):
     rng = random.Random(10)
     # The lines are deliberately corrupted for the test. In runs of one word the ends overlap.
