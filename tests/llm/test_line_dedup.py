@@ -1,6 +1,7 @@
 """Line deduplication and its expressions against the textbook edit distance."""
 
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -232,6 +233,50 @@ def test_cutting_off_shared_ends_keeps_the_exact_threshold(spark):
     assert set(found.collect()) == {(True, False)}
 
 
+def test_comparing_long_lines_takes_time_by_their_edits_and_not_by_their_length(spark):
+    line = prose(random.Random(12), 50_000)[:200_000]
+    # The line is deliberately corrupted for the test, at eleven places that include both ends.
+    chars = list(line)
+    for at in [*range(0, len(line), len(line) // 10), -1]:
+        chars[at] = "😀"
+    pair = spark.createDataFrame([(line, "".join(chars))], "a string, b string")
+    near = [edit_distance.within_edits(pair.a, pair.b, F.lit(edits)) for edits in (10, 11)]
+    assert len(line) == 200_000 and pair.count() == 1
+    started = time.monotonic()
+    assert pair.select(*near).collect() == [(False, True)]
+    assert time.monotonic() - started < 20
+
+
+def test_the_threshold_is_exact_for_any_strings_also_invalid_ones(spark):
+    rng = random.Random(13)
+    # The lines are made up and deliberately corrupted for the test, some with stray bytes.
+    words = ["a", "ab ", "é😀", "The ", "\0"]
+    texts = ["".join(w * rng.randint(0, 45) for w in rng.sample(words, n % 5)) for n in range(600)]
+    pairs = [(text, edited(rng, text, rng.randint(0, 12))) for text in texts]
+    pairs += [rng.sample(texts, 2) for _ in range(60)]
+    pairs = [[text.encode() for text in rng.sample(pair, 2)] for pair in pairs]
+    pairs += [(b"ab\x80cd", b"ab\x81cd"), (b"ab\x80cd", "ab\ufffdcd".encode())]
+    a, b = (F.col(name).cast("string") for name in "ab")
+    distance = F.levenshtein(a, b)
+    near = (edit_distance.within_edits(a, b, distance + spare) for spare in (-1, 0, 3))
+    found = spark.createDataFrame(pairs, "a binary, b binary").select(*near)
+    assert set(found.collect()) == {(False, True, True)}
+
+
+@pytest.mark.parametrize("length", [60, 79, 161, 400, 1_019])
+def test_a_line_probes_once_wherever_a_segment_may_have_moved(spark, length):
+    edits = length // 20
+    width = edits * 20 // (edits + 1)
+    expected = [
+        start
+        for start in range(0, length - 14, width - 14)
+        if any(-min(n, edits - n) <= start - n * width <= width - 15 + n for n in range(edits + 1))
+    ]
+    line = spark.range(1).select(F.lit("a" * length).alias("line"), F.lit(length).alias("length"))
+    probes = edit_distance.Grams(20, 3).probes(line, length, length).select("start")
+    assert sorted(row.start for row in probes.collect()) == expected
+
+
 def test_no_line_of_the_sample_is_left_twice_and_each_lost_one_has_a_keeper(spark, sample_dir):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_dir))
     result = queries.texts_without_repeated_lines(spark, sample_dir)
